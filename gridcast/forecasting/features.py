@@ -4,9 +4,10 @@
 table with 72 lags per row is 72 times the size of its series.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.forecasting.spec import CALENDAR_FEATURES, DEFAULT_LAGS, DEFAULT_TEST_SHARE
@@ -39,26 +40,30 @@ def feature_table(
     )
 
 
-def scale_features(table: DataFrame, keys: Sequence[str], n_lags: int = DEFAULT_LAGS) -> DataFrame:
+def scale_features(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the columns of :func:`feature_table` by ``features``, scaled to the training range.
 
     Held-out values are not clipped, a feature that is constant in training is 0 throughout, and a
     series without a training row is left out.
     """
-    series = whole_series(in_time_order(keys))
-    features = [*CALENDAR_FEATURES, *(f"lags[{lag}]" for lag in range(n_lags))]
-
-    def in_training(bound: str) -> Column:
-        bounds = [F.expr(f"{bound}(if(is_train, {name}, null))").over(series) for name in features]
-        return F.array(*bounds)
-
-    def scaled(value: Column, index: Column) -> Column:
-        low, high = F.col("_low")[index], F.col("_high")[index]
-        return F.when(high > low, (value - low) / (high - low)).otherwise(0.0)
-
+    raw = table.withColumn("features", F.concat(F.array(*CALENDAR_FEATURES), "lags"))
+    spread = F.max("value") - F.min("value")
+    bounds = (
+        raw.where("is_train")
+        .select(*keys, F.posexplode("features").alias("index", "value"))
+        .groupBy(*keys, "index")
+        .agg(
+            F.min("value").alias("_low"),
+            F.when(spread > 0, spread).otherwise(math.inf).alias("_spread"),
+        )
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("index", "_low", "_spread"))).alias("by_index"))
+        .select(*keys, "by_index._low", "by_index._spread")
+    )
+    shifted = F.zip_with("features", "_low", lambda value, low: value - low)
+    scaled = F.zip_with(shifted, "_spread", lambda value, width: value / width + 0.0)
     return (
-        table.withColumns({"_low": in_training("min"), "_high": in_training("max")})
-        .where(F.col("_low")[0].isNotNull())
-        .withColumn("features", F.transform(F.concat(F.array(*CALENDAR_FEATURES), "lags"), scaled))
-        .drop(*CALENDAR_FEATURES, "lags", "_low", "_high")
+        raw.join(bounds.hint("shuffle_hash"), list(keys))
+        .withColumn("features", scaled)
+        .drop(*CALENDAR_FEATURES, "lags", "_low", "_spread")
     )

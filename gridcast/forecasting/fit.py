@@ -5,8 +5,9 @@ then added up and solved. That is exact, so the block size changes no result.
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +117,14 @@ def _block_moments(
         periods = extent["week_period"], extent["day_period"]
         calendar = kernels.calendar_features(hours[n_lags:], extent["first_hour"], periods)
 
+        # Most of a zone's production types are 0 throughout, and so have the same moments.
+        @cache
+        def packed_moments(history: bytes) -> np.ndarray:
+            return kernels.block_moments(np.frombuffer(history), calendar, n_lags).pack()
+
         rows = []
         for measure, column in measures.items():
-            values = block[column].to_numpy()
+            values = block[column].to_numpy().astype(float)
             is_complete = is_regular and bool(np.isfinite(values).all())
             for fold in split(n_hours, n_lags):
                 row = head | extent
@@ -127,7 +133,7 @@ def _block_moments(
                 row["n_test"] = fold.test_end - fold.train_end
                 history = values[hours < extent["first_hour"] + fold.train_end]
                 if is_complete and len(history) > n_lags:
-                    row["moments"] = kernels.block_moments(history, calendar, n_lags).pack()
+                    row["moments"] = packed_moments(history.tobytes())
                     row["last_values"] = history[: -n_lags - 1 : -1].tolist()
                 rows.append(row)
         return pa.Table.from_pylist(rows, arrow_schema)
@@ -141,32 +147,40 @@ def _solve_series(
     schema, arrow_schema = result_schema(moments, keys, _FIT_FIELDS)
     width = 1 + len(feature_names(n_lags))
 
-    def solved(total: kernels.Moments, estimator: Estimator) -> dict:
-        l1, l2, scale = estimator.weights(total.count)
-        intercept, coefficients, objective, gap = kernels.fit(total, l1, l2)
-        return {
-            "status": FITTED if gap <= ACCURACY * objective else INEXACT,
-            "intercept": intercept,
-            "coefficients": coefficients,
-            "feature_min": total.low[1:],
-            "feature_max": total.high[1:],
-            "objective": scale * objective,
-            "duality_gap": scale * gap,
-        }
-
-    def solve(blocks: pa.Table) -> pa.Table:
-        series = blocks.drop_columns(["moments", "last_values"]).slice(0, 1).to_pylist()[0]
-        rows = [series | {"estimator": e.name, "alpha": float(e.alpha)} for e in estimators]
-        if not all(blocks["is_complete"].to_pylist()):
-            rows = [row | {"status": INCOMPLETE} for row in rows]
-        elif series["n_train"] < MIN_TRAINING_HOURS:
-            rows = [row | {"status": TOO_SHORT} for row in rows]
-        else:
-            training = blocks.filter(blocks["moments"].is_valid()).sort_by("block")
-            parts = (kernels.Moments.unpack(m.values.to_numpy(), width) for m in training["moments"])
-            total = reduce(operator.add, parts)
-            state = {"last_values": training["last_values"][-1].as_py()}
-            rows = [row | state | solved(total, e) for row, e in zip(rows, estimators, strict=True)]
+    def solve(table: pa.Table) -> pa.Table:
+        series = defaultdict(list)
+        described = table.drop_columns("moments").to_pylist()
+        for block, packed in zip(described, table["moments"], strict=True):
+            if packed.is_valid:
+                block["moments"] = kernels.Moments.unpack(packed.values.to_numpy(), width)
+            series[block["measure"], block["fold"]].append(block)
+        rows = [row for blocks in series.values() for row in _fit_rows(blocks, estimators)]
         return pa.Table.from_pylist(rows, arrow_schema)
 
-    return moments.groupBy(*keys, "measure", "fold").applyInArrow(solve, schema)
+    return moments.groupBy(*keys).applyInArrow(solve, schema)
+
+
+def _fit_rows(blocks: list[dict], estimators: Sequence[Estimator]) -> list[dict]:
+    """One row per estimator from the summaries of one series' blocks."""
+    rows = [blocks[0] | {"estimator": e.name, "alpha": float(e.alpha)} for e in estimators]
+    if not all(block["is_complete"] for block in blocks):
+        return [row | {"status": INCOMPLETE, "last_values": None} for row in rows]
+    if blocks[0]["n_train"] < MIN_TRAINING_HOURS:
+        return [row | {"status": TOO_SHORT, "last_values": None} for row in rows]
+
+    training = sorted((b for b in blocks if "moments" in b), key=operator.itemgetter("block"))
+    total = reduce(operator.add, (block["moments"] for block in training))
+    for row, estimator in zip(rows, estimators, strict=True):
+        l1, l2, scale = estimator.weights(total.count)
+        intercept, coefficients, objective, gap = kernels.fit(total, l1, l2)
+        row.update(
+            status=FITTED if gap <= ACCURACY * objective else INEXACT,
+            intercept=intercept,
+            coefficients=coefficients,
+            feature_min=total.low[1:],
+            feature_max=total.high[1:],
+            objective=scale * objective,
+            duality_gap=scale * gap,
+            last_values=training[-1]["last_values"],
+        )
+    return rows

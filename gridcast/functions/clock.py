@@ -1,8 +1,8 @@
 """Arithmetic on UTC clock times.
 
 Times are ``timestamp_ntz`` throughout. ``date_trunc``, ``date_format`` and ``unix_micros`` would
-route them through the session time zone and lose an hour every spring, so everything here works
-on intervals instead.
+route them through the session time zone and lose an hour every spring, so nothing here uses them
+on a clock time.
 """
 
 from datetime import date, datetime
@@ -14,10 +14,7 @@ from gridcast.functions import ColumnOrName, as_column
 
 Instant = str | date | datetime
 
-# Measured from year 0 every time is positive, so truncating an interval always goes down.
-_ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_HOURS_BEFORE_EPOCH = 719_528 * 24
 
 
 def instant(value: Instant) -> Column:
@@ -28,17 +25,9 @@ def instant(value: Instant) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _since_origin(ts: ColumnOrName) -> Column:
-    return as_column(ts) - F.expr(_ORIGIN)
-
-
-def _at_whole_hour(elapsed: Column) -> Column:
-    return F.expr(_ORIGIN) + elapsed.cast("interval hour")
-
-
 def hour_number(ts: ColumnOrName) -> Column:
     """Whole hours from 1970 to the hour that holds ``ts``."""
-    return _since_origin(ts).cast("interval hour").cast("long") - _HOURS_BEFORE_EPOCH
+    return F.unix_date(as_column(ts).cast("date")).cast("long") * 24 + F.hour(ts)
 
 
 def hour_start(number: ColumnOrName) -> Column:
@@ -56,39 +45,47 @@ def add_minutes(ts: ColumnOrName, minutes: Column | int) -> Column:
     return F.timestamp_add("MINUTE", F.lit(minutes), ts)
 
 
+def _is_on_minute(ts: ColumnOrName, minute: int) -> Column:
+    return (F.minute(ts) == minute) & (F.date_part(F.lit("SECOND"), ts) == 0)
+
+
+def is_whole_hour(ts: ColumnOrName) -> Column:
+    """Whether ``ts`` lies exactly on an hour; null for a null time."""
+    return _is_on_minute(ts, 0)
+
+
 def floor_hour(ts: ColumnOrName) -> Column:
     """The whole hour at or before ``ts``."""
-    return _at_whole_hour(_since_origin(ts))
+    return hour_start(hour_number(ts))
 
 
 def ceil_hour(ts: ColumnOrName) -> Column:
     """The whole hour at or after ``ts``."""
-    return _at_whole_hour(_since_origin(ts) + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND"))
+    return F.when(is_whole_hour(ts), as_column(ts)).otherwise(hour_start(hour_number(ts) + 1))
 
 
 def round_hour(ts: ColumnOrName) -> Column:
     """The nearest whole hour; exactly half past goes to the even hour."""
-    nudge = F.when(F.hour(ts) % 2 == 1, F.expr("INTERVAL '30:00' MINUTE TO SECOND")).otherwise(
-        F.expr("INTERVAL '29:59.999999' MINUTE TO SECOND")
-    )
-    return _at_whole_hour(_since_origin(ts) + nudge)
+    up = F.when(_is_on_minute(ts, 30), F.hour(ts) % 2).otherwise((F.minute(ts) >= 30).cast("int"))
+    return F.when(is_whole_hour(ts), as_column(ts)).otherwise(hour_start(hour_number(ts) + up))
 
 
-def is_whole_hour(ts: ColumnOrName) -> Column:
-    """Whether ``ts`` lies exactly on an hour; null for a null time."""
-    return floor_hour(ts) == as_column(ts)
+def _seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
 def interval_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed, fractional minutes from ``start`` to ``end``."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double") / 60
+    return _seconds_between(start, end).cast("double") / 60
 
 
 def mean_time(ts: ColumnOrName) -> Column:
     """Aggregate: the exact mean of the non-null times, cut to the microsecond."""
-    micros = (_since_origin(ts).cast("decimal(18,6)") * 1_000_000).cast("decimal(28,0)")
+    # Measured from year 0 every time is positive, so the whole-number division always goes down.
+    origin = F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
+    micros = (_seconds_between(origin, ts) * 1_000_000).cast("decimal(28,0)")
     mean = F.call_function("div", F.sum(micros), F.nullif(F.count(ts), F.lit(0)))
-    return F.timestamp_add("MICROSECOND", mean, F.expr(_ORIGIN))
+    return F.timestamp_add("MICROSECOND", mean, origin)
 
 
 def utc_clock(zoned: ColumnOrName) -> Column:

@@ -13,7 +13,8 @@ _UTC_POINT_TIME = rf"\A{_DAY}T\d\d:\d\d(?:\+00:00)?Z\z"
 _OFFSET_POINT_TIME = rf"\A{_DAY}T\d\d:\d\d{_OFFSET}Z\z"
 _PLAIN_TIME = rf"\A{_DAY} \d\d:\d\d:\d\d\z"
 _QUANTITY = r"\A *-?\d+(?:\.\d+)? *\z"
-_POSITION = r"\A0*[1-9]\d{0,5}\z"
+_SEPARATOR = "\x01"
+_BAD_POSITION = r"\x01(?!0*[1-9]\d{0,5}(?:\x01|\z))"
 _RESOLUTION = r"\APT(\d+)M\z"
 
 MINUTES_PER_DAY = 1440
@@ -63,10 +64,14 @@ def parse_quantity(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_QUANTITY), text.try_cast("double"))
 
 
-def parse_position(text: ColumnOrName) -> Column:
-    """Read a point's position: digits giving 1 to 999999."""
-    text = as_column(text)
-    return F.when(text.rlike(_POSITION), text.try_cast("int"))
+def parse_positions(texts: ColumnOrName) -> Column:
+    """Read a list of point positions; null unless each is digits giving 1 to 999999.
+
+    One scan of the joined list is far cheaper than a match per element.
+    """
+    texts = as_column(texts)
+    joined = F.array_join(F.array_prepend(texts, "1"), _SEPARATOR, "")
+    return F.when(~joined.rlike(_BAD_POSITION), texts.try_cast("array<int>"))
 
 
 def parse_resolution(text: ColumnOrName) -> Column:

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.domain import GENERATION, LOAD, LOAD_TYPE, MEASURES, SERIES_KEYS
+from gridcast.functions.clock import Instant, instant
 from gridcast.functions.numbers import differs
 from gridcast.jobs.ingest import quarantine_lines
 from gridcast.operators.resample import mean_by_whole_hour
 from gridcast.operators.reshape import append, unpivot_measures
-from gridcast.plans import points
+from gridcast.plans import model_input, points
 from gridcast.plans.masters import with_type
-from gridcast.plans.model_input import model_input
 from gridcast.sources.csv_tables import MODEL_INPUT_SCHEMA
 from gridcast.sources.keyed_table import KeyedTable
-from gridcast.workspace import run_together
+from gridcast.workspace import materialize, run_together
 
 _HISTORY_SCHEMA = "kind string, zone_id bigint, psr_type string, ts timestamp_ntz, quantity double"
 
@@ -61,32 +61,42 @@ def stored_model_input(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def refresh_model_input(
-    table: KeyedTable, master_load: DataFrame, master_generation: DataFrame, zones: DataFrame
+    table: KeyedTable,
+    master_load: DataFrame,
+    master_generation: DataFrame,
+    zones: DataFrame,
+    last_refresh: Instant,
 ) -> DataFrame:
-    """Bring ``table`` up to date with masters that have gained rows, writing only changed rows.
+    """Apply the master rows written at or after ``last_refresh`` to a table that has the others.
 
+    Only the hours that those rows can affect are filled again, and only changed rows are written.
     Returns one row per changed value, with ``old_value``, ``new_value`` and ``action``.
     """
-    version = table.next_version()
-    fresh = model_input(master_load, master_generation, zones)
-    if version:
-        pairs = _beside_stored(fresh, table.read(before=version))
-        moved = reduce(operator.or_, (differs(c, f"_old.{c}") for c in MEASURES.values()))
-        fresh = pairs.where(F.col("_old").isNull() | moved)
-    table.commit(version, fresh)
+    version, masters = table.next_version(), (master_load, master_generation)
+    stored = table.read(before=version)
+    is_new = F.col("written_at") >= instant(last_refresh)
+    settled = materialize(model_input.settled_hours(*masters, is_new, stored), "settled-hours")
+    fresh = materialize(model_input.unsettled_model_input(*masters, zones, settled), "refilled")
+
+    columns = MEASURES.values()
+    pairs = _beside_stored(fresh, table, version)
+    merged = pairs.withColumns({name: F.coalesce(name, f"_old.{name}") for name in columns})
+    has_moved = reduce(operator.or_, (differs(name, f"_old.{name}") for name in columns))
+    changed = model_input.zero_absent_types(merged).where(F.col("_old").isNull() | has_moved)
+    table.commit(version, changed)
     return _changed_values(table, version)
 
 
-def _beside_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    old = stored.select("zone_id", "ts", F.struct(*MEASURES.values()).alias("_old"))
-    return rows.join(old, ["zone_id", "ts"], "left")
+def _beside_stored(rows: DataFrame, table: KeyedTable, version: int) -> DataFrame:
+    """Add ``_old``, the values that the table had for each row before ``version``, if any."""
+    stored = table.read(before=version, matching=rows.select(*table.keys))
+    old = stored.select(*table.keys, F.struct(*MEASURES.values()).alias("_old"))
+    return rows.join(old, table.keys, "left")
 
 
 def _changed_values(table: KeyedTable, version: int) -> DataFrame:
-    written = table.changes(version)
-    stored = table.read(before=version, matching=written.select(*table.keys))
     action = F.when(F.col("_old").isNull(), "inserted").otherwise("updated")
-    pairs = _beside_stored(written, stored).withColumn("action", action)
+    pairs = _beside_stored(table.changes(version), table, version).withColumn("action", action)
     fields = {
         measure: {"old_value": F.col(f"_old.{column}"), "new_value": F.col(column)}
         for measure, column in MEASURES.items()

@@ -1,91 +1,106 @@
 """Dense hourly grids. Gaps are generated where they lie, so grid rows are never shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from gridcast.functions import ColumnOrName, as_column
+from gridcast.functions import ColumnOrName
 from gridcast.functions.clock import hour_number, hour_start
 from gridcast.operators import in_time_order
 from gridcast.operators.skew import shuffle_partitions
 
 IS_ADDED = "is_added"
+OWN_HOUR = "_own_hour"
+NEXT_HOUR = "_next_hour"
+GRID_HOUR = "_grid_hour"
 
 
-def time_bounds(df: DataFrame, time: ColumnOrName = "ts") -> DataFrame:
-    """One row with the earliest and latest time, ``first_ts`` and ``last_ts``."""
-    return df.agg(F.min(time).alias("first_ts"), F.max(time).alias("last_ts"))
+def scalars(df: DataFrame, *aggregates: Column) -> list[Column]:
+    """Aggregates of a whole table as constants for another plan, from one lazy pass."""
+    row = df.agg(F.struct(*(value.alias(f"_{i}") for i, value in enumerate(aggregates)))).scalar()
+    return [row[f"_{i}"] for i in range(len(aggregates))]
+
+
+def within_times_of(df: DataFrame, time: str = "ts") -> Column:
+    """A test that ``time`` lies between the earliest and latest in ``df``; scans can prune by it."""
+    return F.col(time).between(df.agg(F.min(time)).scalar(), df.agg(F.max(time)).scalar())
 
 
 @dataclass(frozen=True)
 class Span:
-    """A first and a last time, both included, as expressions that Spark evaluates with the plan."""
+    """A first and a last hour number, both included, as expressions evaluated with the plan."""
 
     first: Column
     last: Column
 
     @classmethod
     def of(cls, df: DataFrame, time: ColumnOrName = "ts") -> "Span":
-        """The span that a table covers."""
-        return cls.from_bounds(time_bounds(df, time))
-
-    @classmethod
-    def from_bounds(cls, bounds: DataFrame) -> "Span":
-        """The span in a one-row table of ``first_ts`` and ``last_ts``."""
-        both = bounds.select(F.struct("first_ts", "last_ts")).scalar()
-        return cls(both["first_ts"], both["last_ts"])
-
-    def overlap(self, other: "Span") -> "Span":
-        """The times that lie in both spans."""
-        return Span(F.greatest(self.first, other.first), F.least(self.last, other.last))
-
-    def contains(self, time: ColumnOrName) -> Column:
-        """Whether a time lies in the span."""
-        return as_column(time).between(self.first, self.last)
+        """The hours that hold a table's earliest and latest time."""
+        return cls(*scalars(df, hour_number(F.min(time)), hour_number(F.max(time))))
 
     @property
     def n_hours(self) -> Column:
-        """How many hours the grid of this span has."""
-        return hour_number(self.last) - hour_number(self.first) + 1
+        """How many hours the span has."""
+        return self.last - self.first + 1
 
 
-def spread_over_grid(
-    hourly: DataFrame, keys: Sequence[str], span: Span | None = None, time: str = "ts"
+def unfold_hours(
+    rows: DataFrame,
+    series: WindowSpec,
+    span: Span | None,
+    time: str,
+    windowed: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Repeat each row over the grid hours up to the next row, marking the copies ``is_added``.
+    """Repeat each row for every ``GRID_HOUR`` from its ``OWN_HOUR`` up to the ``NEXT_HOUR``.
 
-    ``hourly`` has one row per series and whole hour. A series' first row also covers the hours of
-    ``span`` before it, and hours outside the span are dropped. Without a span, each series keeps
-    its own first and last hour.
+    A series' first and last rows stretch to the ends of ``span``, and hours outside it are
+    dropped. Rows without an own hour only keep a series that has no other rows on the grid.
+    ``windowed`` are more columns to compute in the same pass over ``series``.
     """
-    series = in_time_order(keys, time)
-    own = F.col("_own")
-    reach = hourly.withColumn("_own", hour_number(time)).withColumns(
-        {"_previous": F.lag(own).over(series), "_next": F.lead(own).over(series)}
-    )
+    own, following = F.col(OWN_HOUR), F.col(NEXT_HOUR)
+    neighbours = {
+        NEXT_HOUR: F.lead(own).over(series),
+        "_is_first": F.lag(own).over(series).isNull(),
+        "_is_last": F.lead(F.lit(False), default=True).over(series),
+    }
     if span is None:
-        start, stop = own, F.coalesce(F.col("_next") - 1, own)
+        start, stop = own, F.coalesce(following - 1, own)
     else:
-        start = F.greatest(F.when(F.col("_previous").isNotNull(), own), hour_number(span.first))
-        stop = F.least(F.col("_next") - 1, hour_number(span.last))
-    hours = F.when(F.col("_start") <= F.col("_stop"), F.sequence("_start", "_stop"))
+        start = F.greatest(F.when(~F.col("_is_first"), own), span.first)
+        stop = F.least(following - 1, span.last)
+    has_hours = (own.isNotNull() | F.col("_is_last")) & (F.col("_start") <= F.col("_stop"))
+    is_own = F.col(GRID_HOUR).eqNullSafe(own)
+    at = F.when(is_own, F.col(time)).otherwise(hour_start(GRID_HOUR))
     return (
-        reach.withColumns({"_start": start, "_stop": stop})
-        .withColumn("_hour", F.explode(hours))
-        .withColumns({time: hour_start("_hour"), IS_ADDED: F.col("_hour") != own})
-        .drop("_own", "_previous", "_next", "_start", "_stop", "_hour")
+        rows.withColumns({**neighbours, **(windowed or {})})
+        .withColumns({"_start": start, "_stop": stop})
+        .withColumn(GRID_HOUR, F.explode(F.when(has_hours, F.sequence("_start", "_stop"))))
+        .withColumns({time: at, IS_ADDED: ~is_own})
     )
 
 
+def carry_forward(
+    hourly: DataFrame, keys: Sequence[str], span: Span | None = None, time: str = "ts"
+) -> DataFrame:
+    """Copy each row into the absent hours that follow it, marking the copies ``is_added``.
+
+    ``hourly`` has one row per series and whole hour. A series' first row is also copied back to
+    the start of ``span``. Without a span, each series keeps its own first and last hour.
+    """
+    rows = hourly.withColumn(OWN_HOUR, hour_number(time))
+    grid = unfold_hours(rows, in_time_order(keys, OWN_HOUR), span, time)
+    return grid.select(*hourly.columns, IS_ADDED)
+
+
 def densify(
     hourly: DataFrame, keys: Sequence[str], span: Span | None = None, time: str = "ts"
 ) -> DataFrame:
     """Give every series a row for every hour of ``span``, with null values in the added rows."""
     values = [name for name in hourly.columns if name not in (*keys, time)]
     return (
-        spread_over_grid(hourly, keys, span, time)
+        carry_forward(hourly, keys, span, time)
         .withColumns({name: F.when(~F.col(IS_ADDED), F.col(name)) for name in values})
         .drop(IS_ADDED)
     )

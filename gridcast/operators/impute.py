@@ -6,44 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.clock import hour_number, mean_time
-from gridcast.operators import in_time_order, so_far, whole_series
-from gridcast.operators.grid import Span, spread_over_grid
+from gridcast.operators import in_time_order, whole_series
+from gridcast.operators.grid import GRID_HOUR, IS_ADDED, NEXT_HOUR, OWN_HOUR, Span, unfold_hours
 
 
 def interpolate_linear(
-    hourly: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    span: Span | None = None,
-    time: str = "ts",
+    hourly: DataFrame, keys: Sequence[str], value: str, span: Span | None = None, time: str = "ts"
 ) -> DataFrame:
     """Fill null values and absent hours on the straight line between the nearest known hours.
 
-    Hours before a series' first or after its last known value take that value, and a series with
-    no value stays null. Known values outside ``span`` still anchor the line. Rows are added as by
-    :func:`spread_over_grid`, after the windows have run on the reported rows alone.
+    Hours of ``span`` before a series' first or after its last known value take that value, and a
+    series with no value is null throughout. Known values outside the span still anchor the line.
+    Without a span, each series runs from its own first to its last known hour. A filled hour is
+    marked ``is_added``, and its other columns are those of the known row that it follows.
     """
-    series = in_time_order(keys, time)
-    known_at = {f"_{name}_at": F.when(F.col(name).isNotNull(), F.col("_at")) for name in values}
-    neighbours = {}
-    for source in (*values, *known_at):
-        neighbours[f"_{source}_before"] = F.last(source, ignorenulls=True).over(so_far(series))
-        # A frame that reaches to the end of the series would be scanned again for every row.
-        neighbours[f"_{source}_after"] = F.expr(f"lead(`{source}`) IGNORE NULLS").over(series)
-    anchored = hourly.withColumn("_at", hour_number(time)).withColumns(known_at)
-    grid = spread_over_grid(anchored.withColumns(neighbours), keys, span, time)
-
-    def on_line(name: str):
-        before, after = F.col(f"_{name}_before"), F.col(f"_{name}_after")
-        start, end, hour = F.col(f"__{name}_at_before"), F.col(f"__{name}_at_after"), F.col("_at")
-        between = before + (after - before) * (hour - start) / (end - start)
-        return F.coalesce(F.when(hour > start, between), before, after)
-
-    return (
-        grid.withColumn("_at", hour_number(time))
-        .withColumns({name: on_line(name) for name in values})
-        .drop("_at", *known_at, *neighbours)
-    )
+    series = in_time_order(keys, OWN_HOUR)
+    own, start = F.col(OWN_HOUR), F.col(value)
+    anchors = hourly.withColumn(OWN_HOUR, F.when(start.isNotNull(), hour_number(time)))
+    grid = unfold_hours(anchors, series, span, time, {"_end": F.lead(value).over(series)})
+    hour = F.col(GRID_HOUR)
+    on_line = start + (F.col("_end") - start) * (hour - own) / (F.col(NEXT_HOUR) - own)
+    filled = grid.withColumn(value, F.coalesce(F.when(hour > own, on_line), start))
+    return filled.select(*hourly.columns, IS_ADDED)
 
 
 def zero_fill_empty_series(

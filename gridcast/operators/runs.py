@@ -87,7 +87,7 @@ def _gaps_between(edges: DataFrame, keys: Sequence[str], span: Span) -> DataFram
     }
     return (
         edges.withColumns(neighbours)
-        .withColumns({"_first": hour_number(span.first), "_last": hour_number(span.last)})
+        .withColumns({"_first": span.first, "_last": span.last})
         .withColumn("_gap", F.explode(gaps))
         .where(start <= end)
         .select(

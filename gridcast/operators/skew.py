@@ -27,17 +27,17 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(size) <= settings.autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, register: DataFrame, on: str, spread_by: str) -> DataFrame:
+def lookup(rows: DataFrame, register: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join a register to raw rows without piling one key's rows onto one task.
 
     A small register is broadcast. A large one is copied to ``SALTS`` salts, and each row picks
     its salt from ``spread_by``, so a retried task sends every row to the same place again.
     """
     if fits_broadcast(register):
-        return rows.join(F.broadcast(register), on, "left")
+        return rows.join(F.broadcast(register), list(on), "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = register.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [on, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
 
 
 def over_preceding_rows(

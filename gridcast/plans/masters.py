@@ -9,7 +9,8 @@ from gridcast.domain import LOAD, PRODUCTION_TYPES
 from gridcast.functions.clock import (
     Instant,
     ceil_hour,
-    floor_hour,
+    hour_number,
+    hour_start,
     instant,
     is_whole_hour,
     round_hour,
@@ -63,11 +64,11 @@ def dense_generation(
         rows = rows.where(F.col("ts") <= instant(last))
     reported = Span.of(rows)
     span = Span(
-        reported.first if first is None else ceil_hour(instant(first)),
-        reported.last if last is None else floor_hour(instant(last)),
+        reported.first if first is None else hour_number(ceil_hour(instant(first))),
+        reported.last if last is None else hour_number(instant(last)),
     )
     # One empty row at the first hour is enough to put a pair that never reported on the grid.
-    seeds = key_combinations(rows, *keys).withColumn("ts", span.first)
+    seeds = key_combinations(rows, *keys).withColumn("ts", hour_start(span.first))
     readings = rows.select(*keys, "ts", "quantity", F.lit(True).alias("_is_reading"))
     hourly = (
         append(readings, seeds)
@@ -84,6 +85,13 @@ def reported_mix(master_generation: DataFrame, types: Sequence[str] = PRODUCTION
     return rows.groupBy("zone_id", "ts").agg(*cells)
 
 
+def dense_mix(master_generation: DataFrame, types: Sequence[str] = PRODUCTION_TYPES) -> DataFrame:
+    """One column per type with its mean quantity, for every zone and hour; gaps are null."""
+    rows = on_grid(master_generation).withColumn("quantity", finite("quantity"))
+    cells = pivot_cells("psr_type", "quantity", {code: code.lower() for code in types})
+    return densify(rows.groupBy("zone_id", "ts").agg(*cells), ["zone_id"], Span.of(rows))
+
+
 def actuals(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:
     """The known readings of both masters as ``zone_id``, ``measure``, ``ts`` and ``quantity``."""
     generation = master_generation.where(F.col("psr_type") != LOAD)

@@ -4,36 +4,83 @@ Gaps are filled before any split into training and held-out hours, so a filled h
 a later reading.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.domain import GREEN_MEASURES, MEASURES, UNMODELLED_COUNTRIES
-from gridcast.functions.clock import is_whole_hour
+from gridcast.domain import GREEN_MEASURES, GREEN_TYPES, LOAD, MEASURES, UNMODELLED_COUNTRIES
+from gridcast.functions.clock import hour_number, is_whole_hour
 from gridcast.functions.numbers import finite
-from gridcast.operators import in_time_order, whole_series
 from gridcast.operators.grid import IS_ADDED, Span
 from gridcast.operators.impute import interpolate_linear
 from gridcast.operators.reshape import append, pivot_cells
-from gridcast.plans.masters import hourly_load, on_grid
-from gridcast.plans.zones import in_zones, modelled_zones, with_country
+from gridcast.operators.skew import lookup
+from gridcast.plans.masters import hourly_load, known_readings, on_grid
+from gridcast.plans.zones import modelled_zones, with_country
 
 ZONE = ["zone_id"]
-GREEN_COLUMNS = list(GREEN_MEASURES.values())
+_SERIES = ["zone_id", "slot"]
 
+# Measures travel as their place in this list, which is cheaper to hash and sort than their name.
+_SLOTS = {measure: slot for slot, measure in enumerate(MEASURES, start=1)}
 
-def grid_span(master: DataFrame, zones: DataFrame) -> Span:
-    """The first and last whole hour at which any of ``zones`` has a row, of any type or value."""
-    bounds = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    rows = on_grid(master).withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
-    return Span.from_bounds(in_zones(rows.groupBy("zone_id").agg(*bounds), zones).agg(*bounds))
 
+def _zone_grid(zones: DataFrame, *masters: DataFrame) -> DataFrame:
+    """The ``zones`` that occur in all ``masters``, each with the ``_span`` that the masters share.
+
+    A master's span runs over all its whole-hour rows of these zones, of any type or value.
+    """
+    times = [f"_ts_{index}" for index in range(len(masters))]
+    rows = append(
+        *(on_grid(m).select("zone_id", F.col("ts").alias(t)) for m, t in zip(masters, times))
+    )
+    bounds = [bound(t).alias(f"{bound.__name__}{t}") for t in times for bound in (F.min, F.max)]
+    extents = rows.groupBy("zone_id").agg(*bounds).join(zones.select("zone_id"), "zone_id")
+    first = F.array_max(F.array(*(F.min(f"min{t}") for t in times)))
+    last = F.array_min(F.array(*(F.max(f"max{t}") for t in times)))
+    span = extents.agg(F.struct(hour_number(first).alias("first"), hour_number(last).alias("last")))
+    return extents.dropna().select("zone_id", span.scalar().alias("_span"))
+
+
+def _filled(
+    hourly: DataFrame, keys: Sequence[str], value: str, grid: DataFrame, start: Column | None = None
+) -> DataFrame:
+    """Interpolate on the zones' grid. One partitioning by zone serves all later steps as well."""
+    spanned = hourly.repartition("zone_id").join(grid.hint("shuffle_hash"), "zone_id")
+    flat = spanned.select(*hourly.columns, "_span.first", "_span.last")
+    span = Span(F.col("first") if start is None else F.greatest("first", start), F.col("last"))
+    return interpolate_linear(flat, keys, value, span).drop("first", "last")
+
+
+def _slotted(rows: DataFrame, slot: Column) -> DataFrame:
+    return rows.select("zone_id", slot.alias("slot"), "ts", finite("quantity").alias("quantity"))
+
+
+def _green_readings(master_generation: DataFrame) -> DataFrame:
+    green = known_readings(master_generation.where(F.col("psr_type").isin(*GREEN_TYPES)))
+    return _slotted(green, F.array_position(F.lit(list(_SLOTS)), F.col("psr_type")))
+
+
+def _all_readings(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:
+    load = _slotted(on_grid(master_load), F.lit(_SLOTS[LOAD]))
+    return append(load, _green_readings(master_generation))
+
+
+def _measure_columns(
+    readings: DataFrame, grid: DataFrame, measures: Mapping[str, str], start: Column | None = None
+) -> DataFrame:
+    """Average repeats, fill the series that exist, and lay them side by side."""
+    cell = [name for name in readings.columns if name != "quantity"]
+    hourly = readings.groupBy(*cell).agg(F.avg("quantity").alias("quantity"))
+    names = {_SLOTS[measure]: name for measure, name in measures.items()}
+    filled = _filled(hourly, _SERIES, "quantity", grid, start)
+    return filled.groupBy("zone_id", "ts").agg(*pivot_cells("slot", "quantity", names, "max"))
 
-def _generation_readings(master_generation: DataFrame) -> DataFrame:
-    """Rows of every type stay, because they put their zone on the grid."""
-    quantity = finite("quantity").alias("quantity")
-    return on_grid(master_generation).select("zone_id", "ts", "psr_type", quantity)
+
+def zero_absent_types(table: DataFrame) -> DataFrame:
+    """After filling, a green column is null only if the zone never reports it; that counts as 0."""
+    return table.fillna(0.0, list(GREEN_MEASURES.values()))
 
 
 def clean_load(
@@ -43,26 +90,20 @@ def clean_load(
 
     A zone without a single known hour stays null.
     """
-    kept = modelled_zones(zones, excluded)
-    hourly = in_zones(hourly_load(master_load), kept)
-    flagged = hourly.withColumn("is_known", F.col("load_mw").isNotNull())
-    filled = interpolate_linear(flagged, ZONE, ["load_mw"], grid_span(master_load, kept))
-    return filled.withColumn("is_known", F.col("is_known") & ~F.col(IS_ADDED)).drop(IS_ADDED)
+    grid = _zone_grid(modelled_zones(zones, excluded), master_load)
+    filled = _filled(hourly_load(master_load), ZONE, "load_mw", grid)
+    return filled.withColumn("is_known", ~F.col(IS_ADDED)).drop(IS_ADDED)
 
 
 def clean_generation(
     master_generation: DataFrame, zones: DataFrame, excluded: Sequence[str] = UNMODELLED_COUNTRIES
 ) -> DataFrame:
     """One interpolated column per green type; a type that a zone never reports is 0."""
-    kept = modelled_zones(zones, excluded)
-    hourly = (
-        _generation_readings(master_generation)
-        .groupBy("zone_id", "ts")
-        .agg(*pivot_cells("psr_type", "quantity", GREEN_MEASURES))
-    )
-    span = grid_span(master_generation, kept)
-    filled = interpolate_linear(in_zones(hourly, kept), ZONE, GREEN_COLUMNS, span)
-    return filled.fillna(0.0, GREEN_COLUMNS).drop(IS_ADDED)
+    grid = _zone_grid(modelled_zones(zones, excluded), master_generation)
+    green = _green_readings(master_generation)
+    # An empty series puts a zone on the grid even if it has no green reading.
+    seeds = grid.select("zone_id", F.lit(_SLOTS[GREEN_TYPES[-1]]).alias("slot"))
+    return zero_absent_types(_measure_columns(append(green, seeds), grid, GREEN_MEASURES))
 
 
 def model_input(
@@ -73,26 +114,40 @@ def model_input(
 ) -> DataFrame:
     """The zone-hours that :func:`clean_load` and :func:`clean_generation` have in common.
 
-    Both masters go through one aggregate and one window together, which needs no join.
+    The two masters are filled together, so the large tables are never joined to each other.
     """
-    kept = modelled_zones(zones, excluded)
-    load = on_grid(master_load).select("zone_id", "ts", finite("quantity").alias("load_mw"))
-    readings = append(
-        load.withColumn("_is_load", F.lit(True)),
-        _generation_readings(master_generation).withColumn("_is_load", F.lit(False)),
-    )
-    hourly = readings.groupBy("zone_id", "ts").agg(
-        F.avg("load_mw").alias("load_mw"),
-        *pivot_cells("psr_type", "quantity", GREEN_MEASURES),
-        F.bool_or("_is_load").alias("_in_load"),
-        F.bool_or(~F.col("_is_load")).alias("_in_generation"),
+    grid = _zone_grid(modelled_zones(zones, excluded), master_load, master_generation)
+    readings = _all_readings(master_load, master_generation)
+    return zero_absent_types(_measure_columns(readings, grid, MEASURES))
+
+
+def settled_hours(
+    master_load: DataFrame, master_generation: DataFrame, is_new: Column, stored: DataFrame
+) -> DataFrame:
+    """Per series of a ``stored`` model input, a ``settled`` hour that new rows cannot reach past.
+
+    It is the series' last known hour before both the earliest new row and the stored table's last
+    hour. Filled values depend only on the nearest known hours, so all earlier ones stand.
+    """
+    arrived = append(*(m.where(is_new).select("ts") for m in (master_load, master_generation)))
+    since = F.least(arrived.agg(F.min("ts")).scalar(), stored.agg(F.max("ts")).scalar())
+    return (
+        _all_readings(master_load, master_generation)
+        .where(F.col("quantity").isNotNull() & (F.col("ts") < since))
+        .groupBy(*_SERIES)
+        .agg(F.max("ts").alias("settled"))
+        .join(stored.select("zone_id").distinct(), "zone_id")
     )
-    zone = whole_series(in_time_order(ZONE))
-    in_both = F.bool_or("_in_load").over(zone) & F.bool_or("_in_generation").over(zone)
-    shared = in_zones(hourly, kept).withColumn("_in_both", in_both).where("_in_both")
-    span = grid_span(master_load, kept).overlap(grid_span(master_generation, kept))
-    filled = interpolate_linear(shared, ZONE, list(MEASURES.values()), span)
-    return filled.fillna(0.0, GREEN_COLUMNS).select("zone_id", "ts", *MEASURES.values())
+
+
+def unsettled_model_input(
+    master_load: DataFrame, master_generation: DataFrame, zones: DataFrame, settled: DataFrame
+) -> DataFrame:
+    """The values of :func:`model_input` from each series' ``settled`` hour on; others are null."""
+    grid = _zone_grid(modelled_zones(zones), master_load, master_generation)
+    readings = lookup(_all_readings(master_load, master_generation), settled, _SERIES, "ts")
+    recent = readings.where(F.col("settled").isNull() | (F.col("ts") >= F.col("settled")))
+    return _measure_columns(recent, grid, MEASURES, start=hour_number("settled"))
 
 
 def load_series(master_load: DataFrame, zones: DataFrame) -> DataFrame:
@@ -100,6 +155,12 @@ def load_series(master_load: DataFrame, zones: DataFrame) -> DataFrame:
     return clean_load(master_load, zones).where(F.col("load_mw").isNotNull()).drop("is_known")
 
 
+def select_series(table: DataFrame, zone_id: int, measure: str) -> DataFrame:
+    """One zone's ``ts`` and ``value`` of one measure of the model input."""
+    value = F.col(MEASURES[measure]).alias("value")
+    return table.where(F.col("zone_id") == zone_id).select("ts", value)
+
+
 def total_load(master_load: DataFrame, zones: DataFrame) -> DataFrame:
     """The cleaned load of all modelled zones as one hourly series."""
     return load_series(master_load, zones).groupBy("ts").agg(F.sum("load_mw").alias("load_mw"))
@@ -109,7 +170,7 @@ def cleaning_counts(
     master: DataFrame, zones: DataFrame, excluded: Sequence[str] = UNMODELLED_COUNTRIES
 ) -> DataFrame:
     """One row: a master's rows ``before`` cleaning and ``after``, which is zones times hours."""
-    on_hour = F.when(is_whole_hour("ts"), F.col("ts"))
+    on_hour = F.when(is_whole_hour("ts"), hour_number("ts"))
     per_zone = master.groupBy("zone_id").agg(
         F.count("*").alias("n_rows"), F.min(on_hour).alias("first"), F.max(on_hour).alias("last")
     )

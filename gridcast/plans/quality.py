@@ -33,6 +33,23 @@ def _for_both_kinds(
     )
 
 
+def master_extents(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:
+    """Per master and type: the number of zones and rows, and the earliest and latest time."""
+
+    def report(master: DataFrame) -> DataFrame:
+        series = master.groupBy(*SERIES).agg(
+            F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        )
+        return series.groupBy("psr_type").agg(
+            F.count("*").alias("n_zones"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+
+    return _for_both_kinds(report, master_load, master_generation)
+
+
 def series_coverage(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:
     """Per series: its rows, its known hours, and their share of its master's hourly grid."""
 
@@ -108,7 +125,7 @@ def imputation_comparison(clean_load: DataFrame) -> DataFrame:
 def generation_quantiles(master_generation: DataFrame, zones: DataFrame) -> DataFrame:
     """Low, median and high output per country and type, each within 0.05% of its true rank."""
     rows = with_type(master_generation).where(is_finite("quantity"))
-    located = lookup(rows, zones.select("zone_id", "country"), "zone_id", spread_by="row_id")
+    located = lookup(rows, zones.select("zone_id", "country"), ["zone_id"], spread_by="row_id")
     registered = located.where(F.col("country").isNotNull())
     return quantile_summary(registered, ["country", "psr_type"], "quantity", (5, 50, 95), 0.0005)
 

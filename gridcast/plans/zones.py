@@ -23,11 +23,6 @@ def modelled_zones(zones: DataFrame, excluded: Sequence[str] = UNMODELLED_COUNTR
     return zones.where(~F.col("country").isin(list(excluded)))
 
 
-def in_zones(df: DataFrame, zones: DataFrame) -> DataFrame:
-    """The rows whose zone is one of ``zones``."""
-    return df.join(zones.select("zone_id"), "zone_id", "left_semi")
-
-
 def with_country(df: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
     """Add each zone's ``country``; by default, rows of unregistered zones drop out."""
     return df.join(zones.select("zone_id", "country"), "zone_id", how)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.domain import GREEN_MEASURES, GREEN_TYPES, MEASURES
 from gridcast.functions.clock import Instant, instant
 from gridcast.jobs import maintain, process
-from gridcast.operators import impute
+from gridcast.operators import impute, reshape
 from gridcast.operators.resample import sum_by_nearest_hour
 from gridcast.plans import masters, model_input
 from gridcast.sources.tables import Tables
@@ -34,6 +35,17 @@ def pivot_reported_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return process.write_reported_mix(generation, new_folder(spark, "generation-mix"))
 
 
+def pivot_sources_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generation mix of every zone and hour, with unreported types and hours left null."""
+    return masters.dense_mix(Tables(spark, data_dir)["master_generation"])
+
+
+def zero_fill_empty_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green mix with 0 for types that a zone never reports, so that only true gaps are null."""
+    mix = masters.dense_mix(Tables(spark, data_dir)["master_generation"], GREEN_TYPES)
+    return impute.zero_fill_empty_series(mix, ["zone_id"], list(GREEN_MEASURES.values()))
+
+
 def impute_neighbour_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular load with lone gaps filled from their neighbours and longer ones with 0."""
     return impute.impute_neighbour_mean(regularize_load(spark, data_dir), ["zone_id"], "load_mw")
@@ -68,6 +80,12 @@ def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return process.write_cleaned(table, path, load=load, generation=generation)
 
 
+def unpivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasting table in long form: one row per zone, hour and measure."""
+    table = model_input.model_input(*Tables(spark, data_dir).masters_and_zones())
+    return reshape.unpivot_series(table, ["zone_id", "ts"], MEASURES)
+
+
 def refresh_model_input(
     spark: SparkSession, data_dir: str, last_refresh: Instant = "2022-12-16"
 ) -> DataFrame:
@@ -75,8 +93,9 @@ def refresh_model_input(
     load, generation, zones = Tables(spark, data_dir).masters_and_zones()
     table = maintain.stored_model_input(spark, new_folder(spark, "model-input"))
     was_there = F.col("written_at") < instant(last_refresh)
-    table.commit(0, model_input.model_input(load.where(was_there), generation.where(was_there), zones))
-    return maintain.refresh_model_input(table, load, generation, zones)
+    earlier = model_input.model_input(load.where(was_there), generation.where(was_there), zones)
+    table.commit(0, earlier)
+    return maintain.refresh_model_input(table, load, generation, zones, last_refresh)
 
 
 def build_wide_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,19 @@ WHERE {ON_HOUR} AND isfinite(quantity) AND psr_type IN {PRODUCTION_TYPES}
 GROUP BY ALL
 """
 
+PIVOT_SOURCES_KEEP_EMPTY = f"""
+WITH kept AS (SELECT * FROM master_generation WHERE {ON_HOUR})
+SELECT *
+FROM (FROM (SELECT DISTINCT zone_id FROM kept), {hours_of("kept")})
+LEFT JOIN ({PIVOT_REPORTED_SOURCES}) USING (zone_id, ts)
+"""
+
+_ZERO_IF_EMPTY = ", ".join(
+    f"if(count({name}) OVER (PARTITION BY zone_id) = 0, 0, {name}) AS {name}"
+    for name in GREEN_MEASURES.values()
+)
+ZERO_FILL_EMPTY_SERIES = f"SELECT zone_id, ts, {_ZERO_IF_EMPTY} FROM ({PIVOT_SOURCES_KEEP_EMPTY})"
+
 IMPUTE_NEIGHBOUR_MEAN = f"""
 WITH grid AS (
     SELECT *, (lag(load_mw) OVER zone + lead(load_mw) OVER zone) / 2 AS around

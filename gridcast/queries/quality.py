@@ -7,6 +7,11 @@ from gridcast.plans.model_input import clean_load
 from gridcast.sources.tables import Tables
 
 
+def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones, rows and time range of each type, which show a stray time before it grows a grid."""
+    return quality.master_extents(*Tables(spark, data_dir).masters())
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its time bounds and the share of the hourly grid that it covers."""
     return quality.series_coverage(*Tables(spark, data_dir).masters())

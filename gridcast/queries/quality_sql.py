@@ -8,6 +8,13 @@ UNION ALL BY NAME
 SELECT 'load' AS kind, * FROM master_load WHERE psr_type IS NOT NULL
 """
 
+TIME_BOUNDS = f"""
+SELECT kind, psr_type, count(DISTINCT zone_id) AS n_zones, count(*) AS n_rows,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({_TYPED_ROWS})
+GROUP BY ALL
+"""
+
 SERIES_COVERAGE = f"""
 WITH readings AS (
     SELECT *, coalesce({ON_HOUR}, false) AS on_hour, on_hour AND isfinite(quantity) AS is_known,

@@ -5,7 +5,7 @@ from gridcast.queries.ingestion_sql import CLOSING_HOUR, PARSE_POINT_FILES
 from gridcast.queries.processing_sql import ON_HOUR
 from gridcast.queries.surplus_sql import leaders_of
 
-_TIMED_POINTS = f"""
+TIMED_POINTS = f"""
 SELECT *, {CLOSING_HOUR} AS ts, landed_at > ts + INTERVAL 3 HOUR AS is_late
 FROM ({PARSE_POINT_FILES})
 """
@@ -13,7 +13,7 @@ FROM ({PARSE_POINT_FILES})
 STREAM_HOURLY_MASTERS = f"""
 SELECT kind, zone_id, psr_type, ts, coalesce(sum(quantity), 0) AS quantity,
        count(*) AS n_points, count(*) FILTER (is_late) AS n_late
-FROM ({_TIMED_POINTS})
+FROM ({TIMED_POINTS})
 GROUP BY ALL
 """
 
@@ -26,7 +26,7 @@ WHERE kind = 'generation'
 _PUNCTUAL_SURPLUS = f"""
 SELECT zone_id, ts, coalesce(sum(quantity) FILTER (psr_type IN {GREEN_TYPES}), 0) AS green_mw,
        sum(quantity) FILTER (kind = 'load') AS load_mw, green_mw - load_mw AS surplus
-FROM ({_TIMED_POINTS})
+FROM ({TIMED_POINTS})
 WHERE NOT is_late
 GROUP BY zone_id, ts
 """

@@ -1,25 +1,43 @@
-"""A Spark session for the command line, for scripts and for tests."""
+"""Spark sessions for the command line, scripts and tests. The library works in any session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression dominates the cost of wide plans.
+    # A job generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Readings compress so well that Spark's default minimum sizes leave most local cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or join a session. The library itself works in any session, whatever its time zone."""
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on whatever master ``spark-submit`` names."""
     builder = SparkSession.builder.appName("gridcast")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on this machine, by default with all its cores."""
+    cores = cores or os.cpu_count()
+    sized = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**LOCAL_SETTINGS, **sized, **(settings or {})})

@@ -7,9 +7,9 @@ from gridcast.domain import LOAD
 from gridcast.forecasting.fit import usable_models
 from gridcast.forecasting.predict import model_value
 from gridcast.forecasting.spec import DEFAULT_LAGS
-from gridcast.functions.clock import add_hours
+from gridcast.functions.clock import add_hours, hour_number
 from gridcast.operators import in_time_order, whole_series
-from gridcast.operators.grid import IS_ADDED, Span, spread_over_grid
+from gridcast.operators.grid import IS_ADDED, Span, carry_forward
 from gridcast.operators.impute import interpolate_linear
 from gridcast.plans.masters import known_readings
 from gridcast.plans.model_input import ZONE
@@ -90,7 +90,7 @@ class LoadInterpolation(_KnownHoursJob):
             "is_next_changed", F.lead("is_changed").over(in_time_order(ZONE))
         )
         refilled = (
-            interpolate_linear(known, ZONE, ["load_mw"])
+            interpolate_linear(known, ZONE, "load_mw")
             .where(F.col("is_changed") | (F.col(IS_ADDED) & F.col("is_next_changed")))
             .withColumn("is_known", ~F.col(IS_ADDED))
         )
@@ -121,8 +121,8 @@ class ModelScoring(_KnownHoursJob):
         known = self._absorb(batch, number, margin_hours=DEFAULT_LAGS)
         trained = known.join(self.models.select("zone_id", "last_train_ts"), "zone_id")
         last_known = F.max("ts").over(whole_series(in_time_order(ZONE)))
-        needed = Span(add_hours("last_train_ts", 1 - DEFAULT_LAGS), F.col("last_known"))
-        carried = spread_over_grid(
+        needed = Span(hour_number("last_train_ts") + 1 - DEFAULT_LAGS, hour_number("last_known"))
+        carried = carry_forward(
             trained.withColumns({"known_ts": F.col("ts"), "last_known": last_known}), ZONE, needed
         ).where(F.col("known_ts") <= F.col("ts"))
         recent = in_time_order(ZONE).rowsBetween(1 - DEFAULT_LAGS, 0)

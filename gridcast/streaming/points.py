@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridcast.domain import GENERATION, GREEN_TYPES, LOAD, SERIES_KEYS
-from gridcast.functions.clock import add_hours, add_minutes, ceil_hour, floor_hour
+from gridcast.functions.clock import add_hours, ceil_hour, floor_hour
 from gridcast.functions.numbers import or_zero
-from gridcast.operators.grid import Span
+from gridcast.operators.grid import within_times_of
 from gridcast.operators.reshape import append
 from gridcast.operators.runs import merge_intervals
 from gridcast.plans.points import accepted_points, rejected_lines
@@ -107,7 +107,7 @@ class DistinctPoints(_PointJob):
             self.readings.commit(number, arrived)
             return
         with cached(arrived):
-            covered = Span.of(arrived, "end_time").contains("end_time")
+            covered = within_times_of(arrived, "end_time")
             seen = self.readings.read(before=number, where=covered)
             same = [arrived[name].eqNullSafe(seen[name]) for name in columns]
             self.readings.commit(number, arrived.join(seen, same, "left_anti"))

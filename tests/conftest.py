@@ -5,16 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from gridcast.session import build_session
+from gridcast.session import local_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
+    session = local_session(
+        memory="6g",
+        settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -35,7 +35,7 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 def frame(spark, schema: str, rows) -> DataFrame:
     """Rows of tuples as a DataFrame."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def rows_of(result) -> list[tuple]:
