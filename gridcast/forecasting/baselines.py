@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridcast.forecasting.spec import DEFAULT_TEST_SHARE, MIN_TRAINING_HOURS
 from gridcast.functions.numbers import or_zero, root_mean_square
-from gridcast.operators import in_time_order
-from gridcast.operators.ordering import series_holdout
+from gridcast.operators import in_time_order, whole_series
+from gridcast.operators.ordering import held_out_with_history, series_holdout
 from gridcast.operators.reshape import unpivot_measures
 
 DAY = 24
@@ -18,10 +18,6 @@ WEEK = 7 * DAY
 BASELINES = ("last_hour", "last_day", "last_week", "day_mean", "same_hour_mean")
 
 
-def _is_complete() -> Column:
-    return (F.count("value") == F.count("*")).alias("_is_complete")
-
-
 def baseline_errors(
     panel: DataFrame,
     keys: Sequence[str],
@@ -33,11 +29,17 @@ def baseline_errors(
     An hour is scored by a rule only if the series has all the history that the rule needs.
     """
     series = in_time_order(keys)
+    has_nulls = {
+        f"_{column}_has_nulls": F.bool_or(F.col(column).isNull()).over(whole_series(series))
+        for column in measures.values()
+    }
+    recent = held_out_with_history(panel.withColumns(has_nulls), keys, WEEK, test_share)
 
     def guesses(column: str) -> dict[str, Column]:
         days = [F.lag(column, hours).over(series) for hours in range(DAY, WEEK + 1, DAY)]
         day_total = F.sum(column).over(series.rowsBetween(-DAY, -1))
         return {
+            "has_nulls": F.col(f"_{column}_has_nulls"),
             "value": F.col(column),
             "last_hour": F.lag(column).over(series),
             "last_day": days[0],
@@ -53,10 +55,10 @@ def baseline_errors(
 
     fields = {measure: guesses(column) for measure, column in measures.items()}
     return (
-        unpivot_measures(series_holdout(panel, keys, test_share), [*keys, "is_train"], fields)
+        unpivot_measures(recent, [*keys, "is_train"], fields)
+        .where(~F.col("has_nulls"))
         .groupBy(*keys, "measure")
-        .agg(_is_complete(), F.array(*map(score, BASELINES)).alias("_scores"))
-        .where("_is_complete")
+        .agg(F.array(*map(score, BASELINES)).alias("_scores"))
         .select(*keys, "measure", F.inline("_scores"))
     )
 
@@ -97,18 +99,19 @@ def fit_one_lag(
 
     train, test, weight = F.col("train"), F.col("test"), F.col("weight")
     spread = train["high"] - train["low"]
-    thresholded = F.signum(train["cov"]) * F.greatest(F.abs(train["cov"]) - alpha * spread, F.lit(0))
+    excess = F.abs(train["cov"]) - alpha * spread
+    thresholded = F.when(excess > 0, F.signum(train["cov"]) * excess)
     bias = test["mean_y"] - train["mean_y"] - weight * (test["mean_x"] - train["mean_x"])
     variance = test["var_y"] - 2 * weight * test["cov"] + weight * weight * test["var_x"]
     return (
         pairs.groupBy(*keys, "measure")
         .agg(
-            _is_complete(),
+            (F.count("value") == F.count("*")).alias("_is_complete"),
             moments(F.col("is_train")).alias("train"),
             moments(~F.col("is_train")).alias("test"),
         )
         .where(F.col("_is_complete") & (train["n"] >= MIN_TRAINING_HOURS))
-        .withColumn("weight", or_zero(F.try_divide(thresholded, train["var_x"])) + 0.0)
+        .withColumn("weight", or_zero(F.try_divide(thresholded, train["var_x"])))
         .select(
             *keys,
             "measure",

@@ -22,9 +22,11 @@ def block_of(hour: Column, block_hours: int) -> Column:
     return F.floor(hour / block_hours)
 
 
-def in_blocks(hourly: DataFrame, n_lags: int, block_hours: int) -> DataFrame:
-    """Add ``block`` to rows that have an ``hour``, copying each to the blocks that it is a lag in."""
-    hour = F.col("hour")
+def in_blocks(
+    hourly: DataFrame, n_lags: int, block_hours: int, position: str = "hour"
+) -> DataFrame:
+    """Add ``block`` by an hour number, copying each row to the later blocks that it is a lag in."""
+    hour = F.col(position)
     blocks = F.sequence(block_of(hour, block_hours), block_of(hour + n_lags, block_hours))
     return hourly.withColumn("block", F.explode(blocks))
 

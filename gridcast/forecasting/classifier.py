@@ -1,118 +1,93 @@
-"""A shallow decision tree that learns the next hour's leader straight from the wide table.
+"""Learning the next hour's leader straight from the wide table.
 
-MLlib's trees try only sampled thresholds, so their result depends on partitioning. Here every
-threshold is tried: each level is one aggregate and one running count per node and feature, and
-only the winning cut of each node is fetched.
+The leader is the largest of several sums, which is what a multinomial logistic regression models.
+It has to earn its place: the best rule on a single threshold is found as well, and is used if it
+gets more training rows right.
 """
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.domain import MODELLED_COUNTRY_IDS
 from gridcast.functions.clock import add_hours
+from gridcast.functions.seasons import on_circle
 from gridcast.operators import in_time_order, so_far, whole_series
 from gridcast.operators.ordering import TRAIN
-from gridcast.plans.wide import WIDE_COLUMNS
-from gridcast.workspace import materialize
+from gridcast.operators.ranking import SCORE_DECIMALS
+from gridcast.workspace import materialize, run_together
 
-_ROOT = 1
 
+class _Candidate(NamedTuple):
+    n_right: int
+    predictions: DataFrame
 
-@dataclass
-class Tree:
-    """Node ``n`` sends rows at or below its threshold to ``2n`` and the others to ``2n + 1``."""
 
-    cuts: dict[int, tuple[int, float]] = field(default_factory=dict)
-    labels: dict[int, int] = field(default_factory=dict)
+def classify_next_leader(wide: DataFrame, leaders: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Label each wide row with the next hour's leader, learn from the train rows, and predict all.
 
-    def _descend(self, node: int, at_leaf) -> Column:
-        if node not in self.cuts:
-            return F.lit(at_leaf(node)).cast("long")
-        feature, threshold = self.cuts[node]
-        below, above = (self._descend(2 * node + side, at_leaf) for side in (0, 1))
-        return F.when(F.col("features")[feature] <= threshold, below).otherwise(above)
-
-    def leaf(self) -> Column:
-        """The node in which a row's ``features`` end up."""
-        return self._descend(_ROOT, lambda node: node)
-
-    def prediction(self) -> Column:
-        """The label for a row's ``features``; null if the tree saw no rows."""
-        return self._descend(_ROOT, self.labels.get)
-
-
-def grow_tree(rows: DataFrame, max_depth: int = 3) -> Tree:
-    """Learn ``label``, one of a few ids, from the array ``features``.
-
-    Each cut gets the most training rows right, ties going to the purest, so the root alone is the
-    best single-threshold rule and further levels never do worse.
+    ``predicted`` is always a label seen in training, or null if there was nothing to learn from.
     """
-    counts = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
-    labels = sorted(counts)
-    tree = Tree(labels={_ROOT: max(labels, key=counts.get)} if labels else {})
-    for depth in range(max_depth if len(labels) > 1 else 0):
-        frontier = rows.withColumn("node", tree.leaf()).where(F.col("node") >= 2**depth)
-        for cut in _best_cuts(frontier, labels):
-            tree.cuts[cut.node] = cut.feature, cut.threshold
-            for side, tally in enumerate((cut.below, cut.above)):
-                tree.labels[2 * cut.node + side] = labels[tally.index(max(tally))]
-    return tree
-
-
-def _best_cuts(rows: DataFrame, labels: Sequence[int]) -> list[Row]:
-    """The best cut of each node that holds more than one label, with the counts on both sides."""
-    names = [f"n_{index}" for index in range(len(labels))]
-    values = (
-        rows.select("node", "label", F.posexplode("features").alias("feature", "value"))
-        .groupBy("node", "feature", "value")
-        .agg(*(F.count_if(F.col("label") == k).alias(n) for k, n in zip(labels, names, strict=True)))
-    )
-    rising = in_time_order(["node", "feature"], "value")
-    totals = [F.sum(name).over(whole_series(rising)) for name in names]
-    below = [F.sum(name).over(so_far(rising)) for name in names]
-    value, following = F.col("value"), F.lead("value").over(rising)
-    cuts = values.select(
-        "node",
-        "feature",
-        F.when((value + following) / 2 < following, (value + following) / 2)
-        .when(following.isNotNull(), value)
-        .alias("threshold"),
-        F.array(*below).alias("below"),
-        F.array(*map(operator.sub, totals, below)).alias("above"),
-        (F.greatest(*totals) < reduce(operator.add, totals)).alias("is_mixed"),
-    ).where(F.col("threshold").isNotNull() & F.col("is_mixed"))
-
-    def purity(side: str) -> Column:
-        tally = [F.col(side)[index] for index in range(len(labels))]
-        return reduce(operator.add, (n * n for n in tally)) / reduce(operator.add, tally)
-
-    n_right = F.array_max("below") + F.array_max("above")
-    rank = F.struct(-n_right, -(purity("below") + purity("above")), "feature", "threshold")
-    best = F.min_by(F.struct("feature", "threshold", "below", "above"), rank).alias("best")
-    return cuts.groupBy("node").agg(best).select("node", "best.*").collect()
-
-
-def _wide_features() -> Column:
-    """The wide columns, each country's lead over its closest rival, and the hour of day."""
-    surplus = {k: f"green_energy_{k} - load_{k}" for k in MODELLED_COUNTRY_IDS.values()}
-    leads = [
-        f"{own} - greatest({', '.join(other for other in surplus.values() if other != own)})"
-        for own in surplus.values()
-    ]
     # Sums differ in their last bit from run to run, which must not offer a new threshold.
-    steady = [f"round({feature}, 6)" for feature in (*WIDE_COLUMNS, *leads)]
-    return F.expr(f"array({', '.join(steady)}, hour(ts))")
-
-
-def classify_next_leader(wide: DataFrame, leaders: DataFrame, max_depth: int = 3) -> DataFrame:
-    """Label each wide row with the next hour's leader, learn from the train rows, and predict all."""
-    labels = leaders.select(add_hours("ts", -1).alias("ts"), F.col("target").alias("label"))
-    labelled = wide.select("ts", "split", _wide_features().alias("features")).join(labels, "ts")
-    rows = materialize(labelled, "labelled-hours")
-    tree = grow_tree(rows.where(F.col("split") == TRAIN), max_depth)
-    return rows.select("ts", "split", "label", tree.prediction().alias("predicted"))
+    values = F.array(*(F.round(name, SCORE_DECIMALS) for name in columns)).alias("values")
+    following = leaders.select(add_hours("ts", -1).alias("ts"), F.col("target").alias("label"))
+    rows = materialize(wide.select("ts", "split", values).join(following, "ts"), "labelled-hours")
+
+    labels = sorted(row.label for row in _training(rows).select("label").distinct().collect())
+    if len(labels) < 2:
+        best = rows.withColumn("predicted", F.lit(labels[0] if labels else None))
+    else:
+        learners = (partial(learn, rows, labels) for learn in (_logistic, _single_threshold))
+        candidates = run_together(rows.sparkSession, *learners)
+        best = max(candidates, key=operator.attrgetter("n_right")).predictions
+    return best.select("ts", "split", "label", F.col("predicted").cast("long"))
+
+
+def _training(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split") == TRAIN)
+
+
+def _logistic(rows: DataFrame, labels: list[int]) -> _Candidate:
+    """Fit with MLlib, but score in SQL: its model holds the session, which may not serialise."""
+    inputs = F.concat("values", F.array(*on_circle("hour", F.hour("ts"), 24).values()))
+    examples = _training(rows).select(
+        array_to_vector(inputs).alias("features"),
+        (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label"),
+    )
+    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30).fit(examples)
+
+    def score(weights: np.ndarray, intercept: float) -> Column:
+        terms = F.zip_with(inputs, F.lit(weights), lambda value, weight: value * weight)
+        return F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
+
+    scores = F.array(*map(score, model.coefficientMatrix.toArray(), model.interceptVector))
+    winner = F.array_position("scores", F.array_max("scores")).cast("int")
+    scored = rows.withColumn("scores", scores).withColumn("predicted", F.lit(labels)[winner - 1])
+    return _Candidate(_training(scored).where("predicted = label").count(), scored)
+
+
+def _single_threshold(rows: DataFrame, labels: list[int]) -> _Candidate:
+    """Try every threshold of every column, from running counts of the labels."""
+    tallies = {f"n_{index}": F.count_if(F.col("label") == k) for index, k in enumerate(labels)}
+    rising = in_time_order(["column"], "threshold")
+    below = [F.sum(name).over(so_far(rising)) for name in tallies]
+    total = [F.sum(name).over(whole_series(rising)) for name in tallies]
+    cut = (
+        _training(rows)
+        .select("label", F.posexplode("values").alias("column", "threshold"))
+        .groupBy("column", "threshold")
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .withColumns({"below": F.array(*below), "above": F.array(*map(operator.sub, total, below))})
+        .withColumn("n_right", F.array_max("below") + F.array_max("above"))
+        .orderBy(F.desc("n_right"), "column", "threshold")
+        .first()
+    )
+    low, high = (labels[side.index(max(side))] for side in (cut.below, cut.above))
+    predicted = F.when(F.col("values")[cut.column] <= cut.threshold, low).otherwise(high)
+    return _Candidate(cut.n_right, rows.withColumn("predicted", predicted))

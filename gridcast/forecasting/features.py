@@ -10,11 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.forecasting.blocks import block_of, in_blocks
 from gridcast.forecasting.spec import CALENDAR_FEATURES, DEFAULT_LAGS, DEFAULT_TEST_SHARE
+from gridcast.functions import evaluated_once
 from gridcast.functions.seasons import seasonal_fourier
 from gridcast.operators import in_time_order, whole_series
 from gridcast.operators.ordering import series_holdout
 
+_LAG_BLOCK_HOURS = 1024
+
 
 def feature_table(
     dense: DataFrame,
@@ -28,14 +32,23 @@ def feature_table(
     ``dense`` has a value for every hour of every series. Each season's period is the largest week
     or day that the series has seen.
     """
-    series = in_time_order(keys)
-    week_period = F.max(F.weekofyear("ts")).over(whole_series(series))
-    day_period = F.max(F.dayofmonth("ts")).over(whole_series(series))
-    lags = F.reverse(F.collect_list(value).over(series.rowsBetween(-n_lags, -1)))
+    series = whole_series(in_time_order(keys))
+    periods = (F.max(part("ts")).over(series) for part in (F.weekofyear, F.dayofmonth))
+    rows = series_holdout(dense, keys, test_share).withColumns(seasonal_fourier("ts", *periods))
+
+    # Slicing one array per block is several times faster than a sliding window of 72 rows.
+    columns = ["trend", "ts", value, *CALENDAR_FEATURES[1:], "is_train"]
+    blocks = (
+        in_blocks(rows, n_lags, _LAG_BLOCK_HOURS, position="trend")
+        .groupBy(*keys, "block")
+        .agg(F.sort_array(F.collect_list(F.struct(*columns)), asc=False).alias("newest_first"))
+        .withColumn("values", evaluated_once(F.col("newest_first")[value]))
+    )
     return (
-        series_holdout(dense, keys, test_share)
-        .withColumns(seasonal_fourier("ts", week_period, day_period) | {"lags": lags})
-        .where(F.col("trend") > n_lags)
+        blocks.select(*keys, "block", "values", F.posexplode("newest_first").alias("index", "row"))
+        .where(F.col("row.trend") > n_lags)
+        .where(block_of(F.col("row.trend"), _LAG_BLOCK_HOURS) == F.col("block"))
+        .select(*keys, "row.*", F.slice("values", F.col("index") + 2, n_lags).alias("lags"))
         .select(*keys, "ts", value, *CALENDAR_FEATURES, "lags", "is_train")
     )
 

@@ -20,7 +20,7 @@ def week_and_day(hours: np.ndarray) -> np.ndarray:
 
 
 def calendar_features(hours: np.ndarray, first_hour: int, periods: tuple[int, int]) -> np.ndarray:
-    """Trend, then sine and cosine of the week, then of the day, for a series from ``first_hour``."""
+    """The trend since ``first_hour``, then sine and cosine of the week, then of the day."""
     week, day = (2 * np.pi * week_and_day(hours) / periods).T
     seasons = np.round([np.sin(week), np.cos(week), np.sin(day), np.cos(day)], SEASON_DECIMALS)
     return np.column_stack([hours - first_hour + 1, *seasons])

@@ -82,7 +82,8 @@ def predict_one_step(
             model, start = row["_model"], row["block"] * block_hours
             values = np.full(n_lags + block_hours, np.nan)
             values[hours - start + n_lags] = block[measures[row["measure"]]].to_numpy()
-            wanted = hours[(hours >= max(start, model["next_hour"])) & (hours <= model["last_hour"])]
+            earliest = max(start, model["next_hour"])
+            wanted = hours[(hours >= earliest) & (hours <= model["last_hour"])]
             lags = kernels.lagged(values, n_lags)[wanted - start]
             base, weights = _linear_terms(model, wanted)
             row.update(hour=wanted, actual=lags[:, 0], previous=lags[:, 1])
@@ -121,7 +122,7 @@ def holdout_errors(
 
 
 def forecast_ahead(models: DataFrame, n_steps: int) -> DataFrame:
-    """Add ``step``, ``ts`` and ``prediction`` for the ``n_steps`` hours after each model's training.
+    """Add ``step``, ``ts`` and ``prediction`` for ``n_steps`` hours after each model's training.
 
     The first step uses the last training values as lags, and each prediction is fed to the next.
     """

@@ -1,4 +1,4 @@
-"""Comparing penalties, estimators and retraining schedules. Candidates share one pass of moments."""
+"""Comparing penalties, estimators and retraining schedules, from one pass over the series."""
 
 from collections.abc import Mapping, Sequence
 

@@ -45,7 +45,7 @@ class Estimator:
 
 
 class Fold(NamedTuple):
-    """Positions in a series, from 0: train before ``train_end``, score from there to ``test_end``."""
+    """Positions from 0: train before ``train_end``, and score from there up to ``test_end``."""
 
     number: int
     train_end: int

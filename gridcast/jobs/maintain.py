@@ -10,6 +10,7 @@ from gridcast.domain import GENERATION, LOAD, LOAD_TYPE, MEASURES, SERIES_KEYS
 from gridcast.functions.clock import Instant, instant
 from gridcast.functions.numbers import differs
 from gridcast.jobs.ingest import quarantine_lines
+from gridcast.operators.grid import within_times_of
 from gridcast.operators.resample import mean_by_whole_hour
 from gridcast.operators.reshape import append, unpivot_measures
 from gridcast.plans import model_input, points
@@ -26,7 +27,9 @@ def hourly_history(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _HISTORY_SCHEMA, [*SERIES_KEYS, "ts"])
 
 
-def store_history(history: KeyedTable, master_load: DataFrame, master_generation: DataFrame) -> None:
+def store_history(
+    history: KeyedTable, master_load: DataFrame, master_generation: DataFrame
+) -> None:
     """Start the history from two masters, averaging repeats. A started history stays as it is."""
     rows = append(
         with_type(master_generation).withColumn("kind", F.lit(GENERATION)),
@@ -47,12 +50,20 @@ def upsert_history(history: KeyedTable, lines: DataFrame, zones: DataFrame) -> D
         partial(history.commit, version, points.hourly_sums(points.accepted_points(lines, zones))),
         partial(quarantine_lines, lines, zones, f"{history.path}/quarantine/version={version}"),
     )
-    batch = history.changes(version)
-    replaced = history.read(before=version, matching=batch.select(*history.keys))
-    was_stored = replaced.select(*history.keys, F.lit("updated").alias("action"))
-    merged = batch.join(was_stored, history.keys, "left").fillna({"action": "inserted"})
-    kept = history.read(before=version).join(batch, history.keys, "left_anti")
-    return append(merged, kept.withColumn("action", F.lit("kept")))
+    stored, batch = history.read(before=version), history.changes(version)
+    is_near = F.coalesce(within_times_of(batch), F.lit(False))
+    near = stored.where(is_near).select(*history.keys, F.struct("quantity").alias("_old"))
+    action = (
+        F.when(F.col("_old").isNull(), "inserted")
+        .when(F.col("quantity").isNotNull(), "updated")
+        .otherwise("kept")
+    )
+    merged = (
+        near.join(batch, history.keys, "full")
+        .withColumns({"action": action, "quantity": F.coalesce("quantity", "_old.quantity")})
+        .drop("_old")
+    )
+    return append(merged, stored.where(~is_near).withColumn("action", F.lit("kept")))
 
 
 def stored_model_input(spark: SparkSession, path: str) -> KeyedTable:

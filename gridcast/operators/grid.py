@@ -24,7 +24,7 @@ def scalars(df: DataFrame, *aggregates: Column) -> list[Column]:
 
 
 def within_times_of(df: DataFrame, time: str = "ts") -> Column:
-    """A test that ``time`` lies between the earliest and latest in ``df``; scans can prune by it."""
+    """Whether ``time`` lies between the earliest and latest in ``df``; scans can prune by it."""
     return F.col(time).between(df.agg(F.min(time)).scalar(), df.agg(F.max(time)).scalar())
 
 

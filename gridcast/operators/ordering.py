@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import share_of
@@ -39,12 +39,29 @@ def chronological_split(hourly: DataFrame, train_share: float = 0.8, time: str =
     return ordinal_index(hourly, time=time).withColumn("split", split)
 
 
+def _trend_and_training_rows(
+    keys: Sequence[str], test_share: float, time: str
+) -> dict[str, Column]:
+    series = in_time_order(keys, time)
+    n_rows = F.count("*").over(whole_series(series))
+    trend = F.row_number().over(series).cast("long")
+    return {"trend": trend, "_n_train": n_rows - share_of(n_rows, test_share)}
+
+
+def _with_is_train(numbered: DataFrame) -> DataFrame:
+    return numbered.withColumn("is_train", F.col("trend") <= F.col("_n_train")).drop("_n_train")
+
+
 def series_holdout(
     hourly: DataFrame, keys: Sequence[str], test_share: float = 0.2, time: str = "ts"
 ) -> DataFrame:
     """Add ``trend`` (1 to n) and ``is_train``, false for a series' last ``floor(share * n)``."""
-    series = in_time_order(keys, time)
-    trend = F.row_number().over(series).cast("long")
-    n_rows = F.count("*").over(whole_series(series))
-    is_train = trend <= n_rows - share_of(n_rows, test_share)
-    return hourly.withColumns({"trend": trend, "is_train": is_train})
+    return _with_is_train(hourly.withColumns(_trend_and_training_rows(keys, test_share, time)))
+
+
+def held_out_with_history(
+    hourly: DataFrame, keys: Sequence[str], n_rows: int, test_share: float = 0.2, time: str = "ts"
+) -> DataFrame:
+    """Of :func:`series_holdout`, the held-out rows and the ``n_rows`` training rows before them."""
+    numbered = hourly.withColumns(_trend_and_training_rows(keys, test_share, time))
+    return _with_is_train(numbered.where(F.col("trend") > F.col("_n_train") - n_rows))

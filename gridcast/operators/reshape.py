@@ -81,3 +81,8 @@ def unpivot_series(wide: DataFrame, index: Sequence[str], measures: Mapping[str,
 def append(*frames: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that one of them lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def append_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack tables, with a first ``column`` that tells by its label where each row came from."""
+    return append(*(df.select(F.lit(label).alias(column), "*") for label, df in frames.items()))

@@ -1,5 +1,6 @@
 """Rolling sums and means. Frames count rows, and a result is null unless its frame is full."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +12,11 @@ from gridcast.operators.skew import MIN_HOT_ROWS, WindowColumns, over_preceding_
 AGGREGATES = ("sum", "mean")
 
 
+def _nan_if_unusable(value: str) -> Column:
+    """NaN spoils every sum that it is part of, which saves counting the values of each frame."""
+    return F.coalesce(finite(value), F.lit(math.nan))
+
+
 def _full_frame(n: int, skip: int, aggregates: Sequence[str], prefix: str) -> WindowColumns:
     """Aggregates of ``_value`` over ``n`` rows that end ``skip`` rows before the current one."""
     if n < 1:
@@ -20,8 +26,8 @@ def _full_frame(n: int, skip: int, aggregates: Sequence[str], prefix: str) -> Wi
             raise ValueError(f"Unknown aggregate {name!r}; choose from {', '.join(AGGREGATES)}")
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - n - skip, -skip)
-        total = F.when(F.count("_value").over(frame) == n, F.sum("_value").over(frame))
+        total = F.sum("_value").over(window.rowsBetween(1 - n - skip, -skip))
+        total = F.when(F.row_number().over(window) >= n + skip, F.nanvl(total, F.lit(None)))
         return {f"{prefix}_{name}": total / n if name == "mean" else total for name in aggregates}
 
     return columns
@@ -42,7 +48,7 @@ def rolling_trailing(
     This takes raw rows, so an oversized series is split across tasks.
     """
     columns = _full_frame(n, 0, aggregates, prefix)
-    prepared = readings.withColumn("_value", finite(value))
+    prepared = readings.withColumn("_value", _nan_if_unusable(value))
     return over_preceding_rows(prepared, keys, order, n - 1, columns, min_hot_rows).drop("_value")
 
 
@@ -59,7 +65,7 @@ def rolling_same_hour(
     columns = _full_frame(n, 1, aggregates, prefix)
     same_hour = Window.partitionBy(*keys, "_hour_of_day").orderBy(time)
     return (
-        hourly.withColumns({"_value": finite(value), "_hour_of_day": F.hour(time)})
+        hourly.withColumns({"_value": _nan_if_unusable(value), "_hour_of_day": F.hour(time)})
         .withColumns(columns(same_hour))
         .drop("_value", "_hour_of_day")
     )

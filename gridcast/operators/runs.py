@@ -41,7 +41,8 @@ def missing_runs(
     hour before the shuffle, and only the hours at the edge of a known stretch are unfolded again.
     """
     hour, bits, bit = F.col("_hour"), F.col("_bits"), F.col("_bit")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hour, _WORD_HOURS).cast("int"))
+    place_in_word = F.pmod(hour, _WORD_HOURS).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), place_in_word)
     words = (
         readings.withColumn("_hour", hour_number(time))
         .groupBy(*keys, F.shiftright(hour, _WORD_BITS).alias("_word"))

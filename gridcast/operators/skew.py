@@ -12,6 +12,9 @@ SALTS = 32
 # One task sorts this many rows in well under a second, so a smaller series is never split.
 MIN_HOT_ROWS = 100_000
 
+# The most that Spark's frequent-items sketch accepts.
+_MAX_TRACKED_KEYS = 1_000_000
+
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
@@ -40,6 +43,20 @@ def lookup(rows: DataFrame, register: DataFrame, on: Sequence[str], spread_by: s
     return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
 
 
+def join_unique(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
+    """Inner-join raw rows to a table that has one row per key but is too large to copy to salts.
+
+    The rows of hot keys are not shuffled: the few table rows for those keys are broadcast to them.
+    """
+    is_hot = _hot_key_test(rows, on, min_hot_rows)
+    if is_hot is None:
+        return rows.join(table, list(on))
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(on))
+    return rows.where(~is_hot).join(table, list(on)).unionByName(hot)
+
+
 def over_preceding_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -51,24 +68,28 @@ def over_preceding_rows(
     """Add window columns that look back at most ``reach`` rows, however long a series is.
 
     ``order`` must be unique within a series. Series that fit a task's fair share take a plain
-    window; larger ones are cut into slices. Finding them costs one counting pass, run at once.
+    window, and hot ones are cut into slices.
     """
     by_series = Window.partitionBy(*keys).orderBy(*order)
-    fingerprint = F.xxhash64(*keys)
-    hot = _hot_fingerprints(df, fingerprint, min_hot_rows)
-    if not hot:
+    is_hot = _hot_key_test(df, keys, min_hot_rows)
+    if is_hot is None:
         return df.withColumns(columns(by_series))
-    is_hot = fingerprint.isin(hot)
     ordinary = df.where(~is_hot).withColumns(columns(by_series))
     return ordinary.unionByName(_over_slices(df.where(is_hot), keys, order, reach, columns))
 
 
-def _hot_fingerprints(df: DataFrame, fingerprint: Column, min_rows: int) -> list[int]:
-    """Series above one partition's share of the rows. There are fewer of them than partitions."""
-    sizes = df.groupBy(fingerprint.alias("fingerprint")).count()
-    fair_share = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(df)
-    hot = sizes.where(F.col("count") > F.greatest(fair_share, F.lit(min_rows)))
-    return [row.fingerprint for row in hot.collect()]
+def _hot_key_test(df: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
+    """A test for the keys with more than one partition's share of the rows, if there are any.
+
+    There are fewer such keys than partitions. They are found at once, in one pass of a sketch; a
+    miscount or a hash collision only changes the route that a key takes, never a result.
+    """
+    partitions, fingerprint = shuffle_partitions(df), F.xxhash64(*keys)
+    tracked = min(100 * partitions, _MAX_TRACKED_KEYS)
+    frequent = F.call_function("approx_top_k", fingerprint, F.lit(partitions), F.lit(tracked))
+    n_rows, counts = df.agg(F.count("*"), frequent).first()
+    hot = [key for key, count in counts if count > max(n_rows / partitions, min_rows)]
+    return fingerprint.isin(hot) if hot else None
 
 
 def _over_slices(

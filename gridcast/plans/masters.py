@@ -43,7 +43,7 @@ def hourly_load(master_load: DataFrame) -> DataFrame:
 
 
 def regular_load(master_load: DataFrame) -> DataFrame:
-    """Load summed by nearest hour, on one dense grid for all zones; an hour without rows is null."""
+    """Load summed by nearest hour, on one dense grid for all zones; an empty hour is null."""
     hourly = sum_by_nearest_hour(master_load, ["zone_id"])
     load = hourly.select("zone_id", "ts", F.col("quantity").alias("load_mw"))
     return densify(load, ["zone_id"], Span.of(master_load, round_hour("ts")))
@@ -78,7 +78,9 @@ def dense_generation(
     return densify(hourly, keys, span).fillna({"n_rows": 0})
 
 
-def reported_mix(master_generation: DataFrame, types: Sequence[str] = PRODUCTION_TYPES) -> DataFrame:
+def reported_mix(
+    master_generation: DataFrame, types: Sequence[str] = PRODUCTION_TYPES
+) -> DataFrame:
     """One column per type with its mean quantity, for the zone-hours that report any of them."""
     rows = known_readings(master_generation).where(F.col("psr_type").isin(list(types)))
     cells = pivot_cells("psr_type", "quantity", {code: code.lower() for code in types})

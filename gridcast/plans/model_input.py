@@ -121,6 +121,12 @@ def model_input(
     return zero_absent_types(_measure_columns(readings, grid, MEASURES))
 
 
+def model_load(master_load: DataFrame, master_generation: DataFrame, zones: DataFrame) -> DataFrame:
+    """Only the ``load_mw`` of :func:`model_input`, without filling any generation."""
+    grid = _zone_grid(modelled_zones(zones), master_load, master_generation)
+    return _filled(hourly_load(master_load), ZONE, "load_mw", grid).drop(IS_ADDED)
+
+
 def settled_hours(
     master_load: DataFrame, master_generation: DataFrame, is_new: Column, stored: DataFrame
 ) -> DataFrame:

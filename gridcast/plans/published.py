@@ -9,6 +9,7 @@ from gridcast.functions.numbers import is_finite, root_mean_square
 from gridcast.operators.grid import within_times_of
 from gridcast.operators.reshape import pivot_cells
 from gridcast.operators.sketches import quantile_summary
+from gridcast.operators.skew import join_unique
 from gridcast.plans.masters import actuals
 
 FORECAST_KEYS = ["zone_id", "measure", "ts"]
@@ -68,13 +69,10 @@ def error_bands(
     forecasts: DataFrame, master_load: DataFrame, master_generation: DataFrame
 ) -> DataFrame:
     """Percentiles of the error of all issues, per measure and whole hours of lead time."""
-    errors = (
-        forecasts.where(is_finite("prediction"))
-        .join(_hourly_actuals(forecasts, master_load, master_generation), FORECAST_KEYS)
-        .select(
-            "measure",
-            F.floor(interval_minutes("issued_at", "ts") / 60).alias("lead_hours"),
-            (F.col("prediction") - F.col("actual")).alias("error"),
-        )
+    actual = _hourly_actuals(forecasts, master_load, master_generation)
+    errors = join_unique(forecasts.where(is_finite("prediction")), actual, FORECAST_KEYS).select(
+        "measure",
+        F.floor(interval_minutes("issued_at", "ts") / 60).alias("lead_hours"),
+        (F.col("prediction") - F.col("actual")).alias("error"),
     )
     return quantile_summary(errors, ["measure", "lead_hours"], "error", (10, 50, 90), 0.001)

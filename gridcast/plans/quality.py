@@ -11,7 +11,7 @@ from gridcast.functions.numbers import is_finite, or_zero
 from gridcast.functions.text import format_month
 from gridcast.operators.grid import Span
 from gridcast.operators.impute import impute_neighbour_mean
-from gridcast.operators.reshape import append
+from gridcast.operators.reshape import append, append_labelled
 from gridcast.operators.runs import missing_runs
 from gridcast.operators.sketches import quantile_summary
 from gridcast.operators.skew import lookup
@@ -28,9 +28,7 @@ def _for_both_kinds(
     report: Callable[[DataFrame], DataFrame], master_load: DataFrame, master_generation: DataFrame
 ) -> DataFrame:
     masters = {GENERATION: master_generation, LOAD: master_load}
-    return append(
-        *(report(with_type(m)).select(F.lit(kind).alias("kind"), "*") for kind, m in masters.items())
-    )
+    return append_labelled("kind", {kind: report(with_type(m)) for kind, m in masters.items()})
 
 
 def master_extents(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:
@@ -38,7 +36,9 @@ def master_extents(master_load: DataFrame, master_generation: DataFrame) -> Data
 
     def report(master: DataFrame) -> DataFrame:
         series = master.groupBy(*SERIES).agg(
-            F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+            F.count("*").alias("n_rows"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
         return series.groupBy("psr_type").agg(
             F.count("*").alias("n_zones"),

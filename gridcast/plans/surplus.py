@@ -159,7 +159,8 @@ def leader_confusion(observed: DataFrame, forecast: DataFrame) -> DataFrame:
 
 def leader_scores(observed: DataFrame, forecast: DataFrame, countries: DataFrame) -> DataFrame:
     """Precision, recall and F1 of the forecast leader for every country."""
-    led, named = (F.col(f"{side}_target") == F.col("country_id") for side in ("observed", "forecast"))
+    led = F.col("observed_target") == F.col("country_id")
+    named = F.col("forecast_target") == F.col("country_id")
     tests = {"n_observed": led, "n_predicted": named, "n_correct": led & named}
     involved = F.explode(F.array_distinct(F.array("observed_target", "forecast_target")))
     counts = (

@@ -13,7 +13,9 @@ def _rolling_load(season: str, n: int) -> str:
     SELECT *,
            if(count(load_mw) OVER earlier = {n}, sum(load_mw) OVER earlier, NULL) AS rolling_sum,
            if(count(load_mw) OVER earlier = {n}, avg(load_mw) OVER earlier, NULL) AS rolling_mean
-    FROM (SELECT zone_id, ts, {FINITE_MEAN} AS load_mw FROM master_load WHERE {ON_HOUR} GROUP BY ALL)
+    FROM (
+        SELECT zone_id, ts, {FINITE_MEAN} AS load_mw FROM master_load WHERE {ON_HOUR} GROUP BY ALL
+    )
     WINDOW earlier AS (
         PARTITION BY zone_id, {season} ORDER BY ts ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING
     )"""

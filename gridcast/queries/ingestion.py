@@ -58,7 +58,9 @@ def ingest_market_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly values that each refetch of a request changed."""
-    inspected = _inspected(Tables(spark, data_dir)).drop("body")
+    tables = Tables(spark, data_dir)
+    landed = documents.refetched(tables["market_documents"])
+    inspected = documents.inspect_documents(landed, tables["zones"]).drop("body")
     return documents.revisions(materialize(inspected, "documents"))
 
 

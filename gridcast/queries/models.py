@@ -11,10 +11,11 @@ from gridcast.forecasting.spec import holdout
 from gridcast.jobs import end_to_end, predict, process, train
 from gridcast.plans import surplus
 from gridcast.plans.model_input import ZONE, load_series, model_input, total_load
+from gridcast.plans.wide import WIDE_COLUMNS
 from gridcast.queries.surplus import observed_surplus_leader
 from gridcast.sources.model_store import ModelStore
 from gridcast.sources.tables import Tables
-from gridcast.workspace import materialize, new_folder
+from gridcast.workspace import materialize, new_folder, run_together
 
 
 def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +141,9 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_next_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the next hour's leader from the wide train rows, and predict it for all rows."""
-    wide = process.split_wide_dataset(*Tables(spark, data_dir).masters_and_zones())
-    return classifier.classify_next_leader(wide, observed_surplus_leader(spark, data_dir))
+    wide, leaders = run_together(
+        spark,
+        lambda: process.split_wide_dataset(*Tables(spark, data_dir).masters_and_zones()),
+        lambda: materialize(observed_surplus_leader(spark, data_dir), "leaders"),
+    )
+    return classifier.classify_next_leader(wide, leaders, WIDE_COLUMNS)

@@ -26,7 +26,8 @@ def _interpolated(grid: str, keys: str) -> str:
     """Add ``filled`` to a dense grid that has ``known`` values."""
     known_at = "if(known IS NULL, NULL, epoch(ts) / 3600)"
     return f"""
-    SELECT *, coalesce(known, v0 + (v1 - v0) * (epoch(ts) / 3600 - t0) / (t1 - t0), v0, v1) AS filled
+    SELECT *,
+           coalesce(known, v0 + (v1 - v0) * (epoch(ts) / 3600 - t0) / (t1 - t0), v0, v1) AS filled
     FROM (
         SELECT *,
                last_value(known IGNORE NULLS) OVER rising AS v0,
@@ -69,7 +70,8 @@ def _clean_generation(master: str) -> str:
         FROM (FROM series, {hours_of("kept")}) LEFT JOIN kept USING (zone_id, psr_type, ts)
         GROUP BY ALL
     )
-    SELECT zone_id, ts, {columns} FROM ({_interpolated("grid", "zone_id, psr_type")}) GROUP BY ALL"""
+    SELECT zone_id, ts, {columns} FROM ({_interpolated("grid", "zone_id, psr_type")})
+    GROUP BY ALL"""
 
 
 def _model_input(load: str, generation: str) -> str:

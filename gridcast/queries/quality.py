@@ -8,7 +8,7 @@ from gridcast.sources.tables import Tables
 
 
 def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zones, rows and time range of each type, which show a stray time before it grows a grid."""
+    """Zones, rows and time range per type, to spot a stray time before it stretches a grid."""
     return quality.master_extents(*Tables(spark, data_dir).masters())
 
 

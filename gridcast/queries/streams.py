@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.domain import DEFAULT_PERIOD
 from gridcast.jobs.train import train_models
-from gridcast.plans.model_input import model_input
+from gridcast.plans.model_input import model_load
 from gridcast.plans.points import generation_lines, load_lines, point_lines
 from gridcast.sources.tables import Tables
 from gridcast.streaming.documents import DocumentIngest
@@ -73,7 +73,6 @@ def stream_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the load models, then forecast the next hour for every load reading that arrives."""
     tables = Tables(spark, data_dir)
-    load = model_input(*tables.masters_and_zones()).select("zone_id", "ts", "load_mw")
-    store = train_models(load, new_folder(spark, "models"))
+    store = train_models(model_load(*tables.masters_and_zones()), new_folder(spark, "models"))
     job = ModelScoring(new_folder(spark, "model-scoring"), store)
     return job.catch_up(tables.stream("master_load"))

@@ -30,7 +30,9 @@ FROM ({TIMED_POINTS})
 WHERE NOT is_late
 GROUP BY zone_id, ts
 """
-STREAM_SURPLUS_LEADER = f"SELECT ts, target, surplus, n_zones FROM ({leaders_of(_PUNCTUAL_SURPLUS)})"
+STREAM_SURPLUS_LEADER = f"""
+SELECT ts, target, surplus, n_zones FROM ({leaders_of(_PUNCTUAL_SURPLUS)})
+"""
 
 STREAM_REPORTING_SESSIONS = f"""
 WITH pauses AS (

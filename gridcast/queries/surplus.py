@@ -1,10 +1,9 @@
 """Reports on green surplus, as observed and as forecast by the zones' operators."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.jobs.predict import export_leaders
-from gridcast.operators.reshape import append
+from gridcast.operators.reshape import append_labelled
 from gridcast.plans import published, surplus
 from gridcast.plans.model_input import model_input
 from gridcast.sources.tables import Tables
@@ -67,12 +66,12 @@ def forecast_surplus_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_target_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the leaders implied by published forecasts as two JSON files, and list their entries."""
+    """Write the leaders by published forecasts as two JSON files, and list their entries."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "targets")
     paths = {layout: f"{folder}/by_{layout}.json" for layout in ("position", "time")}
     export_leaders(surplus.hourly_leader(_published(tables), *tables.registers()), *paths.values())
     entries = {layout: read_target_document(spark, path) for layout, path in paths.items()}
-    return append(*(df.select(F.lit(name).alias("layout"), "*") for name, df in entries.items()))
+    return append_labelled("layout", entries)
 
 
 def published_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ HAVING count(*) > 0
 """
 
 _MEASURE_MEANS = ", ".join(
-    f"avg(prediction) FILTER (measure = '{measure}') AS {name}" for measure, name in MEASURES.items()
+    f"avg(prediction) FILTER (measure = '{measure}') AS {name}"
+    for measure, name in MEASURES.items()
 )
 ALIGN_FORECASTS = f"""
 WITH latest AS (

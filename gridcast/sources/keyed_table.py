@@ -86,18 +86,17 @@ class KeyedTable:
         return rows.where(~F.col(IS_DELETED)).select(*self.columns)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that a step upserted, and the keys that it deleted with null values."""
+        """The rows that a step upserted or deleted."""
         return self._scan([self._folder(_CHANGES, version)]).select(*self.columns)
 
-    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Apply step ``version``, unless it has finished before. No key may occur twice in it."""
+    def commit(self, version: int, rows: DataFrame, is_deleted: Column | bool = False) -> None:
+        """Upsert ``rows`` as step ``version``, but delete the keys of those ``is_deleted``.
+
+        No key may occur twice. A step that has finished before is left as it is.
+        """
         if version in self.versions():
             return
-        rows = upserts.select(*self.columns, F.lit(False).alias(IS_DELETED))
-        if deletes is not None:
-            gone = deletes.select(*self.keys, F.lit(True).alias(IS_DELETED))
-            rows = rows.unionByName(gone, allowMissingColumns=True)
-        self._write(rows, _CHANGES, version)
+        self._write(rows.withColumn(IS_DELETED, F.lit(is_deleted)), _CHANGES, version)
         if version and version % self.snapshot_every == 0:
             whole = self.read().withColumn(IS_DELETED, F.lit(False))
             self._write(whole.orderBy(self.time, *self.keys), _SNAPSHOT, version)
@@ -114,9 +113,13 @@ class KeyedTable:
             self.commit(version, combine(arrived.unionByName(stored)))
 
     def accumulate(self, version: int, rows: DataFrame) -> None:
-        """Add the values of the new rows to the stored values."""
-        totals = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
-        self.merge(version, rows, lambda both: both.groupBy(*self.keys).agg(*totals))
+        """Add the values of the new rows, whose keys may repeat, to the stored values."""
+
+        def totals(df: DataFrame) -> DataFrame:
+            values = [name for name in self.columns if name not in self.keys]
+            return df.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in values))
+
+        self.merge(version, totals(rows), totals)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"

@@ -39,6 +39,11 @@ class Storage:
         system, location = self._locate(pattern)
         return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether a glob pattern matches anything."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def holds(self, path: str, suffix: str) -> bool:
         """Whether the first data file at or below ``path`` has a name that ends in ``suffix``."""
         system, location = self._locate(path)

@@ -24,7 +24,9 @@ SCHEMAS = {
         "period_start timestamp_ntz, period_end timestamp_ntz, fetched_at timestamp_ntz, "
         "body string"
     ),
-    "generation_points": f"{_POINT_LINE}, psr_type string, quantity string, landed_at timestamp_ntz",
+    "generation_points": (
+        f"{_POINT_LINE}, psr_type string, quantity string, landed_at timestamp_ntz"
+    ),
     "load_points": f"{_POINT_LINE}, load_mw string, landed_at timestamp_ntz",
     "master_generation": _MASTER,
     "master_load": _MASTER,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.domain import SERIES_KEYS
 from gridcast.functions.clock import Instant
+from gridcast.operators.reshape import append
 from gridcast.plans import documents
 from gridcast.streaming.job import StreamJob
 from gridcast.workspace import cached, run_together
@@ -80,22 +81,25 @@ class DocumentIngest(StreamJob):
         points = documents.document_points(inspected.join(changed, "doc_id", "left_semi"))
         wanted = documents.ending_within(documents.typed_points(points), *self.period)
         replaced = changed.select(F.col("replaced_doc_id").alias("doc_id")).dropna()
-        withdrawn = self.shares.read(before=number, matching=replaced)
-        self.shares.commit(number, documents.hourly_sums(wanted, "doc_id"), deletes=withdrawn)
+        withdrawn = self.shares.read(before=number, matching=replaced).select(*self.shares.keys)
+        shares = append(documents.hourly_sums(wanted, "doc_id"), withdrawn)
+        self.shares.commit(number, shares, is_deleted=F.col("quantity").isNull())
 
     def _update_masters(self, number: int) -> None:
-        hour = self.masters.keys
-        touched = self.shares.changes(number).select(*hour).distinct()
+        hour, quantity = self.masters.keys, F.col("quantity")
+        changed = self.shares.changes(number)
+        earlier = self.shares.read(before=number, matching=changed.select(*hour).distinct())
+        standing_doc_id = F.when(quantity.isNotNull(), F.col("doc_id"))
         sums = (
-            self.shares.read(matching=touched)
+            append(changed, earlier.join(changed, self.shares.keys, "left_anti"))
             .groupBy(*hour)
             .agg(
-                F.min_by(F.struct(*documents.LABELS), "doc_id").alias("first"),
-                F.sum("quantity").alias("quantity"),
+                F.min_by(F.struct(*documents.LABELS), standing_doc_id).alias("first"),
+                F.sum(quantity).alias("quantity"),
             )
-            .select(*hour, "first.*", "quantity")
+            .select(*hour, "first.*", quantity)
         )
-        self.masters.commit(number, sums, deletes=touched.join(sums, hour, "left_anti"))
+        self.masters.commit(number, sums, is_deleted=quantity.isNull())
 
     def result(self) -> DataFrame:
         return self.masters.read()

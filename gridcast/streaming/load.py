@@ -29,7 +29,8 @@ class _KnownHoursJob(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return known_readings(stream).select("zone_id", "ts", "quantity")
+        counted = {"total": F.col("quantity"), "n_values": F.lit(1)}
+        return known_readings(stream).withColumns(counted).select(*self.known.columns)
 
     def _absorb(self, batch: DataFrame, number: int, margin_hours: int) -> DataFrame:
         """Add a batch, and return the known hours around it with ``load_mw`` and ``is_changed``.
@@ -37,10 +38,7 @@ class _KnownHoursJob(StreamJob):
         For each zone these reach from the last known hour more than ``margin_hours`` before its
         first change to the first one more than ``margin_hours`` after its last.
         """
-        sums = batch.groupBy(*self.known.keys).agg(
-            F.sum("quantity").alias("total"), F.count("*").alias("n_values")
-        )
-        self.known.accumulate(number, sums)
+        self.known.accumulate(number, batch)
         changed = self.known.changes(number)
         around = self._unchanged_neighbours(changed, number, margin_hours)
         both = changed.withColumn("is_changed", F.lit(True)).unionByName(
@@ -142,8 +140,8 @@ class ModelScoring(_KnownHoursJob):
             "n_known_lags",
             "lags",
         )
-        scored = due.join(self.models, "zone_id").withColumn("prediction", model_value("ts", "lags"))
-        self.predictions.commit(number, scored)
+        paired = due.join(self.models, "zone_id")
+        self.predictions.commit(number, paired.withColumn("prediction", model_value("ts", "lags")))
 
     def result(self) -> DataFrame:
         return self.predictions.read()

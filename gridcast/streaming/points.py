@@ -1,13 +1,11 @@
 """Jobs on a stream of point lines, shaped by :func:`gridcast.plans.points.point_lines`."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridcast.domain import GENERATION, GREEN_TYPES, LOAD, SERIES_KEYS
-from gridcast.functions.clock import add_hours, ceil_hour, floor_hour
+from gridcast.domain import GREEN_TYPES, LOAD, SERIES_KEYS
+from gridcast.functions.clock import add_hours, ceil_hour
 from gridcast.functions.numbers import or_zero
 from gridcast.operators.grid import within_times_of
 from gridcast.operators.reshape import append
@@ -15,7 +13,7 @@ from gridcast.operators.runs import merge_intervals
 from gridcast.plans.points import accepted_points, rejected_lines
 from gridcast.plans.surplus import hourly_leader
 from gridcast.streaming.job import StreamJob
-from gridcast.workspace import cached, run_together
+from gridcast.workspace import cached
 
 # A point is late when it lands more than this long after the hour that it closes.
 DEADLINE_HOURS = 3
@@ -29,16 +27,21 @@ def _is_late() -> Column:
 
 
 class _PointJob(StreamJob):
-    """A job on the accepted points, each with ``ts``, the hour that it closes."""
+    """A job that looks zones up in a static register."""
 
     def __init__(self, folder: str, zones: DataFrame):
         super().__init__(zones.sparkSession, folder)
         self.zones = zones
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def _points(self, stream: DataFrame) -> DataFrame:
+        """The accepted points, each with ``ts``, the hour that it closes."""
         return accepted_points(stream, self.zones).withColumn("ts", ceil_hour("end_time"))
 
 
+def _appended_to(rows: DataFrame, path: str) -> DataStreamWriter:
+    return rows.writeStream.format("parquet").option("path", path)
+
+
 class HourlyMasters(_PointJob):
     """Hourly sums per series. A late point corrects its hour; rejected lines go to ``quarantine``.
 
@@ -58,8 +61,7 @@ class HourlyMasters(_PointJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            super()
-            .prepare(stream)
+            self._points(stream)
             .groupBy(*self.masters.keys)
             .agg(
                 or_zero(F.sum("quantity")).alias("quantity"),
@@ -69,8 +71,8 @@ class HourlyMasters(_PointJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rejects = rejected_lines(stream, self.zones).writeStream.format("parquet")
-        return super().writers(stream) | {"quarantine": rejects.option("path", self.quarantine)}
+        rejected = rejected_lines(stream, self.zones)
+        return super().writers(stream) | {"quarantine": _appended_to(rejected, self.quarantine)}
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         if number in self.masters.versions():
@@ -100,16 +102,18 @@ class DistinctPoints(_PointJob):
             time="end_time",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._points(stream).select(*self.readings.columns)
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        columns = self.readings.columns
-        arrived = batch.select(*columns).distinct()
+        arrived = batch.distinct()
         if self.readings.is_empty(before=number):
             self.readings.commit(number, arrived)
             return
         with cached(arrived):
             covered = within_times_of(arrived, "end_time")
             seen = self.readings.read(before=number, where=covered)
-            same = [arrived[name].eqNullSafe(seen[name]) for name in columns]
+            same = [arrived[name].eqNullSafe(seen[name]) for name in arrived.columns]
             self.readings.commit(number, arrived.join(seen, same, "left_anti"))
 
     def result(self) -> DataFrame:
@@ -133,33 +137,27 @@ class SurplusLeader(_PointJob):
         self.leaders = self.table(
             "leaders", "ts timestamp_ntz, target bigint, surplus double, n_zones bigint", ["ts"]
         )
-        self.late_points = self.table(
-            "late_points",
-            "kind string, line_id bigint, zone_id bigint, area_id string, psr_type string, "
-            "end_time timestamp_ntz, ts timestamp_ntz, quantity double, landed_at timestamp_ntz",
-            keys=(),
-        )
-
-    def apply_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch.select(*self.late_points.columns)) as points:
-            run_together(
-                self.spark,
-                partial(self._update_leaders, points.where(~_is_late()), number),
-                partial(self.late_points.commit, number, points.where(_is_late())),
-            )
+        self.late_points = f"{folder}/late_points"
 
-    def _update_leaders(self, points: DataFrame, number: int) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         is_load, quantity = F.col("kind") == LOAD, F.col("quantity")
-        is_green = (F.col("kind") == GENERATION) & F.col("psr_type").isin(*GREEN_TYPES)
-        sums = (
-            points.where(quantity.isNotNull() & (is_load | is_green))
-            .groupBy("zone_id", "ts")
-            .agg(
-                or_zero(F.sum(F.when(is_green, quantity))).alias("green_mw"),
-                F.sum(F.when(is_load, quantity)).alias("load_mw"),
+        counts = (is_load | F.col("psr_type").isin(*GREEN_TYPES)) & ~_is_late()
+        return (
+            self._points(stream)
+            .where(counts)
+            .select(
+                *self.zone_hours.keys,
+                or_zero(F.when(~is_load, quantity)).alias("green_mw"),
+                F.when(is_load, quantity).alias("load_mw"),
             )
         )
-        self.zone_hours.accumulate(number, sums)
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        late = self._points(stream).where(_is_late())
+        return super().writers(stream) | {"late_points": _appended_to(late, self.late_points)}
+
+    def apply_batch(self, batch: DataFrame, number: int) -> None:
+        self.zone_hours.accumulate(number, batch)
         hours = self.zone_hours.changes(number).select("ts").distinct()
         surplus = (
             self.zone_hours.read(matching=hours)
@@ -189,26 +187,28 @@ class ReportingSessions(_PointJob):
             time="session_end",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        reported = self._points(stream).where(F.col("quantity").isNotNull())
+        return reported.select("zone_id", "ts", "end_time")
+
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        # Points within one clock hour are always in one spell, so a busy zone shrinks to its hours.
-        hours = (
-            batch.where(F.col("quantity").isNotNull())
-            .groupBy("zone_id", floor_hour("end_time"))
-            .agg(
-                F.min("end_time").alias("session_start"),
-                F.max("end_time").alias("session_end"),
-                F.count("*").alias("n_points"),
-            )
-            .select(*self.sessions.columns, F.lit(True).alias("is_new"))
+        # The points of one hour are always in one spell, so a busy zone shrinks to its hours.
+        hours = batch.groupBy("zone_id", "ts").agg(
+            F.min("end_time").alias("session_start"),
+            F.max("end_time").alias("session_end"),
+            F.count("*").alias("n_points"),
+            F.lit(True).alias("is_new"),
         )
         with cached(hours):
             stored = self.sessions.read(before=number, matching=hours.select("zone_id").distinct())
             totals = [F.sum("n_points").alias("n_points"), F.bool_or("is_new").alias("is_new")]
             bounds = "session_start", "session_end"
-            both = append(hours, stored)
-            merged = merge_intervals(both, ["zone_id"], *bounds, MAX_PAUSE_MINUTES, totals)
+            merged = merge_intervals(
+                append(hours, stored), ["zone_id"], *bounds, MAX_PAUSE_MINUTES, totals
+            )
             superseded = stored.join(merged, self.sessions.keys, "left_anti")
-            self.sessions.commit(number, merged.where("is_new"), deletes=superseded)
+            changes = append(merged.where("is_new"), superseded)
+            self.sessions.commit(number, changes, is_deleted=F.col("is_new").isNull())
 
     def result(self) -> DataFrame:
         return self.sessions.read()

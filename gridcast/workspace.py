@@ -47,9 +47,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` once for the actions inside the block. Lost blocks are recomputed."""
-    df.persist()
-    try:
+    if df.is_cached:
         yield df
+        return
+    try:
+        yield df.persist()
     finally:
         df.unpersist()
 
@@ -59,7 +61,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them have ended when this returns or raises, so no write is left running.
     """
-    inherit = inheritable_thread_target
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

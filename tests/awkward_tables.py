@@ -60,6 +60,7 @@ _SERIES = generation_series(period())
 _GOOD = document(_SERIES)
 _PREFIXED = _GOOD.replace("<", "<m:").replace("<m:/", "</m:").replace("xmlns=", "xmlns:m=")
 _ODD_POINTS = [(1, " 2.5\n"), ("002", "n/e"), (2, -3), (9, "1e3"), (4, ""), (3, "5."), (3, "+1")]
+_ODD_PERIOD = period("2022-03-27T02:00Z", "PT7M", _ODD_POINTS)
 
 # Document type, body and the status that it deserves.
 BODIES = [
@@ -79,7 +80,7 @@ BODIES = [
     ("A75", document(generation_series(period(end="2022-03-26T00:00Z"))), "ok"),
     ("A75", document(generation_series(period(resolution="PT1440M", points=[(999999, 1)]))), "ok"),
     ("A75", document(generation_series(period("2022-12-31T23:45Z", "PT15M", _ODD_POINTS))), "ok"),
-    ("A65", document(load_series(period(), period("2022-03-27T02:00Z", "PT7M", _ODD_POINTS))), "ok"),
+    ("A65", document(load_series(period(), _ODD_PERIOD)), "ok"),
     ("A11", _GOOD, "unknown_request"),
     ("a75", None, "unknown_request"),
     ("A75", None, "malformed"),
@@ -156,7 +157,8 @@ def _point_lines(rng: random.Random, is_load: bool) -> list[tuple]:
         for _ in range(rng.choice([0, 1, 1, 1, 1, 2, 3])):
             numbers = [str(rng.randint(0, 3) * 100), "7", "7.0", " 12.5 ", "-4", "0", "-0"] * 4
             quantity = rng.choice([*numbers, None, "", "n/e", "NaN", "1,250", "1e3", "\t5", ".5"])
-            typed = [] if is_load else [rng.choice([psr_type] * 20 + [None, "", "b16", "B19 ", " "])]
+            spellings = [psr_type] * 20 + [None, "", "b16", "B19 ", " "]
+            typed = [] if is_load else [rng.choice(spellings)]
             end = hour(step * length)
             times = spelled(end - timedelta(hours=rng.choice([length] * 9 + [-1]))), spelled(end)
             labels = rng.choice(["A", "A", "B", "", None]), rng.choice(["MAW", None])

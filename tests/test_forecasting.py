@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.forecasting import baselines, classifier, features, fit, kernels, predict, spec
 from gridcast.forecasting.selection import compare_estimators, fit_single_series
 from gridcast.plans.model_input import select_series
-from tests.support import assert_same_rows, frame, hour, rows_of
+from tests.support import assert_same_rows, column_in_time_order, frame, hour, rows_of
 
 KEYS = ["zone_id"]
 MEASURES = {"load": "load_mw"}
@@ -78,7 +78,7 @@ def test_rolling_folds_are_quarters_of_the_holdout(n):
 @pytest.mark.parametrize("block_hours", [17, 100])
 def test_block_size_changes_neither_models_nor_predictions(spark, block_hours):
     panel = panel_of(spark, {1: daily_wave(700), 2: daily_wave(450, seed=1)})
-    columns = ["zone_id", "last_train_ts", "objective", "coefficients", "feature_max", "last_values"]
+    columns = ["last_train_ts", "objective", "coefficients", "feature_max", "last_values"]
     whole = fit.fit_models(panel, KEYS, MEASURES)
     pieces = fit.fit_models(panel, KEYS, MEASURES, block_hours=block_hours)
     assert_same_rows(pieces.select(*columns), whole.select(*columns), 1e-7)
@@ -144,12 +144,21 @@ def test_bad_estimator_is_refused(arguments):
         spec.Estimator(*arguments)
 
 
-@pytest.mark.parametrize(
-    ("labels", "expected"), [([], None), ([4, 4], 4), ([0, 0, 3, 3, 3, 8, 8], 3)]
-)
-def test_tree_names_a_label_that_it_has_seen(spark, labels, expected):
-    schema = "features array<double>, label bigint"
-    rows = frame(spark, schema, [([1.0, index], label) for index, label in enumerate(labels)])
-    prediction = classifier.grow_tree(rows).prediction()
-    assert rows.where(prediction != F.col("label")).count() == 0
-    assert frame(spark, schema, [([0.0, 3.2], None)]).select(prediction).first()[0] == expected
+def classify(spark, values, training_labels, test_labels) -> list:
+    splits = ["train"] * len(training_labels) + ["test"] * len(test_labels)
+    rows = [(hour(n), *row) for n, row in enumerate(zip(splits, values, strict=True))]
+    wide = frame(spark, "ts timestamp_ntz, split string, x double", rows)
+    targets = [(hour(n + 1), label) for n, label in enumerate(training_labels + test_labels)]
+    leaders = frame(spark, "ts timestamp_ntz, target bigint", targets)
+    return column_in_time_order(classifier.classify_next_leader(wide, leaders, ["x"]), "predicted")
+
+
+def test_classifier_names_only_labels_that_it_was_trained_on(spark):
+    assert classify(spark, [1, 2], [], [3, 4]) == [None, None]
+    assert classify(spark, [1, 2, 3], [8, 8], [4]) == [8, 8, 8]
+
+
+@pytest.mark.parametrize("test_labels", [[0, 0], [5, 3]])
+def test_threshold_rule_takes_over_when_an_outlier_defeats_the_regression(spark, test_labels):
+    values, labels = [0, 1] * 20 + [1e9], [3, 8] * 20 + [3]
+    assert classify(spark, [*values, 0, 1], labels, test_labels) == [3, 8] * 20 + [8, 3, 8]

@@ -98,7 +98,7 @@ def test_country_level_csv_files_go_through_all_later_jobs(spark, tmp_path, capl
     assert [row["row_no"] for row in read_rows(test_file)] == [str(n) for n in hours[80:]]
     assert {(r["green_energy_3"], r["load_3"]) for r in read_rows(test_file)} == {("50.0", "300.0")}
     assert json.loads(Path(by_position).read_text()) == {"target": {str(n): 8 for n in range(20)}}
-    assert list(json.loads(Path(by_time).read_text())["target"]) == [str(hour(n)) for n in hours[81:]]
+    assert json.loads(Path(by_time).read_text())["target"] == {str(hour(n)): 8 for n in hours[81:]}
 
 
 def test_training_binds_csv_columns_by_name_and_reports_skipped_series(spark, tmp_path, caplog):
@@ -188,7 +188,8 @@ def test_refresh_equals_a_rebuild_and_is_repeatable(spark, tables, tmp_path, lat
 
 def test_whole_run_equals_the_jobs_on_brute_force_masters(spark, folders, tmp_path):
     hourly = list(xml_walk.ingest_market_documents(xml_walk.read_documents(folders["medium"])))
-    inputs = {name: rows_of(run_sql(folders["medium"], f"FROM {name}")) for name in ("zones", "countries")}
+    zones, countries = Tables(spark, folders["medium"]).registers()
+    inputs = {"zones": rows_of(zones), "countries": rows_of(countries)}
     for kind in ("generation", "load"):
         inputs[f"master_{kind}"] = [
             (0, ts, zone, area, unit, psr_type, quantity, datetime(2023, 1, 1))

@@ -22,7 +22,8 @@ def test_newest_step_wins_across_snapshots(spark, table):
     steps = [({0: 1, 1: 1}, []), ({1: 2, 2: 2}, [0]), ({3: None}, [2]), ({0: 4}, [1]), ({}, [])]
     states = [{}]
     for version, (upserts, deletes) in enumerate(steps):
-        table.commit(version, rows(spark, upserts), rows(spark, dict.fromkeys(deletes)))
+        changes = rows(spark, upserts | dict.fromkeys(deletes, -1))
+        table.commit(version, changes, is_deleted=F.col("v").eqNullSafe(-1))
         states.append({k: v for k, v in (states[-1] | upserts).items() if k not in deletes})
     for version, state in enumerate(states):
         assert_same_rows(table.read(before=version), rows(spark, state))
@@ -37,7 +38,7 @@ def test_finished_step_is_not_applied_twice(spark, table):
 
 def test_stopped_step_is_invisible_and_can_be_redone(spark, table, tmp_path):
     table.commit(0, rows(spark, {0: 1}))
-    half_written = rows(spark, {0: 99}).withColumns({"_version": F.lit(1), "_is_deleted": F.lit(False)})
+    half_written = rows(spark, {0: 99}).selectExpr("*", "1L AS _version", "false AS _is_deleted")
     unmarked = half_written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(str(tmp_path / "changes-0000000001"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.clock import hour_number, instant
 from gridcast.operators import grid, impute, ordering, ranking, resample, reshape, rolling, runs
-from gridcast.operators.skew import lookup
+from gridcast.operators.skew import join_unique, lookup
 from gridcast.plans import masters, wide
 from gridcast.sources.tables import SCHEMAS
 from tests.support import (
@@ -28,11 +28,10 @@ KEYS = ["meter"]
 PANEL = "meter bigint, ts timestamp_ntz, v double"
 
 a_few_panels = settings(deadline=None, max_examples=8, derandomize=True)
-panels = st.lists(
-    st.dictionaries(st.integers(0, 140), st.none() | st.floats(-1e3, 1e3), min_size=1, max_size=120),
-    min_size=3,
-    max_size=12,
+readings_by_hour = st.dictionaries(
+    st.integers(0, 140), st.none() | st.floats(-1e3, 1e3), min_size=1, max_size=120
 )
+panels = st.lists(readings_by_hour, min_size=3, max_size=12)
 
 
 def series(spark, values, step: float = 1):
@@ -150,6 +149,15 @@ def test_large_register_is_joined_on_salted_keys(spark):
         assert_same_rows(large, small)
 
 
+def test_hot_key_meets_a_large_table_without_being_shuffled(spark):
+    rows = frame(spark, "id bigint, code bigint", [(i, i if i % 2 else 0) for i in range(200)])
+    table = frame(spark, "code bigint, v bigint", [(i, -i) for i in range(0, 200, 3)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = join_unique(rows, table, ["code"], min_hot_rows=0)
+        assert "BroadcastHashJoin" in plan_of(joined)
+        assert_same_rows(joined, rows.join(table, "code"))
+
+
 def test_the_two_split_rules_differ_by_a_row(spark):
     readings = series(spark, range(11))
     splits = column_in_time_order(ordering.chronological_split(readings), "split")
