@@ -10,7 +10,7 @@ from gridcast.domain import GENERATION, LOAD, LOAD_TYPE, MEASURES, SERIES_KEYS
 from gridcast.functions.clock import Instant, instant
 from gridcast.functions.numbers import differs
 from gridcast.jobs.ingest import quarantine_lines
-from gridcast.operators.grid import within_times_of
+from gridcast.operators.grid import within_range_of
 from gridcast.operators.resample import mean_by_whole_hour
 from gridcast.operators.reshape import append, unpivot_measures
 from gridcast.plans import model_input, points
@@ -51,7 +51,7 @@ def upsert_history(history: KeyedTable, lines: DataFrame, zones: DataFrame) -> D
         partial(quarantine_lines, lines, zones, f"{history.path}/quarantine/version={version}"),
     )
     stored, batch = history.read(before=version), history.changes(version)
-    is_near = F.coalesce(within_times_of(batch), F.lit(False))
+    is_near = F.coalesce(within_range_of(batch), F.lit(False))
     near = stored.where(is_near).select(*history.keys, F.struct("quantity").alias("_old"))
     action = (
         F.when(F.col("_old").isNull(), "inserted")

@@ -23,9 +23,9 @@ def scalars(df: DataFrame, *aggregates: Column) -> list[Column]:
     return [row[f"_{i}"] for i in range(len(aggregates))]
 
 
-def within_times_of(df: DataFrame, time: str = "ts") -> Column:
-    """Whether ``time`` lies between the earliest and latest in ``df``; scans can prune by it."""
-    return F.col(time).between(df.agg(F.min(time)).scalar(), df.agg(F.max(time)).scalar())
+def within_range_of(df: DataFrame, name: str = "ts") -> Column:
+    """Whether a column lies between its least and greatest value in ``df``. Scans prune by it."""
+    return F.col(name).between(df.agg(F.min(name)).scalar(), df.agg(F.max(name)).scalar())
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridcast.domain import MEASURES
 from gridcast.functions.clock import interval_minutes, is_whole_hour
 from gridcast.functions.numbers import is_finite, root_mean_square
-from gridcast.operators.grid import within_times_of
+from gridcast.operators.grid import within_range_of
 from gridcast.operators.reshape import pivot_cells
 from gridcast.operators.sketches import quantile_summary
 from gridcast.operators.skew import join_unique
@@ -43,7 +43,7 @@ def _hourly_actuals(
     forecasts: DataFrame, master_load: DataFrame, master_generation: DataFrame
 ) -> DataFrame:
     """Mean readings of the hours that the forecasts reach; older history is not shuffled."""
-    readings = actuals(master_load, master_generation).where(within_times_of(forecasts))
+    readings = actuals(master_load, master_generation).where(within_range_of(forecasts))
     return readings.groupBy(*FORECAST_KEYS).agg(F.avg("quantity").alias("actual"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcast.operators.grid import within_times_of
+from gridcast.operators.grid import within_range_of
 from gridcast.sources.storage import Storage
 from gridcast.workspace import cached
 
@@ -147,5 +147,5 @@ class KeyedTable:
         if matching is None:
             return rows
         if self.time in matching.columns:
-            rows = rows.where(within_times_of(matching, self.time))
+            rows = rows.where(within_range_of(matching, self.time))
         return rows.join(matching, matching.columns, "left_semi")

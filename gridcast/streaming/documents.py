@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.domain import SERIES_KEYS
 from gridcast.functions.clock import Instant
+from gridcast.operators.grid import within_range_of
 from gridcast.operators.reshape import append
 from gridcast.plans import documents
 from gridcast.streaming.job import StreamJob
@@ -81,8 +82,8 @@ class DocumentIngest(StreamJob):
         points = documents.document_points(inspected.join(changed, "doc_id", "left_semi"))
         wanted = documents.ending_within(documents.typed_points(points), *self.period)
         replaced = changed.select(F.col("replaced_doc_id").alias("doc_id")).dropna()
-        withdrawn = self.shares.read(before=number, matching=replaced).select(*self.shares.keys)
-        shares = append(documents.hourly_sums(wanted, "doc_id"), withdrawn)
+        withdrawn = self.shares.read(number, within_range_of(replaced, "doc_id"), replaced)
+        shares = append(documents.hourly_sums(wanted, "doc_id"), withdrawn.drop("quantity"))
         self.shares.commit(number, shares, is_deleted=F.col("quantity").isNull())
 
     def _update_masters(self, number: int) -> None:

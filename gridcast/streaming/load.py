@@ -1,21 +1,27 @@
 """Jobs on a stream of hourly load readings, shaped like the load master."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.domain import LOAD
 from gridcast.forecasting.fit import usable_models
 from gridcast.forecasting.predict import model_value
 from gridcast.forecasting.spec import DEFAULT_LAGS
-from gridcast.functions.clock import add_hours, hour_number
+from gridcast.functions.clock import add_hours, hour_number, hour_start
 from gridcast.operators import in_time_order, whole_series
 from gridcast.operators.grid import IS_ADDED, Span, carry_forward
 from gridcast.operators.impute import interpolate_linear
+from gridcast.operators.reshape import append
 from gridcast.plans.masters import known_readings
 from gridcast.plans.model_input import ZONE
 from gridcast.sources.model_store import ModelStore
 from gridcast.streaming.job import StreamJob
 
+# Nearly all gaps are shorter than this. A longer one costs a scan of the history, not accuracy.
+USUAL_GAP_HOURS = 24
+
 
 class _KnownHoursJob(StreamJob):
     """A job that keeps the running mean load of every known hour, and reacts to its changes."""
@@ -35,38 +41,39 @@ class _KnownHoursJob(StreamJob):
     def _absorb(self, batch: DataFrame, number: int, margin_hours: int) -> DataFrame:
         """Add a batch, and return the known hours around it with ``load_mw`` and ``is_changed``.
 
-        For each zone these reach from the last known hour more than ``margin_hours`` before its
-        first change to the first one more than ``margin_hours`` after its last.
+        For each zone these reach at least from the last known hour more than ``margin_hours``
+        before its first change to the first one more than ``margin_hours`` after its last.
         """
         self.known.accumulate(number, batch)
-        changed = self.known.changes(number)
-        around = self._unchanged_neighbours(changed, number, margin_hours)
-        both = changed.withColumn("is_changed", F.lit(True)).unionByName(
-            around.withColumn("is_changed", F.lit(False))
-        )
+        hours = self.known.changes(number).withColumn("is_changed", F.lit(True))
+        if not self.known.is_empty(before=number):
+            stored = self._stored_around(hours, number, margin_hours)
+            unchanged = stored.join(hours, self.known.keys, "left_anti")
+            hours = append(hours, unchanged.withColumn("is_changed", F.lit(False)))
         load = (F.col("total") / F.col("n_values")).alias("load_mw")
-        return both.select("zone_id", "ts", load, "is_changed")
-
-    def _unchanged_neighbours(self, changed: DataFrame, number: int, margin: int) -> DataFrame:
-        ts, first, last = F.col("ts"), F.col("first"), F.col("last")
-        reach = changed.groupBy("zone_id").agg(
-            add_hours(F.min(ts), -margin).alias("first"), add_hours(F.max(ts), margin).alias("last")
-        )
-        stored = self.known.read(before=number)
-        anchored = (
-            stored.join(reach, "zone_id")
-            .groupBy("zone_id")
-            .agg(
-                F.coalesce(F.max(F.when(ts < first, ts)), F.min(first)).alias("first"),
-                F.coalesce(F.min(F.when(ts > last, ts)), F.max(last)).alias("last"),
-            )
-        )
-        return (
-            stored.join(anchored, "zone_id")
-            .where(ts.between(first, last))
-            .select(*self.known.columns)
-            .join(changed, self.known.keys, "left_anti")
-        )
+        return hours.select("zone_id", "ts", load, "is_changed")
+
+    def _stored_around(self, changed: DataFrame, number: int, margin_hours: int) -> DataFrame:
+        """Read the days around a batch, and search further only for zones that were silent."""
+        ts, zones = F.col("ts"), changed.select("zone_id").distinct()
+        first, last = changed.agg(hour_number(F.min(ts)), hour_number(F.max(ts))).fillna(0).first()
+
+        def hours_out(edge: int, hours: int) -> Column:
+            return hour_start(F.lit(edge + hours))
+
+        def nearest(pick: Callable, where: Column, of_zones: DataFrame) -> DataFrame:
+            columns = (pick(name, ts).alias(name) for name in self.known.columns[1:])
+            return self.known.read(number, where, of_zones).groupBy("zone_id").agg(*columns)
+
+        reach = margin_hours + USUAL_GAP_HOURS
+        start, end = hours_out(first, -reach), hours_out(last, reach)
+        near = self.known.read(number, ts.between(start, end), zones)
+        parts = [near, nearest(F.min_by, ts > end, zones)]
+        anchors = near.where(ts < hours_out(first, -margin_hours))
+        silent = zones.join(anchors, "zone_id", "left_anti")
+        if not silent.isEmpty():
+            parts.append(nearest(F.max_by, ts < start, silent))
+        return append(*parts)
 
 
 class LoadInterpolation(_KnownHoursJob):

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridcast.domain import GREEN_TYPES, LOAD, SERIES_KEYS
-from gridcast.functions.clock import add_hours, ceil_hour
+from gridcast.functions.clock import add_hours, add_minutes, ceil_hour
 from gridcast.functions.numbers import or_zero
-from gridcast.operators.grid import within_times_of
+from gridcast.operators.grid import within_range_of
 from gridcast.operators.reshape import append
 from gridcast.operators.runs import merge_intervals
 from gridcast.plans.points import accepted_points, rejected_lines
@@ -111,7 +111,7 @@ class DistinctPoints(_PointJob):
             self.readings.commit(number, arrived)
             return
         with cached(arrived):
-            covered = within_times_of(arrived, "end_time")
+            covered = within_range_of(arrived, "end_time")
             seen = self.readings.read(before=number, where=covered)
             same = [arrived[name].eqNullSafe(seen[name]) for name in arrived.columns]
             self.readings.commit(number, arrived.join(seen, same, "left_anti"))
@@ -200,7 +200,9 @@ class ReportingSessions(_PointJob):
             F.lit(True).alias("is_new"),
         )
         with cached(hours):
-            stored = self.sessions.read(before=number, matching=hours.select("zone_id").distinct())
+            earliest = hours.agg(add_minutes(F.min("session_start"), -MAX_PAUSE_MINUTES)).scalar()
+            of_zones = self.sessions.read(number, matching=hours.select("zone_id").distinct())
+            stored = of_zones.where(F.col("session_end") >= earliest)
             totals = [F.sum("n_points").alias("n_points"), F.bool_or("is_new").alias("is_new")]
             bounds = "session_start", "session_end"
             merged = merge_intervals(

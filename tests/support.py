@@ -73,11 +73,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare two results as multisets of rows, allowing for floating-point noise."""
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected)
-    inexact = {i for row in actual for i, v in enumerate(row) if isinstance(v, float | list)}
+    is_inexact = [bool({float, list} & set(map(type, column))) for column in zip(*actual)]
+    exact_first = sorted(range(len(is_inexact)), key=is_inexact.__getitem__)
 
     def order(row: tuple) -> list:
-        cells = sorted(enumerate(row), key=lambda cell: cell[0] in inexact)
-        return [(value is not None, value) for _, value in cells]
+        return [(row[index] is not None, row[index]) for index in exact_first]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
         assert _is_close(list(got), list(wanted), tolerance), f"{got} should be {wanted}"
