@@ -19,6 +19,9 @@ _RESOLUTION = r"\APT(\d+)M\z"
 
 MINUTES_PER_DAY = 1440
 
+# Enough decimals to spell out the smallest double.
+_MOST_DECIMALS = 340
+
 
 def _up_to_minutes(text: Column) -> Column:
     return text.substr(1, 16).try_cast("timestamp_ntz")
@@ -64,6 +67,13 @@ def parse_quantity(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_QUANTITY), text.try_cast("double"))
 
 
+def format_quantity(value: ColumnOrName) -> Column:
+    """Write a number so that :func:`parse_quantity` reads it back, that is, without an exponent."""
+    text = as_column(value).cast("string")
+    in_full = F.call_function("format_number", value, F.lit("0." + "#" * _MOST_DECIMALS))
+    return F.when(text.contains("E"), in_full).otherwise(text)
+
+
 def parse_positions(texts: ColumnOrName) -> Column:
     """Read a list of point positions; null unless each is digits giving 1 to 999999.
 

@@ -14,8 +14,8 @@ from gridcast.functions.clock import hour_number, is_whole_hour
 from gridcast.functions.numbers import finite
 from gridcast.operators.grid import IS_ADDED, Span
 from gridcast.operators.impute import interpolate_linear
-from gridcast.operators.reshape import append, pivot_cells
-from gridcast.operators.skew import lookup
+from gridcast.operators.reshape import append, append_labelled, pivot_cells
+from gridcast.operators.skew import lookup, shuffle_partitions
 from gridcast.plans.masters import hourly_load, known_readings, on_grid
 from gridcast.plans.zones import modelled_zones, with_country
 
@@ -26,28 +26,37 @@ _SERIES = ["zone_id", "slot"]
 _SLOTS = {measure: slot for slot, measure in enumerate(MEASURES, start=1)}
 
 
-def _zone_grid(zones: DataFrame, *masters: DataFrame) -> DataFrame:
+def _zone_grid(zones: DataFrame, **masters: DataFrame) -> DataFrame:
     """The ``zones`` that occur in all ``masters``, each with the ``_span`` that the masters share.
 
     A master's span runs over all its whole-hour rows of these zones, of any type or value.
     """
-    times = [f"_ts_{index}" for index in range(len(masters))]
-    rows = append(
-        *(on_grid(m).select("zone_id", F.col("ts").alias(t)) for m, t in zip(masters, times))
+    rows = on_grid(append_labelled("master", masters))
+    firsts = {kind: f"first_{kind}" for kind in masters}
+    lasts = {kind: f"last_{kind}" for kind in masters}
+    extents = (
+        rows.groupBy("zone_id")
+        .agg(
+            *pivot_cells("master", "ts", firsts, "min"), *pivot_cells("master", "ts", lasts, "max")
+        )
+        .join(zones.select("zone_id"), "zone_id")
     )
-    bounds = [bound(t).alias(f"{bound.__name__}{t}") for t in times for bound in (F.min, F.max)]
-    extents = rows.groupBy("zone_id").agg(*bounds).join(zones.select("zone_id"), "zone_id")
-    first = F.array_max(F.array(*(F.min(f"min{t}") for t in times)))
-    last = F.array_min(F.array(*(F.max(f"max{t}") for t in times)))
+    first = F.array_max(F.array(*map(F.min, firsts.values())))
+    last = F.array_min(F.array(*map(F.max, lasts.values())))
     span = extents.agg(F.struct(hour_number(first).alias("first"), hour_number(last).alias("last")))
+    # Both uses of the extents need all their columns, which lets Spark scan the masters once.
     return extents.dropna().select("zone_id", span.scalar().alias("_span"))
 
 
 def _filled(
     hourly: DataFrame, keys: Sequence[str], value: str, grid: DataFrame, start: Column | None = None
 ) -> DataFrame:
-    """Interpolate on the zones' grid. One partitioning by zone serves all later steps as well."""
-    spanned = hourly.repartition("zone_id").join(grid.hint("shuffle_hash"), "zone_id")
+    """Interpolate on the zones' grid. One partitioning by zone serves all later steps as well.
+
+    Those steps multiply the rows, so the partitions are not left to be merged by their input size.
+    """
+    by_zone = hourly.repartition(shuffle_partitions(hourly), "zone_id")
+    spanned = by_zone.join(grid.hint("shuffle_hash"), "zone_id")
     flat = spanned.select(*hourly.columns, "_span.first", "_span.last")
     span = Span(F.col("first") if start is None else F.greatest("first", start), F.col("last"))
     return interpolate_linear(flat, keys, value, span).drop("first", "last")
@@ -90,7 +99,7 @@ def clean_load(
 
     A zone without a single known hour stays null.
     """
-    grid = _zone_grid(modelled_zones(zones, excluded), master_load)
+    grid = _zone_grid(modelled_zones(zones, excluded), load=master_load)
     filled = _filled(hourly_load(master_load), ZONE, "load_mw", grid)
     return filled.withColumn("is_known", ~F.col(IS_ADDED)).drop(IS_ADDED)
 
@@ -99,7 +108,7 @@ def clean_generation(
     master_generation: DataFrame, zones: DataFrame, excluded: Sequence[str] = UNMODELLED_COUNTRIES
 ) -> DataFrame:
     """One interpolated column per green type; a type that a zone never reports is 0."""
-    grid = _zone_grid(modelled_zones(zones, excluded), master_generation)
+    grid = _zone_grid(modelled_zones(zones, excluded), generation=master_generation)
     green = _green_readings(master_generation)
     # An empty series puts a zone on the grid even if it has no green reading.
     seeds = grid.select("zone_id", F.lit(_SLOTS[GREEN_TYPES[-1]]).alias("slot"))
@@ -116,14 +125,15 @@ def model_input(
 
     The two masters are filled together, so the large tables are never joined to each other.
     """
-    grid = _zone_grid(modelled_zones(zones, excluded), master_load, master_generation)
+    kept = modelled_zones(zones, excluded)
+    grid = _zone_grid(kept, load=master_load, generation=master_generation)
     readings = _all_readings(master_load, master_generation)
     return zero_absent_types(_measure_columns(readings, grid, MEASURES))
 
 
 def model_load(master_load: DataFrame, master_generation: DataFrame, zones: DataFrame) -> DataFrame:
     """Only the ``load_mw`` of :func:`model_input`, without filling any generation."""
-    grid = _zone_grid(modelled_zones(zones), master_load, master_generation)
+    grid = _zone_grid(modelled_zones(zones), load=master_load, generation=master_generation)
     return _filled(hourly_load(master_load), ZONE, "load_mw", grid).drop(IS_ADDED)
 
 
@@ -150,7 +160,7 @@ def unsettled_model_input(
     master_load: DataFrame, master_generation: DataFrame, zones: DataFrame, settled: DataFrame
 ) -> DataFrame:
     """The values of :func:`model_input` from each series' ``settled`` hour on; others are null."""
-    grid = _zone_grid(modelled_zones(zones), master_load, master_generation)
+    grid = _zone_grid(modelled_zones(zones), load=master_load, generation=master_generation)
     readings = lookup(_all_readings(master_load, master_generation), settled, _SERIES, "ts")
     recent = readings.where(F.col("settled").isNull() | (F.col("ts") >= F.col("settled")))
     return _measure_columns(recent, grid, MEASURES, start=hour_number("settled"))

@@ -49,6 +49,15 @@ def land_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.land_points(tables["market_documents"], tables["zones"], folder)
 
 
+def scan_csv_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the hourly masters from the point files of an ingestion, as after a repair."""
+    tables = Tables(spark, data_dir)
+    landed, zones = tables["market_documents"], tables["zones"]
+    raw = ingest.ingest_documents(landed, zones, *DEFAULT_PERIOD, new_folder(spark, "raw"))
+    rebuilt = ingest.ingest_point_folder(raw.points, zones, new_folder(spark, "rebuilt"))
+    return rebuilt.read_masters().drop(*documents.LABELS)
+
+
 def ingest_market_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingestion for the default year, and return the two hourly masters that it wrote."""
     tables = Tables(spark, data_dir)

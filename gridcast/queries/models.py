@@ -43,6 +43,12 @@ def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select("zone_id", "measure", "n_train", "n_test", *fitted)
 
 
+def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series after training: whether it was fitted accurately, or why it was skipped."""
+    fits = _trained(spark, data_dir).fits()
+    return fits.select("zone_id", "measure", "status", "first_ts", "n_train", "n_test")
+
+
 def backtest_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out hour of every series, predicted one hour ahead by its stored model."""
     return predict.backtest(_trained(spark, data_dir)).drop("previous")

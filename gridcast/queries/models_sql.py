@@ -1,4 +1,4 @@
-"""DuckDB SQL for the forecasters that have a closed form."""
+"""DuckDB SQL for the training report and the forecasters that have a closed form."""
 
 from gridcast.queries.processing_sql import UNPIVOT_SERIES
 
@@ -10,6 +10,23 @@ WINDOW series AS (PARTITION BY zone_id, measure)
 QUALIFY count(value) OVER series = count(*) OVER series
 """
 
+TRAINING_REPORT = f"""
+WITH series AS (
+    SELECT zone_id, measure, min(ts) AS first_ts, count(value) = count(*) AS is_complete,
+           count(*) // 5 AS n_test, greatest(count(*) - n_test - 72, 0) AS n_train
+    FROM ({UNPIVOT_SERIES})
+    GROUP BY zone_id, measure
+)
+SELECT zone_id, measure,
+       CASE
+           WHEN NOT is_complete THEN 'skipped_incomplete'
+           WHEN n_train < 2 THEN 'skipped_too_short'
+           ELSE 'fitted'
+       END AS status,
+       first_ts, n_train, n_test
+FROM series
+"""
+
 FIT_ONE_LAG_MODELS = f"""
 WITH pairs AS (
     SELECT *, lag(value) OVER (PARTITION BY zone_id, measure ORDER BY ts) AS previous

@@ -58,7 +58,7 @@ def impute_timestamp_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return gap-free load for the modelled zones, logging the row counts."""
+    """Write and return gap-free load for the modelled zones, reporting the row counts."""
     tables = Tables(spark, data_dir)
     load = tables["master_load"]
     cleaned = model_input.clean_load(load, tables["zones"])
@@ -66,7 +66,7 @@ def clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return gap-free green generation for the modelled zones, logging the row counts."""
+    """Write and return the modelled zones' gap-free green generation, reporting the row counts."""
     tables = Tables(spark, data_dir)
     generation, path = tables["master_generation"], new_folder(spark, "clean-generation")
     cleaned = model_input.clean_generation(generation, tables["zones"])
@@ -74,7 +74,7 @@ def clean_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the forecasting table, logging the row counts."""
+    """Write and return the forecasting table, reporting the row counts."""
     load, generation, zones = Tables(spark, data_dir).masters_and_zones()
     table, path = model_input.model_input(load, generation, zones), new_folder(spark, "model-input")
     return process.write_cleaned(table, path, load=load, generation=generation)

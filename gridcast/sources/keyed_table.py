@@ -1,7 +1,9 @@
 """Upserts on plain Parquet: a folder of numbered change sets, read as the newest row per key."""
 
+import math
 import re
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ _SNAPSHOT = "snapshot"
 
 
 class KeyedTable:
-    """A table with one row per key, changed by one writer in numbered, all-or-nothing steps.
+    """A table with one row per key, changed by one writer in all-or-nothing steps 0, 1, 2, …
 
     A step writes only its changed rows, to a folder of its own, and counts once Spark has marked
     that folder complete. A stopped step is invisible and can be redone under the same number; a
@@ -47,17 +49,13 @@ class KeyedTable:
         self.columns = self._stored.names[:-2]
         self._storage = Storage(spark)
 
-    def versions(self) -> list[int]:
-        """The numbers of the finished steps, in order."""
-        return self._finished(_CHANGES)
+    def has_finished(self, version: int) -> bool:
+        """Whether step ``version`` is complete."""
+        return self._storage.exists(f"{self._folder(_CHANGES, version)}/_SUCCESS")
 
     def next_version(self) -> int:
         """The number for the next step."""
-        return max(self.versions(), default=-1) + 1
-
-    def is_empty(self, before: int | None = None) -> bool:
-        """Whether no step has finished, or none before step ``before``."""
-        return not self._finished(_CHANGES, before)
+        return next(v for v in count(self._last_snapshot() + 1) if not self.has_finished(v))
 
     def read(
         self,
@@ -70,10 +68,10 @@ class KeyedTable:
         ``where`` tests key columns, and ``matching`` holds wanted values of some key columns.
         Both narrow the scan before versions are resolved.
         """
-        snapshots = self._finished(_SNAPSHOT, before)[-1:]
-        steps = [v for v in self._finished(_CHANGES, before) if v > max(snapshots, default=-1)]
-        folders = [self._folder(_SNAPSHOT, v) for v in snapshots]
-        folders += [self._folder(_CHANGES, v) for v in steps]
+        before = self.next_version() if before is None else before
+        snapshot = self._last_snapshot(before)
+        folders = [self._folder(_SNAPSHOT, snapshot)] if snapshot >= 0 else []
+        folders += [self._folder(_CHANGES, version) for version in range(snapshot + 1, before)]
         if not self.keys:
             return self._scan(folders, where, matching).select(*self.columns)
         rows = self._scan(folders[:1], where, matching)
@@ -94,8 +92,10 @@ class KeyedTable:
 
         No key may occur twice. A step that has finished before is left as it is.
         """
-        if version in self.versions():
+        if self.has_finished(version):
             return
+        if version and not self.has_finished(version - 1):
+            raise ValueError(f"Step {version} of {self.path} cannot come before step {version - 1}")
         self._write(rows.withColumn(IS_DELETED, F.lit(is_deleted)), _CHANGES, version)
         if version and version % self.snapshot_every == 0:
             whole = self.read().withColumn(IS_DELETED, F.lit(False))
@@ -105,7 +105,7 @@ class KeyedTable:
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Upsert ``combine`` of the new rows and the stored rows that have the same keys."""
-        if self.is_empty(before=version):
+        if version == 0:
             self.commit(version, rows)
             return
         with cached(rows.select(*self.columns)) as arrived:
@@ -124,10 +124,11 @@ class KeyedTable:
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"
 
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        markers = self._storage.matching(f"{self.path}/{kind}-*/_SUCCESS")
-        numbers = [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
-        return [number for number in numbers if before is None or number < before]
+    def _last_snapshot(self, before: float = math.inf) -> int:
+        """The number of the newest complete snapshot, or -1."""
+        markers = self._storage.matching(f"{self.path}/{_SNAPSHOT}-*/_SUCCESS")
+        numbers = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return max((number for number in numbers if number < before), default=-1)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         typed = [F.col(field.name).cast(field.dataType) for field in self._stored]

@@ -46,7 +46,7 @@ class _KnownHoursJob(StreamJob):
         """
         self.known.accumulate(number, batch)
         hours = self.known.changes(number).withColumn("is_changed", F.lit(True))
-        if not self.known.is_empty(before=number):
+        if number > 0:
             stored = self._stored_around(hours, number, margin_hours)
             unchanged = stored.join(hours, self.known.keys, "left_anti")
             hours = append(hours, unchanged.withColumn("is_changed", F.lit(False)))

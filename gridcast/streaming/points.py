@@ -45,8 +45,8 @@ def _appended_to(rows: DataFrame, path: str) -> DataStreamWriter:
 class HourlyMasters(_PointJob):
     """Hourly sums per series. A late point corrects its hour; rejected lines go to ``quarantine``.
 
-    The running sums are streaming state, one entry per series and hour, so a long-lived
-    deployment should use Spark's RocksDB state store.
+    The running sums are streaming state, one entry per series and hour. Keep it on disk with the
+    RocksDB state store, as the sessions of :mod:`gridcast.session` do.
     """
 
     def __init__(self, folder: str, zones: DataFrame):
@@ -75,7 +75,7 @@ class HourlyMasters(_PointJob):
         return super().writers(stream) | {"quarantine": _appended_to(rejected, self.quarantine)}
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        if number in self.masters.versions():
+        if self.masters.has_finished(number):
             # Spark saves the state of a replayed batch only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         self.masters.commit(number, batch)
@@ -107,7 +107,7 @@ class DistinctPoints(_PointJob):
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         arrived = batch.distinct()
-        if self.readings.is_empty(before=number):
+        if number == 0:
             self.readings.commit(number, arrived)
             return
         with cached(arrived):

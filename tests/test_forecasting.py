@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.forecasting import baselines, classifier, features, fit, kernels, predict, spec
 from gridcast.forecasting.selection import compare_estimators, fit_single_series
+from gridcast.functions.clock import instant
 from gridcast.plans.model_input import select_series
 from tests.support import assert_same_rows, column_in_time_order, frame, hour, rows_of
 
@@ -108,6 +109,15 @@ def test_constant_training_values_give_a_constant_model(spark):
     assert rows_of(predict.forecast_ahead(models, 3).select("prediction")) == [(0.1,)] * 3
 
 
+def test_hours_with_missing_lags_are_not_guessed(spark):
+    panel = panel_of(spark, {1: daily_wave(500), 2: daily_wave(500)})
+    models = fit.fit_models(panel, KEYS, MEASURES)
+    with_hole = panel.where((F.col("zone_id") == 1) & (F.col("ts") != instant(hour(410))))
+    scored = predict.predict_one_step(models, with_hole, KEYS, MEASURES)
+    is_null = [value is None for value in column_in_time_order(scored, "prediction")]
+    assert is_null == [False] * 10 + [True] * 72 + [False] * 17
+
+
 def test_fit_agrees_with_mllib_on_the_feature_table(spark):
     panel = panel_of(spark, {1: daily_wave(600)})
     table = features.scale_features(features.feature_table(panel, KEYS, "load_mw", 6), KEYS)

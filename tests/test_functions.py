@@ -87,6 +87,12 @@ def test_parse_quantity(spark):
     check(spark, text.parse_quantity, "string", cases)
 
 
+def test_written_quantities_read_back_exactly(spark):
+    values = [0.1 + 0.2, 12345678.9, -1e-4, 1.5e300, 5e-324, None]
+    there_and_back = dict(zip(values, values, strict=True))
+    check(spark, lambda x: text.parse_quantity(text.format_quantity(x)), "double", there_and_back)
+
+
 def test_finite(spark):
     check(spark, numbers.finite, "double", {1.5: 1.5, NAN: None, INF: None, -INF: None, None: None})
 

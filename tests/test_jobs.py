@@ -16,9 +16,9 @@ from gridcast.domain import DEFAULT_PERIOD, GREEN_TYPES
 from gridcast.forecasting.fit import FITTED, INCOMPLETE
 from gridcast.functions.clock import instant
 from gridcast.jobs import end_to_end, ingest, maintain, predict, process, train
-from gridcast.plans.model_input import model_input
+from gridcast.plans.model_input import clean_load, model_input
 from gridcast.plans.points import point_lines
-from gridcast.queries import ingestion_sql, models, processing
+from gridcast.queries import ingestion_sql, models
 from gridcast.sources.tables import Tables, national_zones
 from tests import xml_walk
 from tests.awkward_tables import write_tables
@@ -125,10 +125,13 @@ def test_clashing_paths_are_refused_before_anything_is_written(spark, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
-def test_cleaning_reports_row_counts(spark, tables, caplog):
+def test_cleaning_reports_row_counts(tables, tmp_path, caplog):
+    load, path = tables["master_load"], tmp_path / "clean"
     with caplog.at_level(logging.INFO, "gridcast"):
-        cleaned = processing.clean_load(spark, tables.folder)
-    assert f"load_before {tables['master_load'].count()}, after {cleaned.count()}" in caplog.text
+        cleaned = process.write_cleaned(clean_load(load, tables["zones"]), str(path), load=load)
+    counts = json.loads((path / "_row_counts.json").read_text())
+    assert counts == {"load_before": load.count(), "after": cleaned.count()}
+    assert f"load_before {load.count()}, after {cleaned.count()}" in caplog.text
 
 
 def test_written_mix_has_no_empty_columns(spark, tables, tmp_path):

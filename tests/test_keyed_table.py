@@ -47,6 +47,11 @@ def test_stopped_step_is_invisible_and_can_be_redone(spark, table, tmp_path):
     assert_same_rows(table.read(), rows(spark, {0: 1, 1: 2}))
 
 
+def test_steps_cannot_be_skipped(spark, table):
+    with pytest.raises(ValueError, match="before step 0"):
+        table.commit(1, rows(spark, {0: 1}))
+
+
 def test_table_without_keys_keeps_every_row(spark, tmp_path):
     log = KeyedTable(spark, str(tmp_path), SCHEMA, keys=(), snapshot_every=2)
     for version in range(4):
