@@ -28,7 +28,9 @@ PRODUCTION_TYPES = tuple(f"B{number:02d}" for number in range(1, 21))
 GREEN_TYPES = ("B01", "B09", "B10", "B11", "B12", "B13", "B15", "B16", "B18", "B19")
 
 # The wide export also counts nuclear (B14) and waste (B17) as green.
-BROAD_GREEN_TYPES = tuple(sorted((*GREEN_TYPES, "B14", "B17")))
+BROAD_GREEN_TYPES = (
+    "B01", "B09", "B10", "B11", "B12", "B13", "B14", "B15", "B16", "B17", "B18", "B19",
+)
 
 # The two kinds of reading, and the market document type that carries each.
 LOAD = "load"

@@ -54,11 +54,6 @@ def is_whole_hour(ts: ColumnOrName) -> Column:
     return _is_on_minute(ts, 0)
 
 
-def floor_hour(ts: ColumnOrName) -> Column:
-    """The whole hour at or before ``ts``."""
-    return hour_start(hour_number(ts))
-
-
 def ceil_hour(ts: ColumnOrName) -> Column:
     """The whole hour at or after ``ts``."""
     return F.when(is_whole_hour(ts), as_column(ts)).otherwise(hour_start(hour_number(ts) + 1))

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from gridcast.functions import ColumnOrName
 from gridcast.functions.clock import hour_number, hour_start
 from gridcast.operators import in_time_order
 from gridcast.operators.skew import shuffle_partitions
@@ -36,7 +35,7 @@ class Span:
     last: Column
 
     @classmethod
-    def of(cls, df: DataFrame, time: ColumnOrName = "ts") -> "Span":
+    def of(cls, df: DataFrame, time: str = "ts") -> "Span":
         """The hours that hold a table's earliest and latest time."""
         return cls(*scalars(df, hour_number(F.min(time)), hour_number(F.max(time))))
 

@@ -2,13 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.clock import add_hours, ceil_hour, floor_hour, is_whole_hour, round_hour
+from gridcast.functions.clock import round_hour
 from gridcast.functions.numbers import finite, or_zero
 
 
+def _with_clock_hour(df: DataFrame, time: str) -> DataFrame:
+    """Add ``_hour``, the start and end of the hour that holds each time; rows without one go.
+
+    A tumbling window is integer arithmetic, and costs a fraction of reading a time's fields.
+    """
+    return df.withColumn("_hour", F.window(time, "1 hour"))
+
+
+def _unless_on_hour(time: str, other: Column) -> Column:
+    return F.when(F.col(time) == F.col("_hour.start"), F.col(time)).otherwise(other)
+
+
+def on_grid(readings: DataFrame, time: str = "ts") -> DataFrame:
+    """The rows that lie exactly on an hour."""
+    return _with_clock_hour(readings, time).where(F.col(time) == F.col("_hour.start")).drop("_hour")
+
+
+def with_closing_hour(points: DataFrame, time: str = "end_time") -> DataFrame:
+    """The rows that have a time, with ``ts``, the whole hour at or after it."""
+    closing = _unless_on_hour(time, F.col("_hour.end"))
+    return _with_clock_hour(points, time).withColumn("ts", closing).drop("_hour")
+
+
 def sum_by_closing_hour(
     points: DataFrame,
     keys: Sequence[str],
@@ -22,7 +45,8 @@ def sum_by_closing_hour(
     The ``labels`` columns are those of the hour's first row by ``order``, even where null.
     """
     return (
-        points.groupBy(*keys, ceil_hour(time).alias("ts"))
+        with_closing_hour(points, time)
+        .groupBy(*keys, "ts")
         .agg(
             F.min_by(F.struct(*labels), F.struct(*order)).alias("_first"),
             or_zero(F.sum(value)).alias(value),
@@ -36,8 +60,8 @@ def sum_by_nearest_hour(
 ) -> DataFrame:
     """Sum the finite values by nearest hour, 0 if there are none, and count ``n_rows``."""
     return (
-        readings.where(F.col(time).isNotNull())
-        .groupBy(*keys, round_hour(time).alias(time))
+        _with_clock_hour(readings, time)
+        .groupBy(*keys, _unless_on_hour(time, round_hour(time)).alias(time))
         .agg(or_zero(F.sum(finite(value))).alias(value), F.count("*").alias("n_rows"))
     )
 
@@ -47,7 +71,7 @@ def mean_by_whole_hour(
 ) -> DataFrame:
     """Average the finite repeats of each whole hour and count ``n_rows``; other times drop out."""
     return (
-        readings.where(is_whole_hour(time))
+        on_grid(readings, time)
         .groupBy(*keys, time)
         .agg(F.avg(finite(value)).alias(value), F.count("*").alias("n_rows"))
     )
@@ -60,6 +84,8 @@ def mean_power_by_hour(
 
     Unlike a sum, ``mean_mw`` does not depend on how often a zone reports.
     """
-    return points.groupBy(*keys, add_hours(floor_hour(start), 1).alias("ts")).agg(
-        F.avg(value).alias("mean_mw"), F.count(value).alias("n_values")
+    return (
+        _with_clock_hour(points, start)
+        .groupBy(*keys, F.col("_hour.end").alias("ts"))
+        .agg(F.avg(value).alias("mean_mw"), F.count(value).alias("n_values"))
     )

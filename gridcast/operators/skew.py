@@ -96,9 +96,12 @@ def _over_slices(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, columns: WindowColumns
 ) -> DataFrame:
     """Window each ordered slice alone, then redo its first rows beside the preceding last rows."""
-    ranged = df.repartitionByRange(shuffle_partitions(df), *keys, *order)
+    n_slices = shuffle_partitions(df)
+    ranged = df.repartitionByRange(n_slices, *keys, *order)
     # Range bounds come from a sample, so the slices are written down before they are read twice.
-    slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    stored = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    # Repeated rows compress so well that adaptive execution would merge the slices again.
+    slices = stored.repartitionById(n_slices, "_slice")
     by_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     marked = slices.withColumns(
         {

@@ -12,12 +12,11 @@ from gridcast.functions.clock import (
     hour_number,
     hour_start,
     instant,
-    is_whole_hour,
     round_hour,
 )
 from gridcast.functions.numbers import finite, is_finite
-from gridcast.operators.grid import Span, densify, key_combinations
-from gridcast.operators.resample import mean_by_whole_hour, sum_by_nearest_hour
+from gridcast.operators.grid import Span, densify, key_combinations, scalars
+from gridcast.operators.resample import mean_by_whole_hour, on_grid, sum_by_nearest_hour
 from gridcast.operators.reshape import append, pivot_cells
 
 
@@ -26,11 +25,6 @@ def with_type(master: DataFrame) -> DataFrame:
     return master.where(F.col("psr_type").isNotNull())
 
 
-def on_grid(master: DataFrame) -> DataFrame:
-    """The rows that lie on a whole hour."""
-    return master.where(is_whole_hour("ts"))
-
-
 def known_readings(master: DataFrame) -> DataFrame:
     """The rows that give a number for a whole hour."""
     return on_grid(master).where(is_finite("quantity"))
@@ -46,7 +40,8 @@ def regular_load(master_load: DataFrame) -> DataFrame:
     """Load summed by nearest hour, on one dense grid for all zones; an empty hour is null."""
     hourly = sum_by_nearest_hour(master_load, ["zone_id"])
     load = hourly.select("zone_id", "ts", F.col("quantity").alias("load_mw"))
-    return densify(load, ["zone_id"], Span.of(master_load, round_hour("ts")))
+    ends = (hour_number(round_hour(end("ts"))) for end in (F.min, F.max))
+    return densify(load, ["zone_id"], Span(*scalars(master_load, *ends)))
 
 
 def dense_generation(

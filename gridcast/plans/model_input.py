@@ -14,9 +14,10 @@ from gridcast.functions.clock import hour_number, is_whole_hour
 from gridcast.functions.numbers import finite
 from gridcast.operators.grid import IS_ADDED, Span
 from gridcast.operators.impute import interpolate_linear
+from gridcast.operators.resample import on_grid
 from gridcast.operators.reshape import append, append_labelled, pivot_cells
 from gridcast.operators.skew import lookup, shuffle_partitions
-from gridcast.plans.masters import hourly_load, known_readings, on_grid
+from gridcast.plans.masters import hourly_load, known_readings
 from gridcast.plans.zones import modelled_zones, with_country
 
 ZONE = ["zone_id"]

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.domain import MEASURES
-from gridcast.functions.clock import interval_minutes, is_whole_hour
+from gridcast.functions.clock import interval_minutes
 from gridcast.functions.numbers import is_finite, root_mean_square
 from gridcast.operators.grid import within_range_of
+from gridcast.operators.resample import on_grid
 from gridcast.operators.reshape import pivot_cells
 from gridcast.operators.sketches import quantile_summary
 from gridcast.operators.skew import join_unique
@@ -34,7 +35,7 @@ def latest_issue(issued: DataFrame) -> DataFrame:
 
 def current_forecasts(forecasts: DataFrame) -> DataFrame:
     """The newest issue of load and each green type, laid out like the model input."""
-    wanted = forecasts.where(F.col("measure").isin(*MEASURES) & is_whole_hour("ts"))
+    wanted = on_grid(forecasts.where(F.col("measure").isin(*MEASURES)))
     cells = pivot_cells("measure", "prediction", MEASURES, "last", order="issued_at")
     return issues(wanted).groupBy("zone_id", "ts").agg(*cells)
 

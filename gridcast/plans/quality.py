@@ -11,11 +11,12 @@ from gridcast.functions.numbers import is_finite, or_zero
 from gridcast.functions.text import format_month
 from gridcast.operators.grid import Span
 from gridcast.operators.impute import impute_neighbour_mean
+from gridcast.operators.resample import on_grid
 from gridcast.operators.reshape import append, append_labelled
 from gridcast.operators.runs import missing_runs
 from gridcast.operators.sketches import quantile_summary
 from gridcast.operators.skew import lookup
-from gridcast.plans.masters import known_readings, on_grid, with_type
+from gridcast.plans.masters import known_readings, with_type
 from gridcast.plans.zones import with_country
 
 SERIES = ["zone_id", "psr_type"]

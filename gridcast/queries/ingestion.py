@@ -6,15 +6,11 @@ from gridcast.domain import DEFAULT_PERIOD, GENERATION, LOAD
 from gridcast.jobs import ingest, maintain
 from gridcast.plans import documents, points
 from gridcast.sources.tables import Tables
-from gridcast.workspace import materialize, new_folder
+from gridcast.workspace import new_folder
 
 _POINT = ("doc_id", "point_no", "zone_id", "start_time", "end_time", "area_id", "unit_name")
 
 
-def _inspected(tables: Tables) -> DataFrame:
-    return documents.inspect_documents(tables["market_documents"], tables["zones"])
-
-
 def _document_points(tables: Tables, kind: str) -> DataFrame:
     landed = documents.of_kind(tables["market_documents"], kind)
     return documents.document_points(documents.inspect_documents(landed, tables["zones"]))
@@ -68,20 +64,20 @@ def ingest_market_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly values that each refetch of a request changed."""
     tables = Tables(spark, data_dir)
-    landed = documents.refetched(tables["market_documents"])
-    inspected = documents.inspect_documents(landed, tables["zones"]).drop("body")
-    return documents.revisions(materialize(inspected, "documents"))
+    return ingest.find_revisions(tables["market_documents"], tables["zones"])
 
 
 def period_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, repeated and surplus points of every reported period."""
-    return documents.period_completeness(_inspected(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    inspected = documents.inspect_documents(tables["market_documents"], tables["zones"])
+    return documents.period_completeness(inspected)
 
 
 def missing_document_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backfill plan: the days to fetch again for each zone, area and document type."""
-    statuses = _inspected(Tables(spark, data_dir)).select(*documents.REQUEST, "status")
-    return documents.missing_days(materialize(statuses, "statuses"))
+    tables = Tables(spark, data_dir)
+    return ingest.plan_backfill(tables["market_documents"], tables["zones"])
 
 
 def parse_point_files(spark: SparkSession, data_dir: str) -> DataFrame:

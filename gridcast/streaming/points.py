@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridcast.domain import GREEN_TYPES, LOAD, SERIES_KEYS
-from gridcast.functions.clock import add_hours, add_minutes, ceil_hour
+from gridcast.functions.clock import add_hours, add_minutes
 from gridcast.functions.numbers import or_zero
 from gridcast.operators.grid import within_range_of
+from gridcast.operators.resample import with_closing_hour
 from gridcast.operators.reshape import append
 from gridcast.operators.runs import merge_intervals
 from gridcast.plans.points import accepted_points, rejected_lines
@@ -35,7 +36,7 @@ class _PointJob(StreamJob):
 
     def _points(self, stream: DataFrame) -> DataFrame:
         """The accepted points, each with ``ts``, the hour that it closes."""
-        return accepted_points(stream, self.zones).withColumn("ts", ceil_hour("end_time"))
+        return with_closing_hour(accepted_points(stream, self.zones))
 
 
 def _appended_to(rows: DataFrame, path: str) -> DataStreamWriter:

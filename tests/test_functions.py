@@ -23,9 +23,9 @@ def test_ceil_hour(spark):
     check(spark, clock.ceil_hour, "timestamp_ntz", cases)
 
 
-def test_floor_hour_before_1970_and_across_a_clock_change(spark):
+def test_hour_numbers_hold_before_1970_and_across_a_clock_change(spark):
     cases = {datetime(1969, 12, 31, 23, 59): datetime(1969, 12, 31, 23), hour(2.5): hour(2)}
-    check(spark, clock.floor_hour, "timestamp_ntz", cases)
+    check(spark, lambda ts: clock.hour_start(clock.hour_number(ts)), "timestamp_ntz", cases)
 
 
 def test_half_past_goes_to_the_even_hour(spark):

@@ -89,6 +89,14 @@ def test_resampling_keeps_the_total(spark, values):
     assert [hourly.agg(F.sum("v")).first()[0] for hourly in (nearest, closing)] == [total, total]
 
 
+def test_whole_and_closing_hours_hold_before_1970(spark):
+    rows = [(1, hour(-500_000), 1), (2, hour(-500_000.25), 1), (3, None, 1)]
+    readings = frame(spark, PANEL, rows)
+    assert rows_of(resample.on_grid(readings)) == rows[:1]
+    closing = resample.with_closing_hour(readings, "ts")
+    assert column_in_time_order(closing, "ts") == [hour(-500_000)] * 2
+
+
 def test_hour_keeps_the_labels_of_its_first_row_even_if_null(spark):
     rows = [(2, "B", hour(0.5), 5), (1, None, hour(0.75), 5), (3, "C", hour(1.25), None)]
     points = frame(spark, "line bigint, area string, end_time timestamp_ntz, quantity double", rows)
@@ -124,12 +132,14 @@ def test_rolling_mean_needs_a_full_frame(spark, roll, step, expected):
         roll(readings, KEYS, "v", 2, ["median"])
 
 
-@pytest.mark.parametrize("n", [1, 5, 60])
-def test_hot_series_is_sliced_without_changing_the_result(spark, n):
+@pytest.mark.parametrize(("n", "n_tasks"), [(1, 8), (5, 8), (60, 1)])
+def test_hot_series_is_sliced_without_changing_the_result(spark, n, n_tasks):
     rows = [(i, 1 if i % 5 else None if i % 10 else i, hour(i // 150), i % 17) for i in range(300)]
     readings = frame(spark, f"id bigint, {PANEL}", rows)
     rolled = rolling.rolling_trailing(readings, KEYS, "v", n, ["sum"], ["ts", "id"], min_hot_rows=0)
     assert "_slice" in plan_of(rolled)
+    tasks = rolled.select("meter", "rolling_sum", F.spark_partition_id())
+    assert len({task for meter, _, task in rows_of(tasks) if meter == 1}) >= n_tasks
 
     expected = []
     for row in rows:
