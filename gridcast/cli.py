@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job."""
+"""The command line: one subcommand per batch job, and one for the ready-made queries."""
 
 import argparse
 import logging
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from gridcast.domain import DEFAULT_PERIOD
 from gridcast.forecasting.spec import ESTIMATORS, Estimator
 from gridcast.jobs import end_to_end, ingest, predict, process, train
+from gridcast.queries import catalogue
 from gridcast.session import build_session
 from gridcast.sources.csv_tables import read_countries, read_zones
 
@@ -61,6 +62,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = args.query(spark, args.data_dir)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
 _COMMANDS = {
     "ingest": (_ingest, ["documents", "output", "--start", "--end", "--zones"]),
     "masters": (_masters, ["folder", "--output", "--zones", "--strict"]),
@@ -71,8 +81,7 @@ _COMMANDS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridcast", description="Forecast green-energy surplus.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, arguments) in _COMMANDS.items():
@@ -80,8 +89,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         for argument in arguments:
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
-    args = parser.parse_args(argv)
 
+    by_name = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
+    queries = by_name.add_subparsers(required=True, metavar="name")
+    for name, query in catalogue().items():
+        command = queries.add_parser(name, help=query.__doc__, description=query.__doc__)
+        command.set_defaults(job=_query, query=query)
+        command.add_argument("data_dir")
+        command.add_argument("--save", help="new Parquet folder (default: show the first rows)")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridcast").setLevel(logging.INFO)
     args.job(SparkSession.getActiveSession() or build_session(), args)

@@ -18,6 +18,7 @@ from gridcast.functions.numbers import finite, is_finite
 from gridcast.operators.grid import Span, densify, key_combinations, scalars
 from gridcast.operators.resample import mean_by_whole_hour, on_grid, sum_by_nearest_hour
 from gridcast.operators.reshape import append, pivot_cells
+from gridcast.operators.skew import shuffle_partitions
 
 
 def with_type(master: DataFrame) -> DataFrame:
@@ -70,7 +71,9 @@ def dense_generation(
         .groupBy(*keys, "ts")
         .agg(F.avg(finite("quantity")).alias("quantity"), F.count("_is_reading").alias("n_rows"))
     )
-    return densify(hourly, keys, span).fillna({"n_rows": 0})
+    # The grid can be far larger than the readings, so do not let their size set the partitions.
+    by_series = hourly.repartition(shuffle_partitions(hourly), *keys)
+    return densify(by_series, keys, span).fillna({"n_rows": 0})
 
 
 def reported_mix(

@@ -4,3 +4,22 @@
 a new folder under ``spark.checkpoint.dir``; call the job behind it to choose the paths. Beside
 each module, ``<module>_sql`` states the same results in DuckDB SQL, and the tests compare the two.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = ("ingestion", "processing", "quality", "features", "surplus", "models", "streams")
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that the modules of this package define."""
+    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

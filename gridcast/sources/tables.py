@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridcast.domain import COUNTRY_IDS, NATIONAL_AREAS
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 _MASTER = (
     "row_id bigint, ts timestamp_ntz, zone_id bigint, area_id string, unit_name string, "
     "psr_type string, quantity double, written_at timestamp_ntz"
@@ -65,9 +67,14 @@ class Tables:
         return self["zones"], self["countries"]
 
     def stream(self, name: str, **options: str) -> DataFrame:
-        """Read a table as a stream of its files; ``options`` go to Spark's file source."""
-        # The file source takes a folder or a glob, so a single file has to be named as a glob.
+        """Read a table as a stream of its files; ``options`` go to Spark's file source.
+
+        Without options, a backlog is worked off in batches whose size suits the cluster.
+        """
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        options = options or {"maxBytesPerTrigger": str(batch_bytes)}
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        # The file source takes a folder or a glob, so a single file has to be named as a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
 

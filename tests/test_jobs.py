@@ -238,6 +238,12 @@ def test_failed_stage_leaves_nothing_and_a_restart_skips_finished_ones(
     assert 0 < len(run(("2022-01-01", "2022-12-31"))) < len(resumed)
 
 
+def test_command_line_saves_a_query(spark, tables, tmp_path):
+    cli.main(["query", "quarantine_point_rows", tables.folder, "--save", str(tmp_path / "out")])
+    expected = run_sql(tables.folder, ingestion_sql.QUARANTINE_POINT_ROWS)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
 def test_cluster_session_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
