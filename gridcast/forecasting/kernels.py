@@ -10,20 +10,21 @@ from gridcast.functions.seasons import SEASON_DECIMALS
 _STEPS_PER_FEATURE = 50
 
 
-def week_and_day(hours: np.ndarray) -> np.ndarray:
-    """ISO week and day of month, as two columns, of hours counted from 1970."""
-    days = (hours // 24).astype("datetime64[D]")
+def week_and_day(day_numbers: np.ndarray) -> np.ndarray:
+    """ISO week and day of month, as two columns, of days counted from 1970."""
+    days = day_numbers.astype("datetime64[D]")
     # An ISO week belongs to the year of its Thursday, and 1970 began on one.
-    thursdays = days + 3 - (days.astype(np.int64) + 3) % 7
+    thursdays = days + 3 - (day_numbers + 3) % 7
     weeks = (thursdays - thursdays.astype("datetime64[Y]")).astype(np.int64) // 7
     return np.column_stack([weeks, (days - days.astype("datetime64[M]")).astype(np.int64)]) + 1
 
 
 def calendar_features(hours: np.ndarray, first_hour: int, periods: tuple[int, int]) -> np.ndarray:
     """The trend since ``first_hour``, then sine and cosine of the week, then of the day."""
-    week, day = (2 * np.pi * week_and_day(hours) / periods).T
+    days, day_of_hour = np.unique(hours // 24, return_inverse=True)
+    week, day = (2 * np.pi * week_and_day(days) / periods).T
     seasons = np.round([np.sin(week), np.cos(week), np.sin(day), np.cos(day)], SEASON_DECIMALS)
-    return np.column_stack([hours - first_hour + 1, *seasons])
+    return np.column_stack([hours - first_hour + 1, *seasons[:, day_of_hour]])
 
 
 def lagged(values: np.ndarray, n_lags: int) -> np.ndarray:
@@ -78,8 +79,9 @@ class Moments:
 
 def block_moments(values: np.ndarray, calendar: np.ndarray, n_lags: int) -> Moments:
     """The moments of the values after the first ``n_lags``, whose ``calendar`` rows are given."""
-    lags = lagged(values, n_lags)
-    return Moments.of(np.hstack([lags[:, :1], calendar[: len(lags)], lags[:, 1:]]))
+    target, *lags = lagged(values, n_lags).T
+    # Built column by column, so that the reductions run over contiguous memory.
+    return Moments.of(np.array([target, *calendar[: len(target)].T, *lags]).T)
 
 
 def inverse_ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Numbering and splitting in time order."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,31 +14,29 @@ TRAIN = "train"
 TEST = "test"
 
 
-def ordinal_index(hourly: DataFrame, first: int = 0, time: str = "ts") -> DataFrame:
-    """Add ``row_no``, counting from ``first``, to a table with one row per hour.
+def _numbered(hourly: DataFrame, first: int, time: str) -> tuple[DataFrame, int]:
+    """Number each month on its own, and shift it by the sizes of the earlier months.
 
-    Each month is numbered on its own and shifted by the sizes of the earlier months, so only
-    twelve counts a year meet in one place.
+    Only those sizes, twelve a year, are fetched. Also returns the number of rows.
     """
-    by_month = hourly.withColumn("_month", F.trunc(F.col(time).cast("date"), "month"))
-    sizes = by_month.groupBy("_month").count().agg(F.collect_list(F.struct("_month", "count")))
-    earlier = F.aggregate(
-        F.filter("_sizes", lambda size: size["_month"] < F.col("_month")),
-        F.lit(first - 1).cast("long"),
-        lambda total, size: total + size["count"],
-    )
-    return (
-        by_month.withColumn("row_no", F.row_number().over(in_time_order(["_month"], time)))
-        .withColumn("_sizes", sizes.scalar())
-        .select((earlier + F.col("row_no")).alias("row_no"), *hourly.columns)
-    )
+    by_month = hourly.withColumn("_month", F.year(time) * 12 + F.month(time))
+    sizes = dict(sorted(by_month.groupBy("_month").count().collect()))
+    before = list(accumulate(sizes.values(), initial=first - 1))[:-1]
+    shift = F.map_from_arrays(F.lit(np.array(list(sizes), "i4")), F.lit(np.array(before, "i8")))
+    row_no = shift[F.col("_month")] + F.row_number().over(in_time_order(["_month"], time))
+    return by_month.select(row_no.alias("row_no"), *hourly.columns), sum(sizes.values())
+
+
+def ordinal_index(hourly: DataFrame, first: int = 0, time: str = "ts") -> DataFrame:
+    """Add ``row_no``, counting from ``first`` in time order, to a table with one row per hour."""
+    return _numbered(hourly, first, time)[0]
 
 
 def chronological_split(hourly: DataFrame, train_share: float = 0.8, time: str = "ts") -> DataFrame:
     """Add ``row_no`` and ``split``: ``train`` for the first ``floor(share * n)``, then ``test``."""
-    n_train = share_of(hourly.agg(F.count("*")).scalar(), train_share)
-    split = F.when(F.col("row_no") < n_train, TRAIN).otherwise(TEST)
-    return ordinal_index(hourly, time=time).withColumn("split", split)
+    numbered, n_rows = _numbered(hourly, 0, time)
+    is_train = F.col("row_no") < share_of(F.lit(n_rows), train_share)
+    return numbered.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
 
 
 def _trend_and_training_rows(

@@ -172,6 +172,11 @@ def load_series(master_load: DataFrame, zones: DataFrame) -> DataFrame:
     return clean_load(master_load, zones).where(F.col("load_mw").isNotNull()).drop("is_known")
 
 
+def measures_of(table: DataFrame) -> dict[str, str]:
+    """The measures that a model input, or a selection of its columns, holds."""
+    return {measure: name for measure, name in MEASURES.items() if name in table.columns}
+
+
 def select_series(table: DataFrame, zone_id: int, measure: str) -> DataFrame:
     """One zone's ``ts`` and ``value`` of one measure of the model input."""
     value = F.col(MEASURES[measure]).alias("value")

@@ -44,15 +44,15 @@ class Storage:
         system, location = self._locate(pattern)
         return bool(system.globStatus(location))
 
-    def holds(self, path: str, suffix: str) -> bool:
-        """Whether the first data file at or below ``path`` has a name that ends in ``suffix``."""
+    def first_data_file(self, path: str) -> str:
+        """A file at or below ``path`` that shows its format, or ``path`` if there is none."""
         system, location = self._locate(path)
         files = system.listFiles(location, True)
         while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name.endswith(suffix)
-        return False
+            file = files.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                return file.toString()
+        return path
 
     def fingerprint(self, path: str) -> str:
         """Text that changes when files under ``path`` are added, removed or resized."""

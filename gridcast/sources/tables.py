@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.domain import COUNTRY_IDS, NATIONAL_AREAS
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+_BATCH_FILES_PER_CORE = 8
 
 _MASTER = (
     "row_id bigint, ts timestamp_ntz, zone_id bigint, area_id string, unit_name string, "
@@ -71,8 +71,8 @@ class Tables:
 
         Without options, a backlog is worked off in batches whose size suits the cluster.
         """
-        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        options = options or {"maxBytesPerTrigger": str(batch_bytes)}
+        batch_files = self.spark.sparkContext.defaultParallelism * _BATCH_FILES_PER_CORE
+        options = options or {"maxFilesPerTrigger": str(batch_files)}
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
         # The file source takes a folder or a glob, so a single file has to be named as a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

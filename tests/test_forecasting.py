@@ -63,9 +63,9 @@ def test_solution_is_optimal_even_for_collinear_features(seed, n_rows, rank, siz
 
 
 def test_week_and_day_follow_the_calendar():
-    hours = np.arange(-400 * 24, 60 * 366 * 24, 23)
-    times = [datetime(1970, 1, 1) + timedelta(hours=int(number)) for number in hours]
-    assert kernels.week_and_day(hours).tolist() == [[t.isocalendar().week, t.day] for t in times]
+    days = np.arange(-400, 60 * 366)
+    times = [datetime(1970, 1, 1) + timedelta(days=int(number)) for number in days]
+    assert kernels.week_and_day(days).tolist() == [[t.isocalendar().week, t.day] for t in times]
 
 
 @given(st.integers(93, 2000))
@@ -118,6 +118,13 @@ def test_hours_with_missing_lags_are_not_guessed(spark):
     assert is_null == [False] * 10 + [True] * 72 + [False] * 17
 
 
+def test_lags_run_on_across_blocks_and_never_across_zones(spark):
+    panel = panel_of(spark, {1: range(2200), 2: range(5000, 5073), 3: range(72)})
+    table = features.feature_table(panel, KEYS, "load_mw").select("zone_id", "trend", "lags")
+    expected = [(1, n + 1, list(range(n - 1, n - 73, -1))) for n in range(72, 2200)]
+    assert_same_rows(table, [*expected, (2, 73, list(range(5071, 4999, -1)))])
+
+
 def test_fit_agrees_with_mllib_on_the_feature_table(spark):
     panel = panel_of(spark, {1: daily_wave(600)})
     table = features.scale_features(features.feature_table(panel, KEYS, "load_mw", 6), KEYS)
