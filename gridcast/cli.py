@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,11 @@ from gridcast.queries import catalogue
 from gridcast.session import build_session
 from gridcast.sources.csv_tables import read_countries, read_zones
 
+_OUTPUT_NAMES = [field.name for field in fields(end_to_end.Outputs)]
+_OUTPUT_OPTIONS = [f"--{name.replace('_', '-')}" for name in _OUTPUT_NAMES]
+
 _OPTIONS = {
+    **dict.fromkeys(_OUTPUT_OPTIONS, {"metavar": "PATH", "help": "default: inside output"}),
     "--start": {"default": DEFAULT_PERIOD[0], "help": "first day (default: %(default)s)"},
     "--end": {"default": DEFAULT_PERIOD[1], "help": "day after the last (default: %(default)s)"},
     "--zones": {"help": "zone register, CSV or Parquet (default: one zone per country)"},
@@ -56,7 +61,8 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, process, train and predict, skipping the stages that have finished."""
-    outputs = end_to_end.Outputs.under(args.output)
+    chosen = {name: path for name in _OUTPUT_NAMES if (path := getattr(args, name))}
+    outputs = replace(end_to_end.Outputs.under(args.output), **chosen)
     end_to_end.documents_to_predictions(
         spark, args.start, args.end, args.documents, outputs, args.zones, args.countries
     )
@@ -77,7 +83,10 @@ _COMMANDS = {
     "process": (_process, ["generation", "load", "model_input", "train", "test", "--zones"]),
     "train": (_train, ["model_input", "models", "--estimator", "--alpha"]),
     "predict": (_predict, ["models", "by_position", "by_time", "--zones", "--countries"]),
-    "run": (_run, ["documents", "output", "--start", "--end", "--zones", "--countries"]),
+    "run": (
+        _run,
+        ["documents", "output", "--start", "--end", "--zones", "--countries", *_OUTPUT_OPTIONS],
+    ),
 }
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Readings take many times their Parquet size in memory; broadcasts must be judged by that.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Late readings always count, so streaming state is never evicted and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -28,7 +28,8 @@ class DocumentIngest(StreamJob):
 
     A later usable fetch of a request replaces all that the earlier one gave. To make that
     possible the job keeps each request's current document, and each current document's share of
-    every hour; the hours that a batch touches are summed again from those shares.
+    every hour; the hours that a batch touches are summed again from those shares. A withdrawn
+    share, and an hour that is left without any, has no quantity and is deleted.
     """
 
     def __init__(self, folder: str, zones: DataFrame, start: Instant, end: Instant):

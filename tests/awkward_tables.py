@@ -70,6 +70,7 @@ BODIES = [
     ("A75", _PREFIXED, "ok"),
     ("A75", document(f"<Wrapper>{_SERIES}</Wrapper>", _SERIES), "ok"),
     ("A75", _GOOD.replace("GL_MarketDocument", "Other_MarketDocument"), "ok"),
+    ("A75", document("<Wrapper><TimeSeries/></Wrapper>"), "ok"),
     ("A75", document(generation_series()), "ok"),
     ("A75", document("<TimeSeries/>", generation_series(period(points=()), period())), "ok"),
     ("A75", document(generation_series(period(resolution="PT15M", points=_ODD_POINTS))), "ok"),
@@ -91,6 +92,8 @@ BODIES = [
     ("A75", _GOOD + _GOOD, "malformed"),
     ("A75", _GOOD.replace("</Point>", ""), "malformed"),
     ("A75", _GOOD.replace("MAW", "&nope;"), "malformed"),
+    ("A75", document("<undeclared:note/>", _SERIES), "malformed"),
+    ("A75", _GOOD.replace("<Period>", '<Period undeclared:id="1">'), "malformed"),
     ("A75", document(), "empty"),
     ("A75", document(_SERIES, namespace="urn:other"), "empty"),
     ("A75", _GOOD.replace("<TimeSeries>", '<TimeSeries xmlns="urn:other">'), "empty"),

@@ -204,8 +204,11 @@ def test_whole_run_equals_the_jobs_on_brute_force_masters(spark, folders, tmp_pa
     assert_same_rows(models.documents_to_predictions(spark, folders["medium"]), expected, 1e-7)
 
 
-def test_whole_run_without_documents_predicts_nothing(spark, folders):
-    assert rows_of(models.documents_to_predictions(spark, folders["empty"])) == []
+def test_whole_run_without_documents_predicts_nothing(spark, folders, tmp_path):
+    documents, moved = f"{folders['empty']}/market_documents.parquet", tmp_path / "moved.json"
+    cli.main(["run", documents, str(tmp_path / "out"), "--predictions", str(moved)])
+    assert json.loads(moved.read_text()) == {"target": {}}
+    assert spark.read.parquet(end_to_end.Outputs.under(str(tmp_path / "out")).leaders).isEmpty()
 
 
 def test_failed_stage_leaves_nothing_and_a_restart_skips_finished_ones(
