@@ -111,6 +111,14 @@ def test_training_binds_csv_columns_by_name_and_reports_skipped_series(spark, tm
     assert f"'{INCOMPLETE}': 1" in caplog.text
 
 
+@pytest.mark.parametrize(("n_hours", "n_leaders"), [(91, 0), (92, 18)])
+def test_leaders_need_two_training_hours(tables, tmp_path, n_hours, n_leaders):
+    in_range = F.col("ts").between(instant(hour(0)), instant(hour(n_hours - 1)))
+    short = model_input(*tables.masters_and_zones()).where(in_range)
+    store = train.train_models(short, str(tmp_path))
+    assert predict.predicted_leaders(store, *tables.registers()).count() == n_leaders
+
+
 def test_missing_column_is_named(spark, tmp_path):
     path = write_rows(tmp_path / "data.csv", ["Time", "CountryID", *GREEN_TYPES], [])
     with pytest.raises(ValueError, match="lacks the columns load_mw"):
