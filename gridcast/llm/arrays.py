@@ -141,6 +141,10 @@ class Texts:
     def __iter__(self) -> Iterator[bytes]:
         return map(self.__getitem__, range(len(self)))
 
+    def take(self, numbers: np.ndarray) -> "Texts":
+        """The texts with these numbers."""
+        return Texts.of(binary_array(self.data, self.bounds).take(numbers))
+
     def batches(self, max_bytes: int) -> Iterator["Texts"]:
         """The same texts, whole and in order, in batches of about ``max_bytes``."""
         for first, last in portions(self.bounds, max_bytes):

@@ -11,10 +11,10 @@ any length to their end in a few passes.
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.frames import named, store_and_count, text_bytes, with_group_totals
+from gridcast.llm.frames import named, rows_with_ids, store_and_count, text_bytes, with_group_totals
 
 _WIDENING = 16
 _WIDEST_DIGIT = 1 << 28
@@ -70,11 +70,8 @@ def drop_exact_duplicates(
 
     Of rows that share an id, the one with the least text stays. Rows without an id go.
     """
-    kept = exact_duplicates(docs, id_col, text_col, fold_case).where("kept").select("doc_id")
-    rows = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    same_id = Window.partitionBy("doc_id").orderBy(F.col("row")[text_col])
-    numbered = rows.join(kept, "doc_id", "left_semi").withColumn("n", F.row_number().over(same_id))
-    return numbered.where("n = 1").select("row.*")
+    kept = exact_duplicates(docs, id_col, text_col, fold_case).where("kept")
+    return rows_with_ids(docs, kept, id_col, text_col)
 
 
 def _split(pending: DataFrame, width: int, fold_case: bool) -> DataFrame:

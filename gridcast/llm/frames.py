@@ -62,6 +62,14 @@ def annotate(
     return docs.select(*columns_except(docs, schema.names), fields)
 
 
+def rows_with_ids(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One unchanged row of ``docs`` for each ``doc_id`` of ``chosen``: that with the least text."""
+    rows = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    same_id = Window.partitionBy("doc_id").orderBy(F.col("row")[text_col])
+    wanted = rows.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return wanted.withColumn("n", F.row_number().over(same_id)).where("n = 1").select("row.*")
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder, where it outlives any executor, and return a scan of it.
 

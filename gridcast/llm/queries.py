@@ -6,17 +6,26 @@ operator returns texts or token ids, a report gives their SHA-256, so that runs
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import bpe
 from gridcast.llm.exact_dedup import exact_duplicates, fold_ascii
 from gridcast.llm.html_text import extract_text
+from gridcast.llm.jaccard_join import JaccardJoin
 from gridcast.llm.mixing import schedule_sources
+from gridcast.llm.pii import replace_personal_data
+from gridcast.llm.quality_classifier import QualityClassifier
 from gridcast.llm.quality_rules import assess_quality
+from gridcast.llm.substring_dedup import remove_repeated_passages
+from gridcast.llm.toxicity import ToxicityClassifier
+from gridcast.llm.training import labelled_sample
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# Whoever knows the key can test guesses against surrogates. Pass a secret one for real data.
+DEMONSTRATION_KEY = "gridcast demonstration key"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read one of the corpus tables."""
@@ -29,6 +38,22 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.load(os.path.join(folder, WORD_TOKENIZER))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic; a third of the labels is held out of training."""
+    return _classify(spark, data_dir, ToxicityClassifier, "toxic", _id_checksum() % 3 == 1, 0.7)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occurred earlier."""
+    return remove_repeated_passages(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and how many copies there are."""
     docs = read_table(spark, data_dir)
@@ -48,6 +73,22 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_sources(read_table(spark, data_dir).select("doc_id", "source"))
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be good; a fifth of the labels is held out of training."""
+    return _classify(spark, data_dir, QualityClassifier, "quality", _id_checksum() % 5 == 0, 0.3)
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str, key: str = DEMONSTRATION_KEY) -> DataFrame:
+    """Every document with its personal data and secrets replaced, and how many there were."""
+    docs = replace_personal_data(read_table(spark, data_dir).select("doc_id", "text"), key)
+    return docs.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, a similarity of 0.75 or more."""
+    return JaccardJoin().components(read_table(spark, data_dir))
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the laid-out visible text of every web page."""
     pages = extract_text(read_table(spark, data_dir, "pages"))
@@ -63,3 +104,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string"))
+
+
+def _classify(
+    spark: SparkSession, data_dir: str, classifier: type, label: str, held_out: Column, cut: float
+) -> DataFrame:
+    """Learn ``label`` from the rows that are not held out, and score every document."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    sample = labelled_sample(docs, read_table(spark, data_dir, "labels").where(~held_out), label)
+    predicted = (F.col("score") >= cut).cast("int").alias("predicted")
+    scored = classifier.fit(sample).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
