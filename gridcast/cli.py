@@ -7,12 +7,28 @@ from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
-from gridcast.domain import DEFAULT_PERIOD
-from gridcast.forecasting.spec import ESTIMATORS, Estimator
-from gridcast.jobs import end_to_end, ingest, predict, process, train
+from gridcast.domain import DEFAULT_PERIOD, MEASURES
+from gridcast.forecasting.selection import trace_single_series
+from gridcast.forecasting.spec import DEFAULT_LAGS, DEFAULT_TEST_SHARE, ESTIMATORS, Estimator
+from gridcast.jobs import end_to_end, ingest, intake, maintain, predict, process, train
+from gridcast.operators.grid import HourRange
+from gridcast.plans import wide
+from gridcast.plans.model_input import select_series
+from gridcast.plans.points import point_lines
 from gridcast.queries import catalogue
 from gridcast.session import build_session
-from gridcast.sources.csv_tables import read_countries, read_zones
+from gridcast.sources.csv_tables import (
+    UNREADABLE,
+    read_countries,
+    read_master,
+    read_model_input,
+    read_zones,
+    write_csv,
+)
+from gridcast.sources.model_store import ModelStore
+from gridcast.sources.point_files import read_point_folder
+from gridcast.sources.storage import Storage
+from gridcast.workspace import materialize
 
 _OUTPUT_NAMES = [field.name for field in fields(end_to_end.Outputs)]
 _OUTPUT_OPTIONS = [f"--{name.replace('_', '-')}" for name in _OUTPUT_NAMES]
@@ -27,9 +43,26 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a zone that is not registered"},
     "--estimator": {"choices": ESTIMATORS, "default": "lasso"},
     "--alpha": {"type": float, "default": 1.0, "help": "penalty (default: %(default)s)"},
+    "--lags": {"type": int, "default": DEFAULT_LAGS, "help": "hours (default: %(default)s)"},
+    "--test-share": {"type": float, "default": DEFAULT_TEST_SHARE, "help": "default: %(default)s"},
+    "--first-hour": {"help": "first hour of all grids (default: that of the data)"},
+    "--last-hour": {"help": "last hour of all grids (default: that of the data)"},
+    "--green-header": {"help": "name of a green energy column, with {id} or {code}"},
+    "--load-header": {"help": "name of a load column, with {id} or {code}"},
+    "--first-position": {"type": int, "default": 0, "help": "first key (default: %(default)s)"},
+    "--first-index": {"type": int, "default": 1, "help": "first key (default: %(default)s)"},
+    "--batch-id": {"help": "a name for these points, by which a rerun finds its step"},
+    "--seed-masters": {"nargs": 2, "metavar": ("GENERATION", "LOAD"), "help": "start the history"},
+    "zone_id": {"type": int},
+    "measure": {"choices": MEASURES},
 }
 
 
+def _headers(args: argparse.Namespace, usual: wide.Headers) -> wide.Headers:
+    green, load = args.green_header or usual.green_energy, args.load_header or usual.load
+    return replace(usual, green_energy=green, load=load)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn landed XML responses into point files and the hourly masters."""
     landed, zones = ingest.read_documents(spark, args.documents), read_zones(spark, args.zones)
@@ -41,22 +74,74 @@ def _masters(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest.ingest_point_folder(args.folder, read_zones(spark, args.zones), args.output, args.strict)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import two folders of master CSV files into one typed table."""
+    intake.import_masters(spark, args.generation, args.load, args.output)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Part the two masters into sound rows and faulty ones."""
+    paths = args.load, args.generation
+    Storage(spark).require_separate(*paths, args.output)
+    masters = (intake.read_indexed_master(spark, path).drop(UNREADABLE) for path in paths)
+    intake.screen_masters(*masters, read_zones(spark, args.zones), args.output)
+
+
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the model input and the wide train and test files from the two masters."""
     paths = args.generation, args.load, args.model_input, args.train, args.test
-    process.process_masters(spark, *paths, read_zones(spark, args.zones))
+    hours, headers = HourRange(args.first_hour, args.last_hour), _headers(args, wide.BY_ID)
+    process.process_masters(spark, *paths, read_zones(spark, args.zones), hours, headers)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and store a forecaster for every zone and measure."""
     estimator = Estimator(args.estimator, args.alpha)
-    train.train_from_path(spark, args.model_input, args.models, estimator)
+    paths = args.model_input, args.models
+    train.train_from_path(spark, *paths, estimator, args.test_share, args.lags)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train challengers, and store the better model of every series for serving."""
+    panel, current = read_model_input(spark, args.model_input), ModelStore(spark, args.models)
+    estimator = Estimator(args.estimator, args.alpha)
+    train.retrain_and_promote(panel, current, args.output, args.lags, args.test_share, estimator)
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit one series alone, and write its history, fitted values and forecast as CSV."""
+    Storage(spark).require_separate(args.model_input, args.output)
+    series = select_series(read_model_input(spark, args.model_input), args.zone_id, args.measure)
+    traced = trace_single_series(materialize(series, "series"), "value", args.estimator)
+    write_csv(traced.orderBy("ts"), args.output)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the predicted leader of each held-out hour as two JSON files."""
     registers = read_zones(spark, args.zones), read_countries(spark, args.countries)
-    predict.predict_from_path(spark, args.models, args.by_position, args.by_time, *registers)
+    paths = args.models, args.by_position, args.by_time
+    predict.predict_from_path(spark, *paths, *registers, args.first_position)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new point files into the stored history, and predict the leader of each new hour."""
+    history = maintain.hourly_history(spark, args.history)
+    if args.seed_masters:
+        generation, load = (read_master(spark, path) for path in args.seed_masters)
+        maintain.store_history(history, load, generation)
+    lines = point_lines(*read_point_folder(spark, args.points))
+    registers = read_zones(spark, args.zones), read_countries(spark, args.countries)
+    paths = args.models, args.by_position, args.by_time
+    predict.predict_new_hours(history, lines, *paths, *registers, args.batch_id)
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the test file headed by country code, and the next hour's leader for each row."""
+    zones, countries = read_zones(spark, args.zones), read_countries(spark, args.countries)
+    masters = read_master(spark, args.load), read_master(spark, args.generation)
+    rows, headers = process.split_wide_dataset(*masters, zones), _headers(args, wide.BY_CODE)
+    paths = args.models, args.test, args.predictions
+    predict.deliver_test_file(rows, *paths, zones, countries, headers, args.first_index)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,16 +162,31 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+_REGISTERS = "--zones --countries"
+_HEADERS = "--green-header --load-header"
+_MODEL = "--estimator --alpha --lags --test-share"
 _COMMANDS = {
-    "ingest": (_ingest, ["documents", "output", "--start", "--end", "--zones"]),
-    "masters": (_masters, ["folder", "--output", "--zones", "--strict"]),
-    "process": (_process, ["generation", "load", "model_input", "train", "test", "--zones"]),
-    "train": (_train, ["model_input", "models", "--estimator", "--alpha"]),
-    "predict": (_predict, ["models", "by_position", "by_time", "--zones", "--countries"]),
-    "run": (
-        _run,
-        ["documents", "output", "--start", "--end", "--zones", "--countries", *_OUTPUT_OPTIONS],
+    "ingest": (_ingest, "documents output --start --end --zones"),
+    "masters": (_masters, "folder --output --zones --strict"),
+    "import": (_import, "generation load output"),
+    "screen": (_screen, "generation load output --zones"),
+    "process": (
+        _process,
+        f"generation load model_input train test --zones --first-hour --last-hour {_HEADERS}",
+    ),
+    "train": (_train, f"model_input models {_MODEL}"),
+    "retrain": (_retrain, f"model_input models output {_MODEL}"),
+    "trace": (_trace, "model_input zone_id measure output --estimator"),
+    "predict": (_predict, f"models by_position by_time {_REGISTERS} --first-position"),
+    "update": (
+        _update,
+        f"history points models by_position by_time {_REGISTERS} --seed-masters --batch-id",
+    ),
+    "deliver": (
+        _deliver,
+        f"generation load models test predictions {_REGISTERS} {_HEADERS} --first-index",
     ),
+    "run": (_run, f"documents output --start --end {_REGISTERS} {' '.join(_OUTPUT_OPTIONS)}"),
 }
 
 
@@ -96,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for argument in arguments:
+        for argument in arguments.split():
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
 
     by_name = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)

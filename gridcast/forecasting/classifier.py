@@ -5,6 +5,7 @@ It has to earn its place: the best rule on a single threshold is found as well,
 gets more training rows right.
 """
 
+import logging
 import operator
 from collections.abc import Sequence
 from functools import partial
@@ -23,16 +24,21 @@ from gridcast.operators.ordering import TRAIN
 from gridcast.operators.ranking import SCORE_DECIMALS
 from gridcast.workspace import materialize, run_together
 
+log = logging.getLogger(__name__)
+
 
 class _Candidate(NamedTuple):
     n_right: int
     predictions: DataFrame
 
 
-def classify_next_leader(wide: DataFrame, leaders: DataFrame, columns: Sequence[str]) -> DataFrame:
+def classify_next_leader(
+    wide: DataFrame, leaders: DataFrame, columns: Sequence[str], max_iterations: int = 200
+) -> DataFrame:
     """Label each wide row with the next hour's leader, learn from the train rows, and predict all.
 
     ``predicted`` is always a label seen in training, or null if there was nothing to learn from.
+    A warning tells if the regression has not converged after ``max_iterations``.
     """
     # Sums differ in their last bit from run to run, which must not offer a new threshold.
     values = F.array(*(F.round(name, SCORE_DECIMALS) for name in columns)).alias("values")
@@ -43,8 +49,11 @@ def classify_next_leader(wide: DataFrame, leaders: DataFrame, columns: Sequence[
     if len(labels) < 2:
         best = rows.withColumn("predicted", F.lit(labels[0] if labels else None))
     else:
-        learners = (partial(learn, rows, labels) for learn in (_logistic, _single_threshold))
-        candidates = run_together(rows.sparkSession, *learners)
+        candidates = run_together(
+            rows.sparkSession,
+            partial(_logistic, rows, labels, max_iterations),
+            partial(_single_threshold, rows, labels),
+        )
         best = max(candidates, key=operator.attrgetter("n_right")).predictions
     return best.select("ts", "split", "label", F.col("predicted").cast("long"))
 
@@ -53,14 +62,17 @@ def _training(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == TRAIN)
 
 
-def _logistic(rows: DataFrame, labels: list[int]) -> _Candidate:
+def _logistic(rows: DataFrame, labels: list[int], max_iterations: int) -> _Candidate:
     """Fit with MLlib, but score in SQL: its model holds the session, which may not serialise."""
     inputs = F.concat("values", F.array(*on_circle("hour", F.hour("ts"), 24).values()))
     examples = _training(rows).select(
         array_to_vector(inputs).alias("features"),
         (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label"),
     )
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30).fit(examples)
+    learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=max_iterations)
+    model = learner.fit(examples)
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("The leader regression did not converge in %d iterations", max_iterations)
 
     def score(weights: np.ndarray, intercept: float) -> Column:
         terms = F.zip_with(inputs, F.lit(weights), lambda value, weight: value * weight)

@@ -4,6 +4,7 @@ Each block of a series is reduced to the moments of its training rows. The momen
 then added up and solved. That is exact, so the block size changes no result.
 """
 
+import logging
 import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridcast.forecasting import kernels
@@ -26,6 +27,9 @@ from gridcast.forecasting.spec import (
 )
 from gridcast.functions.clock import hour_number, hour_start
 from gridcast.operators import in_time_order, whole_series
+from gridcast.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 # A fit is ``fitted`` if it is proven within this relative distance of the minimum.
 ACCURACY = 1e-6
@@ -37,7 +41,7 @@ TOO_SHORT = "skipped_too_short"
 
 _SERIES_FIELDS = (
     "measure string, fold int, first_hour bigint, week_period int, day_period int, "
-    "n_train bigint, n_test bigint"
+    "n_train bigint, n_test bigint, last_test_hour bigint"
 )
 _BLOCK_FIELDS = (
     f"{_SERIES_FIELDS}, block bigint, is_complete boolean, moments array<double>, "
@@ -75,9 +79,11 @@ def fit_models(
         {
             "first_ts": hour_start("first_hour"),
             "last_train_ts": hour_start(F.col("first_hour") + n_lags + F.col("n_train") - 1),
+            "last_test_ts": hour_start("last_test_hour"),
+            "n_lags": F.lit(n_lags),
             "feature_names": F.split(F.lit(",".join(feature_names(n_lags))), ","),
         }
-    ).drop("first_hour")
+    ).drop("first_hour", "last_test_hour")
 
 
 def usable_models(fits: DataFrame) -> DataFrame:
@@ -85,6 +91,16 @@ def usable_models(fits: DataFrame) -> DataFrame:
     return fits.where(F.col("status").isin(FITTED, INEXACT))
 
 
+def reported_models(fits: DataFrame) -> DataFrame:
+    """Carry out the fits once, warn of any that missed the accuracy, and return the models."""
+    seen = Observation()
+    counted = usable_models(fits).observe(seen, F.count_if(F.col("status") == INEXACT).alias("n"))
+    models = materialize(counted, "models")
+    if n_inexact := seen.get["n"]:
+        log.warning("%d fits are not proven within %g of their minimum", n_inexact, ACCURACY)
+    return models
+
+
 def _with_extent(panel: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """Tell each row where its series starts and ends, and its largest week and day."""
     facts = {
@@ -131,6 +147,7 @@ def _block_moments(
                 row.update(measure=measure, fold=fold.number, is_complete=is_complete)
                 row["n_train"] = max(fold.train_end - n_lags, 0)
                 row["n_test"] = fold.test_end - fold.train_end
+                row["last_test_hour"] = extent["first_hour"] + fold.test_end - 1
                 history = values[hours < extent["first_hour"] + fold.train_end]
                 if is_complete and len(history) > n_lags:
                     row["moments"] = packed_moments(history.tobytes())
@@ -172,7 +189,9 @@ def _fit_rows(blocks: list[dict], estimators: Sequence[Estimator]) -> list[dict]
     total = reduce(operator.add, (block["moments"] for block in training))
     for row, estimator in zip(rows, estimators, strict=True):
         l1, l2, scale = estimator.weights(total.count)
-        intercept, coefficients, objective, gap = kernels.fit(total, l1, l2)
+        intercept, coefficients, objective, gap = kernels.fit(
+            total, l1, l2, estimator.steps_per_feature
+        )
         row.update(
             status=FITTED if gap <= ACCURACY * objective else INEXACT,
             intercept=intercept,

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from gridcast.forecasting.spec import Estimator
 from gridcast.functions.seasons import SEASON_DECIMALS
 
-_STEPS_PER_FEATURE = 50
-
 
 def week_and_day(day_numbers: np.ndarray) -> np.ndarray:
     """ISO week and day of month, as two columns, of days counted from 1970."""
@@ -90,7 +89,9 @@ def inverse_ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
 
 
-def fit(moments: Moments, l1: float, l2: float) -> tuple[float, np.ndarray, float, float]:
+def fit(
+    moments: Moments, l1: float, l2: float, steps_per_feature: int = Estimator.steps_per_feature
+) -> tuple[float, np.ndarray, float, float]:
     """Minimise ``mse/2 + l1*|b| + l2*b²/2`` on min-max scaled features.
 
     Returns the intercept, the coefficients, the objective, and the duality gap: a proven bound on
@@ -100,7 +101,8 @@ def fit(moments: Moments, l1: float, l2: float) -> tuple[float, np.ndarray, floa
     covariance = moments.scatter / moments.count
     gram = covariance[1:, 1:] * np.outer(scale, scale) + l2 * np.eye(len(scale))
     cross = covariance[0, 1:] * scale
-    beta = _active_set(gram, cross, l1) if l1 else np.linalg.solve(gram, cross)
+    max_steps = steps_per_feature * len(cross)
+    beta = _active_set(gram, cross, l1, max_steps) if l1 else np.linalg.solve(gram, cross)
 
     pull = cross - gram @ beta
     squares = max(covariance[0, 0] - beta @ (cross + pull), 0.0)
@@ -114,7 +116,7 @@ def fit(moments: Moments, l1: float, l2: float) -> tuple[float, np.ndarray, floa
     return float(intercept), beta, float(squares / 2 + penalty), max(float(gap), 0.0)
 
 
-def _active_set(gram: np.ndarray, cross: np.ndarray, l1: float) -> np.ndarray:
+def _active_set(gram: np.ndarray, cross: np.ndarray, l1: float, max_steps: int) -> np.ndarray:
     """The active-set method for the lasso (Osborne, Presnell and Turlach, 2000).
 
     Hourly lags are so correlated that coordinate descent needs many thousands of sweeps. This
@@ -126,7 +128,7 @@ def _active_set(gram: np.ndarray, cross: np.ndarray, l1: float) -> np.ndarray:
     # The damping only steadies steps through collinear features; later steps correct for it.
     damped = gram + np.diag(1e-13 * gram.diagonal())
     is_settled = True
-    for _ in range(_STEPS_PER_FEATURE * len(cross)):
+    for _ in range(max_steps):
         pull = cross - gram @ beta
         if is_settled:
             excess = np.where(signs == 0, np.abs(pull) - l1, np.abs(pull - l1 * signs))

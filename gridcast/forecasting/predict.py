@@ -1,5 +1,6 @@
 """Applying fitted models: one hour ahead from actual values, or recursively past the data."""
 
+import operator
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from gridcast.forecasting import kernels
 from gridcast.forecasting.blocks import BLOCK_HOURS, block_of, in_blocks, result_schema
 from gridcast.forecasting.spec import CALENDAR_FEATURES, DEFAULT_LAGS
+from gridcast.functions import ColumnOrName
 from gridcast.functions.clock import add_hours, hour_number, hour_start
 from gridcast.functions.numbers import root_mean_square
 from gridcast.functions.seasons import seasonal_fourier
+from gridcast.operators.grid import Span
+from gridcast.operators.reshape import append
 
 # What tells the models of one panel key apart.
 MODEL_KEYS = ("measure", "fold", "estimator", "alpha")
@@ -21,7 +25,8 @@ MODEL_KEYS = ("measure", "fold", "estimator", "alpha")
 def _parameters() -> Column:
     return F.struct(
         hour_number("first_ts").alias("first_hour"),
-        (hour_number("last_train_ts") + 1).alias("next_hour"),
+        "_first",
+        "_last",
         "week_period",
         "day_period",
         "intercept",
@@ -42,6 +47,18 @@ def _linear_terms(model: dict, hours: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return offset + calendar @ calendar_weights, lag_weights
 
 
+def held_out_hours() -> Span:
+    """On a model's row, the hours that were set aside to test it."""
+    last = hour_number("last_test_ts")
+    return Span(F.greatest(hour_number("last_train_ts"), last - F.col("n_test")) + 1, last)
+
+
+def with_next_hour(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a row without values after the end of each series, so that its hour can be predicted."""
+    following = panel.groupBy(*keys).agg(add_hours(F.max("ts"), 1).alias("ts"))
+    return append(panel, following.where(F.col("ts").isNotNull()))
+
+
 def predict_one_step(
     models: DataFrame,
     panel: DataFrame,
@@ -50,21 +67,22 @@ def predict_one_step(
     carry: Sequence[str] = ("measure",),
     n_lags: int = DEFAULT_LAGS,
     block_hours: int = BLOCK_HOURS,
+    hours: Span | None = None,
 ) -> DataFrame:
-    """Predict the rows of ``panel`` in the ``n_test`` hours after each model's training.
+    """Predict the rows of ``panel`` in each model's ``hours``, by default the held-out ones.
 
     Gives ``keys``, the model columns in ``carry``, ``ts``, ``actual``, the ``previous`` hour's
     value and the ``prediction``. Lags are actual values; a prediction is null if one is absent.
-    Models meet their blocks in a shuffle, so neither side is broadcast.
+    No model may have more than ``n_lags``. Models meet their blocks in a shuffle, so neither side
+    is broadcast.
     """
-    first, last = hour_number("last_train_ts") + 1, hour_number("last_train_ts") + F.col("n_test")
-    scoring = models.where(F.col("n_test") > 0).select(
-        *keys,
-        *carry,
-        _parameters().withField("last_hour", last).alias("_model"),
-        F.explode(F.sequence(block_of(first, block_hours), block_of(last, block_hours))).alias(
-            "block"
-        ),
+    span = hours or held_out_hours()
+    first, last = F.col("_first"), F.col("_last")
+    own_blocks = F.sequence(block_of(first, block_hours), block_of(last, block_hours))
+    scoring = (
+        models.withColumns({"_first": span.first, "_last": span.last})
+        .where(first <= last)
+        .select(*keys, *carry, _parameters().alias("_model"), F.explode(own_blocks).alias("block"))
     )
     hourly = panel.select(*keys, hour_number("ts").alias("hour"), *measures.values())
     names = ("hour", "actual", "previous", "prediction")
@@ -82,12 +100,11 @@ def predict_one_step(
             model, start = row["_model"], row["block"] * block_hours
             values = np.full(n_lags + block_hours, np.nan)
             values[hours - start + n_lags] = block[measures[row["measure"]]].to_numpy()
-            earliest = max(start, model["next_hour"])
-            wanted = hours[(hours >= earliest) & (hours <= model["last_hour"])]
+            wanted = hours[(hours >= max(start, model["_first"])) & (hours <= model["_last"])]
             lags = kernels.lagged(values, n_lags)[wanted - start]
             base, weights = _linear_terms(model, wanted)
             row.update(hour=wanted, actual=lags[:, 0], previous=lags[:, 1])
-            row["prediction"] = base + lags[:, 1:] @ weights
+            row["prediction"] = base + lags[:, 1 : 1 + len(weights)] @ weights
         return pa.Table.from_pylist(rows, arrow_schema)
 
     blocks = in_blocks(hourly, n_lags, block_hours).groupBy(*keys, "block")
@@ -129,39 +146,30 @@ def forecast_ahead(models: DataFrame, n_steps: int) -> DataFrame:
     if n_steps < 1:
         raise ValueError(f"A forecast needs at least one step, not {n_steps}")
 
-    def path(model: dict) -> list[float]:
-        base, weights = _linear_terms(model, model["next_hour"] + np.arange(n_steps))
-        newest_first = np.concatenate([np.zeros(n_steps), model["last_values"]])
-        for step, slot in enumerate(range(n_steps, 0, -1)):
-            newest_first[slot - 1] = base[step] + newest_first[slot : slot + len(weights)] @ weights
-        return newest_first[:n_steps][::-1].tolist()
-
-    @F.arrow_udf("array<double>")
-    def paths(batch: pa.Array) -> pa.Array:
-        return pa.array([path(model) for model in batch.to_pylist()], pa.list_(pa.float64()))
+    def feed_back(lags: Column, step: Column) -> Column:
+        return F.concat(F.array(model_value(add_hours("last_train_ts", step), lags)), lags)
 
-    state = _parameters().withField("last_values", F.col("last_values"))
+    newest_first = F.aggregate(F.sequence(F.lit(1), F.lit(n_steps)), "last_values", feed_back)
+    path = F.reverse(F.slice(newest_first, 1, n_steps))
     return (
-        models.withColumn("_path", paths(state))
-        .select(*models.columns, F.posexplode("_path").alias("step", "prediction"))
+        models.select("*", F.posexplode_outer(path).alias("step", "prediction"))
         .withColumn("step", F.col("step") + 1)
         .withColumn("ts", add_hours("last_train_ts", F.col("step")))
     )
 
 
-def model_value(ts: str, lags: str) -> Column:
+def model_value(ts: ColumnOrName, lags: ColumnOrName) -> Column:
     """The prediction for hour ``ts`` on a row that holds a model and its ``lags``, newest first.
 
     For scoring scattered hours without leaving the JVM. Null if a lag is missing.
     """
     trend = hour_number(ts) - hour_number("first_ts") + 1
     seasons = seasonal_fourier(ts, F.col("week_period"), F.col("day_period"))
-    features = F.concat(F.array(trend, *seasons.values()), lags).alias("value")
+    features = F.concat(F.array(trend, *seasons.values()), lags)
+    shifted = F.zip_with(F.slice(features, 1, F.size("feature_min")), "feature_min", operator.sub)
 
-    def add_term(total: Column, term: Column) -> Column:
-        spread = term["feature_max"] - term["feature_min"]
-        weight = F.when(spread > 0, term["coefficients"] / spread).otherwise(0.0)
-        return total + weight * (term["value"] - term["feature_min"])
+    def term(above_min: Column, index: Column) -> Column:
+        spread = F.get("feature_max", index) - F.get("feature_min", index)
+        return above_min * F.when(spread > 0, F.get("coefficients", index) / spread).otherwise(0.0)
 
-    terms = F.arrays_zip(features, "coefficients", "feature_min", "feature_max")
-    return F.aggregate(terms, F.col("intercept"), add_term)
+    return F.aggregate(F.transform(shifted, term), F.col("intercept"), operator.add)

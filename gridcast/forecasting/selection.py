@@ -5,10 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.forecasting.fit import fit_models, usable_models
-from gridcast.forecasting.predict import holdout_errors
-from gridcast.forecasting.spec import ESTIMATORS, Estimator, rolling_origin, validation
-from gridcast.functions.clock import add_hours
+from gridcast.forecasting.fit import fit_models, reported_models
+from gridcast.forecasting.predict import holdout_errors, predict_one_step, with_next_hour
+from gridcast.forecasting.spec import (
+    ESTIMATORS,
+    Estimator,
+    holdout_then_next_hour,
+    rolling_origin,
+    validation,
+)
+from gridcast.functions.clock import add_hours, hour_number
+from gridcast.operators.grid import Span
 
 
 def tune_penalty(
@@ -22,7 +29,7 @@ def tune_penalty(
     Ties go to the largest penalty.
     """
     candidates = [Estimator("lasso", alpha) for alpha in alphas]
-    models = usable_models(fit_models(panel, keys, measures, candidates, validation()))
+    models = reported_models(fit_models(panel, keys, measures, candidates, validation()))
     sized = models.withColumn("n_nonzero", F.size(F.filter("coefficients", lambda c: c != 0)))
     errors = holdout_errors(sized, panel, keys, measures, ["n_train", "objective", "n_nonzero"])
     best_first = Window.partitionBy(*keys, "measure").orderBy("rmse", F.desc("alpha"))
@@ -46,7 +53,8 @@ def compare_estimators(
     names: Sequence[str] = ESTIMATORS,
 ) -> DataFrame:
     """The objective and held-out ``rmse`` of each named estimator on each series."""
-    models = usable_models(fit_models(panel, keys, measures, [Estimator(name) for name in names]))
+    estimators = [Estimator(name) for name in names]
+    models = reported_models(fit_models(panel, keys, measures, estimators))
     errors = holdout_errors(models, panel, keys, measures, ["n_train", "objective"])
     return errors.select(*keys, "measure", "estimator", "n_train", "objective", "rmse")
 
@@ -55,7 +63,7 @@ def rolling_origin_backtest(
     panel: DataFrame, keys: Sequence[str], measures: Mapping[str, str], n_folds: int = 4
 ) -> DataFrame:
     """Refit before each of ``n_folds`` parts of the held-out hours, and score on that part."""
-    models = usable_models(fit_models(panel, keys, measures, split=rolling_origin(n_folds)))
+    models = reported_models(fit_models(panel, keys, measures, split=rolling_origin(n_folds)))
     dated = models.withColumn("test_start", add_hours("last_train_ts", 1))
     errors = holdout_errors(dated, panel, keys, measures, ["test_start", "n_train", "objective"])
     return errors.select(
@@ -66,7 +74,29 @@ def rolling_origin_backtest(
 def fit_single_series(series: DataFrame, value: str, estimator: str = "lasso") -> DataFrame:
     """Fit and score one hourly series. Its blocks are still spread over tasks."""
     measures = {value: value}
-    model = usable_models(fit_models(series, [], measures, [Estimator(estimator)]))
+    model = reported_models(fit_models(series, [], measures, [Estimator(estimator)]))
     fitted = ["intercept", "coefficients", "objective"]
     errors = holdout_errors(model, series, [], measures, ["n_train", *fitted])
     return errors.select("n_train", "n_test", *fitted, "rmse")
+
+
+def trace_single_series(series: DataFrame, value: str, estimator: str = "lasso") -> DataFrame:
+    """One hourly series beside its model's values, and the forecast for the hour after it.
+
+    ``part`` is ``warmup`` for the hours that serve only as lags, then ``train``, ``test`` and
+    ``future``; the last comes from a refit on all hours. A series without a model gives no rows.
+    """
+    measures, is_refit = {value: value}, F.col("fold") == 2
+    fits = fit_models(series, [], measures, [Estimator(estimator)], holdout_then_next_hour())
+    models = reported_models(fits)
+    first_fitted, last = hour_number("first_ts") + F.col("n_lags"), hour_number("last_test_ts")
+    hours = Span(F.when(is_refit, last).otherwise(first_fitted), last)
+    carry = ["measure", "fold", "last_train_ts", "objective"]
+    scored = predict_one_step(models, with_next_hour(series, []), [], measures, carry, hours=hours)
+    part = F.when(is_refit, "future").when(F.col("ts") > F.col("last_train_ts"), "test")
+    traced = scored.select("ts", part.otherwise("train").alias("part"), "actual", "prediction", "objective")
+    fitted_from = models.where(~is_refit).agg(F.min(first_fitted)).scalar()
+    warmup = series.where(hour_number("ts") < fitted_from).select(
+        "ts", F.lit("warmup").alias("part"), F.col(value).alias("actual")
+    )
+    return traced.where(fitted_from.isNotNull()).unionByName(warmup, allowMissingColumns=True)

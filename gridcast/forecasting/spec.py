@@ -24,11 +24,15 @@ class Estimator:
     With E the sum of squared errors on n hours, A the sum of absolute coefficients and S that of
     squared ones, ``lasso`` minimises ``E/2n + alpha*A``, ``ridge`` minimises ``E + alpha*S`` and
     ``elasticnet`` minimises ``E/2n + alpha*l1_ratio*A + alpha*(1 - l1_ratio)*S/2``.
+
+    The solver stops after ``steps_per_feature`` steps for each feature; it usually needs one or
+    two. A fit that is cut short gets the status ``inexact``.
     """
 
     name: str = "lasso"
     alpha: float = 1.0
     l1_ratio: float = 0.5
+    steps_per_feature: int = 50
 
     def __post_init__(self):
         if self.name not in ESTIMATORS:
@@ -67,6 +71,12 @@ def holdout(test_share: float = DEFAULT_TEST_SHARE) -> Split:
     return lambda n, n_lags: [Fold(1, n - _share_of(n, test_share), n)]
 
 
+def holdout_then_next_hour(test_share: float = DEFAULT_TEST_SHARE) -> Split:
+    """Fold 1 is that of :func:`holdout`; fold 2 trains on all hours and scores the one after."""
+    held_out = holdout(test_share)
+    return lambda n, n_lags: [*held_out(n, n_lags), Fold(2, n, n + 1)]
+
+
 def validation(share: float = 0.2, test_share: float = DEFAULT_TEST_SHARE) -> Split:
     """Score the last ``share`` of the training hours, and leave the held-out hours untouched."""
 

@@ -17,12 +17,15 @@ Instant = str | date | datetime
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def instant(value: Instant) -> Column:
-    """A literal UTC time from ISO text, a date or a datetime; an offset is taken into account."""
+def utc_time(value: Instant) -> datetime:
+    """The UTC clock time of ISO text, a date or a datetime; an offset is taken into account."""
     moment = datetime.fromisoformat(str(value))
-    if moment.tzinfo:
-        moment = moment.replace(tzinfo=None) - moment.utcoffset()
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return moment.replace(tzinfo=None) - moment.utcoffset() if moment.tzinfo else moment
+
+
+def instant(value: Instant) -> Column:
+    """:func:`utc_time` as a literal."""
+    return F.lit(utc_time(value).isoformat()).cast("timestamp_ntz")
 
 
 def hour_number(ts: ColumnOrName) -> Column:

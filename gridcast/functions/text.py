@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from gridcast.functions import ColumnOrName, as_column
-from gridcast.functions.clock import add_minutes
+from gridcast.functions.clock import add_minutes, utc_clock
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
@@ -12,6 +13,7 @@ _PERIOD_TIME = rf"\A{_DAY}T\d\d:\d\dZ\z"
 _UTC_POINT_TIME = rf"\A{_DAY}T\d\d:\d\d(?:\+00:00)?Z\z"
 _OFFSET_POINT_TIME = rf"\A{_DAY}T\d\d:\d\d{_OFFSET}Z\z"
 _PLAIN_TIME = rf"\A{_DAY} \d\d:\d\d:\d\d\z"
+_ENDS_IN_OFFSET = r":\d\d(?:\.\d+)? ?[+-]\d\d(?::?\d\d)?Z?\z"
 _QUANTITY = r"\A *-?\d+(?:\.\d+)? *\z"
 _SEPARATOR = "\x01"
 _BAD_POSITION = r"\x01(?!0*[1-9]\d{0,5}(?:\x01|\z))"
@@ -45,6 +47,21 @@ def parse_point_time(text: ColumnOrName) -> Column:
     )
 
 
+def read_as(cell: ColumnOrName, found: DataType, wanted: DataType) -> Column:
+    """Convert a cell of an exchange file. A zoned time becomes UTC, and ``2.0`` is a whole number."""
+    cell = as_column(cell)
+    if found == TimestampType() and wanted == TimestampNTZType():
+        return utc_clock(cell)
+    if found == StringType() and wanted == TimestampNTZType():
+        with_seconds = F.regexp_replace(cell, r"([T ]\d\d:\d\d) ?([+-][\d:]+)Z?\z", "$1:00$2")
+        zoned = utc_clock(F.rtrim(with_seconds, F.lit("Z")).try_cast("timestamp"))
+        return F.when(cell.rlike(_ENDS_IN_OFFSET), zoned).otherwise(cell.try_cast(wanted))
+    if found == StringType() and isinstance(wanted, IntegralType):
+        without_zeros = F.regexp_replace(cell, r"\.0*\z", "")
+        return F.coalesce(cell.try_cast(wanted), without_zeros.try_cast(wanted))
+    return cell.try_cast(wanted)
+
+
 def format_plain_time(ts: ColumnOrName) -> Column:
     """Write a time like ``2022-01-01 00:15:00``."""
     return as_column(ts).cast("string")

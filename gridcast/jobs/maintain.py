@@ -38,18 +38,29 @@ def store_history(
     history.commit(0, mean_by_whole_hour(rows, SERIES_KEYS))
 
 
-def upsert_history(history: KeyedTable, lines: DataFrame, zones: DataFrame) -> DataFrame:
+def merge_lines(
+    history: KeyedTable, lines: DataFrame, zones: DataFrame, batch_id: str | None = None
+) -> int:
     """Merge the hourly sums of point lines into the history; a new sum replaces a stored one.
 
-    Rejected lines go to a ``quarantine`` folder beside the table's data. Returns the whole table
-    with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
+    Rejected lines go to a ``quarantine`` folder beside the table's data. Returns the number of
+    the step. A rerun under the same ``batch_id`` finds that step again and makes no new one.
     """
-    version = history.next_version()
+    version = history.next_version(batch_id)
+    hourly = points.hourly_sums(points.accepted_points(lines, zones))
     run_together(
         history.spark,
-        partial(history.commit, version, points.hourly_sums(points.accepted_points(lines, zones))),
+        partial(history.commit, version, hourly, batch_id=batch_id),
         partial(quarantine_lines, lines, zones, f"{history.path}/quarantine/version={version}"),
     )
+    return version
+
+
+def upsert_history(
+    history: KeyedTable, lines: DataFrame, zones: DataFrame, batch_id: str | None = None
+) -> DataFrame:
+    """After :func:`merge_lines`, every row with its ``action``: inserted, updated or kept."""
+    version = merge_lines(history, lines, zones, batch_id)
     stored, batch = history.read(before=version), history.changes(version)
     is_near = F.coalesce(within_range_of(batch), F.lit(False))
     near = stored.where(is_near).select(*history.keys, F.struct("quantity").alias("_old"))
@@ -77,13 +88,17 @@ def refresh_model_input(
     master_generation: DataFrame,
     zones: DataFrame,
     last_refresh: Instant,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Apply the master rows written at or after ``last_refresh`` to a table that has the others.
 
     Only the hours that those rows can affect are filled again, and only changed rows are written.
-    Returns one row per changed value, with ``old_value``, ``new_value`` and ``action``.
+    Returns one row per changed value, with ``old_value``, ``new_value`` and ``action``. A rerun
+    under the same ``batch_id`` returns the same list, even if the first run had committed.
     """
-    version, masters = table.next_version(), (master_load, master_generation)
+    version, masters = table.next_version(batch_id), (master_load, master_generation)
+    if table.has_finished(version):
+        return _changed_values(table, version)
     stored = table.read(before=version)
     is_new = F.col("written_at") >= instant(last_refresh)
     settled = materialize(model_input.settled_hours(*masters, is_new, stored), "settled-hours")
@@ -94,7 +109,7 @@ def refresh_model_input(
     merged = pairs.withColumns({name: F.coalesce(name, f"_old.{name}") for name in columns})
     has_moved = reduce(operator.or_, (differs(name, f"_old.{name}") for name in columns))
     changed = model_input.zero_absent_types(merged).where(F.col("_old").isNull() | has_moved)
-    table.commit(version, changed)
+    table.commit(version, changed, batch_id=batch_id)
     return _changed_values(table, version)
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from gridcast.functions.clock import hour_number, hour_start
+from gridcast.functions.clock import Instant, ceil_hour, hour_number, hour_start, instant, utc_time
 from gridcast.operators import in_time_order
 from gridcast.operators.skew import shuffle_partitions
 
@@ -15,6 +15,9 @@ OWN_HOUR = "_own_hour"
 NEXT_HOUR = "_next_hour"
 GRID_HOUR = "_grid_hour"
 
+# A long gap is unfolded in stretches of so many hours, so that no array holds all of it.
+_STRETCH_HOURS = 8192
+
 
 def scalars(df: DataFrame, *aggregates: Column) -> list[Column]:
     """Aggregates of a whole table as constants for another plan, from one lazy pass."""
@@ -45,6 +48,37 @@ class Span:
         return self.last - self.first + 1
 
 
+@dataclass(frozen=True)
+class HourRange:
+    """Stated bounds for a grid, both included. An end that is not stated follows the data."""
+
+    first: Instant | None = None
+    last: Instant | None = None
+
+    def __post_init__(self):
+        if self.first and self.last and utc_time(self.first) > utc_time(self.last):
+            raise ValueError(f"The first hour {self.first} lies after the last, {self.last}")
+
+    def holds(self, time: str = "ts") -> Column:
+        """Whether a time is within the bounds. A null time is only where there are none."""
+        is_inside = F.lit(True)
+        if self.first:
+            is_inside &= F.col(time) >= instant(self.first)
+        if self.last:
+            is_inside &= F.col(time) <= instant(self.last)
+        return is_inside
+
+    def span(self, of_data: Span) -> Span:
+        """The whole hours within the bounds."""
+        return Span(
+            hour_number(ceil_hour(instant(self.first))) if self.first else of_data.first,
+            hour_number(instant(self.last)) if self.last else of_data.last,
+        )
+
+
+ALL_HOURS = HourRange()
+
+
 def unfold_hours(
     rows: DataFrame,
     series: WindowSpec,
@@ -72,10 +106,13 @@ def unfold_hours(
     has_hours = (own.isNotNull() | F.col("_is_last")) & (F.col("_start") <= F.col("_stop"))
     is_own = F.col(GRID_HOUR).eqNullSafe(own)
     at = F.when(is_own, F.col(time)).otherwise(hour_start(GRID_HOUR))
+    stretches = F.when(has_hours, F.sequence("_start", "_stop", F.lit(_STRETCH_HOURS)))
+    stretch = F.sequence("_start", F.least(F.col("_start") + (_STRETCH_HOURS - 1), "_stop"))
     return (
         rows.withColumns({**neighbours, **(windowed or {})})
         .withColumns({"_start": start, "_stop": stop})
-        .withColumn(GRID_HOUR, F.explode(F.when(has_hours, F.sequence("_start", "_stop"))))
+        .withColumn("_start", F.explode(stretches))
+        .withColumn(GRID_HOUR, F.explode(stretch))
         .withColumns({time: at, IS_ADDED: ~is_own})
     )
 

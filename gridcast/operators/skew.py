@@ -23,11 +23,24 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows that come in too few files to give every core a share of costly work."""
+    spark, n_files = df.sparkSession, len(df.inputFiles())
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if n_files >= cores or (n_files and _estimated_bytes(df) >= cores * split_bytes):
+        return df
+    return df.repartition(cores, key)
 
 
 def lookup(rows: DataFrame, register: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
@@ -44,17 +57,21 @@ def lookup(rows: DataFrame, register: DataFrame, on: Sequence[str], spread_by: s
 
 
 def join_unique(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    min_hot_rows: int = MIN_HOT_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join raw rows to a table that has one row per key but is too large to copy to salts.
+    """Join raw rows to a table that has one row per key but is too large to copy to salts.
 
     The rows of hot keys are not shuffled: the few table rows for those keys are broadcast to them.
     """
     is_hot = _hot_key_test(rows, on, min_hot_rows)
     if is_hot is None:
-        return rows.join(table, list(on))
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(on))
-    return rows.where(~is_hot).join(table, list(on)).unionByName(hot)
+        return rows.join(table, list(on), how)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(on), how)
+    return rows.where(~is_hot).join(table, list(on), how).unionByName(hot)
 
 
 def over_preceding_rows(

@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.domain import LOAD, PRODUCTION_TYPES
-from gridcast.functions.clock import (
-    Instant,
-    ceil_hour,
-    hour_number,
-    hour_start,
-    instant,
-    round_hour,
-)
+from gridcast.functions.clock import hour_number, hour_start, round_hour
 from gridcast.functions.numbers import finite, is_finite
-from gridcast.operators.grid import Span, densify, key_combinations, scalars
+from gridcast.operators.grid import ALL_HOURS, HourRange, Span, densify, key_combinations, scalars
 from gridcast.operators.resample import mean_by_whole_hour, on_grid, sum_by_nearest_hour
 from gridcast.operators.reshape import append, pivot_cells
 from gridcast.operators.skew import shuffle_partitions
@@ -37,32 +30,20 @@ def hourly_load(master_load: DataFrame) -> DataFrame:
     return hourly.select("zone_id", "ts", F.col("quantity").alias("load_mw"))
 
 
-def regular_load(master_load: DataFrame) -> DataFrame:
+def regular_load(master_load: DataFrame, hours: HourRange = ALL_HOURS) -> DataFrame:
     """Load summed by nearest hour, on one dense grid for all zones; an empty hour is null."""
-    hourly = sum_by_nearest_hour(master_load, ["zone_id"])
+    rows = master_load.where(hours.holds())
+    hourly = sum_by_nearest_hour(rows, ["zone_id"])
     load = hourly.select("zone_id", "ts", F.col("quantity").alias("load_mw"))
     ends = (hour_number(round_hour(end("ts"))) for end in (F.min, F.max))
-    return densify(load, ["zone_id"], Span(*scalars(master_load, *ends)))
+    return densify(load, ["zone_id"], hours.span(Span(*scalars(rows, *ends))))
 
 
-def dense_generation(
-    master_generation: DataFrame, first: Instant | None = None, last: Instant | None = None
-) -> DataFrame:
-    """Mean ``quantity`` and ``n_rows`` for every zone, every type and every hour.
-
-    The hours run from ``first`` to ``last``, by default those of the table; rows outside drop out.
-    """
+def dense_generation(master_generation: DataFrame, hours: HourRange = ALL_HOURS) -> DataFrame:
+    """Mean ``quantity`` and ``n_rows`` for every zone, every type and every one of ``hours``."""
     keys = ["zone_id", "psr_type"]
-    rows = on_grid(with_type(master_generation))
-    if first is not None:
-        rows = rows.where(F.col("ts") >= instant(first))
-    if last is not None:
-        rows = rows.where(F.col("ts") <= instant(last))
-    reported = Span.of(rows)
-    span = Span(
-        reported.first if first is None else hour_number(ceil_hour(instant(first))),
-        reported.last if last is None else hour_number(instant(last)),
-    )
+    rows = on_grid(with_type(master_generation).where(hours.holds()))
+    span = hours.span(Span.of(rows))
     # One empty row at the first hour is enough to put a pair that never reported on the grid.
     seeds = key_combinations(rows, *keys).withColumn("ts", hour_start(span.first))
     readings = rows.select(*keys, "ts", "quantity", F.lit(True).alias("_is_reading"))

@@ -1,7 +1,8 @@
 """The forecasting table: gap-free hourly load and green generation for every modelled zone.
 
 Gaps are filled before any split into training and held-out hours, so a filled hour can depend on
-a later reading.
+a later reading. Where ``hours`` are stated, the grid spans exactly those, and rows outside them
+influence nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from gridcast.domain import GREEN_MEASURES, GREEN_TYPES, LOAD, MEASURES, UNMODELLED_COUNTRIES
 from gridcast.functions.clock import hour_number, is_whole_hour
 from gridcast.functions.numbers import finite
-from gridcast.operators.grid import IS_ADDED, Span
+from gridcast.operators.grid import ALL_HOURS, IS_ADDED, HourRange, Span
 from gridcast.operators.impute import interpolate_linear
 from gridcast.operators.resample import on_grid
 from gridcast.operators.reshape import append, append_labelled, pivot_cells
-from gridcast.operators.skew import lookup, shuffle_partitions
+from gridcast.operators.skew import fits_broadcast, join_unique, shuffle_partitions
 from gridcast.plans.masters import hourly_load, known_readings
 from gridcast.plans.zones import modelled_zones, with_country
 
@@ -27,12 +28,12 @@ _SERIES = ["zone_id", "slot"]
 _SLOTS = {measure: slot for slot, measure in enumerate(MEASURES, start=1)}
 
 
-def _zone_grid(zones: DataFrame, **masters: DataFrame) -> DataFrame:
+def _zone_grid(zones: DataFrame, hours: HourRange = ALL_HOURS, **masters: DataFrame) -> DataFrame:
     """The ``zones`` that occur in all ``masters``, each with the ``_span`` that the masters share.
 
     A master's span runs over all its whole-hour rows of these zones, of any type or value.
     """
-    rows = on_grid(append_labelled("master", masters))
+    rows = on_grid(append_labelled("master", masters).where(hours.holds()))
     firsts = {kind: f"first_{kind}" for kind in masters}
     lasts = {kind: f"last_{kind}" for kind in masters}
     extents = (
@@ -44,7 +45,8 @@ def _zone_grid(zones: DataFrame, **masters: DataFrame) -> DataFrame:
     )
     first = F.array_max(F.array(*map(F.min, firsts.values())))
     last = F.array_min(F.array(*map(F.max, lasts.values())))
-    span = extents.agg(F.struct(hour_number(first).alias("first"), hour_number(last).alias("last")))
+    shared = hours.span(Span(hour_number(first), hour_number(last)))
+    span = extents.agg(F.struct(shared.first.alias("first"), shared.last.alias("last")))
     # Both uses of the extents need all their columns, which lets Spark scan the masters once.
     return extents.dropna().select("zone_id", span.scalar().alias("_span"))
 
@@ -94,23 +96,29 @@ def zero_absent_types(table: DataFrame) -> DataFrame:
 
 
 def clean_load(
-    master_load: DataFrame, zones: DataFrame, excluded: Sequence[str] = UNMODELLED_COUNTRIES
+    master_load: DataFrame,
+    zones: DataFrame,
+    excluded: Sequence[str] = UNMODELLED_COUNTRIES,
+    hours: HourRange = ALL_HOURS,
 ) -> DataFrame:
     """Interpolated ``load_mw`` per zone and hour, and whether the hour ``is_known``.
 
     A zone without a single known hour stays null.
     """
-    grid = _zone_grid(modelled_zones(zones, excluded), load=master_load)
-    filled = _filled(hourly_load(master_load), ZONE, "load_mw", grid)
+    grid = _zone_grid(modelled_zones(zones, excluded), hours, load=master_load)
+    filled = _filled(hourly_load(master_load.where(hours.holds())), ZONE, "load_mw", grid)
     return filled.withColumn("is_known", ~F.col(IS_ADDED)).drop(IS_ADDED)
 
 
 def clean_generation(
-    master_generation: DataFrame, zones: DataFrame, excluded: Sequence[str] = UNMODELLED_COUNTRIES
+    master_generation: DataFrame,
+    zones: DataFrame,
+    excluded: Sequence[str] = UNMODELLED_COUNTRIES,
+    hours: HourRange = ALL_HOURS,
 ) -> DataFrame:
     """One interpolated column per green type; a type that a zone never reports is 0."""
-    grid = _zone_grid(modelled_zones(zones, excluded), generation=master_generation)
-    green = _green_readings(master_generation)
+    grid = _zone_grid(modelled_zones(zones, excluded), hours, generation=master_generation)
+    green = _green_readings(master_generation.where(hours.holds()))
     # An empty series puts a zone on the grid even if it has no green reading.
     seeds = grid.select("zone_id", F.lit(_SLOTS[GREEN_TYPES[-1]]).alias("slot"))
     return zero_absent_types(_measure_columns(append(green, seeds), grid, GREEN_MEASURES))
@@ -121,14 +129,17 @@ def model_input(
     master_generation: DataFrame,
     zones: DataFrame,
     excluded: Sequence[str] = UNMODELLED_COUNTRIES,
+    hours: HourRange = ALL_HOURS,
 ) -> DataFrame:
     """The zone-hours that :func:`clean_load` and :func:`clean_generation` have in common.
 
     The two masters are filled together, so the large tables are never joined to each other.
     """
     kept = modelled_zones(zones, excluded)
-    grid = _zone_grid(kept, load=master_load, generation=master_generation)
-    readings = _all_readings(master_load, master_generation)
+    grid = _zone_grid(kept, hours, load=master_load, generation=master_generation)
+    readings = _all_readings(master_load, master_generation).where(hours.holds())
+    if fits_broadcast(kept):
+        readings = readings.join(F.broadcast(kept.select("zone_id")), "zone_id", "left_semi")
     return zero_absent_types(_measure_columns(readings, grid, MEASURES))
 
 
@@ -162,7 +173,9 @@ def unsettled_model_input(
 ) -> DataFrame:
     """The values of :func:`model_input` from each series' ``settled`` hour on; others are null."""
     grid = _zone_grid(modelled_zones(zones), load=master_load, generation=master_generation)
-    readings = lookup(_all_readings(master_load, master_generation), settled, _SERIES, "ts")
+    readings = join_unique(
+        _all_readings(master_load, master_generation), settled, _SERIES, how="left"
+    )
     recent = readings.where(F.col("settled").isNull() | (F.col("ts") >= F.col("settled")))
     return _measure_columns(recent, grid, MEASURES, start=hour_number("settled"))
 
@@ -179,6 +192,8 @@ def measures_of(table: DataFrame) -> dict[str, str]:
 
 def select_series(table: DataFrame, zone_id: int, measure: str) -> DataFrame:
     """One zone's ``ts`` and ``value`` of one measure of the model input."""
+    if measure not in MEASURES:
+        raise ValueError(f"Unknown measure {measure!r}; choose from {', '.join(MEASURES)}")
     value = F.col(MEASURES[measure]).alias("value")
     return table.where(F.col("zone_id") == zone_id).select("ts", value)
 
@@ -189,17 +204,29 @@ def total_load(master_load: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def cleaning_counts(
-    master: DataFrame, zones: DataFrame, excluded: Sequence[str] = UNMODELLED_COUNTRIES
+    master: DataFrame,
+    zones: DataFrame,
+    excluded: Sequence[str] = UNMODELLED_COUNTRIES,
+    hours: HourRange = ALL_HOURS,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """One row: a master's rows ``before`` cleaning and ``after``, which is zones times hours."""
-    on_hour = F.when(is_whole_hour("ts"), hour_number("ts"))
-    per_zone = master.groupBy("zone_id").agg(
-        F.count("*").alias("n_rows"), F.min(on_hour).alias("first"), F.max(on_hour).alias("last")
+    """One row: a master's rows ``before`` cleaning, ``outside`` the hours, and ``after``.
+
+    The last is zones times hours. The columns in ``totals`` are summed in the same pass.
+    """
+    is_inside = F.coalesce(hours.holds(), F.lit(False))
+    on_hour = F.when(is_inside & is_whole_hour("ts"), hour_number("ts"))
+    counted = master.withColumns({"before": F.lit(1), "outside": (~is_inside).cast("int")})
+    sums = [F.sum(name).alias(name) for name in ("before", "outside", *totals)]
+    per_zone = counted.groupBy("zone_id").agg(
+        *sums, F.min(on_hour).alias("first"), F.max(on_hour).alias("last")
     )
     is_kept = F.col("country").isNotNull() & F.col("first").isNotNull()
-    grid = Span(F.min(F.when(is_kept, F.col("first"))), F.max(F.when(is_kept, F.col("last"))))
+    grid = hours.span(
+        Span(F.min(F.when(is_kept, F.col("first"))), F.max(F.when(is_kept, F.col("last"))))
+    )
     return (
         with_country(per_zone, modelled_zones(zones, excluded), "left")
-        .agg(F.sum("n_rows").alias("before"), (F.count_if(is_kept) * grid.n_hours).alias("after"))
+        .agg(*sums, (F.count_if(is_kept) * grid.n_hours).alias("after"))
         .fillna(0)
     )

@@ -33,7 +33,10 @@ def _for_both_kinds(
 
 
 def master_extents(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:
-    """Per master and type: the number of zones and rows, and the earliest and latest time."""
+    """Per master and type: the number of zones and rows, and the earliest and latest time.
+
+    Rows without a type stretch a grid like any others, so they are a group of their own.
+    """
 
     def report(master: DataFrame) -> DataFrame:
         series = master.groupBy(*SERIES).agg(
@@ -48,7 +51,7 @@ def master_extents(master_load: DataFrame, master_generation: DataFrame) -> Data
             F.max("last_ts").alias("last_ts"),
         )
 
-    return _for_both_kinds(report, master_load, master_generation)
+    return append_labelled("kind", {GENERATION: report(master_generation), LOAD: report(master_load)})
 
 
 def series_coverage(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:

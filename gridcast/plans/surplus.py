@@ -60,6 +60,15 @@ def hourly_leader(surplus: DataFrame, zones: DataFrame, countries: DataFrame) ->
     return best.withColumnsRenamed({"country_id": "target", "n_contenders": "n_countries"})
 
 
+def leader_with_all_zones(surplus: DataFrame, zones: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per hour, the ``target`` and its ``surplus``, and the ``n_zones`` of all countries."""
+    totals = country_surplus(surplus, zones, countries).select(
+        "ts", "country_id", "surplus", F.sum("n_zones").over(Window.partitionBy("ts")).alias("n_zones")
+    )
+    best = leader(totals, ["ts"], "country_id", "surplus")
+    return best.select("ts", F.col("country_id").alias("target"), "surplus", "n_zones")
+
+
 def country_ranking(surplus: DataFrame, zones: DataFrame, countries: DataFrame) -> DataFrame:
     """Per hour, every country with its ``place`` by surplus."""
     ranked = places(country_surplus(surplus, zones, countries), ["ts"], "country_id", "surplus")

@@ -51,7 +51,7 @@ def scan_csv_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, zones = tables["market_documents"], tables["zones"]
     raw = ingest.ingest_documents(landed, zones, *DEFAULT_PERIOD, new_folder(spark, "raw"))
     rebuilt = ingest.ingest_point_folder(raw.points, zones, new_folder(spark, "rebuilt"))
-    return rebuilt.read_masters().drop(*documents.LABELS)
+    return rebuilt.read_masters()
 
 
 def ingest_market_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def upsert_hourly_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     history = maintain.hourly_history(spark, new_folder(spark, "history"))
     maintain.store_history(history, tables["master_load"], tables["master_generation"])
-    return maintain.upsert_history(history, _lines(tables), tables["zones"])
+    return maintain.upsert_history(history, _lines(tables), tables["zones"], batch_id="landed")
 
 
 def resample_mean_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.domain import DEFAULT_PERIOD, LOAD_MEASURE, MEASURES, TOLERANCE_MW
+from gridcast.domain import DEFAULT_PERIOD, LOAD, LOAD_MEASURE, MEASURES, TOLERANCE_MW
 from gridcast.forecasting import baselines, classifier, selection
-from gridcast.forecasting.fit import fit_models, usable_models
+from gridcast.forecasting.fit import fit_models, reported_models, usable_models
 from gridcast.forecasting.predict import forecast_ahead, holdout_errors
 from gridcast.forecasting.spec import holdout
-from gridcast.jobs import end_to_end, predict, process, train
+from gridcast.jobs import end_to_end, maintain, predict, process, train
 from gridcast.plans import surplus
-from gridcast.plans.model_input import ZONE, load_series, model_input, total_load
+from gridcast.plans.model_input import ZONE, load_series, model_input, select_series, total_load
+from gridcast.plans.points import point_lines
 from gridcast.plans.wide import WIDE_COLUMNS
 from gridcast.queries.surplus import observed_surplus_leader
 from gridcast.sources.model_store import ModelStore
 from gridcast.sources.tables import Tables
-from gridcast.workspace import materialize, new_folder, run_together
+from gridcast.workspace import cached, materialize, new_folder, run_together
 
 
 def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def _trained(spark: SparkSession, data_dir: str) -> ModelStore:
 
 def _refitted(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = _model_input(spark, data_dir)
-    return usable_models(fit_models(panel, ZONE, MEASURES, split=holdout(0)))
+    return reported_models(fit_models(panel, ZONE, MEASURES, split=holdout(0)))
 
 
 def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,43 @@ def predict_surplus_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.predict_from_path(spark, *paths, *Tables(spark, data_dir).registers())
 
 
+def predict_new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed points into the history, and predict each new hour by the stored models."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "new-hours")
+    history = maintain.hourly_history(spark, f"{folder}/history")
+    store, _ = run_together(
+        spark,
+        lambda: _trained(spark, data_dir),
+        lambda: maintain.store_history(history, *tables.masters()),
+    )
+    lines = point_lines(tables["generation_points"], tables["load_points"])
+    paths = store.path, f"{folder}/predictions.json", f"{folder}/predictions_by_time.json"
+    return predict.predict_new_hours(history, lines, *paths, *tables.registers(), batch_id="landed")
+
+
+def export_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the test file headed by country code, with the next hour's leader for every row."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "delivery")
+    store, wide = run_together(
+        spark,
+        lambda: _trained(spark, data_dir),
+        lambda: process.split_wide_dataset(*tables.masters_and_zones()),
+    )
+    paths = store.path, f"{folder}/test.csv", f"{folder}/predictions.json"
+    rows = predict.deliver_test_file(wide, *paths, *tables.registers())
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
+def retrain_and_promote_models(
+    spark: SparkSession, data_dir: str, n_lags: int = 168, test_share: float = 0.1
+) -> DataFrame:
+    """Challenge every stored model by one with a week of lags, and tell which is left serving."""
+    with cached(_model_input(spark, data_dir)) as panel:
+        current = train.train_models(panel, new_folder(spark, "models"))
+        output = new_folder(spark, "retrained")
+        return train.retrain_and_promote(panel, current, output, n_lags, test_share)
+
+
 def leader_prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per country of the predicted leader over the held-out hours."""
     store = _trained(spark, data_dir)
@@ -117,6 +155,14 @@ def fit_total_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.fit_single_series(series, "load_mw")
 
 
+def forecast_selected_series(
+    spark: SparkSession, data_dir: str, zone_id: int = 1001, measure: str = LOAD
+) -> DataFrame:
+    """One series fitted alone: its history, fitted and held-out values and the next hour."""
+    series = select_series(_model_input(spark, data_dir), zone_id, measure)
+    return selection.trace_single_series(materialize(series, "series"), "value")
+
+
 def fit_one_lag_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap fallback per series, a lasso on the previous hour alone, with its held-out error."""
     return baselines.fit_one_lag(_model_input(spark, data_dir), ZONE, MEASURES)

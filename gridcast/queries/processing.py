@@ -7,6 +7,7 @@ from gridcast.domain import GREEN_MEASURES, GREEN_TYPES, MEASURES
 from gridcast.functions.clock import Instant, instant
 from gridcast.jobs import maintain, process
 from gridcast.operators import impute, reshape
+from gridcast.operators.grid import HourRange
 from gridcast.operators.resample import sum_by_nearest_hour
 from gridcast.plans import masters, model_input
 from gridcast.sources.tables import Tables
@@ -95,7 +96,8 @@ def refresh_model_input(
     was_there = F.col("written_at") < instant(last_refresh)
     earlier = model_input.model_input(load.where(was_there), generation.where(was_there), zones)
     table.commit(0, earlier)
-    return maintain.refresh_model_input(table, load, generation, zones, last_refresh)
+    batch_id = f"rows since {last_refresh}"
+    return maintain.refresh_model_input(table, load, generation, zones, last_refresh, batch_id)
 
 
 def build_wide_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,17 @@ def process_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = tables.path("master_generation"), tables.path("master_load")
     outputs = (f"{folder}/{name}.csv" for name in ("data", "train", "test"))
     return process.process_masters(spark, *inputs, *outputs, tables["zones"])
+
+
+def process_hour_range(
+    spark: SparkSession,
+    data_dir: str,
+    first: Instant | None = "2022-01-01 00:00",
+    last: Instant | None = "2022-12-16 23:00",
+) -> DataFrame:
+    """Run the processing job for stated hours, and return each hour's totals in its outputs."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "clean")
+    inputs = tables.path("master_generation"), tables.path("master_load")
+    outputs = [f"{folder}/{name}.csv" for name in ("data", "train", "test")]
+    process.process_masters(spark, *inputs, *outputs, tables["zones"], HourRange(first, last))
+    return process.hourly_totals(spark, *outputs)

@@ -22,6 +22,9 @@ def hours_of(table: str) -> str:
     return f"(SELECT unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts FROM {table})"
 
 
+_KEPT_HOURS = hours_of("kept")
+
+
 def _interpolated(grid: str, keys: str) -> str:
     """Add ``filled`` to a dense grid that has ``known`` values."""
     known_at = "if(known IS NULL, NULL, epoch(ts) / 3600)"
@@ -45,11 +48,11 @@ def _modelled_rows(master: str) -> str:
     return f"SELECT * FROM {master} WHERE {ON_HOUR} AND zone_id IN ({modelled})"
 
 
-def _clean_load(master: str) -> str:
+def _clean_load(master: str, hours: str = _KEPT_HOURS) -> str:
     return f"""
     WITH kept AS ({_modelled_rows(master)}), grid AS (
         SELECT zone_id, ts, {FINITE_MEAN} AS known
-        FROM (FROM (SELECT DISTINCT zone_id FROM kept), {hours_of("kept")})
+        FROM (FROM (SELECT DISTINCT zone_id FROM kept), {hours})
         LEFT JOIN kept USING (zone_id, ts)
         GROUP BY ALL
     )
@@ -57,7 +60,7 @@ def _clean_load(master: str) -> str:
     FROM ({_interpolated("grid", "zone_id")})"""
 
 
-def _clean_generation(master: str) -> str:
+def _clean_generation(master: str, hours: str = _KEPT_HOURS) -> str:
     columns = ", ".join(
         f"coalesce(max(filled) FILTER (psr_type = '{code}'), 0) AS {name}"
         for code, name in GREEN_MEASURES.items()
@@ -67,17 +70,18 @@ def _clean_generation(master: str) -> str:
         SELECT DISTINCT zone_id, unnest({list(GREEN_TYPES)}) AS psr_type FROM kept
     ), grid AS (
         SELECT zone_id, psr_type, ts, {FINITE_MEAN} AS known
-        FROM (FROM series, {hours_of("kept")}) LEFT JOIN kept USING (zone_id, psr_type, ts)
+        FROM (FROM series, {hours}) LEFT JOIN kept USING (zone_id, psr_type, ts)
         GROUP BY ALL
     )
     SELECT zone_id, ts, {columns} FROM ({_interpolated("grid", "zone_id, psr_type")})
     GROUP BY ALL"""
 
 
-def _model_input(load: str, generation: str) -> str:
+def _model_input(load: str, generation: str, hours: str = _KEPT_HOURS) -> str:
     return f"""
     SELECT * EXCLUDE (is_known)
-    FROM ({_clean_load(load)}) JOIN ({_clean_generation(generation)}) USING (zone_id, ts)"""
+    FROM ({_clean_load(load, hours)})
+    JOIN ({_clean_generation(generation, hours)}) USING (zone_id, ts)"""
 
 
 def _long(wide: str) -> str:
@@ -187,17 +191,20 @@ _COUNTRY_COLUMNS = ", ".join(
     for value in ("green_energy", "load")
     for code, number in COUNTRY_IDS.items()
 )
-BUILD_WIDE_TRAIN_TEST = f"""
+
+
+def _wide(load: str, generation: str, hours: str = _KEPT_HOURS) -> str:
+    return f"""
 WITH listed AS (
     SELECT zone_id, country FROM zones WHERE country IN {tuple(COUNTRY_IDS)}
 ), demand AS (
     SELECT country, {_NEAREST_HOUR} AS ts, {_FINITE_SUM} AS reported
-    FROM master_load JOIN listed USING (zone_id)
+    FROM {load} JOIN listed USING (zone_id)
     WHERE ts IS NOT NULL
     GROUP BY ALL
 ), supply AS (
     SELECT country, zone_id, psr_type, ts, avg(quantity) AS quantity
-    FROM master_generation JOIN listed USING (zone_id)
+    FROM {generation} JOIN listed USING (zone_id)
     WHERE {ON_HOUR} AND psr_type IS NOT NULL AND isfinite(quantity)
     GROUP BY ALL
 ), kept AS (
@@ -210,7 +217,7 @@ WITH listed AS (
 ), imputed AS (
     SELECT country, ts, green_energy_mw,
            coalesce(reported, (lag(reported) OVER one + lead(reported) OVER one) / 2) AS load_mw
-    FROM (FROM (SELECT DISTINCT country FROM kept), {hours_of("kept")})
+    FROM (FROM (SELECT unnest({list(COUNTRY_IDS)}) AS country), {hours})
     LEFT JOIN kept USING (country, ts)
     WINDOW one AS (PARTITION BY country ORDER BY ts)
 ), numbered AS (
@@ -223,6 +230,26 @@ SELECT row_no, ts, if(row_no < count(*) OVER () * 4 // 5, 'train', 'test') AS sp
 FROM numbered
 """
 
+
+BUILD_WIDE_TRAIN_TEST = _wide("master_load", "master_generation")
+
+_RANGE = "TIMESTAMP '2022-01-01 00:00:00'", "TIMESTAMP '2022-12-16 23:00:00'"
+_WITHIN_RANGE = (
+    f"(FROM master_load WHERE ts BETWEEN {' AND '.join(_RANGE)})",
+    f"(FROM master_generation WHERE ts BETWEEN {' AND '.join(_RANGE)})",
+    f"(SELECT unnest(generate_series({', '.join(_RANGE)}, INTERVAL 1 HOUR)) AS ts)",
+)
+PROCESS_HOUR_RANGE = f"""
+SELECT ts, split,
+       {" + ".join(f"green_energy_{number}" for number in COUNTRY_IDS.values())} AS wide_green,
+       {" + ".join(f"load_{number}" for number in COUNTRY_IDS.values())} AS wide_load,
+       count(zone_id) AS n_zones,
+       coalesce(sum({" + ".join(GREEN_MEASURES.values())}), 0) AS model_green,
+       coalesce(sum(load_mw), 0) AS model_load
+FROM ({_wide(*_WITHIN_RANGE)}) LEFT JOIN ({_model_input(*_WITHIN_RANGE)}) USING (ts)
+GROUP BY ALL
+"""
+
 PROCESS_MASTERS = f"""
 WITH wide AS ({BUILD_WIDE_TRAIN_TEST})
 SELECT 'load_before' AS stage, count(*) AS n_rows FROM master_load

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.functions.numbers import finite
+from gridcast.jobs.intake import screen_masters
 from gridcast.plans import quality
 from gridcast.plans.model_input import clean_load
 from gridcast.sources.tables import Tables
+from gridcast.workspace import new_folder
 
 
 def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +15,14 @@ def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.master_extents(*Tables(spark, data_dir).masters())
 
 
+def screen_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set unusable rows, negative readings and spikes aside, and list each with its reason."""
+    inputs = Tables(spark, data_dir).masters_and_zones()
+    faulty = screen_masters(*inputs, new_folder(spark, "screened"))
+    quantity = finite("quantity").alias("quantity")
+    return faulty.select("kind", "row_id", "zone_id", "psr_type", "ts", quantity, "reason")
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its time bounds and the share of the hourly grid that it covers."""
     return quality.series_coverage(*Tables(spark, data_dir).masters())

@@ -2,19 +2,45 @@
 
 from gridcast.queries.processing_sql import CLEAN_LOAD, ON_HOUR
 
-_TYPED_ROWS = """
-SELECT 'generation' AS kind, * FROM master_generation WHERE psr_type IS NOT NULL
+_ALL_ROWS = """
+SELECT 'generation' AS kind, * FROM master_generation
 UNION ALL BY NAME
-SELECT 'load' AS kind, * FROM master_load WHERE psr_type IS NOT NULL
+SELECT 'load' AS kind, * FROM master_load
 """
 
+_TYPED_ROWS = f"SELECT * FROM ({_ALL_ROWS}) WHERE psr_type IS NOT NULL"
+
 TIME_BOUNDS = f"""
 SELECT kind, psr_type, count(DISTINCT zone_id) AS n_zones, count(*) AS n_rows,
        min(ts) AS first_ts, max(ts) AS last_ts
-FROM ({_TYPED_ROWS})
+FROM ({_ALL_ROWS})
 GROUP BY ALL
 """
 
+SCREEN_MASTER_ROWS = f"""
+WITH judged AS (
+    SELECT *, if(kind = 'load', 'load', psr_type) AS series, CASE
+        WHEN ts IS NULL THEN 'no_time'
+        WHEN NOT ({ON_HOUR}) THEN 'off_hour'
+        WHEN zone_id NOT IN (SELECT zone_id FROM zones) THEN 'unknown_zone'
+        WHEN kind = 'generation'
+             AND NOT regexp_full_match(coalesce(psr_type, ''), 'B(0[1-9]|1[0-9]|20)') THEN 'bad_type'
+        WHEN NOT coalesce(isfinite(quantity), false) THEN 'no_quantity'
+        WHEN quantity < 0 THEN 'negative' END AS fault
+    FROM ({_ALL_ROWS})
+), levels AS (
+    SELECT zone_id, series, ts, median(quantity) AS level
+    FROM judged WHERE fault IS NULL GROUP BY ALL
+)
+SELECT kind, row_id, j.zone_id, psr_type, j.ts, if(isfinite(quantity), quantity, NULL) AS quantity,
+       coalesce(fault, 'spike') AS reason
+FROM judged j
+LEFT JOIN levels a ON (a.zone_id, a.series, a.ts) = (j.zone_id, j.series, j.ts - INTERVAL 1 HOUR)
+LEFT JOIN levels b ON (b.zone_id, b.series, b.ts) = (j.zone_id, j.series, j.ts + INTERVAL 1 HOUR)
+WHERE fault IS NOT NULL
+   OR (a.level > 0 AND b.level > 0 AND j.quantity > 5 * greatest(a.level, b.level))
+"""
+
 SERIES_COVERAGE = f"""
 WITH readings AS (
     SELECT *, coalesce({ON_HOUR}, false) AS on_hour, on_hour AND isfinite(quantity) AS is_known,

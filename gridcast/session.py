@@ -13,11 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Readings take many times their Parquet size in memory; broadcasts must be judged by that.
     "spark.sql.sources.fileCompressionFactor": "8",
-    # Late readings always count, so streaming state is never evicted and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job generates more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

@@ -1,34 +1,37 @@
-"""Upserts on plain Parquet: a folder of numbered change sets, read as the newest row per key."""
+"""Upserts on plain Parquet: numbered change sets, partitioned by time and read newest first."""
 
-import math
-import re
-from collections.abc import Callable, Sequence
-from itertools import count
+import json
+import sys
+from bisect import bisect_left
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridcast.functions.clock import hour_number
 from gridcast.operators.grid import within_range_of
 from gridcast.sources.storage import Storage
+from gridcast.sources.tables import no_rows
 from gridcast.workspace import cached
 
 VERSION = "_version"
 IS_DELETED = "_is_deleted"
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_PERIOD = "_period"
+
+# The folders that make up each period, oldest first.
+_Layout = dict[int, list[str]]
 
 
 class KeyedTable:
     """A table with one row per key, changed by one writer in all-or-nothing steps 0, 1, 2, …
 
-    A step writes only its changed rows, to a folder of its own, and counts once Spark has marked
-    that folder complete. A stopped step is invisible and can be redone under the same number; a
-    finished one is not applied twice. Every ``snapshot_every`` steps the table is written out in
-    order of ``time``, so reads touch few folders and skip files by their time range. Folders
-    older than the newest snapshot are not read by later steps, and are left for their owner to
-    expire. A table without keys only ever gains rows.
+    Rows are partitioned into periods of ``period_hours`` by ``time``, which is one of the keys. A
+    step writes only its changed rows, and counts once its record lists the folders of every
+    period. A stopped step is invisible and can be redone under the same number; a finished one is
+    not applied twice. A period with more than ``max_pieces`` folders is rewritten as one, and no
+    other period is touched. A table without keys only ever gains rows.
     """
 
     def __init__(
@@ -37,57 +40,73 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        time: str = "ts",
-        snapshot_every: int = 100,
+        time: str | None = "ts",
+        period_hours: int = 168,
+        max_pieces: int = 24,
     ):
+        if keys and time and time not in keys:
+            raise ValueError(f"The time column {time} must be one of the keys")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.time = time
-        self.snapshot_every = snapshot_every
+        self.period_hours = period_hours
+        self.max_pieces = max_pieces
         self._stored = StructType.fromDDL(f"{schema}, {VERSION} bigint, {IS_DELETED} boolean")
         self.columns = self._stored.names[:-2]
         self._storage = Storage(spark)
 
     def has_finished(self, version: int) -> bool:
         """Whether step ``version`` is complete."""
-        return self._storage.exists(f"{self._folder(_CHANGES, version)}/_SUCCESS")
+        return self._storage.exists(self._record_path(version))
+
+    def next_version(self, batch_id: str | None = None) -> int:
+        """The number for the next step, or that of the last if it has committed this batch."""
+        limit = 1
+        while self.has_finished(limit - 1):
+            limit *= 2
+        version = bisect_left(range(limit), True, key=lambda v: not self.has_finished(v))
+        is_rerun = batch_id and version and self._record(version - 1)["batch_id"] == batch_id
+        return version - 1 if is_rerun else version
+
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that the times of ``rows`` fall in; a year has only so many."""
+        return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
-    def next_version(self) -> int:
-        """The number for the next step."""
-        return next(v for v in count(self._last_snapshot() + 1) if not self.has_finished(v))
+    def periods_between(self, first_hour: int = -sys.maxsize, last_hour: int = sys.maxsize) -> range:
+        """The periods that overlap a range of hour numbers."""
+        return range(first_hour // self.period_hours, last_hour // self.period_hours + 1)
 
     def read(
         self,
         before: int | None = None,
         where: Column | None = None,
         matching: DataFrame | None = None,
+        periods: Container[int] | None = None,
     ) -> DataFrame:
         """The rows as they are now, or as they were before step ``before``.
 
         ``where`` tests key columns, and ``matching`` holds wanted values of some key columns.
-        Both narrow the scan before versions are resolved.
+        Only the given ``periods`` are opened, by default those of the times in ``matching``.
         """
-        before = self.next_version() if before is None else before
-        snapshot = self._last_snapshot(before)
-        folders = [self._folder(_SNAPSHOT, snapshot)] if snapshot >= 0 else []
-        folders += [self._folder(_CHANGES, version) for version in range(snapshot + 1, before)]
-        if not self.keys:
-            return self._scan(folders, where, matching).select(*self.columns)
-        rows = self._scan(folders[:1], where, matching)
-        if len(folders) > 1:
-            # The oldest folder is the bulk of the table, and is only filtered by the newer keys.
-            recent = self._scan(folders[1:], where, matching)
-            newest = recent.groupBy(*self.keys).agg(F.max_by(F.struct("*"), VERSION).alias("_row"))
-            untouched = rows.join(newest, self.keys, "left_anti")
-            rows = untouched.unionByName(newest.select("_row.*"))
-        return rows.where(~F.col(IS_DELETED)).select(*self.columns)
+        layout = self._layout(self.next_version() if before is None else before)
+        if layout and periods is None and matching is not None and self.time in matching.columns:
+            periods = self.periods_of(matching)
+        if periods is not None:
+            layout = {period: pieces for period, pieces in layout.items() if period in periods}
+        return self._resolve(layout, where, matching)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that a step upserted or deleted."""
-        return self._scan([self._folder(_CHANGES, version)]).select(*self.columns)
+        return self._scan([f"{self.path}/changes-{version:010d}"]).select(*self.columns)
 
-    def commit(self, version: int, rows: DataFrame, is_deleted: Column | bool = False) -> None:
+    def commit(
+        self,
+        version: int,
+        rows: DataFrame,
+        is_deleted: Column | bool = False,
+        batch_id: str | None = None,
+    ) -> None:
         """Upsert ``rows`` as step ``version``, but delete the keys of those ``is_deleted``.
 
         No key may occur twice. A step that has finished before is left as it is.
@@ -96,16 +115,22 @@ class KeyedTable:
             return
         if version and not self.has_finished(version - 1):
             raise ValueError(f"Step {version} of {self.path} cannot come before step {version - 1}")
-        self._write(rows.withColumn(IS_DELETED, F.lit(is_deleted)), _CHANGES, version)
-        if version and version % self.snapshot_every == 0:
-            whole = self.read().withColumn(IS_DELETED, F.lit(False))
-            self._write(whole.orderBy(self.time, *self.keys), _SNAPSHOT, version)
+        layout, changes = self._layout(version), f"changes-{version:010d}"
+        for period in self._write(rows.withColumn(IS_DELETED, F.lit(is_deleted)), changes, version):
+            layout.setdefault(period, []).append(changes)
+        if crowded := {p: pieces for p, pieces in layout.items() if len(pieces) > self.max_pieces}:
+            compacted = f"compacted-{version:010d}"
+            whole = self._resolve(crowded).withColumn(IS_DELETED, F.lit(False))
+            layout = {period: pieces for period, pieces in layout.items() if period not in crowded}
+            layout |= dict.fromkeys(self._write(whole, compacted, version), [compacted])
+        with self._storage.drafts(self._record_path(version)) as [record]:
+            self._storage.write_text(record, json.dumps({"batch_id": batch_id, "periods": layout}))
 
     def merge(
         self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Upsert ``combine`` of the new rows and the stored rows that have the same keys."""
-        if version == 0:
+        if version == 0 or self.has_finished(version):
             self.commit(version, rows)
             return
         with cached(rows.select(*self.columns)) as arrived:
@@ -121,28 +146,68 @@ class KeyedTable:
 
         self.merge(version, totals(rows), totals)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:010d}"
-
-    def _last_snapshot(self, before: float = math.inf) -> int:
-        """The number of the newest complete snapshot, or -1."""
-        markers = self._storage.matching(f"{self.path}/{_SNAPSHOT}-*/_SUCCESS")
-        numbers = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return max((number for number in numbers if number < before), default=-1)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def expired_folders(self) -> list[str]:
+        """The folders that neither later steps nor a rerun of the last need; they may be deleted."""
+        last = self.next_version() - 1
+        needed = {
+            self._storage.qualified(self._folder(piece, period))
+            for period, pieces in self._layout(max(last, 0)).items()
+            for piece in pieces
+        }
+        folders = self._storage.matching(f"{self.path}/{{changes,compacted}}-*/{_PERIOD}=*")
+        earlier = (folder for folder in folders if int(folder.split("/")[-2][-10:]) < last)
+        return [folder for folder in earlier if folder not in needed]
+
+    def _period(self) -> Column:
+        hour = F.coalesce(hour_number(self.time), F.lit(0)) if self.time else F.lit(0)
+        return F.floor(hour / self.period_hours).alias(_PERIOD)
+
+    def _folder(self, piece: str, period: int | str) -> str:
+        return f"{self.path}/{piece}/{_PERIOD}={period}"
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/steps/{version:010d}.json"
+
+    def _record(self, version: int) -> dict:
+        return json.loads(self._storage.read_text(self._record_path(version)))
+
+    def _layout(self, before: int) -> _Layout:
+        periods = self._record(before - 1)["periods"] if before else {}
+        return {int(period): pieces for period, pieces in periods.items()}
+
+    def _write(self, rows: DataFrame, piece: str, version: int) -> list[int]:
+        """Write rows in time order, so that scans skip within a period too; return the periods."""
         typed = [F.col(field.name).cast(field.dataType) for field in self._stored]
-        writer = rows.withColumn(VERSION, F.lit(version)).select(*typed).write.mode("overwrite")
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(self._folder(kind, version))
+        dated = rows.withColumn(VERSION, F.lit(version)).select(*typed).select("*", self._period())
+        ordered = dated.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, self.time or _PERIOD)
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(_PERIOD).parquet(f"{self.path}/{piece}")
+        written = self._storage.matching(self._folder(piece, "*"))
+        return [int(folder.rpartition("=")[2]) for folder in written]
+
+    def _resolve(
+        self, layout: _Layout, where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        folders = [[self._folder(piece, period) for piece in layout[period]] for period in layout]
+        oldest = [pieces[0] for pieces in folders]
+        later = [folder for pieces in folders for folder in pieces[1:]]
+        if not self.keys:
+            return self._scan(oldest + later, where, matching).select(*self.columns)
+        rows = self._scan(oldest, where, matching)
+        if later:
+            # A period's oldest folder is its bulk, and is only filtered by the newer keys.
+            recent = self._scan(later, where, matching)
+            newest = recent.groupBy(*self.keys).agg(F.max_by(F.struct("*"), VERSION).alias("_row"))
+            untouched = rows.join(newest, self.keys, "left_anti")
+            rows = untouched.unionByName(newest.select("_row.*"))
+        return rows.where(~F.col(IS_DELETED)).select(*self.columns)
 
     def _scan(
         self, folders: Sequence[str], where: Column | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored]
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
-        rows = self.spark.read.schema(self._stored).parquet(*folders)
+            return no_rows(self.spark, self._stored)
+        rows = self.spark.read.schema(self._stored).parquet(*folders, recursiveFileLookup=True)
         if where is not None:
             rows = rows.where(where)
         if matching is None:

@@ -2,21 +2,40 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from hashlib import sha256
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_FILES_OPENED_AT_ONCE = 16
+
+
+class StoredFile(NamedTuple):
+    """A file's full path, its size in bytes, and when it was last changed, in ms since 1970."""
+
+    path: str
+    size: int
+    changed_at: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
 
 class Storage:
     """The few file operations that jobs need beyond what DataFrame readers and writers do."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._jvm = spark._jvm
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
-        location = self._hadoop.fs.Path(path)
+        location = self._path(path)
         return location.getFileSystem(self._settings), location
 
     def qualified(self, path: str) -> str:
@@ -39,27 +58,46 @@ class Storage:
         system, location = self._locate(pattern)
         return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether a glob pattern matches anything."""
-        system, location = self._locate(pattern)
-        return bool(system.globStatus(location))
+    def data_files(self, path: str, pattern: str | None = None) -> list[StoredFile]:
+        """The files at or below ``path``, or below its entries that match ``pattern``, by name.
 
-    def first_data_file(self, path: str) -> str:
-        """A file at or below ``path`` that shows its format, or ``path`` if there is none."""
+        Like Spark's readers, this passes over what begins with a dot or an underscore.
+        """
         system, location = self._locate(path)
-        files = system.listFiles(location, True)
-        while files.hasNext():
-            file = files.next().getPath()
-            if not file.getName().startswith(("_", ".")):
-                return file.toString()
-        return path
+        if pattern:
+            pending = list(system.globStatus(self._path(location, pattern)) or ())
+        else:
+            pending = list(system.listStatus(location))
+        files = []
+        while pending:
+            status = pending.pop()
+            found = status.getPath().toString()
+            if found.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending += system.listStatus(status.getPath())
+            else:
+                files.append(StoredFile(found, status.getLen(), status.getModificationTime()))
+        return sorted(files)
 
     def fingerprint(self, path: str) -> str:
-        """Text that changes when files under ``path`` are added, removed or resized."""
-        system, location = self._locate(path)
-        summary = system.getContentSummary(location)
-        changed_at = system.getFileStatus(location).getModificationTime()
-        return f"{self.qualified(path)} {summary.getFileCount()} {summary.getLength()} {changed_at}"
+        """Text that changes when a file under ``path`` is added, removed, renamed or edited."""
+        return f"{self.qualified(path)} {sha256(repr(self.data_files(path)).encode()).hexdigest()}"
+
+    def first_lines(self, files: Sequence[str]) -> list[str]:
+        """The first line that is not blank of each text file, which may be compressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
+
+        def first_line(file: str) -> str:
+            system, location = self._locate(file)
+            codec, stream = codecs.getCodec(location), system.open(location)
+            content = codec.createInputStream(stream) if codec else stream
+            with closing(buffered(decoded(content, "UTF-8"))) as lines:
+                return next((line for line in iter(lines.readLine, None) if line.strip()), "")
+
+        with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+            return list(pool.map(first_line, files))
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -113,5 +151,5 @@ class Storage:
 
     def _rename(self, source: str, target: str) -> None:
         system, location = self._locate(source)
-        if not system.rename(location, self._hadoop.fs.Path(target)):
+        if not system.rename(location, self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridcast.domain import COUNTRY_IDS, NATIONAL_AREAS
 
@@ -84,6 +85,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser can see is empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).where(F.lit(False))
+
+
 def national_zones(spark: SparkSession) -> DataFrame:
     """The register to use without one: each country is one zone, with the country's code and id."""
     zones = [

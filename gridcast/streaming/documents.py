@@ -80,8 +80,8 @@ class DocumentIngest(StreamJob):
 
     def _update_shares(self, inspected: DataFrame, number: int) -> None:
         changed = self.requests.changes(number)
-        points = documents.document_points(inspected.join(changed, "doc_id", "left_semi"))
-        wanted = documents.ending_within(documents.typed_points(points), *self.period)
+        current = inspected.join(changed, "doc_id", "left_semi")
+        wanted = documents.typed_points(documents.document_points(current, ending=self.period))
         replaced = changed.select(F.col("replaced_doc_id").alias("doc_id")).dropna()
         withdrawn = self.shares.read(number, within_range_of(replaced, "doc_id"), replaced)
         shares = append(documents.hourly_sums(wanted, "doc_id"), withdrawn.drop("quantity"))

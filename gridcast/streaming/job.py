@@ -58,6 +58,8 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
-    def table(self, name: str, schema: str, keys: Sequence[str], time: str = "ts") -> KeyedTable:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str], time: str | None = "ts"
+    ) -> KeyedTable:
         """A table within the job's folder."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, time)

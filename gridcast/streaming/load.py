@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridcast.domain import LOAD
 from gridcast.forecasting.fit import usable_models
 from gridcast.forecasting.predict import model_value
-from gridcast.forecasting.spec import DEFAULT_LAGS
 from gridcast.functions.clock import add_hours, hour_number, hour_start
 from gridcast.operators import in_time_order, whole_series
 from gridcast.operators.grid import IS_ADDED, Span, carry_forward
@@ -19,7 +18,7 @@ from gridcast.plans.model_input import ZONE
 from gridcast.sources.model_store import ModelStore
 from gridcast.streaming.job import StreamJob
 
-# Nearly all gaps are shorter than this. A longer one costs a scan of the history, not accuracy.
+# Nearly all gaps are shorter than this. A late reading inside a longer one costs a wider scan.
 USUAL_GAP_HOURS = 24
 
 
@@ -33,6 +32,12 @@ class _KnownHoursJob(StreamJob):
             "zone_id bigint, ts timestamp_ntz, total double, n_values bigint",
             ["zone_id", "ts"],
         )
+        self.extents = self.table(
+            "extents",
+            "zone_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
+            ["zone_id"],
+            time=None,
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = {"total": F.col("quantity"), "n_values": F.lit(1)}
@@ -46,6 +51,8 @@ class _KnownHoursJob(StreamJob):
         """
         self.known.accumulate(number, batch)
         hours = self.known.changes(number).withColumn("is_changed", F.lit(True))
+        reached = hours.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+        self.extents.merge(number, _outermost(reached), _outermost)
         if number > 0:
             stored = self._stored_around(hours, number, margin_hours)
             unchanged = stored.join(hours, self.known.keys, "left_anti")
@@ -54,26 +61,40 @@ class _KnownHoursJob(StreamJob):
         return hours.select("zone_id", "ts", load, "is_changed")
 
     def _stored_around(self, changed: DataFrame, number: int, margin_hours: int) -> DataFrame:
-        """Read the days around a batch, and search further only for zones that were silent."""
+        """Read the days around a batch, and beyond them the nearest hour of each silent zone."""
         ts, zones = F.col("ts"), changed.select("zone_id").distinct()
         first, last = changed.agg(hour_number(F.min(ts)), hour_number(F.max(ts))).fillna(0).first()
+        start, end = first - margin_hours - USUAL_GAP_HOURS, last + margin_hours + USUAL_GAP_HOURS
+        between = self.known.periods_between
+        near = self.known.read(number, ts.between(_at(start), _at(end)), zones, between(start, end))
+        extents = self.extents.read(number, matching=zones)
+
+        def nearest(ends: DataFrame, is_beyond: Column, pick: Callable, periods: range) -> DataFrame:
+            """That hour is a zone's own end, unless the batch falls inside a long gap."""
+            if ends.where(~is_beyond).isEmpty():
+                return self.known.read(number, matching=ends)
+            outside = self.known.read(number, is_beyond, ends.select("zone_id"), periods)
+            columns = (pick(name, ts).alias(name) for name in self.known.columns[1:])
+            return outside.groupBy("zone_id").agg(*columns)
 
-        def hours_out(edge: int, hours: int) -> Column:
-            return hour_start(F.lit(edge + hours))
+        def ends_of_silent(is_anchor: Column, reaches_beyond: Column, own_end: str) -> DataFrame:
+            silent = extents.where(reaches_beyond).join(near.where(is_anchor), ZONE, "left_anti")
+            return silent.select("zone_id", F.col(own_end).alias("ts"))
+
+        since, until = _at(start), _at(end)
+        lasts = ends_of_silent(ts < _at(first - margin_hours), F.col("first_ts") < since, "last_ts")
+        firsts = ends_of_silent(ts > _at(last + margin_hours), F.col("last_ts") > until, "first_ts")
+        earlier = nearest(lasts, ts < since, F.max_by, between(last_hour=start))
+        return append(near, earlier, nearest(firsts, ts > until, F.min_by, between(end)))
+
+
+def _at(hour: int) -> Column:
+    return hour_start(F.lit(hour))
 
-        def nearest(pick: Callable, where: Column, of_zones: DataFrame) -> DataFrame:
-            columns = (pick(name, ts).alias(name) for name in self.known.columns[1:])
-            return self.known.read(number, where, of_zones).groupBy("zone_id").agg(*columns)
 
-        reach = margin_hours + USUAL_GAP_HOURS
-        start, end = hours_out(first, -reach), hours_out(last, reach)
-        near = self.known.read(number, ts.between(start, end), zones)
-        parts = [near, nearest(F.min_by, ts > end, zones)]
-        anchors = near.where(ts < hours_out(first, -margin_hours))
-        silent = zones.join(anchors, "zone_id", "left_anti")
-        if not silent.isEmpty():
-            parts.append(nearest(F.max_by, ts < start, silent))
-        return append(*parts)
+def _outermost(extents: DataFrame) -> DataFrame:
+    bounds = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    return extents.groupBy("zone_id").agg(*bounds)
 
 
 class LoadInterpolation(_KnownHoursJob):
@@ -115,6 +136,7 @@ class ModelScoring(_KnownHoursJob):
     def __init__(self, folder: str, store: ModelStore):
         super().__init__(store.spark, folder)
         self.models = usable_models(store.fits()).where(F.col("measure") == LOAD)
+        self.n_lags = store.most_lags()
         self.predictions = self.table(
             "predictions",
             "zone_id bigint, ts timestamp_ntz, last_load double, n_known_lags int, "
@@ -123,14 +145,14 @@ class ModelScoring(_KnownHoursJob):
         )
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        known = self._absorb(batch, number, margin_hours=DEFAULT_LAGS)
+        known = self._absorb(batch, number, margin_hours=self.n_lags)
         trained = known.join(self.models.select("zone_id", "last_train_ts"), "zone_id")
         last_known = F.max("ts").over(whole_series(in_time_order(ZONE)))
-        needed = Span(hour_number("last_train_ts") + 1 - DEFAULT_LAGS, hour_number("last_known"))
+        needed = Span(hour_number("last_train_ts") + 1 - self.n_lags, hour_number("last_known"))
         carried = carry_forward(
             trained.withColumns({"known_ts": F.col("ts"), "last_known": last_known}), ZONE, needed
         ).where(F.col("known_ts") <= F.col("ts"))
-        recent = in_time_order(ZONE).rowsBetween(1 - DEFAULT_LAGS, 0)
+        recent = in_time_order(ZONE).rowsBetween(1 - self.n_lags, 0)
         lagged = carried.withColumns(
             {
                 "lags": F.reverse(F.collect_list("load_mw").over(recent)),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridcast.domain import GREEN_TYPES, LOAD, SERIES_KEYS
-from gridcast.functions.clock import add_hours, add_minutes
+from gridcast.functions.clock import add_hours, add_minutes, hour_number, hour_start
 from gridcast.functions.numbers import or_zero
 from gridcast.operators.grid import within_range_of
 from gridcast.operators.resample import with_closing_hour
@@ -46,8 +46,7 @@ def _appended_to(rows: DataFrame, path: str) -> DataStreamWriter:
 class HourlyMasters(_PointJob):
     """Hourly sums per series. A late point corrects its hour; rejected lines go to ``quarantine``.
 
-    The running sums are streaming state, one entry per series and hour. Keep it on disk with the
-    RocksDB state store, as the sessions of :mod:`gridcast.session` do.
+    A batch is added to the stored hours that it touches, so the job keeps no streaming state.
     """
 
     def __init__(self, folder: str, zones: DataFrame):
@@ -61,14 +60,11 @@ class HourlyMasters(_PointJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            self._points(stream)
-            .groupBy(*self.masters.keys)
-            .agg(
-                or_zero(F.sum("quantity")).alias("quantity"),
-                F.count("*").alias("n_points"),
-                F.count_if(_is_late()).alias("n_late"),
-            )
+        return self._points(stream).select(
+            *self.masters.keys,
+            or_zero("quantity").alias("quantity"),
+            F.lit(1).alias("n_points"),
+            _is_late().cast("int").alias("n_late"),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -76,10 +72,7 @@ class HourlyMasters(_PointJob):
         return super().writers(stream) | {"quarantine": _appended_to(rejected, self.quarantine)}
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        if self.masters.has_finished(number):
-            # Spark saves the state of a replayed batch only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        self.masters.commit(number, batch)
+        self.masters.accumulate(number, batch)
 
     def result(self) -> DataFrame:
         return self.masters.read()
@@ -113,7 +106,7 @@ class DistinctPoints(_PointJob):
             return
         with cached(arrived):
             covered = within_range_of(arrived, "end_time")
-            seen = self.readings.read(before=number, where=covered)
+            seen = self.readings.read(number, covered, periods=self.readings.periods_of(arrived))
             same = [arrived[name].eqNullSafe(seen[name]) for name in arrived.columns]
             self.readings.commit(number, arrived.join(seen, same, "left_anti"))
 
@@ -184,7 +177,7 @@ class ReportingSessions(_PointJob):
             "sessions",
             "zone_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
             "n_points bigint",
-            ["zone_id", "session_start"],
+            ["zone_id", "session_start", "session_end"],
             time="session_end",
         )
 
@@ -201,9 +194,14 @@ class ReportingSessions(_PointJob):
             F.lit(True).alias("is_new"),
         )
         with cached(hours):
-            earliest = hours.agg(add_minutes(F.min("session_start"), -MAX_PAUSE_MINUTES)).scalar()
-            of_zones = self.sessions.read(number, matching=hours.select("zone_id").distinct())
-            stored = of_zones.where(F.col("session_end") >= earliest)
+            reach = hour_number(add_minutes(F.min("session_start"), -MAX_PAUSE_MINUTES))
+            earliest = hours.agg(reach).first()[0] or 0
+            stored = self.sessions.read(
+                number,
+                where=F.col("session_end") >= hour_start(F.lit(earliest)),
+                matching=hours.select("zone_id").distinct(),
+                periods=self.sessions.periods_between(earliest),
+            )
             totals = [F.sum("n_points").alias("n_points"), F.bool_or("is_new").alias("is_new")]
             bounds = "session_start", "session_end"
             merged = merge_intervals(

@@ -58,6 +58,7 @@ def document(*series: str, namespace=MARKET_NAMESPACE) -> str:
 
 _SERIES = generation_series(period())
 _GOOD = document(_SERIES)
+WITH_UNUSED_PREFIX = _GOOD.replace(">", ' xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance">', 1)
 _PREFIXED = _GOOD.replace("<", "<m:").replace("<m:/", "</m:").replace("xmlns=", "xmlns:m=")
 _ODD_POINTS = [(1, " 2.5\n"), ("002", "n/e"), (2, -3), (9, "1e3"), (4, ""), (3, "5."), (3, "+1")]
 _ODD_PERIOD = period("2022-03-27T02:00Z", "PT7M", _ODD_POINTS)
@@ -82,6 +83,13 @@ BODIES = [
     ("A75", document(generation_series(period(resolution="PT1440M", points=[(999999, 1)]))), "ok"),
     ("A75", document(generation_series(period("2022-12-31T23:45Z", "PT15M", _ODD_POINTS))), "ok"),
     ("A65", document(load_series(period(), _ODD_PERIOD)), "ok"),
+    ("A75", WITH_UNUSED_PREFIX, "ok"),
+    ("A75", WITH_UNUSED_PREFIX.replace("<Period>", '<Period xsi:type="x">'), "ok"),
+    ("A75", document(generation_series(period(points=[("1<flag/>", "10<flag/>5")]))), "ok"),
+    ("A75", document(generation_series(period(), psr_type="B16<note>x</note>")), "ok"),
+    ("A75", document(generation_series(period(), area="<note/>AREA")), "ok"),
+    ("A75", _GOOD.replace("MAW", "MAW\ufffe"), "malformed"),
+    ("A75", _GOOD.replace("MAW", "]]>"), "malformed"),
     ("A11", _GOOD, "unknown_request"),
     ("a75", None, "unknown_request"),
     ("A75", None, "malformed"),

@@ -17,12 +17,12 @@ LAGS = 72
 class Series:
     """A gap-free hourly series and its feature rows."""
 
-    def __init__(self, start: datetime, values):
+    def __init__(self, start: datetime, values, lags: int = LAGS):
         self.start, self.values, self.n = start, np.array(values, dtype=float), len(values)
-        self.n_test = self.n // 5
+        self.lags, self.n_test = lags, self.n // 5
         self.weeks = max(self.time(i).isocalendar().week for i in range(self.n))
         self.days = max(self.time(i).day for i in range(self.n))
-        self.matrix = np.array([self.features(i, self.values) for i in range(LAGS, self.n)])
+        self.matrix = np.array([self.features(i, self.values) for i in range(lags, self.n)])
 
     def time(self, position: int) -> datetime:
         return self.start + timedelta(hours=position)
@@ -31,13 +31,13 @@ class Series:
         week = 2 * pi * self.time(position).isocalendar().week / self.weeks
         day = 2 * pi * self.time(position).day / self.days
         seasons = [round(value, 12) for value in (sin(week), cos(week), sin(day), cos(day))]
-        return [position + 1, *seasons, *values[position - LAGS : position][::-1]]
+        return [position + 1, *seasons, *values[position - self.lags : position][::-1]]
 
     def fit(self, end: int, l1: float = 1.0, l2: float = 0.0) -> "Model":
-        """Minimise ``mse/2 + l1*|b| + l2*b²/2`` on the hours from 72 up to ``end``."""
-        raw = self.matrix[: end - LAGS]
+        """Minimise ``mse/2 + l1*|b| + l2*b²/2`` on the hours with all lags, up to ``end``."""
+        raw = self.matrix[: end - self.lags]
         model = Model(self, end, l1, l2, raw.min(axis=0), raw.max(axis=0))
-        x, y = model.scaled(raw), self.values[LAGS:end]
+        x, y = model.scaled(raw), self.values[self.lags : end]
         model.coefficients = _solve(x - x.mean(axis=0), y - y.mean(), l1, l2)
         model.intercept = y.mean() - x.mean(axis=0) @ model.coefficients
         return model
@@ -72,13 +72,13 @@ class Model:
 
     @property
     def n_train(self) -> int:
-        return self.end - LAGS
+        return self.end - self.series.lags
 
     def scaled(self, raw) -> np.ndarray:
         return (raw - self.low) / np.where(self.high > self.low, self.high - self.low, np.inf)
 
     def predict(self, start: int, stop: int) -> np.ndarray:
-        raw = self.series.matrix[start - LAGS : stop - LAGS]
+        raw = self.series.matrix[start - self.series.lags : stop - self.series.lags]
         return self.intercept + self.scaled(raw) @ self.coefficients
 
     def rmse(self, start: int, stop: int) -> float:
@@ -89,7 +89,7 @@ class Model:
     def objective(self) -> float:
         beta = np.asarray(self.coefficients)
         penalty = self.l1 * np.abs(beta).sum() + self.l2 * (beta @ beta) / 2
-        return float(self.rmse(LAGS, self.end) ** 2 / 2 + penalty)
+        return float(self.rmse(self.series.lags, self.end) ** 2 / 2 + penalty)
 
     @property
     def n_independent_features(self) -> int:

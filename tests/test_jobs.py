@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,6 +20,7 @@ from gridcast.jobs import end_to_end, ingest, maintain, predict, process, train
 from gridcast.plans.model_input import clean_load, model_input
 from gridcast.plans.points import point_lines
 from gridcast.queries import ingestion_sql, models
+from gridcast.sources.storage import Storage
 from gridcast.sources.tables import Tables, national_zones
 from tests import xml_walk
 from tests.awkward_tables import write_tables
@@ -173,6 +175,42 @@ def test_merging_a_batch_again_changes_no_quantity(spark, tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine/version=1").count() == len(rejected)
 
 
+def test_a_rerun_after_the_commit_reports_the_same_actions(spark, tables, tmp_path):
+    history = maintain.hourly_history(spark, str(tmp_path))
+    maintain.store_history(history, *tables.masters())
+    lines = point_lines(tables["generation_points"], tables["load_points"])
+    first, again = (maintain.upsert_history(history, lines, tables["zones"], "a") for _ in range(2))
+    assert_same_rows(again, first)
+    assert history.next_version() == 2 and not again.where("action = 'inserted'").isEmpty()
+
+
+def test_a_failed_export_leaves_the_earlier_documents(spark, tmp_path, monkeypatch):
+    def export(target):
+        leaders = frame(spark, "ts timestamp_ntz, target bigint, surplus double", [(hour(0), target, 0)])
+        predict.export_leaders(leaders, str(tmp_path / "a.json"), str(tmp_path / "b.json"))
+
+    def write_half(storage, path, head, *_, write=Storage.write_text):
+        write(storage, path, head)
+        raise RuntimeError("stopped by the test")
+
+    export(3)
+    monkeypatch.setattr(Storage, "write_text", write_half)
+    with pytest.raises(RuntimeError, match="stopped"):
+        export(4)
+    assert json.loads((tmp_path / "a.json").read_text()) == {"target": {"0": 3}}
+    assert sorted(file.name for file in tmp_path.glob("[!.]*")) == ["a.json", "b.json"]
+
+
+def test_an_edit_of_the_same_length_counts_as_new_input(spark, tmp_path):
+    file, storage = tmp_path / "response.xml", Storage(spark)
+    file.write_text("<quantity>10</quantity>")
+    os.utime(file, (0, 0))
+    before = storage.fingerprint(str(tmp_path))
+    assert storage.fingerprint(str(tmp_path)) == before
+    file.write_text("<quantity>11</quantity>")
+    assert storage.fingerprint(str(tmp_path)) != before
+
+
 @pytest.mark.parametrize(
     "late_rows",
     [
@@ -192,7 +230,9 @@ def test_refresh_equals_a_rebuild_and_is_repeatable(spark, tables, tmp_path, lat
     table.commit(0, model_input(*earlier, tables["zones"]))
 
     arguments = load, generation, tables["zones"]
-    assert maintain.refresh_model_input(table, *arguments, hour(900)).count() > 0
+    changes = rows_of(maintain.refresh_model_input(table, *arguments, hour(900), "late rows"))
+    assert changes
+    assert_same_rows(maintain.refresh_model_input(table, *arguments, hour(900), "late rows"), changes)
     assert_same_rows(table.read(), model_input(*arguments))
     assert maintain.refresh_model_input(table, *arguments, hour(900)).count() == 0
 

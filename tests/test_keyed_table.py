@@ -1,4 +1,6 @@
-"""Upserts, deletes, snapshots and interrupted steps of the keyed Parquet table."""
+"""Upserts, deletes, pruning, compaction and interrupted steps of the keyed Parquet table."""
+
+from pathlib import PurePath
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,14 +13,14 @@ SCHEMA = "ts timestamp_ntz, v double"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["ts"], snapshot_every=2)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["ts"], period_hours=24, max_pieces=2)
 
 
 def rows(spark, values: dict):
     return frame(spark, SCHEMA, [(hour(number), value) for number, value in values.items()])
 
 
-def test_newest_step_wins_across_snapshots(spark, table):
+def test_newest_step_wins_across_compactions(spark, table):
     steps = [({0: 1, 1: 1}, []), ({1: 2, 2: 2}, [0]), ({3: None}, [2]), ({0: 4}, [1]), ({}, [])]
     states = [{}]
     for version, (upserts, deletes) in enumerate(steps):
@@ -27,7 +29,30 @@ def test_newest_step_wins_across_snapshots(spark, table):
         states.append({k: v for k, v in (states[-1] | upserts).items() if k not in deletes})
     for version, state in enumerate(states):
         assert_same_rows(table.read(before=version), rows(spark, state))
-    assert all("snapshot-0000000004" in file for file in table.read().inputFiles())
+    assert opened(table.read()) == {("compacted-0000000002", 0), ("changes-0000000003", 0)}
+
+
+def opened(df) -> set[tuple[str, int]]:
+    """The pieces that a read opens, each with its day counted from hour 0."""
+    folders = (PurePath(file).parts[-3:-1] for file in df.inputFiles())
+    return {(piece, int(period.partition("=")[2]) - 19078) for piece, period in folders}
+
+
+def test_a_batch_of_one_day_opens_and_compacts_only_that_day(spark, table):
+    table.commit(0, rows(spark, {24 * day: 1 for day in range(5)}))
+    batch = rows(spark, {48: 1, 50: 1})
+    assert opened(table.read(matching=batch.select("ts"))) == {("changes-0000000000", 2)}
+
+    for version in (1, 2):
+        table.accumulate(version, batch)
+    untouched = {("changes-0000000000", day) for day in (0, 1, 3, 4)}
+    assert opened(table.read()) == untouched | {("compacted-0000000002", 2)}
+    assert_same_rows(table.read(), rows(spark, {0: 1, 24: 1, 48: 3, 50: 2, 72: 1, 96: 1}))
+
+    assert table.expired_folders() == []
+    table.commit(3, rows(spark, {}))
+    expired = [PurePath(folder).parts[-2:] for folder in table.expired_folders()]
+    assert expired == [(f"changes-000000000{version}", "_period=19080") for version in range(3)]
 
 
 def test_finished_step_is_not_applied_twice(spark, table):
@@ -39,8 +64,7 @@ def test_finished_step_is_not_applied_twice(spark, table):
 def test_stopped_step_is_invisible_and_can_be_redone(spark, table, tmp_path):
     table.commit(0, rows(spark, {0: 1}))
     half_written = rows(spark, {0: 99}).selectExpr("*", "1L AS _version", "false AS _is_deleted")
-    unmarked = half_written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "changes-0000000001"))
+    half_written.write.parquet(str(tmp_path / "changes-0000000001" / "_period=19078"))
 
     assert_same_rows(table.read(), rows(spark, {0: 1}))
     table.commit(table.next_version(), rows(spark, {1: 2}))
@@ -53,7 +77,7 @@ def test_steps_cannot_be_skipped(spark, table):
 
 
 def test_table_without_keys_keeps_every_row(spark, tmp_path):
-    log = KeyedTable(spark, str(tmp_path), SCHEMA, keys=(), snapshot_every=2)
+    log = KeyedTable(spark, str(tmp_path), SCHEMA, keys=(), period_hours=24, max_pieces=2)
     for version in range(4):
         log.commit(version, rows(spark, {0: 1}))
     assert log.read().count() == 4

@@ -12,7 +12,8 @@ from gridcast.functions.clock import hour_number, instant
 from gridcast.operators import grid, impute, ordering, ranking, resample, reshape, rolling, runs
 from gridcast.operators.skew import join_unique, lookup
 from gridcast.plans import masters, wide
-from gridcast.sources.tables import SCHEMAS
+from gridcast.plans.model_input import clean_generation, clean_load
+from gridcast.sources.tables import SCHEMAS, national_zones
 from tests.support import (
     assert_same_rows,
     column_in_time_order,
@@ -201,7 +202,8 @@ def test_pivot_takes_the_first_value_and_names_columns_by_template(spark):
 def test_explicit_bounds_widen_the_grid_and_drop_rows_outside(spark):
     readings = [(1, "B01", 1, 5), (2, "B02", 2, 6), (3, "B03", 9, 7)]
     rows = [(0, hour(n), zone, _, _, code, v, hour(9)) for zone, code, n, v in readings]
-    dense = masters.dense_generation(frame(spark, SCHEMAS["master_load"], rows), hour(0), hour(3))
+    hours = grid.HourRange(hour(0), hour(3))
+    dense = masters.dense_generation(frame(spark, SCHEMAS["master_load"], rows), hours)
     assert dense.count() == 2 * 2 * 4
     expected = [(1, "B01", hour(1), 5, 1), (2, "B02", hour(2), 6, 1)]
     assert_same_rows(dense.where("n_rows > 0"), expected)
@@ -214,3 +216,19 @@ def test_wide_export_imputes_load_of_hours_without_generation(spark, keep, load)
     table = wide.wide_dataset(frame(spark, schema, rows), keep_lone_load=keep)
     assert column_in_time_order(table, "load_2") == load
     assert column_in_time_order(table, "green_energy_2") == [1, 0, 3]
+
+
+def test_a_gap_of_years_is_unfolded_without_a_hole(spark):
+    ends = frame(spark, "ts timestamp_ntz, v double", [(hour(0), 0), (hour(20_000), 20_000)])
+    filled = impute.interpolate_linear(ends.withColumn("meter", F.lit(1)), KEYS, "v")
+    assert column_in_time_order(filled, "v") == pytest.approx(range(20_001))
+
+
+def test_stated_hours_fence_off_a_stray_time(spark):
+    readings = [(hour(1), 10), (hour(3), 30), (hour(70_000_000 - 100_000), 99)]
+    rows = [(0, ts, 2, None, None, "B16", value, None) for ts, value in readings]
+    master, zones = frame(spark, SCHEMAS["master_load"], rows), national_zones(spark)
+    hours, filled = grid.HourRange(hour(0), hour(4)), [10, 10, 20, 30, 30]
+    assert column_in_time_order(masters.regular_load(master, hours), "load_mw") == [_, 10, _, 30, _]
+    assert column_in_time_order(clean_load(master, zones, hours=hours), "load_mw") == filled
+    assert column_in_time_order(clean_generation(master, zones, hours=hours), "b16") == filled
