@@ -94,7 +94,9 @@ def trace_single_series(series: DataFrame, value: str, estimator: str = "lasso")
     carry = ["measure", "fold", "last_train_ts", "objective"]
     scored = predict_one_step(models, with_next_hour(series, []), [], measures, carry, hours=hours)
     part = F.when(is_refit, "future").when(F.col("ts") > F.col("last_train_ts"), "test")
-    traced = scored.select("ts", part.otherwise("train").alias("part"), "actual", "prediction", "objective")
+    traced = scored.select(
+        "ts", part.otherwise("train").alias("part"), "actual", "prediction", "objective"
+    )
     fitted_from = models.where(~is_refit).agg(F.min(first_fitted)).scalar()
     warmup = series.where(hour_number("ts") < fitted_from).select(
         "ts", F.lit("warmup").alias("part"), F.col(value).alias("actual")

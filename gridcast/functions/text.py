@@ -48,7 +48,7 @@ def parse_point_time(text: ColumnOrName) -> Column:
 
 
 def read_as(cell: ColumnOrName, found: DataType, wanted: DataType) -> Column:
-    """Convert a cell of an exchange file. A zoned time becomes UTC, and ``2.0`` is a whole number."""
+    """Convert a cell of an exchange file. A zoned time becomes UTC, and ``2.0`` may be an id."""
     cell = as_column(cell)
     if found == TimestampType() and wanted == TimestampNTZType():
         return utc_clock(cell)

@@ -51,7 +51,8 @@ def master_extents(master_load: DataFrame, master_generation: DataFrame) -> Data
             F.max("last_ts").alias("last_ts"),
         )
 
-    return append_labelled("kind", {GENERATION: report(master_generation), LOAD: report(master_load)})
+    reports = {GENERATION: report(master_generation), LOAD: report(master_load)}
+    return append_labelled("kind", reports)
 
 
 def series_coverage(master_load: DataFrame, master_generation: DataFrame) -> DataFrame:

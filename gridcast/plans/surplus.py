@@ -63,7 +63,7 @@ def hourly_leader(surplus: DataFrame, zones: DataFrame, countries: DataFrame) ->
 def leader_with_all_zones(surplus: DataFrame, zones: DataFrame, countries: DataFrame) -> DataFrame:
     """Per hour, the ``target`` and its ``surplus``, and the ``n_zones`` of all countries."""
     totals = country_surplus(surplus, zones, countries).select(
-        "ts", "country_id", "surplus", F.sum("n_zones").over(Window.partitionBy("ts")).alias("n_zones")
+        "ts", "country_id", "surplus", F.expr("sum(n_zones) OVER (PARTITION BY ts) AS n_zones")
     )
     best = leader(totals, ["ts"], "country_id", "surplus")
     return best.select("ts", F.col("country_id").alias("target"), "surplus", "n_zones")

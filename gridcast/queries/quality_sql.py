@@ -24,7 +24,7 @@ WITH judged AS (
         WHEN NOT ({ON_HOUR}) THEN 'off_hour'
         WHEN zone_id NOT IN (SELECT zone_id FROM zones) THEN 'unknown_zone'
         WHEN kind = 'generation'
-             AND NOT regexp_full_match(coalesce(psr_type, ''), 'B(0[1-9]|1[0-9]|20)') THEN 'bad_type'
+             AND coalesce(psr_type, '') NOT SIMILAR TO 'B(0[1-9]|1[0-9]|20)' THEN 'bad_type'
         WHEN NOT coalesce(isfinite(quantity), false) THEN 'no_quantity'
         WHEN quantity < 0 THEN 'negative' END AS fault
     FROM ({_ALL_ROWS})

@@ -73,7 +73,9 @@ class KeyedTable:
         """The periods that the times of ``rows`` fall in; a year has only so many."""
         return {period for (period,) in rows.select(self._period()).distinct().collect()}
 
-    def periods_between(self, first_hour: int = -sys.maxsize, last_hour: int = sys.maxsize) -> range:
+    def periods_between(
+        self, first_hour: int = -sys.maxsize, last_hour: int = sys.maxsize
+    ) -> range:
         """The periods that overlap a range of hour numbers."""
         return range(first_hour // self.period_hours, last_hour // self.period_hours + 1)
 
@@ -147,7 +149,7 @@ class KeyedTable:
         self.merge(version, totals(rows), totals)
 
     def expired_folders(self) -> list[str]:
-        """The folders that neither later steps nor a rerun of the last need; they may be deleted."""
+        """The folders that neither later steps nor a rerun of the last one read any more."""
         last = self.next_version() - 1
         needed = {
             self._storage.qualified(self._folder(piece, period))
@@ -179,7 +181,8 @@ class KeyedTable:
         """Write rows in time order, so that scans skip within a period too; return the periods."""
         typed = [F.col(field.name).cast(field.dataType) for field in self._stored]
         dated = rows.withColumn(VERSION, F.lit(version)).select(*typed).select("*", self._period())
-        ordered = dated.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, self.time or _PERIOD)
+        gathered = dated.hint("rebalance", _PERIOD)
+        ordered = gathered.sortWithinPartitions(_PERIOD, self.time) if self.time else gathered
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(_PERIOD).parquet(f"{self.path}/{piece}")
         written = self._storage.matching(self._folder(piece, "*"))

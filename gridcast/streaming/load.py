@@ -69,7 +69,9 @@ class _KnownHoursJob(StreamJob):
         near = self.known.read(number, ts.between(_at(start), _at(end)), zones, between(start, end))
         extents = self.extents.read(number, matching=zones)
 
-        def nearest(ends: DataFrame, is_beyond: Column, pick: Callable, periods: range) -> DataFrame:
+        def nearest(
+            ends: DataFrame, is_beyond: Column, pick: Callable, periods: range
+        ) -> DataFrame:
             """That hour is a zone's own end, unless the batch falls inside a long gap."""
             if ends.where(~is_beyond).isEmpty():
                 return self.known.read(number, matching=ends)

@@ -58,7 +58,8 @@ def document(*series: str, namespace=MARKET_NAMESPACE) -> str:
 
 _SERIES = generation_series(period())
 _GOOD = document(_SERIES)
-WITH_UNUSED_PREFIX = _GOOD.replace(">", ' xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance">', 1)
+_SCHEMA_PREFIX = 'xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance"'
+WITH_UNUSED_PREFIX = _GOOD.replace(">", f" {_SCHEMA_PREFIX}>", 1)
 _PREFIXED = _GOOD.replace("<", "<m:").replace("<m:/", "</m:").replace("xmlns=", "xmlns:m=")
 _ODD_POINTS = [(1, " 2.5\n"), ("002", "n/e"), (2, -3), (9, "1e3"), (4, ""), (3, "5."), (3, "+1")]
 _ODD_PERIOD = period("2022-03-27T02:00Z", "PT7M", _ODD_POINTS)

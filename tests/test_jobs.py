@@ -186,7 +186,8 @@ def test_a_rerun_after_the_commit_reports_the_same_actions(spark, tables, tmp_pa
 
 def test_a_failed_export_leaves_the_earlier_documents(spark, tmp_path, monkeypatch):
     def export(target):
-        leaders = frame(spark, "ts timestamp_ntz, target bigint, surplus double", [(hour(0), target, 0)])
+        schema = "ts timestamp_ntz, target bigint, surplus double"
+        leaders = frame(spark, schema, [(hour(0), target, 0)])
         predict.export_leaders(leaders, str(tmp_path / "a.json"), str(tmp_path / "b.json"))
 
     def write_half(storage, path, head, *_, write=Storage.write_text):
@@ -232,7 +233,8 @@ def test_refresh_equals_a_rebuild_and_is_repeatable(spark, tables, tmp_path, lat
     arguments = load, generation, tables["zones"]
     changes = rows_of(maintain.refresh_model_input(table, *arguments, hour(900), "late rows"))
     assert changes
-    assert_same_rows(maintain.refresh_model_input(table, *arguments, hour(900), "late rows"), changes)
+    rerun = maintain.refresh_model_input(table, *arguments, hour(900), "late rows")
+    assert_same_rows(rerun, changes)
     assert_same_rows(table.read(), model_input(*arguments))
     assert maintain.refresh_model_input(table, *arguments, hour(900)).count() == 0
 

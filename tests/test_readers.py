@@ -57,10 +57,16 @@ def test_import_counts_unreadable_cells_and_refuses_a_short_header(spark, tmp_pa
 def test_point_files_of_both_layouts_are_bound_by_name_or_quarantined(spark, tmp_path):
     landed = tmp_path / "kind=load" / "zone_code=SE" / "psr_type=All"
     landed.mkdir(parents=True)
-    (landed / "part-0.csv").write_text(f"start_time,end_time,area_id,unit_name,quantity\n{QUARTER},S,MAW,4\n")
+    (landed / "part-0.csv").write_text(
+        f"start_time,end_time,area_id,unit_name,quantity\n{QUARTER},S,MAW,4\n"
+    )
     (tmp_path / "gen_DE_B16.csv").write_text(f"{POINT_HEADER}{QUARTER},D,MAW,B16,2\n")
-    (tmp_path / "load_DK.csv").write_text(f",Load,StartTime,EndTime,UnitName,AreaID\n0,3,{QUARTER},MAW,K\n")
-    (tmp_path / "load_NL.csv").write_text(f"StartTime,EndTime,AreaID,UnitName,MW\n{QUARTER},N,MAW,8\n")
+    (tmp_path / "load_DK.csv").write_text(
+        f",Load,StartTime,EndTime,UnitName,AreaID\n0,3,{QUARTER},MAW,K\n"
+    )
+    (tmp_path / "load_NL.csv").write_text(
+        f"StartTime,EndTime,AreaID,UnitName,MW\n{QUARTER},N,MAW,8\n"
+    )
     raw = ingest.ingest_point_folder(str(tmp_path), national_zones(spark))
     masters = raw.read_masters().select("zone_id", "ts", "area_id", "quantity")
     assert_same_rows(masters, [(2, hour(1), "D", 2), (3, hour(1), "K", 3), (4, hour(1), "S", 4)])

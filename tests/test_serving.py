@@ -2,6 +2,7 @@
 
 import csv
 import json
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -44,12 +45,14 @@ def one_step(model: brute.Model, position: int, values) -> float:
 def test_new_hours_are_predicted_from_the_merged_history(spark, data_dir, tmp_path):
     merged = {name: rows_of(run_sql(data_dir, f"FROM {name}")) for name in ("zones", "countries")}
     for kind, zone, psr_type, ts, value, _ in rows_of(run_sql(data_dir, UPSERT_HOURLY_MASTERS)):
-        merged.setdefault(f"master_{kind}", []).append((0, ts, zone, "A", "MAW", psr_type, value, ts))
+        row = 0, ts, zone, "A", "MAW", psr_type, value, ts
+        merged.setdefault(f"master_{kind}", []).append(row)
     longer, predictions = brute.model_input_series(write_tables(tmp_path, merged)), []
     for key, model in brute.holdout_models(data_dir).items():
         values = longer[key].values[(model.series.start - longer[key].start) // HOUR :]
         for position in range(model.series.n, len(values) + 1):
-            predictions.append((*key, model.series.time(position), one_step(model, position, values)))
+            value = one_step(model, position, values)
+            predictions.append((*key, model.series.time(position), value))
     expected = [
         (ts, ranking[0][0], ranking[0][-1], sum(country[1] for country in ranking))
         for ts, ranking in brute.country_rankings(data_dir, predictions).items()
@@ -63,7 +66,8 @@ def test_every_test_row_gets_the_leader_of_its_next_hour(spark, data_dir):
         for key, model in brute.holdout_models(data_dir).items()
         for position in range(model.end, model.series.n + 1)
     ]
-    leaders = {ts: best[::4] for ts, (best, *_) in brute.country_rankings(data_dir, predictions).items()}
+    rankings = brute.country_rankings(data_dir, predictions)
+    leaders = {ts: (best[0], best[-1]) for ts, (best, *_) in rankings.items()}
     ids = [COUNTRY_IDS[code] for code in "SP UK DE DK HU SE IT PO NL".split()]
     columns = ", ".join(f"{value}_{number}" for value in ("green_energy", "load") for number in ids)
     sql = f"SELECT ts, {columns} FROM ({BUILD_WIDE_TRAIN_TEST}) WHERE split = 'test' ORDER BY ts"
@@ -76,25 +80,34 @@ def test_every_test_row_gets_the_leader_of_its_next_hour(spark, data_dir):
 
 @pytest.mark.parametrize("n_lags", [24, 168, 500])
 def test_challengers_replace_only_worse_models(spark, tables, tmp_path, n_lags):
-    expected = []
-    for key, current in brute.holdout_models(tables.folder).items():
-        n, n_test = current.series.n, current.series.n // 10
-        objective, rmse, to_beat = None, None, current.rmse(n - n_test, n)
-        if n - n_test - n_lags >= 2:
-            rival = brute.Series(current.series.start, current.series.values, n_lags).fit(n - n_test)
-            objective, rmse = rival.objective, rival.rmse(n - n_test, n)
-        promoted = rmse is not None and rmse < to_beat - 1e-6
-        sizes, serving_lags = (max(n - n_test - n_lags, 0), n_test), n_lags if promoted else 72
-        expected.append((*key, *sizes, objective, to_beat, rmse, promoted, serving_lags))
-
     panel = model_input(*tables.masters_and_zones())
     store = train.train_models(panel, str(tmp_path / "models"))
     before = rows_of(store.fits())
     found = train.retrain_and_promote(panel, store, str(tmp_path / "new"), n_lags, 0.1)
-    assert_same_rows(found, expected, 1e-6)
     assert rows_of(store.fits()) == before
+
+    # Few hours leave the seasons collinear, so several models attain the minimum.
+    trained = ModelStore(spark, str(tmp_path / "new" / "challengers")).fits().collect()
+    chosen, expected = {(row.zone_id, row.measure): row for row in trained}, []
+    for key, current in brute.holdout_models(tables.folder).items():
+        series, objective, rmse = current.series, None, None
+        n_test = series.n // 10
+        end = series.n - n_test
+        if end - n_lags >= 2:
+            best = brute.Series(series.start, series.values, n_lags).fit(end)
+            fitted = {name: chosen[key][name] for name in ("intercept", "coefficients")}
+            rival = replace(best, **fitted)
+            assert rival.objective == pytest.approx(best.objective, rel=1e-9, abs=1e-12)
+            objective, rmse = best.objective, rival.rmse(end, series.n)
+        to_beat = current.rmse(end, series.n)
+        promoted = rmse is not None and rmse < to_beat - 1e-6
+        sizes, serving_lags = (max(end - n_lags, 0), n_test), n_lags if promoted else 72
+        expected.append((*key, *sizes, objective, to_beat, rmse, promoted, serving_lags))
+    assert_same_rows(found, expected, 1e-6)
+
     served = predict.backtest(ModelStore(spark, str(tmp_path / "new" / "serving")))
-    errors = served.groupBy("zone_id", "measure").agg(F.expr("sqrt(avg(pow(prediction - actual, 2)))"))
+    rmse = F.sqrt(F.avg((served.prediction - served.actual) ** 2))
+    errors = served.groupBy("zone_id", "measure").agg(rmse)
     assert_same_rows(errors, [(*row[:2], row[6 if row[7] else 5]) for row in expected], 1e-6)
 
 
@@ -111,8 +124,10 @@ def test_one_series_is_traced_from_warmup_to_future(spark, tables, key):
         for n, value in enumerate(model.predict(72, series.n), 72):
             part = "train" if n < model.end else "test"
             expected.append((series.time(n), part, series.values[n], value, model.objective))
-        expected.append((series.time(series.n), "future", None, *refit.forecast(1), refit.objective))
-    assert_same_rows(queries.forecast_selected_series(spark, tables.folder, *key), expected, TOLERANCE)
+        [value] = refit.forecast(1)
+        expected.append((series.time(series.n), "future", None, value, refit.objective))
+    found = queries.forecast_selected_series(spark, tables.folder, *key)
+    assert_same_rows(found, expected, TOLERANCE)
 
 
 def test_an_unknown_measure_is_refused(spark, tables):
@@ -121,7 +136,8 @@ def test_an_unknown_measure_is_refused(spark, tables):
 
 
 def test_fits_that_run_out_of_steps_are_reported(tables, tmp_path, monkeypatch, caplog):
-    load, hurried = load_series(tables["master_load"], tables["zones"]), partial(Estimator, steps_per_feature=0)
+    load = load_series(tables["master_load"], tables["zones"])
+    hurried = partial(Estimator, steps_per_feature=0)
     train.train_models(load, str(tmp_path), hurried())
     assert f"'{INEXACT}': 6" in caplog.text
     monkeypatch.setattr(selection, "Estimator", hurried)
@@ -139,12 +155,19 @@ def test_a_regression_that_runs_out_of_iterations_is_reported(spark, tables, cap
 def test_commands_from_screening_to_delivery(spark, tmp_path, caplog):
     # Made-up masters in which the Netherlands lead, with a spike and a stray time.
     header = ",Time,AreaID,UnitName,PsrType,quantity,CountryID\n"
-    for name, psr_type, levels in (("gen", "B16", {3: 50, 8: 20}), ("load", "All", {3: 300, 8: 100})):
-        lines = [f"{n},{hour(n)},A,MAW,{psr_type},{levels[c]},{c}\n" for n in range(50) for c in levels]
-        lines += [f"50,{hour(7)},A,MAW,{psr_type},9000,3\n", f"51,9999-01-01,A,MAW,{psr_type},1,3\n"]
+    feeds = [("gen", "B16", {3: 50, 8: 20}), ("load", "All", {3: 300, 8: 100})]
+    for name, psr_type, levels in feeds:
+        cells = [f"A,MAW,{psr_type},{level},{country}\n" for country, level in levels.items()]
+        lines = [f"{n},{hour(n)},{rest}" for n in range(50) for rest in cells]
+        lines.append(f"50,{hour(7)},A,MAW,{psr_type},9000,3\n")
+        lines.append(f"51,9999-01-01,A,MAW,{psr_type},1,3\n")
         (tmp_path / f"{name}.csv").write_text("".join([header, *lines]))
     (tmp_path / "points").mkdir()
-    for name, columns, cells in (("gen_DK_B16", "PsrType,quantity", "B16,50"), ("load_DK", "Load", "300"), ("load_SE", "Load", "1")):
+    for name, columns, cells in [
+        ("gen_DK_B16", "PsrType,quantity", "B16,50"),
+        ("load_DK", "Load", "300"),
+        ("load_SE", "Load", "1"),
+    ]:
         text = f"StartTime,EndTime,AreaID,UnitName,{columns}\n,{hour(51)},A,MAW,{cells}\n"
         (tmp_path / "points" / f"{name}.csv").write_text(text)
 
@@ -161,7 +184,8 @@ def test_commands_from_screening_to_delivery(spark, tmp_path, caplog):
     masters = "@sound/master_generation.parquet @sound/master_load.parquet"
     with pytest.raises(ValueError, match="lies after the last"):
         run(f"process {masters} @data @train @test --first-hour 2023-01-01 --last-hour 2022-01-01")
-    run(f"process {masters} @data @train @test --load-header {{code}}_Load --last-hour", str(hour(49)))
+    options = "--load-header", "{code}_Load", "--last-hour", str(hour(49))
+    run(f"process {masters} @data @train @test", *options)
     assert "load_outside 1, load_after 100" in caplog.text
     assert "DK_Load" in spark.read.csv(str(tmp_path / "test"), header=True).columns
 
@@ -175,7 +199,9 @@ def test_commands_from_screening_to_delivery(spark, tmp_path, caplog):
         run("deliver @gen.csv @load.csv @models @test.csv @test.json")
         run("update @history @points @models @a.json @b.json --seed-masters @gen.csv @load.csv")
     head, *rows = csv.reader((tmp_path / "test.csv").read_text().splitlines())
-    assert (head[:2], head[-1], rows[0][0], rows[0][-1]) == (["", "green_energy_SP"], "NL_Load", "1", "100.0")
-    assert list(targets("test.json").items()) == [(str(n), 8 if n > 4 else None) for n in range(1, 11)]
+    assert (head[0], head[1], head[-1]) == ("", "green_energy_SP", "NL_Load")
+    assert (rows[0][0], rows[0][-1]) == ("1", "100.0")
+    entries = [(str(number), 8 if number > 4 else None) for number in range(1, 11)]
+    assert list(targets("test.json").items()) == entries
     assert targets("b.json") == {str(hour(number)): 8 for number in (50, 51, 52)}
     assert "1 zones have new points but no load model" in caplog.text

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, hour
 _ = None
 H0, H1, H2, H3, H4 = map(hour, range(5))
 
-LOAD = [(1, 0, 10), (1, 2, 20), (1, 2, 40), (1, 3, 30), (1, 4, 30), (3, 0, 10), (3, 3, 40), (3, 4, 40)]
+LOAD = [(1, 0, 10), (1, 2, 20), (1, 2, 40), (1, 3, 30), (1, 4, 30)]
+LOAD += [(3, 0, 10), (3, 3, 40), (3, 4, 40)]
 GENERATION = [
     *((1, "B16", number, value) for number, value in enumerate([15, 30, 20, 20, 35])),
     *((3, "B19", number, value) for number, value in enumerate([0, 20, 30, 45, 40])),
@@ -45,7 +46,11 @@ EXPECTED = {
     "surplus_episodes": [(1, H0, H1, 2, 15, 10), (1, H4, H4, 1, 5, 5), (3, H3, H3, 1, 5, 5)],
     "green_share_summary": [
         (country, month, n_zones, green, load, green / load)
-        for country, n_zones, green, load in [("DE", 1, 120, 120), ("NL", 1, 135, 140), ("all", 2, 255, 260)]
+        for country, n_zones, green, load in [
+            ("DE", 1, 120, 120),
+            ("NL", 1, 135, 140),
+            ("all", 2, 255, 260),
+        ]
         for month in ("2022-03", "all")
     ],
     "green_definition_effect": [(1, 4, 100, 90, 140, 2, 3), (3, 3, 90, 85, 85, 1, 1)],
