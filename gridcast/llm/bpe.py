@@ -144,7 +144,8 @@ class Vocabulary:
         if len(long_words):
             ranks = dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
             for word, start in zip(long_words, starts[long_words]):
-                ids = _merge_by_heap(parts[start : start + sizes[word]].tolist(), ranks, self.merged)
+                unmerged = parts[start : start + sizes[word]].tolist()
+                ids = _merge_by_heap(unmerged, ranks, self.merged)
                 parts[start : start + len(ids)], sizes[word] = ids, len(ids)
         return parts[ranges(starts, sizes)], bounds_of(sizes)
 

@@ -18,7 +18,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges, n_moved = store(edges.distinct(), "edges"), 1
     while n_moved:
         parents = store(edges.groupBy("node").agg(F.min("target").alias("parent")), "parents")
-        onward = edges.join(parents, "node").join(parents.toDF("target", "beyond"), "target", "left")
+        of_targets = parents.toDF("target", "beyond")
+        onward = edges.join(parents, "node").join(of_targets, "target", "left")
         is_parent = F.col("target") == F.col("parent")
         source = F.when(is_parent, F.col("node")).otherwise(F.col("parent"))
         moved = (~is_parent | F.isnotnull("beyond")).alias("moved")

@@ -15,7 +15,9 @@ CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"tr", "caption"}
-_VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed frame hr img input link meta param source track wbr".split()
+)
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _FOREIGN = frozenset({"math", "svg"})

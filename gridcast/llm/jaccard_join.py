@@ -31,7 +31,8 @@ from gridcast.llm.shingles import ShingleSets, shingle_hashes
 
 # The last four are null for a document that can have no link.
 _PROFILE = (
-    "doc_id long, n_shingles long, digest binary, typicality double, prefix array<long>, text binary"
+    "doc_id long, n_shingles long, "
+    "digest binary, typicality double, prefix array<long>, text binary"
 )
 _LINK = "left long, right long, similarity double"
 
@@ -64,7 +65,7 @@ class JaccardJoin:
             raise ValueError("threshold must lie in (0, 1] and shingle_words be at least 1")
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it can reach."""
+        """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id in reach."""
         profiles = self._profiles(docs)
         labelled = self._label_pages(self._lay_out(profiles), profiles)
         is_home = F.col("label") == F.col("pivot")
@@ -96,9 +97,11 @@ class JaccardJoin:
         profiles = self._profiles(docs)
         placed = self._lay_out(profiles)
         members = placed.join(_open(profiles), "doc_id").dropDuplicates(["doc_id"])
-        members = store(members.withColumns({"label": F.col("doc_id"), "class": F.col("page")}), "pages")
+        apart = {"label": F.col("doc_id"), "class": F.col("page")}
+        members = store(members.withColumns(apart), "pages")
         with_itself = members.select("page", F.col("page").alias("partner")).distinct()
-        links = self._join_pages(members, _pages_to_join(members).union(with_itself), every_link=True)
+        meetings = _pages_to_join(members).union(with_itself)
+        links = self._join_pages(members, meetings, every_link=True)
         classes = _classes(profiles, members.withColumn("class_id", F.col("doc_id")))
         return links, classes.withColumnRenamed("class_id", "representative_id")
 
@@ -138,7 +141,7 @@ class JaccardJoin:
         return pa.table({"doc_id": shard["doc_id"], "n_shingles": sizes, **columns})
 
     def _lay_out(self, profiles: DataFrame) -> DataFrame:
-        """``doc_id``, ``pivot``, the pivot's total ``weight`` and ``page`` of each distinct text."""
+        """``doc_id``, ``pivot``, the pivot's whole ``weight`` and the ``page`` of each text."""
         texts = _open(profiles).groupBy("digest", "typicality", "prefix", _weight().alias("own"))
         postings = texts.agg(F.min("doc_id").alias("doc_id")).select(
             "doc_id", "typicality", "own", F.explode("prefix").alias("shingle")
@@ -183,9 +186,11 @@ class JaccardJoin:
         sides = meetings.join(weights, "page").join(weights.toDF("partner", "other"), "partner")
         one = F.struct("weight", "page")
         other = F.struct(F.col("other").alias("weight"), F.col("partner").alias("page"))
-        visits = sides.select(F.greatest(one, other).page.alias("host"), F.least(one, other).alias("by"))
+        larger, smaller = F.greatest(one, other), F.least(one, other)
+        visits = sides.select(larger.page.alias("host"), smaller.alias("by"))
         n_batches = F.ceil(F.sum("by.weight").over(Window.partitionBy("host")) / self.page_bytes)
-        visits = store(visits.select("host", F.pmod("by.page", n_batches).alias("batch"), "by.page"), "visits")
+        batched = visits.select("host", F.pmod("by.page", n_batches).alias("batch"), "by.page")
+        visits = store(batched, "visits")
         hosts = visits.select("host", "batch", F.col("host").alias("page")).distinct()
         seats = hosts.withColumn("is_probe", F.lit(False)).unionByName(
             visits.withColumn("is_probe", F.lit(True))
@@ -220,7 +225,7 @@ class JaccardJoin:
     def _all_links(self, sets: ShingleSets, probes, indexed, ids, is_at_home) -> list[tuple]:
         """Every link once: within its own page, a document looks only for larger ids."""
         found = sets.join(
-            probes, indexed, self._ratio, lambda probe: (ids[indexed] > ids[probe]) | ~is_at_home[probe]
+            probes, indexed, self._ratio, lambda row: (ids[indexed] > ids[row]) | ~is_at_home[row]
         )
         return [
             (*sorted((ids[probe], other)), value)
@@ -248,7 +253,7 @@ def _pages_to_join(members: DataFrame) -> DataFrame:
     heaviest = (F.max, F.struct("weight", "class"))
     seekers = with_group_totals(holders, ["shingle"], "page", heaviest=heaviest)
     seekers = seekers.where("class != heaviest.class").select("shingle", "page", "class")
-    partners = holders.select("shingle", F.col("page").alias("partner"), F.col("class").alias("other"))
+    partners = holders.selectExpr("shingle", "page AS partner", "class AS other")
     met = seekers.join(partners, "shingle").where("class != other")
     ends = F.least("page", "partner").alias("page"), F.greatest("page", "partner").alias("partner")
     return met.select(*ends).distinct()

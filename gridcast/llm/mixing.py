@@ -23,9 +23,6 @@ from gridcast.operators.skew import shuffle_partitions
 # Fractional weights are rounded to slots of a period of about this length.
 PERIOD_SLOTS = 10_000
 
-# The most sources that get a weight of their own from the data. All smaller ones share one.
-MAX_SOURCES = 1_000
-
 _SLICES_PER_PARTITION = 4
 _ORDER_KEYS = 1 << 62
 _COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
@@ -35,17 +32,20 @@ def schedule_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     temperature: float = 2.0,
+    max_lift: float = 2.0,
+    min_share: float = 0.001,
     block_size: int = 4,
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
-    max_sources: int = MAX_SOURCES,
 ) -> DataFrame:
     """Add to every row its place in the mix.
 
     ``weights`` are relative shares of the documents. Without them a source weighs its number of
-    documents to the power ``1 / temperature``, which lifts small sources, and sources beyond the
-    ``max_sources`` largest are scheduled together as one.
+    documents to the power ``1 / temperature``, which lifts small sources. No weight exceeds
+    ``max_lift`` times the source's share of the corpus, so about ``1 / max_lift`` of the corpus
+    is selected at the least. Sources with less than ``min_share`` of it are scheduled as one, with
+    the next larger if need be; so at most ``1 / min_share`` sources are ever fetched.
 
     The new columns are ``target_weight``; the row's ``block`` of ``block_size`` documents; that
     block's ``release``, ``deadline`` and ``slot``; the row's ``position`` in the mix; and
@@ -57,8 +57,8 @@ def schedule_sources(
     rows with equal or null ids get consecutive ranks. No rows give no rows. Other columns pass
     through unless a new column takes their name.
     """
-    if block_size < 1 or temperature <= 0:
-        raise ValueError("block_size and temperature must be positive")
+    if min(block_size, max_lift) < 1 or min(temperature, min_share) <= 0:
+        raise ValueError("block_size and max_lift start at 1, temperature and min_share above 0")
     if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("weights must be finite and not negative")
     spark = docs.sparkSession
@@ -67,7 +67,12 @@ def schedule_sources(
         named(id_col).alias("id"),
         F.struct("*").alias("row"),
     )
-    names, sizes, shares = _streams(rows, weights, temperature, max_sources)
+    if weights is None:
+        names, sizes = _large_sources(rows, min_share)
+        shares = _whole_slots(_tempered(sizes, temperature, max_lift))
+    else:
+        names, sizes = _named_sources(rows, [name for name in weights if weights[name] > 0])
+        shares = _whole_slots([weights[name] for name in names])
     period = pfair_period(shares)
     length = sum(shares)
     horizon = min(
@@ -142,27 +147,43 @@ def _longs(values) -> pa.Array:
     return pa.array(list(values), pa.int64())
 
 
-def _streams(
-    rows: DataFrame, weights: Mapping | None, temperature: float, max_sources: int
-) -> tuple[list, list[int], list[int]]:
-    """The scheduled sources' names, sizes and slots per period. A pool comes last and unnamed."""
+def _named_sources(rows: DataFrame, names: list) -> tuple[list, list[int]]:
+    """Those of the names that occur, with their sizes, largest first."""
+    is_named = F.col("source").isin(names) | (F.isnull("source") & F.lit(None in names))
+    counts = rows.where(is_named).groupBy("source").count()
+    found = dict(counts.orderBy(F.desc("count"), "source").take(len(names)))
+    return list(found), list(found.values())
+
+
+def _large_sources(rows: DataFrame, min_share: float) -> tuple[list, list[int]]:
+    """The sources with ``min_share`` of the rows and their sizes, and last that of all others."""
     counts = store(rows.groupBy("source").count(), "sources")
-    largest_first = counts.orderBy(F.desc("count"), "source")
-    if weights is None:
-        found = largest_first.take(max_sources)
-        sizes = [size for _, size in found]
-        if len(found) == max_sources and (rest := counts.agg(F.sum("count")).first()[0] - sum(sizes)):
-            sizes.append(rest)
-        wanted = [(size / max(sizes)) ** (1 / temperature) for size in sizes]
-    else:
-        names = [name for name, weight in weights.items() if weight > 0]
-        is_weighted = F.col("source").isin(names) | (F.isnull("source") & F.lit(None in names))
-        found = largest_first.where(is_weighted).take(len(names))
-        sizes, wanted = [size for _, size in found], [weights[name] for name, _ in found]
-    total = sum(wanted)
-    if total > PERIOD_SLOTS or any(weight % 1 for weight in wanted):
-        wanted = [max(1, round(weight / total * PERIOD_SLOTS)) for weight in wanted]
-    return [name for name, _ in found], sizes, [int(weight) for weight in wanted]
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    large = counts.where(F.col("count") >= min_share * total).orderBy(F.desc("count"), "source")
+    found = dict(large.take(math.ceil(1 / min_share)))
+    rest = total - sum(found.values())
+    if found and 0 < rest < min_share * total:
+        rest += found.popitem()[1]
+    return list(found), [*found.values(), *([rest] if rest else [])]
+
+
+def _tempered(sizes: Sequence[int], temperature: float, max_lift: float) -> list[float]:
+    """Weights that sum to 1. What a small source may not have goes to the larger ones."""
+    shares = [size / sum(sizes) for size in sizes]
+    claims = dict(enumerate((share / max(shares)) ** (1 / temperature) for share in shares))
+    weights = [0.0] * len(sizes)
+    for number in sorted(claims, key=lambda number: -claims[number] / shares[number]):
+        tempered = (1 - sum(weights)) / sum(claims.values()) * claims.pop(number)
+        weights[number] = min(tempered, max_lift * shares[number])
+    return weights
+
+
+def _whole_slots(weights: Sequence[float]) -> list[int]:
+    """Each weight as its number of slots in a period. Small whole numbers are kept exactly."""
+    total = sum(weights)
+    if total <= PERIOD_SLOTS and not any(weight % 1 for weight in weights):
+        return [int(weight) for weight in weights]
+    return [max(1, round(weight / total * PERIOD_SLOTS)) for weight in weights]
 
 
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
@@ -177,4 +198,5 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     sizes = sliced.groupBy("stream", "slice").count()
     offsets = sizes.select("stream", "slice", (running - F.col("count")).alias("offset"))
     within = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("key", "id"))
-    return sliced.join(offsets, ["stream", "slice"]).withColumn("rank", F.col("offset") + within - 1)
+    rank = F.col("offset") + within - 1
+    return sliced.join(offsets, ["stream", "slice"]).withColumn("rank", rank)

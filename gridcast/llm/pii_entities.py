@@ -71,11 +71,12 @@ class Kind:
 
 
 def names_in(text: Column) -> Column:
-    """The distinct words of the personal names in a text: after a title, or from a given name on."""
+    """The distinct words of a text's personal names: after a title, or from a given name on."""
     given = "|".join(name for names in GIVEN_NAMES for name in names)
     start = rf"(?:(?:(?:{'|'.join(_TITLES)})\.? ){{1,3}}+|(?=(?:{given}) {_CAPITALISED}))"
     pattern = rf"{WORD_START}(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){start}"
-    names = F.regexp_extract_all(text, F.lit(rf"{pattern}({_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"))
+    words = rf"({_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"
+    names = F.regexp_extract_all(text, F.lit(pattern + words))
     return F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, " "))))
 
 
@@ -212,7 +213,8 @@ KINDS = (
     ),
     Kind(
         "iban",
-        "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})",
+        "[A-Z]{2}[0-9]{2}"
+        "(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{1,4}){2,7})",
         _bare,
         _draw_iban,
         _spaced_like,
@@ -264,7 +266,8 @@ KINDS = (
 
 def kind_of(mention: Column) -> Column:
     """The name of the first kind whose pattern matches the whole mention."""
-    return F.coalesce(*(F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS))
+    names = (F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS)
+    return F.coalesce(*names)
 
 
 def by_kind(name: Column, expression: Callable[[Kind], Column]) -> Column:

@@ -64,7 +64,8 @@ class QualityClassifier:
                 return np.zeros(1 << FEATURE_BITS, np.float32)
             ratios = _log_count_ratios(own, labels, smoothing)
             scaled = [(features, values * ratios[features]) for features, values in own]
-            weights = dual_coordinate_descent(scaled, labels, len(ratios), cost, tolerance, max_epochs)
+            limits = cost, tolerance, max_epochs
+            weights = dual_coordinate_descent(scaled, labels, len(ratios), *limits)
             return weights * ratios
 
         margins = np.zeros((len(rows), 1))
@@ -91,7 +92,10 @@ class QualityClassifier:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return annotate(
-            docs, text_col, lambda texts: {"score": shared.value.probabilities(texts)}, "score double"
+            docs,
+            text_col,
+            lambda texts: {"score": shared.value.probabilities(texts)},
+            "score double",
         )
 
 
@@ -179,7 +183,8 @@ def _shapes(words: Words, hashes: np.ndarray, document: np.ndarray) -> np.ndarra
     mark = np.where(kinds[last] == _MARK, spelled.data[last], 0).astype(np.uint64)
     codes = (mark << 8 | kinds[first]) << 8 | np.bitwise_or.reduceat(kinds, first)
 
-    phrases = _extended(_extended(hashes, hashes, words), hashes, words) + document.astype(np.uint64)
+    trigrams = _extended(_extended(hashes, hashes, words), hashes, words)
+    phrases = trigrams + document.astype(np.uint64)
     _, phrase_ids, occurrences = np.unique(phrases, return_inverse=True, return_counts=True)
     return codes[words.ids] << 1 | (occurrences[phrase_ids] > 1)
 

@@ -103,11 +103,11 @@ def _assess(texts: Texts, rules: QualityRules) -> dict:
     repetitive = covered_fraction > rules.max_covered_fraction
     repetitive |= longest > rules.max_repeat_words
     is_blank = texts.is_blank()
-    continues_character = (texts.data & 0xC0) == 0x80
+    is_later_byte = (texts.data & 0xC0) == 0x80
     is_symbol = np.isin(np.arange(256), list(_SYMBOLS))[texts.data]
     return {
         "n_words": n_words,
-        "word_chars": np.diff(texts.bounds) - list_sums(is_blank | continues_character, texts.bounds),
+        "word_chars": np.diff(texts.bounds) - list_sums(is_blank | is_later_byte, texts.bounds),
         "n_symbols": list_sums(is_symbol, texts.bounds),
         "n_dup_lines": _duplicate_lines(texts, is_blank),
         "n_repeat_words": n_repeat_words,
@@ -176,7 +176,8 @@ def _common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     reach, width = np.arange(len(symbols)), 2
     while len(suffix):
         ahead = reach[suffix, None] + np.arange(width)
-        differs = symbols.take(ahead, mode="clip") != symbols.take(ahead + shift[:, None], mode="clip")
+        opposite = ahead + shift[:, None]
+        differs = symbols.take(ahead, mode="clip") != symbols.take(opposite, mode="clip")
         ended = differs.any(axis=1)
         reach[suffix] += np.where(ended, differs.argmax(axis=1), width)
         suffix, shift = suffix[~ended], shift[~ended]

@@ -34,7 +34,8 @@ class ShingleSets:
         self._sizes = np.diff(self._bounds)
         self._is_marked = np.zeros(n_distinct, bool)
         n_groups = min(1 + int(self._sizes.mean()) // _SHINGLES_PER_GROUP, _MAX_GROUPS)
-        self._points = count_vectors(scramble(self._members.astype(np.uint64)), self._bounds, n_groups)
+        hashes = scramble(self._members.astype(np.uint64))
+        self._points = count_vectors(hashes, self._bounds, n_groups)
 
     def join(
         self, probes: np.ndarray, indexed: np.ndarray, threshold: Fraction, is_wanted

@@ -95,4 +95,5 @@ class Calibration:
 
     def probabilities(self, measures: np.ndarray) -> np.ndarray:
         """One probability for each row of measures."""
-        return 0.5 + 0.5 * np.tanh((self.weights[0] + (measures * self.weights[1:]).sum(axis=1)) / 2)
+        log_odds = self.weights[0] + (measures * self.weights[1:]).sum(axis=1)
+        return 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -21,9 +21,13 @@ def vocabulary():
     return word_vocabulary()
 
 
+def load_library():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+
+
 @pytest.fixture(scope="module")
 def library():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return load_library()
 
 
 def differing(vocabulary, library, texts):
@@ -64,7 +68,8 @@ def test_any_text_encodes_like_the_library(vocabulary, library, texts):
 
 def test_decoding_skips_null_and_unknown_ids(spark, vocabulary):
     lists = [(0, None), (1, []), (2, [320, None, -1, 10**6, 49407])]
-    found = by_id(bpe.decode(spark.createDataFrame(lists, "doc_id long, token_ids array<int>"), vocabulary))
+    encoded = spark.createDataFrame(lists, "doc_id long, token_ids array<int>")
+    found = by_id(bpe.decode(encoded, vocabulary))
     assert [found[n].decoded for n in range(3)] == ["", "", "a</w> <|endoftext|>"]
 
 

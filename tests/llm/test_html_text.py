@@ -31,7 +31,7 @@ PAGES = {
         "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>",
         "a\nc",
     ),
-    "display": ("a<span style='display:block'>b</span><p style='display:inline'>c</p>d", "a\nb\ncd"),
+    "display": ("a<i style='display:block'>b</i><p style='display:inline'>c</p>d", "a\nb\ncd"),
     "drawing": ("<svg><title/><desc>a</desc><text>b</text></svg>c", "bc"),
     "preformatted": ("a<pre>\n  b   c\n\n d\n</pre>e", "a\n\n  b   c\n\n d\n\ne"),
     "lists": (

@@ -70,8 +70,8 @@ def test_pairs_hold_every_link_between_different_texts_once(spark, texts):
     links, members = JaccardJoin(page_bytes=30_000).pairs(documents(spark, texts))
     spelled = [words_of(lower_ascii(text)) for text in texts]
     firsts = [spelled.index(words) if words else number for number, words in enumerate(spelled)]
-    assert {n: row.representative_id for n, row in by_id(members).items()} == dict(enumerate(firsts))
-    expected = [(*ends, value) for ends, value in all_links(texts).items() if set(ends) <= set(firsts)]
+    assert [row.representative_id for _, row in sorted(by_id(members).items())] == firsts
+    expected = [(*ends, value) for ends, value in all_links(texts).items() if {*ends} <= {*firsts}]
     assert sorted(map(tuple, links.collect())) == sorted(expected)
 
 

@@ -49,23 +49,29 @@ def test_slots_equal_earliest_deadline_first_over_all_blocks(spark):
 
 def test_default_weights_lift_small_sources(spark):
     docs = corpus(spark, {"hot": 1600, "mid": 400, "rare": 100})
-    rows = schedule_sources(docs, block_size=1).collect()
+    rows = schedule_sources(docs, max_lift=3, block_size=1).collect()
     weights = {row.source: row.target_weight for row in rows}
     assert weights == pytest.approx({"hot": 4 / 7, "mid": 2 / 7, "rare": 1 / 7}, abs=1e-4)
-    mixed = mix_sources(docs.repartition(7), block_size=1).collect()
+    mixed = mix_sources(docs.repartition(7), max_lift=3, block_size=1).collect()
     in_order = sorted((row.position, row.doc_id) for row in rows if row.selected)
     assert [row.doc_id for row in mixed] == [doc_id for _, doc_id in in_order]
     assert largest_lag([row.source for row in mixed], weights) < 1
     assert Counter(row.source for row in mixed)["rare"] == 100
 
 
-def test_sources_beyond_the_limit_share_one_weight(spark):
+def test_tiny_sources_share_one_weight(spark):
     docs = corpus(spark, {"a": 36} | {f"tiny{n}": 1 for n in range(36)})
-    rows = schedule_sources(docs, max_sources=1).collect()
+    rows = schedule_sources(docs, min_share=0.1).collect()
     assert {(row.target_weight, row.selected) for row in rows} == {(0.5, True)}
     assert sorted(row.position for row in rows) == list(range(72))
 
 
+@pytest.mark.parametrize("n_stray", [1, 20])
+def test_a_stray_source_does_not_end_the_mix_early(spark, n_stray):
+    docs = corpus(spark, {"web": 10_000, "stray": n_stray})
+    assert mix_sources(docs).count() >= 5000
+
+
 def test_sources_without_weight_and_weights_without_source(spark):
     docs = corpus(spark, {"a": 8, "b": 3, "c": 2})
     rows = schedule_sources(docs, {"a": 0.5, "b": 0, "absent": 0.5}).collect()
@@ -78,7 +84,8 @@ def test_sources_without_weight_and_weights_without_source(spark):
 
 def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     extra = {name: ["mine"] * 4 for name in ("slot", "rank", "stream", "row", "a.b")}
-    docs = documents(spark, ["", "", None, "x" * 10**6], [1, 1, None, None], source=["a"] * 4, **extra)
+    texts = ["", "", None, "x" * 10**6]
+    docs = documents(spark, texts, [1, 1, None, None], source=["a"] * 4, **extra)
     assert sorted(row.position for row in schedule_sources(docs).collect()) == [0, 1, 2, 3]
     mixed = mix_sources(docs)
     assert mixed.columns == docs.columns
