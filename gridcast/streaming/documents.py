@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.domain import SERIES_KEYS
-from gridcast.functions.clock import Instant
+from gridcast.functions.clock import Instant, hour_number
 from gridcast.operators.grid import within_range_of
 from gridcast.operators.reshape import append
 from gridcast.plans import documents
@@ -17,6 +17,7 @@ _REQUEST_FIELDS = (
     "zone_code string, area_id string, doc_type string, period_start timestamp_ntz, "
     "period_end timestamp_ntz, fetched_at timestamp_ntz"
 )
+_COVERED_FIELDS = "first_ts timestamp_ntz, last_ts timestamp_ntz"
 _MASTER_FIELDS = (
     "kind string, zone_id bigint, psr_type string, ts timestamp_ntz, area_id string, "
     "unit_name string, quantity double"
@@ -41,7 +42,8 @@ class DocumentIngest(StreamJob):
         self.shares = self.table("shares", f"doc_id bigint, {_MASTER_FIELDS}", ["doc_id", *hour])
         self.requests = self.table(
             "requests",
-            f"doc_id bigint, {_REQUEST_FIELDS}, replaced_doc_id bigint",
+            f"doc_id bigint, {_REQUEST_FIELDS}, {_COVERED_FIELDS}, "
+            f"replaced struct<fetched_at timestamp_ntz, doc_id bigint, {_COVERED_FIELDS}>",
             documents.REQUEST,
             time="period_start",
         )
@@ -68,23 +70,25 @@ class DocumentIngest(StreamJob):
         self.quarantine.commit(number, faulty.join(known, "doc_id", "left_anti"))
 
     def _update_requests(self, inspected: DataFrame, number: int) -> None:
-        request, fetch = self.requests.keys, F.struct("fetched_at", "doc_id")
-        arrived = documents.last_fetch_per_request(inspected)
+        request, covered = self.requests.keys, ["first_ts", "last_ts"]
+        arrived = documents.last_fetch_per_request(documents.with_hours_covered(inspected), covered)
         stored = self.requests.read(before=number, matching=arrived.select(*request))
-        newer = (
-            arrived.join(stored.select(*request, fetch.alias("stored")), request, "left")
-            .where(F.col("stored").isNull() | (fetch > F.col("stored")))
-            .withColumn("replaced_doc_id", F.col("stored.doc_id"))
-        )
-        self.requests.commit(number, newer)
+        fetch, replaced = F.struct("fetched_at", "doc_id", *covered), F.col("replaced")
+        paired = arrived.join(stored.select(*request, fetch.alias("replaced")), request, "left")
+        self.requests.commit(number, paired.where(replaced.isNull() | (fetch > replaced)))
 
     def _update_shares(self, inspected: DataFrame, number: int) -> None:
         changed = self.requests.changes(number)
         current = inspected.join(changed, "doc_id", "left_semi")
         wanted = documents.typed_points(documents.document_points(current, ending=self.period))
-        replaced = changed.select(F.col("replaced_doc_id").alias("doc_id")).dropna()
-        withdrawn = self.shares.read(number, within_range_of(replaced, "doc_id"), replaced)
-        shares = append(documents.hourly_sums(wanted, "doc_id"), withdrawn.drop("quantity"))
+        shares = documents.hourly_sums(wanted, "doc_id")
+        replaced = changed.select("replaced.*").dropna()
+        ends = hour_number(F.min("first_ts")), hour_number(F.max("last_ts"))
+        first, last = replaced.agg(*ends).first()
+        if first is not None:
+            ids, periods = replaced.select("doc_id"), self.shares.periods_between(first, last)
+            withdrawn = self.shares.read(number, within_range_of(ids, "doc_id"), ids, periods)
+            shares = append(shares, withdrawn.drop("quantity"))
         self.shares.commit(number, shares, is_deleted=F.col("quantity").isNull())
 
     def _update_masters(self, number: int) -> None:
