@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, and the folders of input tables."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,16 +12,16 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(
-        memory="6g",
-        settings={
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # No result may depend on the session's zone, so use one with daylight saving time.
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # No result may depend on the session's zone, so use one with daylight saving time.
+        "spark.sql.session.timeZone": "Europe/Berlin",
+    }
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = local_session(memory="6g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
