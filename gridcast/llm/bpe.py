@@ -197,11 +197,10 @@ def encode(
     Rows are encoded alone, so repeated rows get equal results and no rows give no rows. Other
     columns pass through, null or not, unless a new column takes their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def tokenize(texts: Texts) -> dict:
-        ids = shared.value.encode(texts)
-        return {"token_ids": ids} | ({"decoded": shared.value.decode(ids)} if with_decoded else {})
+        ids = vocabulary.encode(texts)
+        return {"token_ids": ids} | ({"decoded": vocabulary.decode(ids)} if with_decoded else {})
 
     columns = "token_ids array<int>" + (", decoded string" if with_decoded else "")
     return annotate(docs, text_col, tokenize, columns, _BATCH_BYTES)
@@ -212,11 +211,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
 
     A null or empty list gives an empty text. Null ids and ids outside the vocabulary are skipped.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        return shared.value.decode(id_lists)
+        return vocabulary.decode(id_lists)
 
     return rows.select(*columns_except(rows, ["decoded"]), decoded(named(ids_col)).alias("decoded"))
 

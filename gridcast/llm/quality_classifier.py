@@ -90,13 +90,11 @@ class QualityClassifier:
         scored alone, so repeated rows tie and no rows give no rows. Other columns pass through,
         null or not, unless they are named ``score``.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        return annotate(
-            docs,
-            text_col,
-            lambda texts: {"score": shared.value.probabilities(texts)},
-            "score double",
-        )
+
+        def scores(texts: Texts) -> dict[str, np.ndarray]:
+            return {"score": self.probabilities(texts)}
+
+        return annotate(docs, text_col, scores, "score double")
 
 
 def dual_coordinate_descent(
