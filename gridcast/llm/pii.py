@@ -11,6 +11,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions import evaluated_once
 from gridcast.llm.frames import named, salted_lookup, store, store_and_count
 from gridcast.llm.pii_entities import (
     KINDS,
@@ -43,39 +44,34 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     Texts of any length are read whole. Repeated rows get equal results, and no rows give no rows.
     Other columns, ids included, pass through, null or not, unless they are named ``surrogates``.
     """
-    text = named(text_col).cast("string")
-    rows = docs.select(text.alias("text"), F.struct("*").alias("row"))
-    mentions = store(_mentions(rows.select("text")), "mentions")
-    surrogates = _assign(mentions.select(*_ENTITY).dropna().distinct(), key)
-
-    dressed = by_kind(F.col("kind"), lambda kind: kind.dress(F.col("surrogate"), F.col("mention")))
-    value = F.when(F.isnull("surrogate"), F.col("mention")).otherwise(dressed).alias("value")
-    edit = F.struct("place", "kind", value, F.isnotnull("surrogate").alias("is_replaced"))
-    resolved = salted_lookup(mentions, surrogates, _ENTITY, "digest")
-    edits = store(resolved.groupBy("digest").agg(F.collect_set(edit).alias("edits")), "edits")
+    rows = docs.select(named(text_col).cast("string").alias("text"), F.struct("*").alias("row"))
+    matches = F.regexp_extract_all("text", _pattern(F.col("text")), 0)
+    rows = rows.withColumn("matches", evaluated_once(F.coalesce(matches, F.array())))
+    # Only the rows with a match are stored and shuffled. The others pass straight from the scan.
+    affected = store(rows.where(F.size("matches") > 0).drop("text"), "affected")
+    affected = affected.withColumn("text", F.col("row")[text_col].cast("string"))
+    affected = affected.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
     # Both sides come straight from a scan, so Spark can split the partition of a hot text.
-    edited = rows.withColumn("digest", _digest()).join(edits, "digest", "left")
-    in_order = F.sort_array(F.coalesce("edits", F.array()))
+    edited = affected.join(store(_edits(affected, key), "edits"), "digest")
     pieces = F.zip_with(
         F.split("text", _pattern(F.col("text"))),
-        in_order["value"],
+        "edits.value",
         lambda before, replacement: F.concat_ws("", before, replacement),
     )
-    rewritten = F.when(F.isnull("edits"), F.col("text")).otherwise(F.array_join(pieces, ""))
-    replaced = F.filter(in_order, lambda edit: edit.is_replaced)
-    return edited.select(
-        *(
-            (rewritten if name.lower() == text_col.lower() else F.col("row")[name]).alias(name)
-            for name in docs.columns
-            if name.lower() != "surrogates"
-        ),
-        F.transform(replaced, lambda edit: edit.dropFields("place", "is_replaced")).alias("surrogates"),
+    replaced = F.transform(
+        F.filter("edits", lambda edit: edit.is_replaced),
+        lambda edit: edit.dropFields("place", "is_replaced"),
     )
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
+    rewritten = edited.select(F.array_join(pieces, ""), "row", replaced)
+    rewritten = rewritten.toDF("text", "row", "surrogates")
+    untouched = rows.where(F.size("matches") == 0).select("text", "row", F.array())
+    columns = (
+        (F.col("text") if name.lower() == text_col.lower() else F.col("row")[name]).alias(name)
+        for name in docs.columns
+        if name.lower() != "surrogates"
+    )
+    return rewritten.union(untouched).select(*columns, "surrogates")
 
 
 def _pattern(text: Column) -> Column:
@@ -85,29 +81,42 @@ def _pattern(text: Column) -> Column:
     return F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """Every match, by its text's digest and its place there. A false one has a null identity."""
-    matches = F.regexp_extract_all("text", _pattern(F.col("text")), 0)
-    found = texts.select(F.inline(F.array(F.struct(_digest().alias("digest"), matches.alias("all")))))
-    mentions = found.select("digest", F.posexplode("all").alias("place", "mention"))
+def _edits(affected: DataFrame, key: str) -> DataFrame:
+    """For each text's ``digest``, what to put in place of its matches, in their order."""
+    mentions = store(_mentions(affected), "mentions")
+    surrogates = _assign(mentions.select(*_ENTITY).dropna().distinct(), key)
+    dressed = by_kind(F.col("kind"), lambda kind: kind.dress(F.col("surrogate"), F.col("mention")))
+    value = F.when(F.isnull("surrogate"), F.col("mention")).otherwise(dressed).alias("value")
+    edit = F.struct("place", "kind", value, F.isnotnull("surrogate").alias("is_replaced"))
+    resolved = salted_lookup(mentions, surrogates, _ENTITY, "digest")
+    return resolved.groupBy("digest").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+
+
+def _mentions(affected: DataFrame) -> DataFrame:
+    """Every match of each distinct text, with its place there. A false one has a null identity."""
+    texts = affected.select("digest", "matches").distinct()
+    mentions = texts.select("digest", F.posexplode("matches").alias("place", "mention"))
     kinds = mentions.withColumn("kind", kind_of(F.col("mention")))
     identity = by_kind(F.col("kind"), lambda kind: kind.identity(F.col("mention")))
     is_valid = by_kind(F.col("kind"), lambda kind: kind.is_valid(F.col("identity")))
-    return kinds.withColumn("identity", identity).withColumn("identity", F.when(is_valid, F.col("identity")))
+    identified = kinds.withColumn("identity", identity)
+    return identified.withColumn("identity", F.when(is_valid, F.col("identity")))
 
 
 def _assign(entities: DataFrame, key: str) -> DataFrame:
     """Add a ``surrogate`` to every entity, no two alike and none equal to a real entity."""
     ledger = entities.withColumn("surrogate", F.lit(None).cast("string"))
     for number in range(_MAX_PASSES):
-        taken = ledger.select("kind", F.explode(F.array_compact(F.array("identity", "surrogate"))).alias("drawn"))
+        in_use = F.explode(F.array_compact(F.array("identity", "surrogate")))
+        taken = ledger.select("kind", in_use.alias("drawn"))
         draws = _draws(ledger.where("surrogate IS NULL"), key, number)
         is_exchanged = is_given_name(F.col("kind"), F.col("identity"))
         is_listed = is_given_name(F.col("kind"), F.col("drawn"))
         free = draws.where(~is_listed).join(taken, ["kind", "drawn"], "left_anti")
         granted = free.groupBy("kind", "drawn").agg(F.min("identity").alias("identity"))
         granted = granted.unionByName(draws.where(is_exchanged))
-        chosen = granted.groupBy(*_ENTITY).agg(F.min_by("drawn", F.sha2("drawn", 256)).alias("drawn"))
+        any_one = F.min_by("drawn", F.sha2("drawn", 256))
+        chosen = granted.groupBy(*_ENTITY).agg(any_one.alias("drawn"))
         updated = ledger.join(chosen, _ENTITY, "left").select(
             *_ENTITY, F.coalesce("surrogate", "drawn").alias("surrogate")
         )
@@ -120,10 +129,11 @@ def _assign(entities: DataFrame, key: str) -> DataFrame:
 def _draws(entities: DataFrame, key: str, number: int) -> DataFrame:
     """The surrogates that the entities draw in one pass."""
     kind, identity = F.col("kind"), F.col("identity")
-    attempts = F.sequence(F.lit(max(0, (number - 1) * _DRAWS_PER_PASS + 1)), F.lit(number * _DRAWS_PER_PASS))
+    last = number * _DRAWS_PER_PASS
+    attempts = F.sequence(F.lit(max(0, last - _DRAWS_PER_PASS + 1)), F.lit(last))
 
     def seed(attempt: Column) -> Column:
-        # Given names share a seed and so move equally far along their lists, which keeps them apart.
+        # Given names share a seed, so they move equally far along their lists and stay apart.
         own = F.concat_ws(" ", kind, identity, attempt.cast("string"))
         return _hmac(key, F.when(is_given_name(kind, identity), kind).otherwise(own))
 
@@ -137,4 +147,5 @@ def _hmac(key: str, message: Column) -> Column:
     """HMAC-SHA-256 in hexadecimal, under the SHA-256 of ``key``."""
     block = sha256(key.encode()).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    inner_digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, inner_digest), 256)
