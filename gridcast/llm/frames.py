@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,10 +52,10 @@ def annotate(
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
-    def measured(texts: pa.Array) -> pa.Array:
-        batches = Texts.of(texts).batches(batch_bytes)
-        parts = [pa.record_batch(dict(measure(batch)), schema=schema) for batch in batches]
-        return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
+    def measured(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arrays:
+            for batch in Texts.of(texts).batches(batch_bytes):
+                yield pa.record_batch(dict(measure(batch)), schema=schema).to_struct_array()
 
     # Unlike field access, a generator keeps a later filter from evaluating the function again.
     fields = F.inline(F.array(measured(text_bytes(text_col))))
@@ -110,7 +110,8 @@ def with_group_totals(
     subtotals = [total(value).alias(name) for name, (total, value) in totals.items()]
     cells = salted.groupBy(*keys, "_salt").agg(*subtotals)
     group = Window.partitionBy(*keys)
-    cells = cells.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
+    whole = {name: total(name).over(group) for name, (total, _) in totals.items()}
+    cells = cells.withColumns(whole)
     return salted.join(cells, [*keys, "_salt"]).drop("_salt")
 
 
