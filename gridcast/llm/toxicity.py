@@ -44,9 +44,9 @@ _MARGIN_WORDS = 3
 
 # A word sets its class apart if the sample gives this many nats of evidence that it is so many
 # times likelier there. With each such word that it holds, a document counts less for the next.
-_LEAST_EVIDENCE = 3.5
+_LEAST_EVIDENCE = 4.5
 _LIKELIER = 200
-_LEFT_UNEXPLAINED = 0.7
+_LEFT_UNEXPLAINED = 0.97
 
 _BATCH_BYTES = 1 << 20
 
