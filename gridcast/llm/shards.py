@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridcast.llm.arrays import Texts, binary_array, list_sums, run_bounds
@@ -23,9 +23,9 @@ from gridcast.operators.skew import shuffle_partitions
 SHARD_BYTES = 4 << 20
 
 _ROW_BYTES = 64
-_PARCEL = "shard long, slot long, hashes binary, counts binary"
+_PARCEL = "shard int, slot int, hashes binary, counts binary"
 _PARCEL_SCHEMA = pa.schema(
-    {"shard": pa.int64(), "slot": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()}
+    {"shard": pa.int32(), "slot": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()}
 )
 
 
@@ -48,7 +48,7 @@ class CorpusCounts:
 
 @dataclass(frozen=True)
 class Shards:
-    """The rows ``shard``, ``doc_id`` and ``text`` (bytes) of a corpus, and how many shards it has."""
+    """A corpus as rows of ``shard``, ``doc_id`` and ``text`` (bytes), and its number of shards."""
 
     rows: DataFrame
     count: int
@@ -60,17 +60,19 @@ class Shards:
             named(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text")
         )
         n_bytes = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-        count = max(shuffle_partitions(docs), -(-n_bytes // shard_bytes))
+        partitions = shuffle_partitions(docs)
+        count = partitions * (1 + n_bytes // (partitions * shard_bytes))
         key = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-        return cls(texts.withColumn("shard", F.pmod(key, F.lit(count))), count)
+        return cls(texts.withColumn("shard", F.pmod(key, F.lit(count)).cast("int")), count)
 
     def join(self, other: DataFrame, combine: Callable, ddl: str) -> DataFrame:
-        """Call ``combine`` on each shard, sorted by id and text, and the rows of ``other`` for it."""
+        """Call ``combine`` on each shard, sorted by id and text, and its rows of ``other``."""
 
         def in_order(shard: pa.Table, attached: pa.Table) -> pa.Table:
             return combine(_sorted(shard), attached)
 
-        return self.rows.groupBy("shard").cogroup(other.groupBy("shard")).applyInArrow(in_order, ddl)
+        pairs = dealt_by(self.rows, "shard").cogroup(dealt_by(other, "shard"))
+        return pairs.applyInArrow(in_order, ddl)
 
     def with_counts(
         self,
@@ -90,11 +92,16 @@ class Shards:
             _, fingerprints, counts = _unpack(parcels.sort_by("slot"))
             return combine(shard, CorpusCounts(n_slots, fingerprints, counts)).cast(schema)
 
-        tallies = self.rows.groupBy("shard").applyInArrow(tally, _PARCEL)
-        repeated = tallies.groupBy("slot").applyInArrow(_repeated, _PARCEL)
+        tallies = dealt_by(self.rows, "shard").applyInArrow(tally, _PARCEL)
+        repeated = dealt_by(tallies, "slot").applyInArrow(_repeated, _PARCEL)
         return self.join(repeated, with_its_counts, ddl)
 
 
+def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a shard or slot number. Unlike hashing, dealing gives all tasks equally many."""
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def _sorted(shard: pa.Table) -> pa.Table:
     return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
@@ -127,5 +134,6 @@ def _pack(shards: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray) -> p
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, counts = Texts.of(parcels["hashes"]), Texts.of(parcels["counts"])
     sizes = np.diff(hashes.bounds) // 4
-    shards, slots = (np.repeat(parcels[name].to_numpy(), sizes) for name in ("shard", "slot"))
+    addresses = np.array([parcels[name].to_numpy() for name in ("shard", "slot")], np.int64)
+    shards, slots = np.repeat(addresses, sizes, axis=1)
     return shards, slots << 32 | hashes.data.view(np.uint32), counts.data.view(np.uint32)

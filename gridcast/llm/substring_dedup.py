@@ -39,13 +39,13 @@ from gridcast.llm.arrays import (
     value_hashes,
 )
 from gridcast.llm.frames import arrow_schema
-from gridcast.llm.shards import SHARD_BYTES, CorpusCounts, Shards
+from gridcast.llm.shards import SHARD_BYTES, CorpusCounts, Shards, dealt_by
 from gridcast.llm.suffix_sort import MAX_DEPTH, sort_suffixes
 
 # A row stands for ``size`` bytes from ``start`` in the joined texts of a shard. With ``content`` it
 # is a segment that is still to be sorted, in the task of its ``slot``; without, a known repeat.
 _PIECE = (
-    "slot long, shard long, start long, size long, "
+    "slot int, shard int, start long, size long, "
     "doc_id long, anchor long, anchor_at long, crowded boolean, content binary"
 )
 _RESULT = (
@@ -98,8 +98,8 @@ def remove_repeated_passages(
         return search.sort_slot(pieces)
 
     segments = shards.with_counts(search.anchors, search.cut_segments, _PIECE)
-    sorted_by_anchor = segments.groupBy("slot").applyInArrow(sort_slot, _PIECE)
-    repeats = sorted_by_anchor.groupBy("slot").applyInArrow(sort_slot, _PIECE)
+    sorted_by_anchor = dealt_by(segments, "slot").applyInArrow(sort_slot, _PIECE)
+    repeats = dealt_by(sorted_by_anchor, "slot").applyInArrow(sort_slot, _PIECE)
     remove = partial(_remove, arrow_schema(_RESULT))
     return shards.join(repeats.select("shard", "start", "size"), remove, _RESULT)
 
@@ -113,7 +113,8 @@ class _Search:
 
     def anchors(self, texts: Texts) -> np.ndarray:
         """The hash of every anchor of a shard."""
-        return np.concatenate([np.zeros(0, np.uint64), *(runs.anchor for runs in self._runs(texts))])
+        found = [runs.anchor for runs in self._runs(texts)]
+        return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
     def cut_segments(self, shard: pa.Table, counts: CorpusCounts) -> pa.Table:
         """The segments around a shard's repeated anchors."""
@@ -200,7 +201,8 @@ class _Search:
         codes = segments["content"].combine_chunks().dictionary_encode().indices.to_numpy()
         is_first = np.zeros(len(order), bool)
         is_first[np.unique(codes[order], return_index=True)[1]] = True
-        copies = (segments[name].to_numpy()[order[~is_first]] for name in ("shard", "start", "size"))
+        later = order[~is_first]
+        copies = (segments[name].to_numpy()[later] for name in ("shard", "start", "size"))
         return [segments.take(order[is_first]), repeats, self._repeats(*copies)]
 
     def _joined(self, *parts: pa.Table) -> pa.Table:
@@ -217,7 +219,7 @@ class _Search:
         return pa.table(columns, self._schema)
 
     def _repeats(self, shard: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> pa.Table:
-        starts = shard << 32 | start
+        starts = shard.astype(np.int64) << 32 | start
         starts, ends = united_spans(starts, starts + size)
         known = {"slot": starts >> 32, "shard": starts >> 32, "start": starts & 0xFFFFFFFF}
         absent = {field.name: pa.nulls(len(starts), field.type) for field in self._schema}

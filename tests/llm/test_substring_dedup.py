@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from gridcast.llm.substring_dedup import remove_repeated_passages
 from gridcast.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.support import plan_of
 
 
 def brute_force(texts, min_bytes):
@@ -61,6 +63,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert sorted(found, key=str) == [(-5, 0), (-5, len(one)), (2**62, 0), (None, len(two))]
 
 
+def test_the_texts_are_shuffled_once(spark, folders):
+    result = remove_repeated_passages(spark.read.parquet(f"{folders['small']}/documents.parquet"))
+    result.collect()
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("hashpartitioning")) == (1, 0)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
@@ -71,7 +80,7 @@ def test_suffixes_sort_stably_within_their_buckets(letters, depth, more):
     data, n = bytes(letters), len(letters) - depth + 1
     cuts = sorted({0, n, *more.draw(st.lists(st.integers(0, n), max_size=3))})
     order, _ = sort_suffixes(np.frombuffer(data, np.uint8), np.arange(n), np.array(cuts), depth)
-    buckets = [sorted(range(*ends), key=lambda at: data[at:][:depth]) for ends in zip(cuts, cuts[1:])]
+    buckets = [sorted(range(*ends), key=lambda at: data[at:][:depth]) for ends in pairwise(cuts)]
     assert order.tolist() == [start for bucket in buckets for start in bucket]
 
 
