@@ -92,10 +92,11 @@ def remove_repeated_passages(
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must lie between 8 and {MAX_DEPTH}")
     shards = Shards.of(docs, id_col, text_col, shard_bytes)
-    search = _Search(min_bytes, crowd, shards.count, arrow_schema(_PIECE))
+    search = _Search(min_bytes, crowd, shards.count, shard_bytes, arrow_schema(_PIECE))
 
-    def sort_slot(pieces: pa.Table) -> pa.Table:
-        return search.sort_slot(pieces)
+    def sort_slot(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in search.sort_slot(pieces):
+            yield from found.to_batches()
 
     segments = shards.with_counts(search.anchors, search.cut_segments, _PIECE)
     sorted_by_anchor = dealt_by(segments, "slot").applyInArrow(sort_slot, _PIECE)
@@ -107,8 +108,9 @@ def remove_repeated_passages(
 class _Search:
     """What the tasks of one search do."""
 
-    def __init__(self, window: int, crowd: int, n_slots: int, schema: pa.Schema):
+    def __init__(self, window: int, crowd: int, n_slots: int, shard_bytes: int, schema: pa.Schema):
         self._window, self._crowd, self._n_slots, self._schema = window, crowd, n_slots, schema
+        self._held_rows = shard_bytes // window
         self._anchor_bytes = next((size for size in (32, 16) if 3 * size <= window), 8)
 
     def anchors(self, texts: Texts) -> np.ndarray:
@@ -136,14 +138,24 @@ class _Search:
             parts += self._combine_equal(segments) if len(start) > _STRETCH // 16 else [segments]
         return self._joined(*self._combine_equal(pa.concat_tables(parts)))
 
-    def sort_slot(self, pieces: pa.Table) -> pa.Table:
-        """The repeats among a slot's segments, and the first windows of crowded anchors."""
-        segments, *found = self._combine_equal(pieces)
+    def sort_slot(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """The repeats among a slot's segments, and the first windows of crowded anchors.
+
+        Copies are passed on as they arrive, so only distinct segments add up in memory.
+        """
+        held, limit = self._schema.empty_table(), self._held_rows
+        for batch in batches:
+            held = pa.concat_tables([held, pa.table(batch).cast(self._schema)])
+            if held.num_rows > limit:
+                held, *repeats = self._combine_equal(held)
+                limit = max(limit, 2 * held.num_rows)
+                yield self._joined(*repeats)
+        segments, *found = self._combine_equal(held)
         by_anchor = run_bounds(segments["anchor"].to_numpy())
         anchor_bytes = bounds_of(segments["size"].to_numpy())[by_anchor]
         for first, last in portions(anchor_bytes, _SORTED_AT_ONCE_BYTES):
             found += self._sort(segments[by_anchor[first] : by_anchor[last]])
-        return self._joined(*found)
+        yield self._joined(*found)
 
     def _sort(self, segments: pa.Table) -> list[pa.Table]:
         """Sort the suffixes of segments that come by anchor, and then in corpus order."""
