@@ -1,7 +1,9 @@
 """From raw documents to mixed, tokenised training data, with the operators of ``gridcast.llm``.
 
 Every stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it
-kept. All but the last return the columns that they were given.
+kept. All but the last return the columns that they were given, extra ones included, whatever
+their names. Texts are read whole however long they are, a null in a column that a stage does not
+read passes through, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,43 @@ from gridcast.llm.queries import read_table, word_vocabulary
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
+    """Drop documents that are too short or repeat themselves.
+
+    Null and empty texts go. Each row is judged alone, so repeated rows and null ids stay.
+    """
     return drop_low_quality(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep the one with the largest id.
+
+    A null text equals an empty one. A repeated row stays once, and a row without an id goes.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the least id."""
+    """Of every group of near copies, keep the document with the least id.
+
+    Null and empty texts resemble nothing and stay. A repeated row stays once, and a row without
+    an id goes.
+    """
     return JaccardJoin().drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, weighed by the square roots of their sizes, until one runs out."""
+    """Interleave the sources, weighed by the square roots of their sizes, until one runs out.
+
+    A null source is a source. Repeated rows and rows without an id or text count like any others.
+    """
     return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, and decode it again to show what a model will read."""
+    """Encode every document, and decode it again to show what a model will read.
+
+    A null or empty text has no tokens. Each row is encoded alone, and extra columns are left out.
+    """
     encoded = bpe.encode(docs, word_vocabulary(), with_decoded=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded")
