@@ -11,30 +11,22 @@ sets share one of their first few (Chaudhuri, Ganti and Kaushik, 2006).
    texts of a pivot are dealt onto pages.
 4. Every page is joined with itself and its pivot. That connects a group of near copies, however
    large, in linear time.
-5. Pages that share a prefix shingle are joined, unless they are known to be connected already.
+5. Pages that share a prefix shingle are joined, unless they are known to be connected already or
+   the shingle comes too late in their texts for sets of their sizes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from hashlib import sha256
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.arrays import Texts, list_sums
 from gridcast.llm.components import component_roots
-from gridcast.llm.frames import arrow_schema, rows_with_ids, store, with_group_totals
-from gridcast.llm.shards import SHARD_BYTES, CorpusCounts, Shards
-from gridcast.llm.shingles import ShingleSets, shingle_hashes
-
-# The last four are null for a document that can have no link.
-_PROFILE = (
-    "doc_id long, n_shingles long, "
-    "digest binary, typicality double, prefix array<long>, text binary"
-)
-_LINK = "left long, right long, similarity double"
+from gridcast.llm.frames import rows_with_ids, store, with_group_totals
+from gridcast.llm.jaccard_tasks import LINK, PROFILE, JoinTasks
+from gridcast.llm.shards import SHARD_BYTES, Shards
 
 # A text weighs this much more than its bytes, which bounds the number of short ones on a page.
 _ROW_BYTES = 2048
@@ -75,7 +67,8 @@ class JaccardJoin:
             {"page": page, "class": F.when(is_home, F.col("pivot")).otherwise(page)}
         )
         members = paged.where("NOT is_guest")
-        links = self._join_pages(members, _pages_to_join(members), every_link=False)
+        meetings = _pages_to_join(members, self._ratio)
+        links = self._join_pages(members, meetings, self._tasks.spanning_links)
         # A pivot lends its id to the labels on its pages, but may have another label at home.
         strays = members.where("doc_id != label").select("doc_id", "label")
         pivots = strays.join(labelled.where("is_guest").select("doc_id"), "doc_id", "left_semi")
@@ -100,8 +93,8 @@ class JaccardJoin:
         apart = {"label": F.col("doc_id"), "class": F.col("page")}
         members = store(members.withColumns(apart), "pages")
         with_itself = members.select("page", F.col("page").alias("partner")).distinct()
-        meetings = _pages_to_join(members).union(with_itself)
-        links = self._join_pages(members, meetings, every_link=True)
+        meetings = _pages_to_join(members, self._ratio).union(with_itself)
+        links = self._join_pages(members, meetings, self._tasks.all_links)
         classes = _classes(profiles, members.withColumn("class_id", F.col("doc_id")))
         return links, classes.withColumnRenamed("class_id", "representative_id")
 
@@ -114,31 +107,13 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    @property
+    def _tasks(self) -> JoinTasks:
+        return JoinTasks(self._ratio, self.shingle_words)
+
     def _profiles(self, docs: DataFrame) -> DataFrame:
-        def hashes_of(texts: Texts) -> np.ndarray:
-            return shingle_hashes(texts, self.shingle_words)[0]
-
-        shards = Shards.of(docs, self.id_col, self.text_col, self.shard_bytes)
-        return store(shards.with_counts(hashes_of, self._profile, _PROFILE), "profiles")
-
-    def _profile(self, shard: pa.Table, counts: CorpusCounts) -> pa.Table:
-        """Each document's size and, of its prefix, the shingles that occur elsewhere too."""
-        texts, ratio = Texts.of(shard["text"]), self._ratio
-        hashes, bounds = shingle_hashes(texts, self.shingle_words)
-        sizes, frequency = np.diff(bounds), counts.of(hashes)
-        prefix_sizes = sizes + (-sizes * ratio.numerator // ratio.denominator) + (sizes > 0)
-        n_unique = list_sums(frequency == 1, bounds)
-        may_link = (n_unique < prefix_sizes) & shard["doc_id"].is_valid().to_numpy()
-        digest, typicality, prefix, text = ([None] * len(texts) for _ in range(4))
-        for row in np.flatnonzero(may_link):
-            own = slice(bounds[row], bounds[row + 1])
-            rarest = np.argsort(frequency[own], kind="stable")[: prefix_sizes[row]]
-            typicality[row] = np.log(frequency[own][rarest]).mean()
-            prefix[row] = hashes[own][rarest[n_unique[row] :]].view(np.int64)
-            text[row] = b" ".join(texts[row].lower().split())
-            digest[row] = sha256(text[row]).digest()
-        columns = {"digest": digest, "typicality": typicality, "prefix": prefix, "text": text}
-        return pa.table({"doc_id": shard["doc_id"], "n_shingles": sizes, **columns})
+        shards, tasks = Shards.of(docs, self.id_col, self.text_col, self.shard_bytes), self._tasks
+        return store(shards.with_counts(tasks.hashes, tasks.profile, PROFILE), "profiles")
 
     def _lay_out(self, profiles: DataFrame) -> DataFrame:
         """``doc_id``, ``pivot``, the pivot's whole ``weight`` and the ``page`` of each text."""
@@ -160,24 +135,17 @@ class JaccardJoin:
         seats = placed.withColumn("is_guest", F.lit(False)).unionByName(
             guests.withColumn("is_guest", F.lit(True))
         )
-        seated = seats.join(_open(profiles).drop("n_shingles", "typicality"), "doc_id")
-        seated = seated.withColumn("label", F.col("doc_id"))
+        seated = seats.join(_open(profiles).drop("typicality"), "doc_id")
+        seated, tasks = seated.withColumn("label", F.col("doc_id")), self._tasks
 
         def label_page(page: pa.Table) -> pa.Table:
-            ids, rows = np.unique(page["doc_id"].to_numpy(), return_index=True)
-            if len(ids) == 1:
-                return page
-            pivot = np.searchsorted(ids, page["pivot"][0].as_py())
-            everyone, labels = np.arange(len(ids)), ids.copy()
-            sets = ShingleSets(Texts.of(page["text"].take(rows)), self.shingle_words)
-            self._connect(sets, np.roll(everyone, -pivot), everyone, labels)
-            labels[labels == labels[pivot]] = ids[pivot]
-            by_row = labels[np.searchsorted(ids, page["doc_id"].to_numpy())]
-            return page.set_column(page.num_columns - 1, page.field("label"), pa.array(by_row))
+            return tasks.label_page(page)
 
         return store(seated.groupBy("page").applyInArrow(label_page, seated.schema), "pages")
 
-    def _join_pages(self, members: DataFrame, meetings: DataFrame, every_link: bool) -> DataFrame:
+    def _join_pages(
+        self, members: DataFrame, meetings: DataFrame, find_links: Callable[[pa.Table], pa.Table]
+    ) -> DataFrame:
         """Links between the labels on pages that meet. The larger page of two is the one indexed.
 
         Its partners come in batches of a page's weight, so no task gets more than a few pages.
@@ -196,42 +164,11 @@ class JaccardJoin:
             visits.withColumn("is_probe", F.lit(True))
         )
         seated = seats.join(members.select("page", "label", "text"), "page")
-        schema = arrow_schema(_LINK)
 
         def join_batch(batch: pa.Table) -> pa.Table:
-            sets = ShingleSets(Texts.of(batch["text"]), self.shingle_words)
-            labels, is_probe = batch["label"].to_numpy().copy(), batch["is_probe"].to_numpy()
-            probes, indexed = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-            if every_link:
-                is_at_home = batch["page"].to_numpy() == batch["host"].to_numpy()
-                links = self._all_links(sets, probes, indexed, labels, is_at_home)
-            else:
-                links = self._connect(sets, probes, indexed, labels)
-            return pa.table(list(map(list, zip(*links))), schema) if links else schema.empty_table()
-
-        return seated.groupBy("host", "batch").applyInArrow(join_batch, _LINK)
-
-    def _connect(self, sets: ShingleSets, probes, indexed, labels: np.ndarray) -> list[tuple]:
-        """Merge the labels of similar documents in place, and return a link for every merger."""
-        links = []
-        for probe, others, similarity in sets.join(
-            probes, indexed, self._ratio, lambda probe: labels[indexed] != labels[probe]
-        ):
-            merged, first = np.unique(labels[others], return_index=True)
-            links += [(labels[probe], *link) for link in zip(merged, similarity[first])]
-            labels[np.isin(labels, merged)] = labels[probe]
-        return links
-
-    def _all_links(self, sets: ShingleSets, probes, indexed, ids, is_at_home) -> list[tuple]:
-        """Every link once: within its own page, a document looks only for larger ids."""
-        found = sets.join(
-            probes, indexed, self._ratio, lambda row: (ids[indexed] > ids[row]) | ~is_at_home[row]
-        )
-        return [
-            (*sorted((ids[probe], other)), value)
-            for probe, others, similarity in found
-            for other, value in zip(ids[others], similarity)
-        ]
+            return find_links(batch)
+
+        return seated.groupBy("host", "batch").applyInArrow(join_batch, LINK)
 
 
 def _weight() -> Column:
@@ -242,19 +179,38 @@ def _open(profiles: DataFrame) -> DataFrame:
     return profiles.where("digest IS NOT NULL")
 
 
-def _pages_to_join(members: DataFrame) -> DataFrame:
-    """Pairs of a ``page`` and a ``partner`` of another class that share a prefix shingle.
+def _pages_to_join(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of a ``page`` and a ``partner`` of another class that may hold a link.
 
-    Only pages outside a shingle's heaviest class look for partners, so the many pages of one
-    large class are never paired with each other.
+    Two sets overlap at most in what is left from their first common shingle on, so a shingle's
+    place limits the size of a partner, its ``reach`` (Xiao, Wang, Lin and Yu, 2008). That keeps
+    apart the many texts which only share a template. And only pages outside a shingle's heaviest
+    class look for partners, so the pages of one large class are never paired with each other.
     """
-    postings = members.select(F.explode("prefix").alias("shingle"), "page", "class", "weight")
-    holders = postings.distinct()
-    heaviest = (F.max, F.struct("weight", "class"))
-    seekers = with_group_totals(holders, ["shingle"], "page", heaviest=heaviest)
-    seekers = seekers.where("class != heaviest.class").select("shingle", "page", "class")
-    partners = holders.selectExpr("shingle", "page AS partner", "class AS other")
-    met = seekers.join(partners, "shingle").where("class != other")
+    above, below = threshold.as_integer_ratio()
+    least_overlap = f"(n_shingles * {above} + {below - 1}) div {below}"
+    left_over = f"{least_overlap} + from_last"
+    reach = F.expr(f"({left_over}) * {above + below} div {above} - n_shingles")
+    postings = members.select("*", F.posexplode(F.reverse("prefix")).alias("from_last", "shingle"))
+    holders = postings.groupBy("shingle", "page", "class", "weight").agg(
+        F.min("n_shingles").alias("size"), F.max(reach).alias("reach")
+    )
+    holders = with_group_totals(
+        holders,
+        ["shingle"],
+        "page",
+        heaviest=(F.max, F.struct("weight", "class")),
+        lightest=(F.min, F.struct("weight", "class")),
+        least_size=(F.min, "size"),
+        most_reach=(F.max, "reach"),
+    )
+    may_meet = "heaviest != lightest AND reach >= least_size AND size <= most_reach"
+    seeks = F.expr("class != heaviest.class AS seeks")
+    holders = holders.where(may_meet).select("shingle", "page", "class", "size", "reach", seeks)
+    holders = store(holders, "holders")
+    partners = holders.selectExpr("shingle", "page AS partner", "struct(*) AS other")
+    met = holders.where("seeks").join(partners, "shingle")
+    met = met.where("class != other.class AND size <= other.reach AND other.size <= reach")
     ends = F.least("page", "partner").alias("page"), F.greatest("page", "partner").alias("partner")
     return met.select(*ends).distinct()
 

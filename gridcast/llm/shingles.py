@@ -1,6 +1,6 @@
 """Sets of word shingles, and the search for similar ones among the documents of one task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -38,7 +38,11 @@ class ShingleSets:
         self._points = count_vectors(hashes, self._bounds, n_groups)
 
     def join(
-        self, probes: np.ndarray, indexed: np.ndarray, threshold: Fraction, is_wanted
+        self,
+        probes: np.ndarray,
+        indexed: np.ndarray,
+        threshold: Fraction,
+        is_wanted: Callable[[int], np.ndarray],
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield each probe with the indexed documents that are similar to it, and how similar.
 
