@@ -8,6 +8,7 @@ Most documents leave after the first digit. Digits widen from pass to pass, whic
 any length to their end in a few passes.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -35,13 +36,15 @@ def exact_duplicates(
     text_col: str = "text",
     fold_case: bool = True,
     first_digit_bytes: int = 64,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts the one with the largest id stays. With ``fold_case``, A to Z equal a to z.
     A null text equals an empty one. An id stands for one text: a repeated row counts in
     ``group_size`` and gets its result twice. A row without an id is compared with nothing and is
-    kept, with a null ``keep_id``. Other columns are ignored, and no rows give no rows.
+    kept, with a null ``keep_id``. Columns in ``carry`` are handed through and others are ignored.
+    No rows give no rows.
     """
     if first_digit_bytes < 1:
         raise ValueError("first_digit_bytes must be at least 1")
@@ -50,17 +53,20 @@ def exact_duplicates(
         F.lit(0).alias("keep_id"),
         F.lit(_UNCOUNTED).alias("group_size"),
         text_bytes(text_col).alias("rest"),
+        F.struct(*map(named, carry or [id_col])).alias("carried"),
     )
     unnamed = rows.where("doc_id IS NULL")
-    closed = [unnamed.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size")]
+    closed = [unnamed.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "carried")]
     pending, width, n_open = rows.where("doc_id IS NOT NULL"), first_digit_bytes, 1
     is_open = F.col("is_open")
     while n_open:
         split, n_open = store_and_count(_split(pending, width, fold_case), "radix", is_open)
-        closed.append(split.where(~is_open).select("doc_id", "keep_id", "group_size"))
+        closed.append(split.where(~is_open).select(*closed[0].columns))
         pending, width = split.where(is_open), min(width * _WIDENING, _WIDEST_DIGIT)
     groups = reduce(DataFrame.unionByName, closed)
-    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    carried = (F.col("carried")[name].alias(name) for name in carry)
+    return groups.select("doc_id", "keep_id", "group_size", kept, *carried)
 
 
 def drop_exact_duplicates(
@@ -85,10 +91,12 @@ def _split(pending: DataFrame, width: int, fold_case: bool) -> DataFrame:
         (fold_ascii(digit) if fold_case else digit).alias("digit"),
         F.substr("rest", F.lit(width + 1)).alias("rest"),
         F.pmod(F.xxhash64("doc_id"), n_salts).alias("share"),
+        "carried",
     )
     counted = with_group_totals(
         digits, ["group", "digit"], "share", keep_id=(F.max, "doc_id"), group_size=(F.sum, F.lit(1))
     )
     is_open = (F.col("group_size") > 1) & (F.length("digit") == width)
     rest = F.when(is_open, F.col("rest")).alias("rest")
-    return counted.select("doc_id", "keep_id", "group_size", is_open.alias("is_open"), rest)
+    outcome = "keep_id", "group_size", is_open.alias("is_open"), rest
+    return counted.select("doc_id", *outcome, "carried")

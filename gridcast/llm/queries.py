@@ -56,10 +56,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and how many copies there are."""
-    docs = read_table(spark, data_dir)
-    digest = F.sha2(fold_ascii(F.coalesce("text", F.lit(""))), 256).alias("text_sha256")
-    digests = docs.select("doc_id", digest).dropDuplicates(["doc_id"])
-    return exact_duplicates(docs).join(digests, "doc_id", "left")
+    digest = F.sha2(fold_ascii(F.coalesce("text", F.lit(""))), 256)
+    docs = read_table(spark, data_dir).withColumn("text_sha256", digest)
+    return exact_duplicates(docs, carry=["text_sha256"])
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
