@@ -1,6 +1,7 @@
 """Spark sessions for the command line, scripts and tests. The library works in any session."""
 
 import os
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,10 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# Without its native library Hadoop starts a process for every local file and folder that it makes.
+if sys.platform == "linux":
+    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session on whatever master ``spark-submit`` names."""

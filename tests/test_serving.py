@@ -37,6 +37,11 @@ def tables(spark, folders):
     return Tables(spark, folders["awkward"])
 
 
+@pytest.fixture(params=["small", "awkward", "empty"])
+def data_dir(request, folders):
+    return folders[request.param]
+
+
 def one_step(model: brute.Model, position: int, values) -> float:
     raw = np.array(model.series.features(position, values))
     return model.intercept + model.scaled(raw) @ model.coefficients
