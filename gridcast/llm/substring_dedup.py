@@ -203,7 +203,9 @@ class _Search:
             bounds = run_bounds(chosen)
             in_one_text = chosen[bounds[:-1]] >= 0
             start, n_windows = bounds[:-1][in_one_text], np.diff(bounds)[in_one_text]
-            yield _Runs(offset + start, n_windows, hashes[chosen[start]], chosen[start] - start)
+            # Least hashes are all small, and would crowd into the first few slots.
+            anchor = scramble(hashes[chosen[start]])
+            yield _Runs(offset + start, n_windows, anchor, chosen[start] - start)
 
     def _combine_equal(self, pieces: pa.Table) -> list[pa.Table]:
         """The earliest of equal segments, by anchor and in corpus order, and then the repeats."""

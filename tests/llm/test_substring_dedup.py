@@ -5,10 +5,13 @@ import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridcast.llm.arrays import Texts
+from gridcast.llm.shards import Shards
 from gridcast.llm.substring_dedup import remove_repeated_passages
 from gridcast.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -70,6 +73,19 @@ def test_the_texts_are_shuffled_once(spark, folders):
     assert (final_plan.count("FileScan"), final_plan.count("hashpartitioning")) == (1, 0)
 
 
+def test_anchors_spread_evenly_over_the_hash_range(spark, monkeypatch):
+    hashes, with_counts = [], Shards.with_counts
+
+    def record(shards, hashes_of, *rest):
+        hashes.append(hashes_of(Texts.of(pa.array([prose(1, 100_000)]))))
+        return with_counts(shards, hashes_of, *rest)
+
+    monkeypatch.setattr(Shards, "with_counts", record)
+    remove_repeated_passages(documents(spark, []))
+    per_sixteenth = np.bincount((hashes[0] >> 60).astype(int), minlength=16)
+    assert per_sixteenth.max() < 1.3 * per_sixteenth.min()
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
