@@ -47,13 +47,29 @@ def one_step(model: brute.Model, position: int, values) -> float:
     return model.intercept + model.scaled(raw) @ model.coefficients
 
 
-def test_new_hours_are_predicted_from_the_merged_history(spark, data_dir, tmp_path):
+def as_stored(best: brute.Model, row) -> brute.Model:
+    """The stored model, which must attain the minimum. Collinear seasons let several do so."""
+    stored = replace(best, intercept=row.intercept, coefficients=row.coefficients)
+    assert stored.objective == pytest.approx(best.objective, rel=1e-9, abs=1e-12)
+    return stored
+
+
+def fits_by_series(store: ModelStore) -> dict:
+    return {(row.zone_id, row.measure): row for row in store.fits().collect()}
+
+
+def test_new_hours_are_predicted_from_the_merged_history(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "new_folder", lambda _, label: str(tmp_path / label))
+    found = queries.predict_new_hours(spark, data_dir)
+    fits = fits_by_series(ModelStore(spark, str(tmp_path / "models")))
+
     merged = {name: rows_of(run_sql(data_dir, f"FROM {name}")) for name in ("zones", "countries")}
     for kind, zone, psr_type, ts, value, _ in rows_of(run_sql(data_dir, UPSERT_HOURLY_MASTERS)):
         row = 0, ts, zone, "A", "MAW", psr_type, value, ts
         merged.setdefault(f"master_{kind}", []).append(row)
     longer, predictions = brute.model_input_series(write_tables(tmp_path, merged)), []
-    for key, model in brute.holdout_models(data_dir).items():
+    for key, best in brute.holdout_models(data_dir).items():
+        model = as_stored(best, fits[key])
         values = longer[key].values[(model.series.start - longer[key].start) // HOUR :]
         for position in range(model.series.n, len(values) + 1):
             value = one_step(model, position, values)
@@ -62,7 +78,7 @@ def test_new_hours_are_predicted_from_the_merged_history(spark, data_dir, tmp_pa
         (ts, ranking[0][0], ranking[0][-1], sum(country[1] for country in ranking))
         for ts, ranking in brute.country_rankings(data_dir, predictions).items()
     ]
-    assert_same_rows(queries.predict_new_hours(spark, data_dir), expected, TOLERANCE)
+    assert_same_rows(found, expected, TOLERANCE)
 
 
 def test_every_test_row_gets_the_leader_of_its_next_hour(spark, data_dir):
@@ -91,18 +107,14 @@ def test_challengers_replace_only_worse_models(spark, tables, tmp_path, n_lags):
     found = train.retrain_and_promote(panel, store, str(tmp_path / "new"), n_lags, 0.1)
     assert rows_of(store.fits()) == before
 
-    # Few hours leave the seasons collinear, so several models attain the minimum.
-    trained = ModelStore(spark, str(tmp_path / "new" / "challengers")).fits().collect()
-    chosen, expected = {(row.zone_id, row.measure): row for row in trained}, []
+    fits, expected = fits_by_series(ModelStore(spark, str(tmp_path / "new" / "challengers"))), []
     for key, current in brute.holdout_models(tables.folder).items():
         series, objective, rmse = current.series, None, None
         n_test = series.n // 10
         end = series.n - n_test
         if end - n_lags >= 2:
             best = brute.Series(series.start, series.values, n_lags).fit(end)
-            fitted = {name: chosen[key][name] for name in ("intercept", "coefficients")}
-            rival = replace(best, **fitted)
-            assert rival.objective == pytest.approx(best.objective, rel=1e-9, abs=1e-12)
+            rival = as_stored(best, fits[key])
             objective, rmse = best.objective, rival.rmse(end, series.n)
         to_beat = current.rmse(end, series.n)
         promoted = rmse is not None and rmse < to_beat - 1e-6
