@@ -96,13 +96,13 @@ class ToxicityClassifier:
             held_back = sample.folds == fold
             batches = sample.texts.take(np.flatnonzero(held_back)).batches(_BATCH_BYTES)
             counts[held_back] = np.concatenate([*map(train(~held_back).window_counts, batches)])
-        calibration = Calibration.fit(np.log1p(counts), sample.labels)
+        calibration = Calibration.fit(_measures(counts), sample.labels)
         return cls(train(np.ones(n_texts, bool)), calibration)
 
     def assess(self, texts: Texts) -> dict[str, np.ndarray]:
         """Each text's probability of being toxic, its windows, and those that lean to toxic."""
         counts = self.dictionaries.window_counts(texts)
-        score = self.calibration.probabilities(np.log1p(counts))
+        score = self.calibration.probabilities(_measures(counts))
         return {"score": score, "n_windows": counts[:, 0], "n_toxic_windows": counts[:, 1]}
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -159,6 +159,11 @@ class _Vocabulary:
         return telling
 
 
+def _measures(counts: np.ndarray) -> np.ndarray:
+    """Thresholds passed add up, so two telling words weigh alike in one window and in two."""
+    return np.log1p(np.column_stack([counts[:, 0], counts[:, 1:].cumsum(axis=1)]))
+
+
 def _word_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """An eight-byte code for every word, whatever its case, with the bounds of the texts."""
     words = Texts(_WORD_BYTES[texts.data], texts.bounds).words()
