@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from gridcast.llm.arrays import Texts
 from gridcast.llm.frames import annotate
+from gridcast.llm.html_style import inline_style_sheets, style_of
 from gridcast.llm.html_tree import BLOCKS, HEADINGS, Element, parse
 
 # Elements whose content browsers do not show.
@@ -28,7 +29,6 @@ _MAX_COLUMN_WIDTH = 80
 _MAX_COLUMNS = 64
 
 _BLANKS = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -38,7 +38,7 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     Blocks begin a line, and paragraphs, headings, lists and tables are set off by an empty line.
     List items get a bullet or number and hang by it. Table cells are padded to their columns.
     Preformatted text keeps its blanks. Scripts, styles, comments and what the ``hidden``
-    attribute or an inline style hides are left out; style sheets are not applied.
+    attribute, an inline style or a style sheet within the page hides are left out.
 
     A null or empty page gives an empty text. Broken markup is repaired and pages of any length are
     read whole. Rows are rendered alone, so repeated rows get equal results and no rows give no
@@ -51,7 +51,8 @@ def _render_pages(pages: Texts) -> dict:
     titles, texts = [], []
     for page in pages:
         body = parse(page.decode(errors="replace"))
-        title = next((child for child in _elements(body) if child.tag == "title"), None)
+        inline_style_sheets(body)
+        title = next((child for child in body.elements() if child.tag == "title"), None)
         titles.append(title and " ".join("".join(title.children).split()))
         texts.append(_lay_out(body, visible=True))
     return {"title": titles, "text": texts}
@@ -73,7 +74,7 @@ class _Flow:
         self._counters = []
 
     def add(self, element: Element, visible: bool, preformatted: bool) -> None:
-        style, tag = _style(element), element.tag
+        style, tag = style_of(element), element.tag
         if _is_unseen(element, style):
             return
         if tag == "br":
@@ -101,7 +102,7 @@ class _Flow:
     def _add_children(self, element: Element, visible: bool, preformatted: bool) -> None:
         children = element.children
         if element.tag == "details" and "open" not in element.attributes:
-            children = [child for child in _elements(element) if child.tag == "summary"][:1]
+            children = [child for child in element.elements() if child.tag == "summary"][:1]
         for number, child in enumerate(children):
             if not isinstance(child, str):
                 self.add(child, visible, preformatted)
@@ -156,7 +157,7 @@ class _Flow:
 
 def _table_lines(table: Element, visible: bool) -> Iterator[str]:
     """The captions, then the rows with every cell at the offset of its column."""
-    for caption in _elements(table):
+    for caption in table.elements():
         if caption.tag == "caption" and (text := _lay_out(caption, visible)):
             yield text
     rows = list(_placed_rows(table, visible))
@@ -198,20 +199,11 @@ def _placed_rows(table: Element, visible: bool) -> Iterator[list[tuple[int, int,
 
 def _shown(parent: Element, visible: bool) -> Iterator[tuple[Element, bool]]:
     """The child elements that take up room, and whether their text can be seen."""
-    for child in _elements(parent):
-        if not _is_unseen(child, style := _style(child)):
+    for child in parent.elements():
+        if not _is_unseen(child, style := style_of(child)):
             yield child, _is_visible(style, visible)
 
 
-def _elements(parent: Element) -> Iterator[Element]:
-    return (child for child in parent.children if not isinstance(child, str))
-
-
-def _style(element: Element) -> dict[str, str]:
-    declarations = element.attributes.get("style")
-    return dict(_STYLE.findall(declarations.lower())) if declarations else {}
-
-
 def _is_unseen(element: Element, style: dict[str, str]) -> bool:
     if element.tag in _UNSEEN or "display" in style:
         return element.tag in _UNSEEN or style["display"] == "none"

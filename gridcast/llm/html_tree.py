@@ -58,6 +58,10 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
 
+    def elements(self) -> list["Element"]:
+        """The children that are not texts."""
+        return [child for child in self.children if not isinstance(child, str)]
+
 
 def parse(html: str) -> Element:
     """The body of a page. Any text is accepted, however broken its markup."""

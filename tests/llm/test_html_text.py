@@ -27,6 +27,36 @@ PAGES = {
         "<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>",
         "b",
     ),
+    "style sheet": (
+        "<style>/* p{display:none} */ .ad, P#x{color:red; display:none} i{display:block}</style>"
+        "a<div class='top ad'>b</div><p id=x>c</p><b id=x class=AD>d</b><i>e</i>",
+        "ad\ne",
+    ),
+    "cascade": (
+        "<style>#x{display:block} .a.b{display:block} .a{display:none} .c{display:none!important}"
+        ".d{display:none} .d{display:block}</style><p class=a id=x>a<p class='a b'>b<p class=a>c"
+        "<p class=a style=display:block>d<p class=c style=display:block>e<p class=d>f",
+        "a\n\nb\n\nd\n\nf",
+    ),
+    "combinators": (
+        "<nav><b>a</b><u><b>b</b><i>c</i></u></nav><i>d</i>"
+        "<style>nav>b, html body nav i{display:none}</style>",
+        "b\nd",
+    ),
+    "rules that do not hold": (
+        "<style>@import 'x'; @media print{p{display:none}} p:hover, body{display:none}"
+        "b{content:'}'} @media screen{i{display:none}} :not(u, p, s){display:none}</style>"
+        "<style media=print>p{display:none}</style>"
+        "<template><style>p{display:none}</style></template><p>a<i>b</i>",
+        "a",
+    ),
+    "large style sheet": (
+        "<style>"
+        + "".join(f".c{number} b{{display:none}}" for number in range(20_000))
+        + "</style>"
+        + "".join(f"<i class=c{number}>a<b>b</b></i>" for number in range(20_000)),
+        "a" * 20_000,
+    ),
     "details": (
         "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>",
         "a\nc",
