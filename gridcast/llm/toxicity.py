@@ -1,7 +1,8 @@
 """Toxicity by compression distance: which of two zstandard dictionaries compresses a text better?
 
 Words are first replaced by codes of equal length, so that a short insult counts as much as a long
-one and a harmless word that shares its syllables counts for nothing.
+one and a harmless word that shares its syllables counts for nothing. A second pair of dictionaries
+sees only the first letters of each word, and so knows inflected forms that no labelled text holds.
 
 Labels are given per document, but a toxic document is mostly ordinary prose, and dictionaries
 trained on whole documents would differ only by noise. So each is trained on the documents of its
@@ -14,6 +15,7 @@ calibrated to a probability, on documents that the dictionaries have not seen.
 
 import heapq
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +37,9 @@ from gridcast.llm.training import Calibration, Sample
 
 WINDOW_WORDS = 24
 
+# How much of a word each pair of dictionaries sees: all of it, or its stem.
+WORD_LETTERS = (None, 4)
+
 # In bytes. A word that only one of the dictionaries knows makes a difference of two to six.
 GAIN_THRESHOLDS = (1, 7)
 
@@ -57,14 +62,15 @@ _OUTER_MARKS = "¡¿«»‹›„“”‚‘’…–—"
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two zstandard dictionaries."""
+    """The two zstandard dictionaries, of whole words or of their first ``letters``."""
 
     toxic: bytes
     ordinary: bytes
+    letters: int | None
 
     def window_counts(self, texts: Texts) -> np.ndarray:
         """For each text, how many windows it has and how many reach each gain threshold."""
-        codes, bounds = _word_codes(texts)
+        codes, bounds = _word_codes(texts, self.letters)
         window_bounds = bounds_of(-(-np.diff(bounds) // WINDOW_WORDS))
         windows = np.zeros((window_bounds[-1], WINDOW_WORDS), np.uint64)
         windows.ravel()[ranges(window_bounds[:-1] * WINDOW_WORDS, np.diff(bounds))] = codes
@@ -76,34 +82,23 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Two dictionaries, and the calibration of their window counts."""
+    """The dictionaries of words and of stems, and the calibration of their window counts."""
 
-    dictionaries: Dictionaries
+    dictionaries: tuple[Dictionaries, ...]
     calibration: Calibration
 
     @classmethod
     def fit(cls, sample: Sample, dictionary_bytes: int = 112 << 10) -> "ToxicityClassifier":
         """Train on a sample. With one class or no rows, texts get the smoothed share of label 1."""
-        vocabulary, n_texts = _Vocabulary(sample.texts), len(sample.texts)
-
-        def train(chosen: np.ndarray) -> Dictionaries:
-            toxic, ordinary = chosen & sample.labels, chosen & ~sample.labels
-            sides = vocabulary.excerpts(toxic, ordinary), vocabulary.excerpts(ordinary, toxic)
-            return Dictionaries(*(_train(excerpts, dictionary_bytes) for excerpts in sides))
-
-        counts = np.zeros((n_texts, 1 + len(GAIN_THRESHOLDS)))
-        for fold in np.unique(sample.folds):
-            held_back = sample.folds == fold
-            batches = sample.texts.take(np.flatnonzero(held_back)).batches(_BATCH_BYTES)
-            counts[held_back] = np.concatenate([*map(train(~held_back).window_counts, batches)])
-        calibration = Calibration.fit(_measures(counts), sample.labels)
-        return cls(train(np.ones(n_texts, bool)), calibration)
+        fits = (_cross_fit(sample, letters, dictionary_bytes) for letters in WORD_LETTERS)
+        dictionaries, counts = zip(*fits)
+        return cls(dictionaries, Calibration.fit(_measures(counts), sample.labels))
 
     def assess(self, texts: Texts) -> dict[str, np.ndarray]:
         """Each text's probability of being toxic, its windows, and those that lean to toxic."""
-        counts = self.dictionaries.window_counts(texts)
+        counts = [pair.window_counts(texts) for pair in self.dictionaries]
         score = self.calibration.probabilities(_measures(counts))
-        return {"score": score, "n_windows": counts[:, 0], "n_toxic_windows": counts[:, 1]}
+        return {"score": score, "n_windows": counts[0][:, 0], "n_toxic_windows": counts[0][:, 1]}
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, ``n_windows`` and ``n_toxic_windows`` for each row's whole text.
@@ -116,11 +111,29 @@ class ToxicityClassifier:
         return annotate(docs, text_col, self.assess, columns)
 
 
+def _cross_fit(sample: Sample, letters: int | None, size: int) -> tuple[Dictionaries, np.ndarray]:
+    """The sample's dictionaries, and each text's window counts under those of the other folds."""
+    vocabulary, n_texts = _Vocabulary(sample.texts, letters), len(sample.texts)
+
+    def train(chosen: np.ndarray) -> Dictionaries:
+        toxic, ordinary = chosen & sample.labels, chosen & ~sample.labels
+        sides = vocabulary.excerpts(toxic, ordinary), vocabulary.excerpts(ordinary, toxic)
+        return Dictionaries(*(_train(excerpts, size) for excerpts in sides), letters)
+
+    counts = np.zeros((n_texts, 1 + len(GAIN_THRESHOLDS)))
+    for fold in np.unique(sample.folds):
+        held_back = sample.folds == fold
+        batches = sample.texts.take(np.flatnonzero(held_back)).batches(_BATCH_BYTES)
+        counts[held_back] = np.concatenate([*map(train(~held_back).window_counts, batches)])
+    return train(np.ones(n_texts, bool)), counts
+
+
 class _Vocabulary:
     """Which texts of the training sample hold which words."""
 
-    def __init__(self, texts: Texts):
-        sets = [distinct_per_list(*_word_codes(batch)) for batch in texts.batches(_BATCH_BYTES)]
+    def __init__(self, texts: Texts, letters: int | None):
+        batches = texts.batches(_BATCH_BYTES)
+        sets = [distinct_per_list(*_word_codes(batch, letters)) for batch in batches]
         codes = np.concatenate([np.zeros(0, np.uint64), *(codes for codes, _ in sets)])
         self._bounds = bounds_of([size for _, bounds in sets for size in np.diff(bounds)])
         self._codes = np.unique(codes)
@@ -159,17 +172,18 @@ class _Vocabulary:
         return telling
 
 
-def _measures(counts: np.ndarray) -> np.ndarray:
+def _measures(counts: Sequence[np.ndarray]) -> np.ndarray:
     """Thresholds passed add up, so two telling words weigh alike in one window and in two."""
-    return np.log1p(np.column_stack([counts[:, 0], counts[:, 1:].cumsum(axis=1)]))
+    passed = (of_pair[:, 1:].cumsum(axis=1) for of_pair in counts)
+    return np.log1p(np.column_stack([counts[0][:, 0], *passed]))
 
 
-def _word_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _word_codes(texts: Texts, letters: int | None) -> tuple[np.ndarray, np.ndarray]:
     """An eight-byte code for every word, whatever its case, with the bounds of the texts."""
     words = Texts(_WORD_BYTES[texts.data], texts.bounds).words()
     spelled = b" ".join([*words.vocabulary.to_pylist(), b""]).decode(errors="replace").casefold()
-    codes = [xxhash.xxh3_64_intdigest(word.strip(_OUTER_MARKS)) for word in spelled.split(" ")]
-    return np.array(codes, np.uint64)[words.ids], words.bounds
+    seen = (word.strip(_OUTER_MARKS)[:letters] for word in spelled.split(" "))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, seen), np.uint64)[words.ids], words.bounds
 
 
 def _train(excerpts: list[bytes], size: int) -> bytes:

@@ -1,6 +1,7 @@
 """Held-out accuracy of the two classifiers, their solvers, and their handling of odd input."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from gridcast.llm.quality_classifier import QualityClassifier, dual_coordinate_descent
 from gridcast.llm.toxicity import ToxicityClassifier
 from gridcast.llm.training import Calibration, Sample, labelled_sample
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, word
 
 # Made-up insults.
 INSULTS = ["grobnik", "snarf", "twerpish", "ümbug", "zog"]
@@ -66,6 +67,18 @@ def test_insults_at_the_end_of_a_very_long_text_count(spark):
     assert found[1].score > found[0].score
 
 
+def test_insults_are_known_in_forms_that_training_never_saw(spark):
+    def inflected(seeds):
+        texts, labels = labelled(ToxicityClassifier, seeds)
+        insult = re.compile("|".join(INSULTS), re.IGNORECASE)
+        return [insult.sub(rf"\g<0>s{word(n)}", text) for n, text in zip(seeds, texts)], labels
+
+    model = ToxicityClassifier.fit(sample_of(*inflected(range(400))))
+    texts, labels = inflected(range(1000, 1200))
+    found = by_id(model.score(documents(spark, texts)))
+    assert np.mean([(found[n].score >= 0.7) == label for n, label in enumerate(labels)]) >= 0.98
+
+
 @pytest.mark.parametrize("classifier", [ToxicityClassifier, QualityClassifier])
 @pytest.mark.parametrize(("labels", "share"), [([], 0.5), ([True] * 8, 0.9), ([False] * 8, 0.1)])
 def test_one_class_or_none_gives_its_smoothed_share(spark, classifier, labels, share):
