@@ -34,9 +34,9 @@ _MAX_PASSES = 20
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Rewrite the texts, and add ``surrogates``: each replacement's ``kind`` and new ``value``.
 
-    It replaces e-mail and IPv4 addresses, phone and social security numbers, card numbers and
-    IBANs with valid check digits, API keys, assigned secrets, and personal names. A name is known
-    by a title or a listed given name, and its words are then replaced throughout that text.
+    It replaces e-mail, street, IP and MAC addresses, phone and social security numbers, card
+    numbers and IBANs with valid check digits, API keys, assigned secrets, and personal names. A
+    name is known by a title or a listed given name; its words are then replaced all over that text.
     Surrogates keep case, separators, script, check digits and the gender of a name. Listed given
     names are exchanged among each other. The same corpus and ``key`` give the same result.
 
@@ -48,12 +48,13 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     matches = F.regexp_extract_all("text", _pattern(F.col("text")), 0)
     rows = rows.withColumn("matches", evaluated_once(F.coalesce(matches, F.array())))
     # Only the rows with a match are stored and shuffled. The others pass straight from the scan.
-    affected = store(rows.where(F.size("matches") > 0).drop("text"), "affected")
+    affected = rows.where(F.size("matches") > 0).drop("text")
+    affected = store(affected.withColumn("serial", F.monotonically_increasing_id()), "affected")
     affected = affected.withColumn("text", F.col("row")[text_col].cast("string"))
     affected = affected.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
-    # Both sides come straight from a scan, so Spark can split the partition of a hot text.
-    edited = affected.join(store(_edits(affected, key), "edits"), "digest")
+    # Copies of a text are salted by their stored serial numbers, which a retried task reads again.
+    edited = salted_lookup(affected, store(_edits(affected, key), "edits"), ["digest"], "serial")
     pieces = F.zip_with(
         F.split("text", _pattern(F.col("text"))),
         "edits.value",

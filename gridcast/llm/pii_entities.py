@@ -30,6 +30,9 @@ GIVEN_NAMES = tuple(
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta".split()
 _GENDERED_ENDINGS = "ова ева ина ская ский ов ев ин ου ος ης ας ova eva ska ski ov ev".split()
 
+# Words that end an English street address.
+_STREET_TYPES = "Avenue Ave Boulevard Blvd Lane Road Rd Street St".split()
+
 # A character is replaced by one of its own alphabet: digits, then vowels and consonants by script.
 _ALPHABETS = (
     "0123456789",
@@ -45,6 +48,8 @@ _ALPHABETS = (
 _WORD_CHARACTERS = r"\p{Lu}\p{Ll}0-9_"
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEX = "[0-9A-Fa-f]"
+_HEX_GROUP = f"(?::{_HEX}{{1,4}}+)"
 _KEY_PREFIX = "AKIA|ASIA|gh[opsu]_|sk[-_](?:live_|test_)?|xox[abp]-"
 
 # A match never starts inside a word. The ASCII test is cheap and settles most positions.
@@ -184,6 +189,17 @@ def _draw_address(identity: Column, seed: Column, extra: Column) -> Column:
     return F.array_join(F.transform(F.split(identity, r"\."), redraw), ".")
 
 
+def _draw_hex(identity: Column, seed: Column, extra: Column) -> Column:
+    """Other digits after the first group, which tells the kind of network or device."""
+    first = F.substring_index(identity, ":", 1)
+    return F.concat(first, _scrambled(F.substr(identity, F.length(first) + 1), seed, is_hex=True))
+
+
+def _draw_street(identity: Column, seed: Column, extra: Column) -> Column:
+    """Another house number, with no leading zero, in a made-up street of the same type."""
+    return F.regexp_replace(_scrambled_between("", " [a-z]+")(identity, seed, extra), "^0", "1")
+
+
 def _draw_name(identity: Column, seed: Column, extra: Column) -> Column:
     """Another given name of the same gender and script, or a made-up name with the same ending."""
     others = []
@@ -237,6 +253,22 @@ KINDS = (
         _cased_like,
         context=r"(?<![0-9]\.)",
     ),
+    Kind(
+        "ipv6_address",
+        f"(?:[23]{_HEX}{{3}}|[Ff][C-Ec-e]{_HEX}{{2}})(?=:[:A-Fa-f]{{0,34}}+[0-9])"
+        f"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})",
+        F.lower,
+        _draw_hex,
+        _cased_like,
+    ),
+    Kind("mac_address", f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", F.lower, _draw_hex, _cased_like),
+    Kind(
+        "street_address",
+        f"[1-9][0-9]{{0,4}}+(?: {_CAPITALISED}){{1,3}} (?:{'|'.join(_STREET_TYPES)})",
+        F.lower,
+        _draw_street,
+        _cased_like,
+    ),
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
