@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.frames import store, store_and_count
+from gridcast.llm.frames import salted_lookup, store, store_and_count
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -11,15 +11,15 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has the node ids ``left`` and ``right``. In each step a node takes its least smaller
     neighbour as its parent, hands its other links to that parent, and skips ahead to the parent's
-    parent, so paths halve. Every step is written to the shared folder. Both sides of each join
-    are stored tables, which lets Spark split the partition of a hub.
+    parent, so paths halve. Every step is written to the shared folder, and the links of a hub are
+    salted by their other ends.
     """
     edges = links.where("left != right").select(*_downwards(F.col("left"), F.col("right")))
     edges, n_moved = store(edges.distinct(), "edges"), 1
     while n_moved:
         parents = store(edges.groupBy("node").agg(F.min("target").alias("parent")), "parents")
-        of_targets = parents.toDF("target", "beyond")
-        onward = edges.join(parents, "node").join(of_targets, "target", "left")
+        onward = salted_lookup(edges, parents, ["node"], "target")
+        onward = salted_lookup(onward, parents.toDF("target", "beyond"), ["target"], "node")
         is_parent = F.col("target") == F.col("parent")
         source = F.when(is_parent, F.col("node")).otherwise(F.col("parent"))
         moved = (~is_parent | F.isnotnull("beyond")).alias("moved")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import component_roots
-from gridcast.llm.frames import rows_with_ids, store, with_group_totals
+from gridcast.llm.frames import rows_with_ids, salted_lookup, store, with_group_totals
 from gridcast.llm.jaccard_tasks import LINK, PROFILE, JoinTasks
 from gridcast.llm.shards import SHARD_BYTES, Shards
 
@@ -74,7 +74,7 @@ class JaccardJoin:
         pivots = strays.join(labelled.where("is_guest").select("doc_id"), "doc_id", "left_semi")
         roots = component_roots(links.select("left", "right").union(pivots))
 
-        rooted = members.join(roots.withColumnRenamed("node", "label"), "label", "left").select(
+        rooted = salted_lookup(members, roots.toDF("label", "root"), ["label"], "doc_id").select(
             "doc_id", "digest", F.coalesce("root", "label").alias("root")
         )
         least = with_group_totals(rooted, ["root"], "doc_id", class_id=(F.min, "doc_id"))
@@ -218,5 +218,6 @@ def _pages_to_join(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _classes(profiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Give every document the ``class_id`` of its text, or its own id if it can have no link."""
     by_digest = store(texts.groupBy("digest").agg(F.min("class_id").alias("class_id")), "classes")
-    linkable = _open(profiles).join(by_digest, "digest").select("doc_id", "n_shingles", "class_id")
-    return linkable.union(profiles.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id"))
+    linkable = salted_lookup(_open(profiles), by_digest, ["digest"], "doc_id")
+    alone = profiles.where("digest IS NULL").select("doc_id", "n_shingles", "doc_id")
+    return linkable.select("doc_id", "n_shingles", "class_id").union(alone)
