@@ -5,27 +5,36 @@ released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``, and
 the released block with the earliest deadline. After any ``t`` slots a source has then had
 ``w * t`` blocks, give or take less than one (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-Weights are whole slots of a period, after which the order repeats. So one period is worked out,
-and each document finds its slot from its rank within its source.
+Every source has its own weight and blocks, however many sources there are. The executors work out
+the slots of all blocks, and each document finds its block from its rank within its source.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
+from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.frames import named, store
+from gridcast.llm.pfair import Cohort, Timetable
 from gridcast.operators.skew import shuffle_partitions
 
-# Fractional weights are rounded to slots of a period of about this length.
-PERIOD_SLOTS = 10_000
+# Fractional weights are counted in so many parts of the least one. Every number up to 16 divides
+# it, so simple ratios stay exact.
+_WEIGHT_PARTS = 720_720_000
+
+# Each border between stretches hands over one entry per cohort. Stretches grow to stay within this.
+_BORDER_ENTRIES = 1_000_000
 
 _SLICES_PER_PARTITION = 4
 _ORDER_KEYS = 1 << 62
 _COLUMNS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
+_BLOCKS = (
+    "stream long, target_weight double, block long, release long, deadline long, slot long, "
+    "is_last boolean"
+)
 
 
 def schedule_sources(
@@ -33,7 +42,6 @@ def schedule_sources(
     weights: Mapping[str | None, float] | None = None,
     temperature: float = 2.0,
     max_lift: float = 2.0,
-    min_share: float = 0.001,
     block_size: int = 4,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -44,8 +52,8 @@ def schedule_sources(
     ``weights`` are relative shares of the documents. Without them a source weighs its number of
     documents to the power ``1 / temperature``, which lifts small sources. No weight exceeds
     ``max_lift`` times the source's share of the corpus, so about ``1 / max_lift`` of the corpus
-    is selected at the least. Sources with less than ``min_share`` of it are scheduled as one, with
-    the next larger if need be; so at most ``1 / min_share`` sources are ever fetched.
+    is selected at the least. The sources stay on the executors: only their distinct sizes are
+    fetched, of which ``n`` rows have fewer than ``sqrt(2 * n)``.
 
     The new columns are ``target_weight``; the row's ``block`` of ``block_size`` documents; that
     block's ``release``, ``deadline`` and ``slot``; the row's ``position`` in the mix; and
@@ -57,55 +65,46 @@ def schedule_sources(
     rows with equal or null ids get consecutive ranks. No rows give no rows. Other columns pass
     through unless a new column takes their name.
     """
-    if min(block_size, max_lift) < 1 or min(temperature, min_share) <= 0:
-        raise ValueError("block_size and max_lift start at 1, temperature and min_share above 0")
+    if min(block_size, max_lift) < 1 or temperature <= 0:
+        raise ValueError("block_size and max_lift start at 1, temperature above 0")
     if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("weights must be finite and not negative")
-    spark = docs.sparkSession
+    source = named(source_col).cast("string")
+    # Inside a struct, a null name joins like any other.
     rows = docs.select(
-        named(source_col).cast("string").alias("source"),
+        F.struct(source.alias("name")).alias("source"),
         named(id_col).alias("id"),
         F.struct("*").alias("row"),
     )
+    counts = rows.groupBy("source").agg(F.count("*").alias("size"))
     if weights is None:
-        names, sizes = _large_sources(rows, min_share)
-        shares = _whole_slots(_tempered(sizes, temperature, max_lift))
+        streams = _numbered(counts)
+        sizes = sorted(streams.groupBy("size").count().collect(), reverse=True)
+        shares = _whole_shares(_tempered(sizes, temperature, max_lift))
     else:
-        names, sizes = _named_sources(rows, [name for name in weights if weights[name] > 0])
-        shares = _whole_slots([weights[name] for name in names])
-    period = pfair_period(shares)
-    length = sum(shares)
-    horizon = min(
-        (_slot(slots, length, -(-size // block_size)) for slots, size in zip(period, sizes)),
-        default=0,
+        names, name = [name for name in weights if weights[name] > 0], F.col("source.name")
+        streams = _numbered(counts.where(name.isin(names) | (name.isNull() & F.lit(None in names))))
+        found = sorted(streams.select("stream", "size", name).collect())
+        sizes = [(row.size, 1) for row in found]
+        shares = _whole_shares([weights[row.name] for row in found])
+
+    # Each source gets one more block, an empty one. The first of these to be served ends the mix.
+    timetable = Timetable(
+        [Cohort(n, -(-size // block_size) + 1, share) for (size, n), share in zip(sizes, shares)]
     )
+    if timetable.end * block_size >= 1 << 63:
+        raise ValueError("the weights are too far apart for 64-bit positions")
+    blocks = _blocks(docs.sparkSession, timetable)
+    horizon = blocks.where("is_last").agg(F.min("slot")).first()[0] or 0
 
-    register = pa.table({"name": pa.array(names, pa.string()), "stream": _longs(range(len(names)))})
-    is_named = F.col("source").eqNullSafe(F.col("name"))
-    rows = rows.join(F.broadcast(spark.createDataFrame(register)), is_named, "left")
-    ranked = _ranked(rows.fillna({"stream": len(names)}), seed)
-
-    quota = pa.table({"stream": _longs(range(len(shares))), "share": _longs(shares)})
-    turns = pa.table(
-        {
-            "stream": _longs(stream for stream, slots in enumerate(period) for _ in slots),
-            "turn": _longs(turn for slots in period for turn in range(len(slots))),
-            "first_slot": _longs(slot for slots in period for slot in slots),
-        }
-    )
-    placed = (
-        ranked.join(F.broadcast(spark.createDataFrame(quota)), "stream", "left")
-        .withColumn("block", F.when(F.col("share") > 0, F.expr(f"rank div {block_size}")))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(spark.createDataFrame(turns)), ["stream", "turn"], "left")
-        .withColumn("slot", F.expr(f"block div share * {length} + first_slot"))
-    )
+    ranked = _ranked(rows, streams, seed).withColumn("block", F.expr(f"rank div {block_size}"))
+    placed = ranked.join(blocks, ["stream", "block"], "left")
     return placed.select(
         *[F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _COLUMNS],
-        F.coalesce(F.try_divide("share", F.lit(length)), F.lit(0.0)).alias("target_weight"),
-        "block",
-        F.expr(f"block * {length} div share").alias("release"),
-        F.expr(f"((block + 1) * {length} + share - 1) div share").alias("deadline"),
+        F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"),
+        F.when(F.isnotnull("slot"), F.col("block")).alias("block"),
+        "release",
+        "deadline",
         "slot",
         (F.col("slot") * block_size + F.col("rank") % block_size).alias("position"),
         F.coalesce(F.col("slot") < horizon, F.lit(False)).alias("selected"),
@@ -124,79 +123,76 @@ def mix_sources(
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     """The slots of each source in one period of ``sum(shares)``; ties go to the earlier source."""
-    length = sum(shares)
+    timetable = Timetable([Cohort(1, share, share) for share in shares])
     slots = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(length):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * length // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
+    for source, *_, slot, _ in timetable.blocks((0, timetable.end)):
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * length // shares[source], source))
     return slots
 
 
-def _slot(slots: Sequence[int], length: int, block: int) -> int:
-    periods, turn = divmod(block, len(slots))
-    return periods * length + slots[turn]
-
-
-def _longs(values) -> pa.Array:
-    return pa.array(list(values), pa.int64())
+def _blocks(spark: SparkSession, timetable: Timetable) -> DataFrame:
+    """Every block of every source with its slot, worked out by one task per stretch."""
+    n_borders = _BORDER_ENTRIES // max(1, len(timetable.cohorts))
+    stretches = timetable.stretches(min(spark.sparkContext.defaultParallelism, n_borders + 1))
+    spread, n_tasks = spark.sparkContext.parallelize, max(1, len(stretches))
+    backlogs = timetable.backlogs(spread(stretches, n_tasks).map(timetable.free_slots).collect())
+    served = spread(zip(stretches, backlogs), n_tasks).flatMap(lambda task: timetable.blocks(*task))
+    return store(spark.createDataFrame(served, _BLOCKS, verifySchema=False), "blocks")
 
 
-def _named_sources(rows: DataFrame, names: list) -> tuple[list, list[int]]:
-    """Those of the names that occur, with their sizes, largest first."""
-    is_named = F.col("source").isin(names) | (F.isnull("source") & F.lit(None in names))
-    counts = rows.where(is_named).groupBy("source").count()
-    found = dict(counts.orderBy(F.desc("count"), "source").take(len(names)))
-    return list(found), list(found.values())
-
-
-def _large_sources(rows: DataFrame, min_share: float) -> tuple[list, list[int]]:
-    """The sources with ``min_share`` of the rows and their sizes, and last that of all others."""
-    counts = store(rows.groupBy("source").count(), "sources")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    large = counts.where(F.col("count") >= min_share * total).orderBy(F.desc("count"), "source")
-    found = dict(large.take(math.ceil(1 / min_share)))
-    rest = total - sum(found.values())
-    if found and 0 < rest < min_share * total:
-        rest += found.popitem()[1]
-    return list(found), [*found.values(), *([rest] if rest else [])]
-
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Add each source's ``stream``: its number from 0, largest first and then by name."""
+    ordered = counts.orderBy(F.desc("size"), "source").withColumns(
+        {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    )
+    # Range bounds come from a sample, so the parts are written down before they are read twice.
+    stored = store(ordered, "sources")
+    parts = stored.groupBy("part").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    shift = F.sum("n").over(Window.orderBy("part")) - F.col("n") - F.col("first")
+    shifted = stored.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
+    return shifted.select("source", "size", (F.col("serial") + F.col("shift")).alias("stream"))
 
-def _tempered(sizes: Sequence[int], temperature: float, max_lift: float) -> list[float]:
-    """Weights that sum to 1. What a small source may not have goes to the larger ones."""
-    shares = [size / sum(sizes) for size in sizes]
-    claims = dict(enumerate((share / max(shares)) ** (1 / temperature) for share in shares))
-    weights = [0.0] * len(sizes)
-    for number in sorted(claims, key=lambda number: -claims[number] / shares[number]):
-        tempered = (1 - sum(weights)) / sum(claims.values()) * claims.pop(number)
-        weights[number] = min(tempered, max_lift * shares[number])
-    return weights
 
+def _tempered(sizes: Sequence[tuple[int, int]], temperature: float, max_lift: float) -> list[float]:
+    """The weight of one source of each size, given the sizes and how many sources have them.
 
-def _whole_slots(weights: Sequence[float]) -> list[int]:
-    """Each weight as its number of slots in a period. Small whole numbers are kept exactly."""
-    total = sum(weights)
-    if total <= PERIOD_SLOTS and not any(weight % 1 for weight in weights):
+    The weights of all sources sum to 1. What a small source may not have goes to the larger ones.
+    """
+    total, largest = sum(size * n for size, n in sizes), max((size for size, _ in sizes), default=1)
+    claims = [(size / largest) ** (1 / temperature) for size, _ in sizes]
+    order = sorted(range(len(sizes)), key=lambda number: claims[number] / sizes[number][0])
+    open_claims = list(accumulate(claims[number] * sizes[number][1] for number in order))
+    limits, left, scale = [max_lift * size / total for size, _ in sizes], 1.0, 0.0
+    for number in reversed(order):
+        scale = left / open_claims.pop()
+        if scale * claims[number] <= limits[number]:
+            break
+        left -= sizes[number][1] * limits[number]
+    return [min(scale * claim, limit) for claim, limit in zip(claims, limits)]
+
+
+def _whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in the ratio of the weights, each right to nine digits however small it is."""
+    if not all(weights):
+        raise ValueError("the weights are too far apart for 64-bit positions")
+    if not any(weight % 1 for weight in weights):
         return [int(weight) for weight in weights]
-    return [max(1, round(weight / total * PERIOD_SLOTS)) for weight in weights]
+    part = Fraction(float(min(weights))) / _WEIGHT_PARTS
+    return [round(Fraction(float(weight)) / part) for weight in weights]
 
 
-def _ranked(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each row's ``rank`` from 0 in the shuffled order of its stream.
+def _ranked(rows: DataFrame, streams: DataFrame, seed: int) -> DataFrame:
+    """Add each row's ``rank`` from 0 in the shuffled order of its source, and its ``stream``.
 
     The order is cut into slices that are numbered apart, so no task holds a whole source.
     """
     slice_width = _ORDER_KEYS // (_SLICES_PER_PARTITION * shuffle_partitions(rows))
     keyed = rows.withColumn("key", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_ORDER_KEYS)))
     sliced = keyed.withColumn("slice", F.expr(f"key div {slice_width}"))
-    running = F.sum("count").over(Window.partitionBy("stream").orderBy("slice"))
-    sizes = sliced.groupBy("stream", "slice").count()
-    offsets = sizes.select("stream", "slice", (running - F.col("count")).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("key", "id"))
+    running = F.sum("count").over(Window.partitionBy("source").orderBy("slice"))
+    sizes = sliced.groupBy("source", "slice").count()
+    offsets = sizes.select("source", "slice", (running - F.col("count")).alias("offset"))
+    offsets = offsets.join(streams.select("source", "stream"), "source", "left")
+    within = F.row_number().over(Window.partitionBy("source", "slice").orderBy("key", "id"))
     rank = F.col("offset") + within - 1
-    return sliced.join(offsets, ["stream", "slice"]).withColumn("rank", rank)
+    return sliced.join(offsets, ["source", "slice"]).withColumn("rank", rank)

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gridcast.llm.mixing import mix_sources, pfair_period, schedule_sources
+from gridcast.llm.pfair import Cohort, Timetable
 from tests.llm.corpora import documents
 
 
@@ -59,11 +60,63 @@ def test_default_weights_lift_small_sources(spark):
     assert Counter(row.source for row in mixed)["rare"] == 100
 
 
-def test_tiny_sources_share_one_weight(spark):
-    docs = corpus(spark, {"a": 36} | {f"tiny{n}": 1 for n in range(36)})
-    rows = schedule_sources(docs, min_share=0.1).collect()
-    assert {(row.target_weight, row.selected) for row in rows} == {(0.5, True)}
-    assert sorted(row.position for row in rows) == list(range(72))
+@given(
+    st.lists(st.builds(Cohort, *(st.integers(1, most) for most in (4, 12, 60))), max_size=6),
+    st.integers(1, 40),
+)
+def test_stretches_served_apart_equal_earliest_deadline_first(cohorts, n_stretches):
+    sources = [cohort for cohort in cohorts for _ in range(cohort.n_sources)]
+    length, expected = sum(source.share for source in sources), {}
+    for _, source, block, slot in sorted(
+        (-(-(block + 1) * length // share), source, block, block * length // share)
+        for source, (_, n_blocks, share) in enumerate(sources)
+        for block in range(n_blocks)
+    ):
+        while slot in expected:
+            slot += 1
+        expected[slot] = source, block
+    timetable = Timetable(cohorts)
+    stretches = timetable.stretches(n_stretches)
+    tasks = zip(stretches, timetable.backlogs(map(timetable.free_slots, stretches)))
+    served = (block for task in tasks for block in timetable.blocks(*task))
+    found = [(slot, (source, block)) for source, _, block, _, _, slot, _ in served]
+    assert found == sorted(expected.items())
+
+
+def test_tiny_sources_have_their_own_weights_and_blocks(spark):
+    sizes = {"a": 36} | {f"tiny{n}": 1 for n in range(36)}
+    rows = schedule_sources(corpus(spark, sizes)).collect()
+    weights = {row.source: row.target_weight for row in rows}
+    assert weights == dict.fromkeys(sizes, 1 / 42) | {"a": 6 / 42}
+    assert len({row.position for row in rows}) == len(rows) == 72
+    assert len({row.slot for row in rows}) == 9 + 36
+    tiny = sorted((row.slot, row.source) for row in rows if row.selected and row.source != "a")
+    assert [source for _, source in tiny] == sorted(sizes.keys() - {"a"})
+
+
+def test_a_hot_source_does_not_crowd_out_a_long_tail(spark):
+    sizes = {"hot": 8000} | {f"small{n}": 8 for n in range(2000)}
+    rows = schedule_sources(corpus(spark, sizes)).collect()
+    total = sum(size**0.5 for size in sizes.values())
+    weights = {row.source: row.target_weight for row in rows}
+    assert weights == pytest.approx({name: size**0.5 / total for name, size in sizes.items()})
+    kept = Counter(row.source for row in rows if row.selected)
+    assert abs(kept["hot"] - weights["hot"] * kept.total()) < 4
+    assert kept == sizes | {"hot": kept["hot"]}
+    assert len({row.position for row in rows}) == len(rows) == 24_000
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    blocks = sorted({(row.slot, row.source, row.block) for row in rows if row.selected})
+    assert [slot for slot, _, _ in blocks] == list(range(len(blocks)))
+    for slot, source, block in blocks:
+        assert weights[source] * slot - 1 < block < weights[source] * (slot + 1)
+
+
+def test_a_small_given_weight_is_not_rounded_up(spark):
+    docs = corpus(spark, {"a": 8, "b": 8})
+    rows = schedule_sources(docs, {"a": 1 - 1e-7, "b": 1e-7}).collect()
+    assert min(row.target_weight for row in rows) == pytest.approx(1e-7)
+    with pytest.raises(ValueError, match="too far apart"):
+        schedule_sources(docs, {"a": 1, "b": 1e-30})
 
 
 @pytest.mark.parametrize("n_stray", [1, 20])
