@@ -46,7 +46,7 @@ _ALPHABETS = (
 )
 
 _WORD_CHARACTERS = r"\p{Lu}\p{Ll}0-9_"
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX = "[0-9A-Fa-f]"
 _HEX_GROUP = f"(?::{_HEX}{{1,4}}+)"
@@ -78,9 +78,11 @@ class Kind:
 def names_in(text: Column) -> Column:
     """The distinct words of a text's personal names: after a title, or from a given name on."""
     given = "|".join(name for names in GIVEN_NAMES for name in names)
-    start = rf"(?:(?:(?:{'|'.join(_TITLES)})\.? ){{1,3}}+|(?=(?:{given}) {_CAPITALISED}))"
+    title = rf"(?:(?:{'|'.join(_TITLES)})\.? )"
+    start = rf"(?:{title}++|(?=(?:{given}) {_CAPITALISED}))"
     pattern = rf"{WORD_START}(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){start}"
-    words = rf"({_CAPITALISED}(?: {_CAPITALISED}){{0,2}})"
+    # A name runs to its last capitalised word, or to the title that announces the next name.
+    words = rf"({_CAPITALISED}(?: (?!{title}{_CAPITALISED}){_CAPITALISED})*+)"
     names = F.regexp_extract_all(text, F.lit(pattern + words))
     return F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, " "))))
 
@@ -93,7 +95,7 @@ def _each_character(text: Column, change: Callable[[Column, Column], Column]) ->
     return F.array_join(F.transform(F.split(text, ""), change), "")
 
 
-def _scrambled(text: Column, seed: Column, is_hex: Column | bool = False) -> Column:
+def _scrambled(text: Column, seed: Column, is_hex: bool = False) -> Column:
     """Lower-case text with every letter and digit drawn anew from its own alphabet."""
 
     def redraw(character: Column, place: Column) -> Column:
@@ -115,7 +117,9 @@ def _scrambled_between(head: str, tail: str) -> Callable[[Column, Column, Column
             F.regexp_extract(identity, f"(?i)^({head})(.+?)({tail})$", group) for group in (1, 2, 3)
         )
         longer = F.concat(middle, F.repeat(F.regexp_extract(middle, r"[\p{L}0-9]", 0), extra))
-        return F.concat(first, _scrambled(longer, seed, middle.rlike("^[0-9a-f]{16,}$")), last)
+        # Tested once and not for each character, so that time is linear in the entity's length.
+        as_hex = F.when(middle.rlike("^[0-9a-f]{16,}+$"), _scrambled(longer, seed, is_hex=True))
+        return F.concat(first, as_hex.otherwise(_scrambled(longer, seed)), last)
 
     return draw
 
@@ -279,14 +283,15 @@ KINDS = (
     ),
     Kind(
         "api_key",
-        f"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,255}}",
+        f"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,}}+",
         F.lower,
         _scrambled_between(_KEY_PREFIX, ""),
         _cased_like,
     ),
     Kind(
         "secret",
-        "(?=[A-Za-z_/+-]{0,254}+[0-9])[A-Za-z0-9_/+-]{8,255}",
+        # Not possessive: a token that runs into a non-ASCII word ends at the separator before it.
+        "(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{8,}",
         F.lower,
         _scrambled_between("", ""),
         _cased_like,
