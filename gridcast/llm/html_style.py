@@ -48,7 +48,7 @@ def inline_style_sheets(body: Element) -> None:
     for number, rule in enumerate(rules):
         first_steps.setdefault(min(rule.steps[0][0]), []).append((number, 0))
 
-    def visit(element: Element, awaited: set[tuple[int, int]]) -> None:
+    def visit(element: Element, awaited: set[tuple[int, int]]) -> set[tuple[int, int]]:
         marks, matched, below = _marks(element), [], set()
         for number, step in awaited.union(*(first_steps.get(mark, ()) for mark in marks)):
             needed, is_child = rules[number].steps[step]
@@ -63,11 +63,13 @@ def inline_style_sheets(body: Element) -> None:
             own = element.attributes.get("style", "")
             style = ";".join([*(rule.declarations for rule in sorted(matched)), own])
             element.attributes = element.attributes | {"style": style}
-        for child in element.elements():
-            visit(child, below)
+        return below
 
-    if rules:
-        visit(Element("html", children=[body]), set())
+    pending = [(Element("html", children=[body]), set())] if rules else []
+    while pending:
+        element, awaited = pending.pop()
+        below = visit(element, awaited)
+        pending += ((child, below) for child in element.elements())
 
 
 def _marks(element: Element) -> set[str]:
@@ -84,12 +86,14 @@ def _rules(body: Element) -> Iterator[_Rule]:
             yield _Rule(specificity, place, steps, declarations)
 
 
-def _sheets(parent: Element) -> Iterator[str]:
-    for child in parent.elements():
+def _sheets(body: Element) -> Iterator[str]:
+    pending = body.elements()[::-1]
+    while pending:
+        child = pending.pop()
         if child.tag == "style" and child.attributes.get("media", "").lower() in _SCREEN_MEDIA:
             yield _COMMENT.sub("", "".join(child.children))
         elif child.tag != "template":
-            yield from _sheets(child)
+            pending += reversed(child.elements())
 
 
 def _blocks(sheet: str) -> Iterator[tuple[str, str]]:

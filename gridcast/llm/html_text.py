@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from itertools import accumulate, zip_longest
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,9 @@ _MAX_COLUMNS = 64
 _BLANKS = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A step of the layout. It yields each step that it needs done first, and is sent that one's result.
+_Step = Generator
+
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``text``, all the visible text of each page, and its ``title`` or null.
@@ -40,9 +43,9 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     Preformatted text keeps its blanks. Scripts, styles, comments and what the ``hidden``
     attribute, an inline style or a style sheet within the page hides are left out.
 
-    A null or empty page gives an empty text. Broken markup is repaired and pages of any length are
-    read whole. Rows are rendered alone, so repeated rows get equal results and no rows give no
-    rows. Other columns pass through, null or not, unless a new column takes their name.
+    A null or empty page gives an empty text. Broken markup is repaired and pages of any length and
+    depth are read whole. Rows are rendered alone, so repeated rows get equal results and no rows
+    give no rows. Other columns pass through, null or not, unless a new column takes their name.
     """
     return annotate(pages, html_col, _render_pages, "title string, text string")
 
@@ -54,13 +57,26 @@ def _render_pages(pages: Texts) -> dict:
         inline_style_sheets(body)
         title = next((child for child in body.elements() if child.tag == "title"), None)
         titles.append(title and " ".join("".join(title.children).split()))
-        texts.append(_lay_out(body, visible=True))
+        texts.append(_run(_lay_out(body, visible=True)))
     return {"title": titles, "text": texts}
 
 
-def _lay_out(element: Element, visible: bool) -> str:
+def _run(step: _Step) -> str:
+    """The result of a step. Steps wait on a list, as pages nest deeper than Python's calls may."""
+    stack, result = [step], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as done:
+            stack.pop()
+            result = done.value
+    return result
+
+
+def _lay_out(element: Element, visible: bool) -> _Step:
     flow = _Flow()
-    flow.add(element, visible, preformatted=False)
+    yield flow.add(element, visible, preformatted=False)
     return "".join(flow.parts)
 
 
@@ -70,10 +86,10 @@ class _Flow:
     def __init__(self):
         self.parts = []
         self._breaks, self._blank = 0, False
-        self._indent = self._lead = ""
+        self._indent, self._lead = 0, ""
         self._counters = []
 
-    def add(self, element: Element, visible: bool, preformatted: bool) -> None:
+    def add(self, element: Element, visible: bool, preformatted: bool) -> _Step:
         style, tag = style_of(element), element.tag
         if _is_unseen(element, style):
             return
@@ -87,25 +103,25 @@ class _Flow:
         margin, indent = self._margin(tag, style), self._indent
         self._breaks = max(self._breaks, margin)
         hang = self._marker(element) if tag == "li" else _INDENTS.get(tag, "")
-        self._lead, self._indent = self._lead + hang, indent + " " * len(hang)
+        self._lead, self._indent = self._lead + hang, indent + len(hang)
         if tag in _LISTS:
             self._counters.append(_number(element, "start", 1) if tag == "ol" else None)
         if tag == "table":
-            self._write_lines("\n".join(_table_lines(element, visible)))
+            self._write_lines("\n".join((yield _table_lines(element, visible))))
         else:
-            self._add_children(element, visible, preformatted)
+            yield from self._add_children(element, visible, preformatted)
         if tag in _LISTS:
             self._counters.pop()
-        self._lead, self._indent = self._lead[: len(indent)], indent
+        self._lead, self._indent = self._lead[:indent], indent
         self._breaks = max(self._breaks, margin)
 
-    def _add_children(self, element: Element, visible: bool, preformatted: bool) -> None:
+    def _add_children(self, element: Element, visible: bool, preformatted: bool) -> _Step:
         children = element.children
         if element.tag == "details" and "open" not in element.attributes:
             children = [child for child in element.elements() if child.tag == "summary"][:1]
         for number, child in enumerate(children):
             if not isinstance(child, str):
-                self.add(child, visible, preformatted)
+                yield self.add(child, visible, preformatted)
             elif not visible:
                 self._blank = True
             elif preformatted:
@@ -152,15 +168,16 @@ class _Flow:
         else:
             owed = " " * self._blank
         self.parts += owed, text
-        self._breaks, self._blank, self._lead = 0, False, self._indent
+        self._breaks, self._blank, self._lead = 0, False, " " * self._indent
 
 
-def _table_lines(table: Element, visible: bool) -> Iterator[str]:
+def _table_lines(table: Element, visible: bool) -> _Step:
     """The captions, then the rows with every cell at the offset of its column."""
+    written = []
     for caption in table.elements():
-        if caption.tag == "caption" and (text := _lay_out(caption, visible)):
-            yield text
-    rows = list(_placed_rows(table, visible))
+        if caption.tag == "caption" and (text := (yield _lay_out(caption, visible))):
+            written.append(text)
+    rows = yield _placed_rows(table, visible)
     widths = [0] * (_MAX_COLUMNS + 1)
     for first, end, lines in sorted((cell for row in rows for cell in row), key=lambda c: c[1]):
         needed = min(max(map(_width, lines)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP
@@ -174,13 +191,15 @@ def _table_lines(table: Element, visible: bool) -> Iterator[str]:
                     padding = max(offsets[first] - used, _COLUMN_GAP * bool(line))
                     line += " " * padding, piece
                     used += padding + _width(piece)
-            yield "".join(line)
+            written.append("".join(line))
+    return written
 
 
-def _placed_rows(table: Element, visible: bool) -> Iterator[list[tuple[int, int, list[str]]]]:
+def _placed_rows(table: Element, visible: bool) -> _Step:
     """For each row, its cells that have text: first column, column after the last, and lines."""
     groups = [(group, seen) for group, seen in _shown(table, visible) if group.tag != "caption"]
     groups.sort(key=lambda group: ("thead", "tbody", "tfoot").index(group[0].tag))
+    rows = []
     for group, group_visible in groups:
         free_from = {}
         for number, (row, row_visible) in enumerate(_shown(group, group_visible)):
@@ -191,10 +210,11 @@ def _placed_rows(table: Element, visible: bool) -> Iterator[list[tuple[int, int,
                 end = min(column + max(1, _number(cell, "colspan", 1)), _MAX_COLUMNS + 1)
                 height = _number(cell, "rowspan", 1) or len(group.children)
                 free_from |= dict.fromkeys(range(column, end), number + height)
-                if text := _lay_out(cell, row_visible):
+                if text := (yield _lay_out(cell, row_visible)):
                     cells.append((column, end, text.split("\n")))
                 column = min(end, _MAX_COLUMNS)
-            yield cells
+            rows.append(cells)
+    return rows
 
 
 def _shown(parent: Element, visible: bool) -> Iterator[tuple[Element, bool]]:

@@ -1,6 +1,7 @@
 """Build the element tree of a web page the way browsers do, supplying the tags that it omits."""
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -36,9 +37,6 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),
 }
 
-# Elements nested deeper than this become siblings, as in browsers. Their text is kept.
-_MAX_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
@@ -100,6 +98,8 @@ class _TreeBuilder:
     def __init__(self):
         self.body = Element("body")
         self._open = [self.body]
+        # The depths at which each tag is open, so that no search has to walk a deep stack.
+        self._depths = defaultdict(list)
 
     def text(self, text: str) -> None:
         if text and not (self._open[-1].tag in _TABLE_FRAME and text.isspace()):
@@ -119,14 +119,13 @@ class _TreeBuilder:
         if tag == "table":
             self._close({"table"}, _SCOPE)
         element = Element(tag, attributes)
-        del self._open[_MAX_DEPTH:]
         self._attach(element)
         if tag not in _VOID:
-            self._open.append(element)
+            self._push(element)
 
     def end(self, tag: str) -> None:
         if tag == self._open[-1].tag and len(self._open) > 1:
-            self._open.pop()
+            self._pop_to(len(self._open) - 1)
         elif tag == "br":
             self.start(tag, {})
         elif tag == "p":
@@ -162,7 +161,7 @@ class _TreeBuilder:
         if not depth:
             return
         ended, *inside = self._open[depth:]
-        del self._open[depth:]
+        self._pop_to(depth)
         for parent, block in zip([ended, *inside], inside):
             if block.tag in BLOCKS:
                 parent.children.pop()
@@ -170,11 +169,20 @@ class _TreeBuilder:
             if ended.attributes:
                 block.children = [Element(tag, ended.attributes, block.children)]
             self._attach(block)
-            self._open.append(block)
+            self._push(block)
 
     def _open_at(self, depth: int, element: Element) -> None:
         self._open[depth - 1].children.append(element)
-        self._open[depth:] = [element]
+        self._pop_to(depth)
+        self._push(element)
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _pop_to(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
 
     def _attach(self, node: Element | str) -> None:
         """Add to the open element. What stands in a table but in no cell goes before the table."""
@@ -185,14 +193,14 @@ class _TreeBuilder:
 
     def _close(self, tags, barriers) -> bool:
         if depth := self._depth_of(tags, barriers):
-            del self._open[depth:]
+            self._pop_to(depth)
         return bool(depth)
 
     def _depth_of(self, tags, barriers) -> int:
         """The depth of the innermost of ``tags``, or 0 if there is none inside the barriers."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in barriers:
-                break
-        return 0
+        depth = self._innermost(tags)
+        is_barred = 0 < depth < len(self._open) - 1 and self._innermost(barriers) > depth
+        return 0 if is_barred else depth
+
+    def _innermost(self, tags) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)

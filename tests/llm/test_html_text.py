@@ -87,6 +87,11 @@ PAGES = {
     ),
     "deep": ("<div><span>" * 3000 + "a", "a"),
     "deep tables": ("<table><td>" * 500 + "a", "a"),
+    "deep hidden": ("<div>" * 200 + "a<div hidden><p>x</p></div>b", "ab"),
+    "deep cells": ("<font>" * 200 + "<table><td><b>a</b><td>b<td>c</table>", "a  b  c"),
+    "deep inside hidden": ("<div hidden>" + "<div>" * 3000 + "</div>" * 3000 + "x</div>a", "a"),
+    "deep rows": ("<table><td>a<td>" * 2000, "  ".join("a" * 2000)),
+    "deep stray ends": ("<p><button>" + "<div>" * 50_000 + "</i>" * 50_000 + "a", "a"),
     "long": ("<p>a" * 100_000, "\n\n".join("a" * 100_000)),
 }
 
@@ -103,6 +108,13 @@ def test_page_reads_as_expected(rendered, name):
     assert rendered[name].text == PAGES[name][1]
 
 
+@pytest.mark.parametrize("unclosed", ["<section>", "<font>"])
+def test_rules_hold_below_thousands_of_unclosed_tags(spark, unclosed):
+    pages = [(name, unclosed * 3000 + html) for name, (html, _) in PAGES.items() if html]
+    found = extract_text(spark.createDataFrame(pages, "name string, html string")).collect()
+    assert [row.name for row in found if row.text != PAGES[row.name][1]] == []
+
+
 def test_title_is_reported_apart(rendered):
     assert (rendered["head"].title, rendered["plain"].title) == ("t", None)
 
