@@ -192,17 +192,18 @@ class KeyedTable:
         self, layout: _Layout, where: Column | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         folders = [[self._folder(piece, period) for piece in layout[period]] for period in layout]
-        oldest = [pieces[0] for pieces in folders]
+        unchanged = [pieces[0] for pieces in folders if len(pieces) == 1]
+        oldest = [pieces[0] for pieces in folders if len(pieces) > 1]
         later = [folder for pieces in folders for folder in pieces[1:]]
         if not self.keys:
-            return self._scan(oldest + later, where, matching).select(*self.columns)
-        rows = self._scan(oldest, where, matching)
+            return self._scan(unchanged + oldest + later, where, matching).select(*self.columns)
+        rows = self._scan(unchanged, where, matching)
         if later:
             # A period's oldest folder is its bulk, and is only filtered by the newer keys.
             recent = self._scan(later, where, matching)
             newest = recent.groupBy(*self.keys).agg(F.max_by(F.struct("*"), VERSION).alias("_row"))
-            untouched = rows.join(newest, self.keys, "left_anti")
-            rows = untouched.unionByName(newest.select("_row.*"))
+            untouched = self._scan(oldest, where, matching).join(newest, self.keys, "left_anti")
+            rows = rows.unionByName(untouched).unionByName(newest.select("_row.*"))
         return rows.where(~F.col(IS_DELETED)).select(*self.columns)
 
     def _scan(
